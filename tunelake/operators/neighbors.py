@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,8 @@ def _with_nearest_cells(points: DataFrame, pivots: np.ndarray, count: int) -> Da
 
 
 def _search_cells(visits: DataFrame, homes: DataFrame, size: int, tile_points: int) -> DataFrame:
-    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    def search(tile: pa.Table) -> pa.Table:
+        visitors, residents = tile.filter(pc.invert(tile["resides"])), tile.filter(tile["resides"])
         if not visitors.num_rows or not residents.num_rows:
             return pa.schema({"id": pa.string(), "neighbor": pa.string(), "distance": pa.float64()}).empty_table()
         queries, candidates = matrix(visitors["vector"]), matrix(residents["vector"])
@@ -93,5 +95,5 @@ def _search_cells(visits: DataFrame, homes: DataFrame, size: int, tile_points: i
     grid = F.broadcast(tiles(visits, "row").join(tiles(homes, "column"), "cell"))
     visitors = visits.join(grid, "cell").withColumn("row", one_of("row")).withColumn("column", each_of("column"))
     residents = homes.join(grid, "cell").withColumn("column", one_of("column")).withColumn("row", each_of("row"))
-    tile = ("cell", "row", "column")
-    return visitors.groupBy(*tile).cogroup(residents.groupBy(*tile)).applyInArrow(search, "id string, neighbor string, distance double")
+    both = visitors.withColumn("resides", F.lit(False)).unionByName(residents.withColumn("resides", F.lit(True)))
+    return both.groupBy("cell", "row", "column").applyInArrow(search, "id string, neighbor string, distance double")

@@ -50,7 +50,7 @@ def _same_value(left: object, right: object) -> bool:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order; doubles may differ in their last digits."""
     actual, expected = _plain(actual), _plain(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.schema == expected.schema, f"columns are\n{actual.schema}\nand not\n{expected.schema}"
     got, wanted = rows_of(actual), rows_of(expected)
     if len(got) != len(wanted) or not all(all(map(_same_value, *pair)) for pair in zip(got, wanted)):
         got_rows, wanted_rows = Counter(map(repr, got)), Counter(map(repr, wanted))

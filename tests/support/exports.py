@@ -66,9 +66,11 @@ def write_export(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
-ARTISTS = ["Ona", "ona", 'The "Bel"', "The Bel", "A\\B", "A\\\\B", 'A\\"\\B', "AB", '"', "", "Zoë, 語", "Zoë", "😀", "ﬁ"]
+ARTISTS = ["Ona", "ona", 'The "Bel"', "The Bel", "A\\B", "A\\\\B", 'A\\"\\B', "AB", '"', ""]
+ARTISTS += ["Zoë, 語", "Zoë", "😀", "ﬁ"]
 TITLES = ["Rain", "rain", "Rain ", "Raim", "Sun, Moon", 'Say "Hi"', "two\nlines", "", "x" * 3000, "Ünder"]
-NUMBERS = ["7", " 3 ", "7.9", "-.5", "1.2e+02", "1994", "2003.0", "0", "nan", "inf", "n/a", "1,5", "1d", "1e999", "3e9", ""]
+NUMBERS = ["7", " 3 ", "7.9", "-.5", "1.2e+02", "1994", "2003.0", "0", "40.5", "-75"]
+NUMBERS += ["nan", "inf", "n/a", "1,5", "1d", "1e999", "3e9", ""]
 ODD_TIMES = [None, -1, 0, 999, 1_735_700_000, NEW_YEAR * 1000, 253_370_764_799_999, 253_370_764_800_000, -(2**63)]
 PLACES = [
     ("Ash", "01001", "AA", 40.5, -75.25),
@@ -88,6 +90,7 @@ PLACES = [
 ]
 AGENTS = ["Lamp/1 (a, b)", 'Lamp/2 "x"', "Lamp/3 ", "", None]
 LEVELS = ["free"] * 6 + ["paid"] * 6 + ["PAID", "Unknown", None]
+CHANGES = ["subscription_change"] * 4 + ["profile_update", "settings_change", None]
 BROKEN_MESSAGES = [None, b"", b"{}", b"42", b"[{}]", b"null", b'{"ts": 1', b'{"ts": 1} x', b"\xff\xfe", b"timed out"]
 
 
@@ -125,7 +128,7 @@ class _Awkward(random.Random):
             "duration": self.choice([1, 1000, 120_000, 120_001, HOUR_MS, DAY_MS, DAY_MS + 1, 0, -1, 2**63 - 1, None]),
             "success": self.choice([True, True, False, False, False, None]),
             "prev_level": self.choice(LEVELS),
-            "status_change_type": self.choice(["subscription_change"] * 4 + ["profile_update", "settings_change", None]),
+            "status_change_type": self.choice(CHANGES),
         }
         return {name: values[name] for name in EVENT_FIELDS[topic]}
 
@@ -170,6 +173,8 @@ class _Awkward(random.Random):
             "title": self.choice([*TITLES, None]),
             "artist_name": self.choice([*ARTISTS, None]),
             "artist_id": self.choice([None, "", *(f"A{number}" for number in range(45))]),
+            "artist_latitude": self.choice(["40.5", "-40.5", " 4e1", "nan", "", None] * 4 + ["91"]),
+            "artist_longitude": self.choice(["-75.25", "-75.5", "-180", "1,5", None]),
             "artist_location": self.choice(["Ash, AA", " Bay ", "", None]),
         }
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import SESSION, known, timed
+from tunelake.jobs import job
 from tunelake.operators.cooccurrence import top_partners
 from tunelake.operators.graphs import page_rank, propagate_labels
 from tunelake.operators.joins import lookup
@@ -18,7 +19,8 @@ MIN_SHARED_LISTENERS = 2
 
 
 def _audiences(listens: DataFrame) -> DataFrame:
-    return materialize(listens.where(known("user_id", "artist")).select("user_id", "artist").toDF("basket", "item").distinct())
+    heard = listens.where(known("user_id", "artist")).select("user_id", "artist")
+    return materialize(heard.toDF("basket", "item").distinct())
 
 
 def related_artists(listens: DataFrame, size: int = 5) -> DataFrame:
@@ -32,6 +34,7 @@ def related_artists(listens: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
+@job
 def artist_colistening(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each artist, the five artists with whom it shares the most listeners."""
     return related_artists(read_listens(spark, data_dir))
@@ -65,6 +68,7 @@ def scenes(listens: DataFrame, partners: int = 20, iterations: int = 8) -> DataF
     return lookup(artists, communities, ["label"]).select("artist", "community", "community_size", "listeners")
 
 
+@job
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group artists into scenes, so that artists who share many listeners fall together."""
     return scenes(read_listens(spark, data_dir))
@@ -82,6 +86,7 @@ def flow_ranks(listens: DataFrame, iterations: int = 20) -> DataFrame:
     return page_rank(edges, iterations).withColumnRenamed("node", "artist")
 
 
+@job
 def artist_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank artists by how listening flows to them from other artists within sessions."""
     return flow_ranks(read_listens(spark, data_dir))

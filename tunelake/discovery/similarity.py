@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import SONG, known
+from tunelake.jobs import job
 from tunelake.operators.neighbors import nearest_neighbors
+from tunelake.operators.partitions import spread
 from tunelake.operators.similar_sets import similar_sets
 from tunelake.schemas import ANALYSIS_FIELDS, PITCH_FIELDS
 from tunelake.sources.delimited import parse_tab_separated
@@ -19,6 +21,7 @@ def lookalike_listeners(listens: DataFrame, min_jaccard: float = 0.5, min_songs:
     return similar_sets(songs, min_jaccard, min_songs).toDF("user_a", "user_b", "shared_songs", "jaccard")
 
 
+@job
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users who play nearly the same songs, such as playlist followers or stream farms."""
     return lookalike_listeners(read_listens(spark, data_dir))
@@ -26,15 +29,17 @@ def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_profiles(analysis_lines: DataFrame) -> DataFrame:
     """Each track's twelve pitch strengths as ``vector``, from its first line on which all lie between 0 and 1."""
+    usable_line = F.when(F.forall("vector", lambda strength: strength.between(0, 1)), F.col("line_id"))
     return (
-        parse_tab_separated(analysis_lines, ANALYSIS_FIELDS)
+        parse_tab_separated(spread(analysis_lines), ANALYSIS_FIELDS)
         .select("line_id", F.col("track_id").alias("id"), F.array(*PITCH_FIELDS).alias("vector"))
-        .where(known("id") & F.forall("vector", lambda strength: strength.between(0, 1)))
         .groupBy("id")
-        .agg(F.min_by("vector", "line_id").alias("vector"))
+        .agg(F.min_by("vector", usable_line).alias("vector"))
+        .where(known("id", "vector"))
     )
 
 
+@job
 def approx_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each track, five tracks with a similar pitch profile in the audio analysis."""
     profiles = pitch_profiles(read_table(spark, data_dir, "analysis_lines"))

@@ -1,79 +1,90 @@
-"""Strict reading of JSON message bodies, entirely with built-in functions."""
+"""Strict reading of JSON message bodies, entirely with built-in functions.
+
+`from_json` with a typed schema is too forgiving in some ways and too harsh in others, so bodies are prepared:
+
+* All fields are read as text, which takes any value, so one misfit cannot harm its neighbours. To tell "7" from 7
+  afterwards, a space is put after every quote that delimits a string. The body stays as well-formed as it was, and
+  strings, and only strings, then begin with a space.
+* The parser stops after the first value and overlooks whatever follows. So a body is parsed as the first of two
+  array elements, and the marker object is only reached in second place if the body is exactly one value.
+
+Select a parsed document as a column of its own before looking into it, so that it is parsed once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunelake.schemas import Columns, ddl, json_name
+from tunelake.schemas import ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-_END = "end-of-payload-7c1f0e5b"
 
-# The variant types that a JSON value may have to fit each column type.
-_FITTING = {"bigint": ("BIGINT",), "double": ("BIGINT", "DECIMAL", "DOUBLE"), "boolean": ("BOOLEAN",)}
+# Escaped backslashes and quotes are respelled first, so that all remaining quotes are delimiters.
+_MARKING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" '))
 
+# The marker's only field. No body can have it, since all their names begin with a space.
+_END = "end"
 
-def parse_document(text: Column, object_type: str) -> Column:
-    """Parse text that should be one JSON object. Select the result as a column, then take its `only_object`.
 
-    `from_json` stops at the end of the first value and overlooks whatever follows. So the text is parsed as the
-    first of two array elements: the closing marker is only reached in second place if nothing else follows.
-    """
+def _parse(payload: Column | str, object_type: str) -> Column:
+    text = F.try_validate_utf8(payload)
+    for old, new in _MARKING:
+        text = F.replace(text, F.lit(old), F.lit(new))
     framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
     return F.from_json(framed, f"items array<{object_type}>, error string", _STRICT)
 
 
-def only_object(document: Column) -> Column:
-    """The object in a parsed document, or null if the text was anything but one well-formed object."""
-    items = document["items"]
-    complete = document["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
-    return F.when(complete, F.get(items, 0))
+def parse_fields(payload: Column | str, names: Iterable[str]) -> Column:
+    """A document with the named top-level fields, for `field_value`. Of a repeated field the last counts."""
+    marked = {f" {name}": "string" for name in names}
+    return _parse(payload, f"struct<{ddl(marked)}, `{_END}` string>")
 
 
-def utf8_text(payload: Column | str) -> Column:
-    """Bytes as text, or null if they are not UTF-8."""
-    return F.try_validate_utf8(payload)
+def parse_any_fields(payload: Column | str) -> Column:
+    """A document with all top-level fields, for `field_names` and `field_types`."""
+    return _parse(payload, "map<string, string>")
 
 
-def lenient_type(fields: Columns) -> str:
-    """A struct type that takes any value in each field, so that one misfit cannot harm its neighbours."""
-    lenient = {json_name(name): "string" if kind == "string" else "variant" for name, kind in fields.items()}
-    return f"struct<{ddl({**lenient, _END: 'string'})}>"
+def only_object(document: Column) -> Column:
+    """The object in a document, or null if the body was anything but one well-formed UTF-8 JSON object."""
+    items = document["items"]
+    complete = document["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+    return F.when(complete, F.get(items, 0))
 
 
-def _variant_kind(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1)
+def has_field(fields: Column, name: str) -> Column:
+    """Whether a field is present and not the JSON null."""
+    return fields[f" {name}"].isNotNull()
 
 
-def typed_value(value: Column, data_type: str) -> Column:
-    """A field of a `lenient_type` struct in its declared type; null if it does not fit."""
+def field_value(fields: Column, name: str, data_type: str) -> Column:
+    """A field in its declared type; null if it does not fit. A string takes any value, others as JSON text."""
+    text = fields[f" {name}"]
     if data_type == "string":
-        return value
-    return F.when(_variant_kind(value).isin(*_FITTING[data_type]), value.try_cast(data_type))
-
+        unmarked = F.regexp_replace(text, r'" ((?:[^"\\]++|\\.)*+")', '"$1')
+        return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(unmarked)
+    if data_type == "boolean":
+        return F.when(text.isin("true", "false"), text == "true")
+    # A number too large for a double comes back as Infinity in quotes.
+    return F.when(~text.startswith(" "), F.btrim(text, F.lit('"')).try_cast(data_type))
 
-def misfit_names(event: Column, fields: Columns) -> Column:
-    """The sorted, comma-joined JSON names of the fields that hold a non-null value of the wrong type."""
-    checked = sorted((json_name(name), kind) for name, kind in fields.items() if kind != "string")
-    return F.concat_ws(
-        ",", *(F.when(~_variant_kind(event[name]).isin("VOID", *_FITTING[kind]), name) for name, kind in checked)
-    )
 
+def field_names(fields: Column) -> Column:
+    """The names in an object, in order, repeated ones included."""
+    return F.transform(F.map_keys(fields), lambda name: F.substr(name, F.lit(2)))
 
-def value_types(text: Column) -> Column:
-    """The JSON type of each top-level value of a well-formed object, in the order of its fields.
 
-    Read into a map of strings, "7" and 7 look alike. A space after every quote keeps the text well-formed and
-    makes strings, and only strings, begin with a space, so the first character tells the type.
-    """
-    marked = F.from_json(F.replace(text, F.lit('"'), F.lit('" ')), "map<string, string>")
+def field_types(fields: Column) -> Column:
+    """The JSON type of each of the `field_names`."""
     return F.transform(
-        F.map_values(marked),
-        lambda value: F.when(value.isNull(), "null")
-        .when(value.startswith(" "), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
+        F.map_values(fields),
+        lambda text: F.when(text.startswith(" "), "string")
+        .when(text.isNull(), "null")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
         .otherwise("number"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -55,6 +56,22 @@ def date_of(millis: Column | str) -> Column:
     return F.date_from_unix_date(day_number(millis))
 
 
+def on_dates(millis: Column | str, dates: Collection[date | None]) -> Column:
+    """Whether a reading falls on one of the dates, None standing for the invalid ones.
+
+    It is stated as ranges of the reading itself, which lets Parquet skip the row groups of other dates.
+    """
+
+    def within(days: list[int]) -> Column:
+        if days[-1] - days[0] < len(days):
+            return column(millis).between(days[0] * DAY_MS, (days[-1] + 1) * DAY_MS - 1)
+        return within(days[: len(days) // 2]) | within(days[len(days) // 2 :])
+
+    days = sorted({epoch_day(day) for day in dates if day})
+    dated = within(days) if days else F.lit(False)
+    return dated | column(millis).isNull() | ~is_valid(millis) if None in dates else dated
+
+
 def monday_of(millis: Column | str) -> Column:
     """The Monday that starts the UTC week."""
     return F.trunc(date_of(millis), "week")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.text import surrogate_key
 from tunelake.functions.time import date_of, if_valid, to_second
+from tunelake.jobs import job
 from tunelake.layers.tables import BRONZE
 from tunelake.schemas import POSITION, TOPICS
 from tunelake.sources.export import stream_table, tag_topics
@@ -48,6 +49,7 @@ def load_bronze(lake: Lakehouse, raw_streams: Mapping[str, DataFrame]) -> None:
     finish(*(start_bronze(lake, topic, raw) for topic, raw in raw_streams.items()))
 
 
+@job
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four raw tables into bronze and return the main columns of the bronze tables together."""
     lake = Lakehouse.scratch(spark)

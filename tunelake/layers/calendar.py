@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.time import DAY_MS, SECOND_MS, date_of, midnight_ms
+from tunelake.jobs import job
 from tunelake.layers.tables import DIM_DATETIME
 from tunelake.sources.export import read_listens
 from tunelake.storage.lakehouse import Lakehouse
@@ -73,6 +74,7 @@ def extend_calendar(lake: Lakehouse, listens: DataFrame, calendar: Calendar = Ca
         table.append(calendar.hours(lake.spark, next_key, _end_of_day(latest)))
 
 
+@job
 def calendar_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar after growing it to the latest listen, so that recent listens stay in the wide view."""
     lake, calendar = Lakehouse.scratch(spark), Calendar()

@@ -46,8 +46,13 @@ def artist_dimension(catalog: DataFrame) -> DataFrame:
     )
 
 
-def load_songs(lake: Lakehouse, catalog: DataFrame) -> DataFrame:
-    """Replace the stored song dimension."""
+def load_songs(lake: Lakehouse, catalog: DataFrame, clean_artists: bool = False) -> DataFrame:
+    """Replace the stored song dimension.
+
+    Facts look songs up by the cleaned artist name, so a name with quotes only ever matches with ``clean_artists``.
+    """
+    if clean_artists:
+        catalog = catalog.withColumn("artist_name", clean_artist("artist_name"))
     return lake.store(DIM_SONGS, song_dimension(catalog))
 
 

@@ -1,4 +1,4 @@
-"""The raw layer: every message of the four event topics, parsed but not judged."""
+"""The raw layer: every message of the four event topics, parsed but not filtered."""
 
 from __future__ import annotations
 
@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.payloads import lenient_type, misfit_names, only_object, parse_document, typed_value, utf8_text
+from tunelake.functions.payloads import field_value, has_field, only_object, parse_fields
+from tunelake.jobs import job
 from tunelake.layers.tables import PROGRESS, QUARANTINE, RAW
 from tunelake.operators.joins import union_all
 from tunelake.schemas import ENVELOPE, EVENT_FIELDS, Columns, json_name
 from tunelake.sources.broker import Broker, FileBroker
 from tunelake.sources.export import read_table, table_glob
-from tunelake.sources.replay import Replay, arrivals
+from tunelake.sources.replay import Inbox, instalments
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import Batch, TableSpec
 from tunelake.storage.upserts import append_unseen
-from tunelake.streaming.runner import cached, finish, start_stream
+from tunelake.streaming.runner import finish, start_stream
 
 _FAILURE_COLUMNS = ("reason", "bad_fields", "payload")
 
@@ -45,21 +46,22 @@ def parse_messages(messages: DataFrame, fields: Columns) -> DataFrame:
     A field of the wrong type is null; a payload that is no JSON object leaves all fields null. Such messages also
     get a ``reason``, their ``bad_fields`` and their original ``payload``. These three are null for all others.
     """
-    event = F.col("event")
-    misfits = misfit_names(event, fields)
-    malformed = F.col("payload").isNotNull() & event.isNull()
+    event, sent_as = F.col("event"), {name: json_name(name) for name in fields}
+    checked = sorted((name for name, data_type in fields.items() if data_type != "string"), key=json_name)
+    misfits = [F.when(F.isnull(name) & has_field(event, sent_as[name]), sent_as[name]) for name in checked]
+    malformed, wrong_type = F.isnotnull("payload") & event.isNull(), F.col("misfits") != ""
     return (
-        messages.withColumn("document", parse_document(utf8_text("payload"), lenient_type(fields)))
+        messages.withColumn("document", parse_fields("payload", sent_as.values()))
         .withColumn("event", only_object(F.col("document")))
-        .withColumn("bad_fields", F.nullif(misfits, F.lit("")))
-        .withColumn("reason", F.when(malformed, "malformed").when(F.col("bad_fields").isNotNull(), "wrong_type"))
+        .withColumns({name: field_value(event, sent_as[name], data_type) for name, data_type in fields.items()})
+        .withColumn("misfits", F.concat_ws(",", *misfits))
         .select(
             *ENVELOPE,
-            *(typed_value(event[json_name(name)], data_type).alias(name) for name, data_type in fields.items()),
+            *fields,
             F.current_timestamp().alias("ingestion_timestamp"),
-            "reason",
-            "bad_fields",
-            F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+            F.when(malformed, "malformed").when(wrong_type, "wrong_type").alias("reason"),
+            F.when(wrong_type, F.col("misfits")).alias("bad_fields"),
+            F.when(malformed | wrong_type, F.col("payload")).alias("payload"),
         )
     )
 
@@ -101,7 +103,7 @@ def start_ingest(
             follow_up(ingested)
 
     parsed = parse_messages(broker.subscribe(lake.spark, topic), fields)
-    return start_stream(lake, RAW[topic], parsed, cached(write), every=every)
+    return start_stream(lake, RAW[topic], parsed, write, every=every, cache=True)
 
 
 def ingest(
@@ -121,6 +123,7 @@ def exported_broker(data_dir: str) -> FileBroker:
     return FileBroker(table_glob(data_dir, "topic_messages"))
 
 
+@job
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the four event topics and return the raw tables together, one row per message."""
     lake = Lakehouse.scratch(spark)
@@ -128,6 +131,7 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topics(lake, RAW).drop("ingestion_timestamp")
 
 
+@job
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the four event topics and return the messages that failed parsing, with the reason."""
     lake = Lakehouse.scratch(spark)
@@ -157,12 +161,14 @@ def ingest_progress(lake: Lakehouse) -> DataFrame:
     )
 
 
+@job
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the messages in several batches and report what each stream took from each partition."""
-    lake = Lakehouse.scratch(spark)
-    messages = Replay(read_table(spark, data_dir, "topic_messages"), "msg_timestamp")
-    for _ in arrivals(messages):
-        ingest(lake, FileBroker(messages.pattern), follow_ups=[log_progress])
+    lake, messages = Lakehouse.scratch(spark), read_table(spark, data_dir, "topic_messages")
+    inbox = Inbox(messages)
+    for arriving in instalments(messages, "msg_timestamp"):
+        inbox.deliver(arriving)
+        ingest(lake, FileBroker(inbox.pattern), follow_ups=[log_progress])
     return ingest_progress(lake)
 
 
@@ -172,13 +178,15 @@ def start_live_ingest(lake: Lakehouse, broker: Broker, every: str) -> list[Strea
     return [start_ingest(lake, broker, topic, fields, follow_ups, every) for topic, fields in EVENT_FIELDS.items()]
 
 
+@job
 def broker_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep four subscriptions running while messages arrive; report what was taken and how many offsets were lost."""
-    lake = Lakehouse.scratch(spark)
-    messages = Replay(read_table(spark, data_dir, "topic_messages"), "msg_timestamp")
-    streams = start_live_ingest(lake, FileBroker(messages.pattern), every="100 milliseconds")
+    lake, messages = Lakehouse.scratch(spark), read_table(spark, data_dir, "topic_messages")
+    inbox = Inbox(messages)
+    streams = start_live_ingest(lake, FileBroker(inbox.pattern), every="100 milliseconds")
     try:
-        for _ in arrivals(messages):
+        for arriving in instalments(messages, "msg_timestamp"):
+            inbox.deliver(arriving)
             for stream in streams:
                 stream.processAllAvailable()
     finally:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import drop_fraction
 from tunelake.functions.time import SECOND_MS
+from tunelake.jobs import job
 from tunelake.operators.joins import union_all
 from tunelake.schemas import ANALYSIS_FIELDS, LISTEN_COUNT_FIELDS, PITCH_FIELDS
 from tunelake.session import run_together
-from tunelake.sources.delimited import field_count, parse_tab_separated
+from tunelake.sources.delimited import field_count, parse_tab_separated, read_lines
 from tunelake.sources.export import read_table
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import TableSpec
 
+PLAYABLE_TRACKS = TableSpec("silver", "playable_tracks")
 TRACK_ANALYSIS = TableSpec("silver", "track_analysis")
 BROKEN_ANALYSIS_LINES = TableSpec("silver", "track_analysis_quarantine")
 
@@ -30,6 +32,12 @@ def playable_tracks(analysis_lines: DataFrame, listen_count_lines: DataFrame) ->
     )
 
 
+def load_playable_tracks(lake: Lakehouse, analysis_path: str, listen_counts_path: str) -> DataFrame:
+    """Replace the stored track list by that of the two tab-separated files."""
+    analysis, listen_counts = read_lines(lake.spark, analysis_path), read_lines(lake.spark, listen_counts_path)
+    return lake.store(PLAYABLE_TRACKS, playable_tracks(analysis, listen_counts))
+
+
 def load_track_analysis(lake: Lakehouse, lines: DataFrame) -> list[DataFrame]:
     """Store the well-formed lines as a typed table and the others as they are; return both."""
     counted = lines.withColumn("field_count", field_count())
@@ -41,6 +49,7 @@ def load_track_analysis(lake: Lakehouse, lines: DataFrame) -> list[DataFrame]:
     )
 
 
+@job
 def track_analysis_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the audio analysis and list every line: whether it is well formed, its main values, its strongest pitch."""
     tracks, broken = load_track_analysis(Lakehouse.scratch(spark), read_table(spark, data_dir, "analysis_lines"))

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import parse_number
+from tunelake.sources.delimited import read_user_agents
+from tunelake.storage.lakehouse import Lakehouse
+from tunelake.storage.table import TableSpec
+
+USER_AGENTS = TableSpec("silver", "user_agents")
 
 
 def typed_user_agents(user_agents: DataFrame) -> DataFrame:
@@ -17,3 +22,8 @@ def typed_user_agents(user_agents: DataFrame) -> DataFrame:
         (parse_number(F.replace("percent", F.lit("%"))) / 100).alias("share"),
         parse_number("weight", "int").alias("weight"),
     )
+
+
+def load_user_agents(lake: Lakehouse, path: str) -> DataFrame:
+    """Replace the stored list by that of a CSV file."""
+    return lake.store(USER_AGENTS, typed_user_agents(read_user_agents(lake.spark, path)))

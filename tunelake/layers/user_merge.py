@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.time import date_of, to_second
+from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
 from tunelake.layers.users import PROFILE, load_users, read_users, sightings, user_dimension, version_columns
 from tunelake.schemas import EVENT_ORDER
@@ -68,6 +69,7 @@ def merge_users(lake: Lakehouse, listens: DataFrame, batch_number: int) -> None:
     lake.table(DIM_USERS).overwrite(merged.withColumn("user_bucket", user_bucket()), Batch("merge", batch_number))
 
 
+@job
 def user_changes_detect(spark: SparkSession, data_dir: str, stored_until: date = FIRST_LOAD_END) -> DataFrame:
     """The changed levels and unknown users in the listens that were loaded after a date."""
     stored, batch = split_by_load(read_listens(spark, data_dir), stored_until)
@@ -82,6 +84,7 @@ def user_changes_detect(spark: SparkSession, data_dir: str, stored_until: date =
     )
 
 
+@job
 def dim_users_merge(spark: SparkSession, data_dir: str, stored_until: date = FIRST_LOAD_END) -> DataFrame:
     """Load the user dimension up to a date, merge the later listens as one batch and show what each row underwent."""
     lake = Lakehouse.scratch(spark)

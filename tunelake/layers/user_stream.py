@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.time import date_of
+from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
-from tunelake.layers.users import read_users, sightings, turning_points, user_timeline, user_versions
+from tunelake.layers.users import PROFILE, read_users, sightings, turning_points, user_timeline, user_versions
+from tunelake.schemas import EVENT_ORDER
 from tunelake.sources.export import read_listens
 from tunelake.sources.replay import replay
 from tunelake.storage.lakehouse import Lakehouse
-from tunelake.storage.scratch import materialize
+from tunelake.storage.scratch import cached, materialize
 from tunelake.storage.table import Batch, TableSpec
 from tunelake.storage.upserts import user_bucket
 from tunelake.streaming.runner import finish, start_stream
@@ -32,7 +34,7 @@ def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
     """Work a batch of `sightings` into the dimension. All changed versions become visible in one step."""
     log, points, users = map(lake.table, (SIGHTINGS, TURNING_POINTS, DIM_USERS))
     if users.exists() and not log.exists():
-        raise ValueError("the user dimension was loaded without its log of sightings; stream all listens into a new one")
+        raise ValueError("this user dimension has no log of sightings; stream all listens into a new one")
     seen = seen.withColumn("listen_date", date_of("ts"))
     user_days = materialize(seen.select("user_id", "listen_date", user_bucket().alias("user_bucket")).distinct())
     dates, buckets = user_days.agg(F.collect_set("listen_date"), F.collect_set("user_bucket")).first()
@@ -40,9 +42,9 @@ def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
         return
 
     log.append(seen, batch)
-    whole_days = log.read(dates).join(user_days, ["user_id", "listen_date"])
-    # Each day's first sighting is kept, so that a day's turning points depend on no other day.
-    points.append(turning_points(user_timeline(whole_days), "listen_date").drop("listen_date"), batch)
+    with cached(log.read(dates).join(user_days, ["user_id", "listen_date"])) as whole_days:
+        # Each day's first sighting is kept, so that a day's turning points depend on no other day.
+        points.append(turning_points(user_timeline(whole_days), "listen_date").drop("listen_date"), batch)
 
     history = materialize(points.read(buckets).join(user_days, "user_id", "left_semi").distinct())
     versions = user_versions(history).withColumn("user_bucket", user_bucket())
@@ -56,9 +58,10 @@ def start_user_stream(lake: Lakehouse, listens: DataFrame, every: str | None = N
     return start_stream(lake, DIM_USERS, sightings(listens), partial(merge_sightings, lake), every=every)
 
 
+@job
 def dim_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension after the listens have streamed in, in order of arrival and with restarts."""
-    lake = Lakehouse.scratch(spark)
-    for listens in replay(read_listens(spark, data_dir)):
+    lake, columns = Lakehouse.scratch(spark), ("user_id", *EVENT_ORDER, *PROFILE, "level", "registration")
+    for listens in replay(read_listens(spark, data_dir).select("kafka_timestamp", *columns)):
         finish(start_user_stream(lake, listens))
     return read_users(lake)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.events import timed
 from tunelake.functions.text import or_unknown, surrogate_key
 from tunelake.functions.time import clock_text, date_of, if_valid, to_second
+from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
 from tunelake.operators.timeline import Timeline
 from tunelake.schemas import EVENT_ORDER, POSITION
@@ -74,15 +75,17 @@ def version_columns(next_start: Column) -> list[Column | str]:
     ]
 
 
+def _per_version(timeline: Timeline, *aggregates: Column) -> DataFrame:
+    """One row per version, placed on the timeline at its first sighting."""
+    versions = number_level_runs(timeline).groupBy("user_id", "change_group", *PROFILE, "level")
+    return versions.agg(F.min(F.struct(*EVENT_ORDER)).alias("first"), *aggregates).select("*", "first.*").drop("first")
+
+
 def user_versions(seen: DataFrame) -> DataFrame:
     """The dimension rows for a set of `sightings`. Without a hot user this takes a single shuffle."""
     timeline = user_timeline(seen)
-    openers = (
-        number_level_runs(timeline.reduced_to(turning_points(timeline)))
-        .groupBy("user_id", "change_group", *PROFILE, "level")
-        .agg(F.min(F.struct(*EVENT_ORDER)).alias("first"), F.min("registration").alias("registration"))
-        .select("user_id", "first.*", *PROFILE, "level", "registration")
-    )
+    timeline = timeline.reduced_to(turning_points(timeline))
+    openers = _per_version(timeline, F.min("registration").alias("registration"))
     return timeline.reduced_to(openers).following("next", "ts").rows.select(version_columns(F.col("next.ts")))
 
 
@@ -109,16 +112,19 @@ def current_versions(users: DataFrame) -> DataFrame:
     return per_user.select("user_id", "current.*", "versions")
 
 
+@job
 def dim_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the user dimension: every version of every listener."""
     return load_users(Lakehouse.scratch(spark), read_listens(spark, data_dir))
 
 
+@job
 def users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current version in the user dimension."""
     return current_versions(user_dimension(read_listens(spark, data_dir)))
 
 
+@job
 def level_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listen with its user's previous level and run number, to explain where the history is cut."""
     seen = sightings(read_listens(spark, data_dir))
@@ -126,3 +132,26 @@ def level_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_level_runs(user_timeline(seen)).select(
         *POSITION, "user_id", timestamp, "level", "prev_level", "level_changed", "change_group"
     )
+
+
+def version_spans(listens: DataFrame) -> DataFrame:
+    """Each user's versions in order, with the first and last listen that support each and their number."""
+    timeline = user_timeline(sightings(listens))
+    spans = _per_version(timeline, F.max("ts").alias("last_ts"), F.count("*").alias("listens"))
+    in_order = timeline.reduced_to(spans).running_sum("version_no", F.lit(1)).rows
+    return in_order.select(
+        "user_id",
+        "version_no",
+        "change_group",
+        *PROFILE,
+        "level",
+        F.timestamp_millis("ts").alias("first_listen"),
+        F.timestamp_millis("last_ts").alias("last_listen"),
+        "listens",
+    )
+
+
+@job
+def user_version_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind each user version, to tell real changes from those that one stray listen caused."""
+    return version_spans(read_listens(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.events import SESSION, SONG, known, play_ms, timed
 from tunelake.functions.numbers import total
 from tunelake.functions.time import MINUTE_MS
+from tunelake.jobs import job
 from tunelake.sources.export import read_events
 from tunelake.storage.scratch import materialize
 
@@ -60,10 +61,11 @@ def score_sessions(events: DataFrame) -> DataFrame:
         signal: F.get(F.lit([table.get(level, 0.0) for level in range(max(table, default=0) + 1)]), _level(signal))
         for signal, table in learn_rarity(sessions).items()
     }
-    rarest = F.greatest(*(F.struct(value.alias("rarity"), F.lit(name).alias("name")) for name, value in rarities.items()))
-    return sessions.withColumns({"score": sum(rarities.values()), "main_signal": rarest["name"]})
+    named = (F.struct(rarity.alias("rarity"), F.lit(name).alias("name")) for name, rarity in rarities.items())
+    return sessions.withColumns({"score": sum(rarities.values()), "main_signal": F.greatest(*named)["name"]})
 
 
+@job
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what ordinary sessions look like and score each session for signs of bots or abuse."""
     return score_sessions(read_events(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import is_paid, timed
 from tunelake.functions.time import DAY_MS, day_number, epoch_day
+from tunelake.jobs import job
 from tunelake.sources.export import read_listens
 from tunelake.storage.scratch import materialize
 
@@ -64,8 +65,9 @@ def score_churn(listens: DataFrame, cutoff: date) -> DataFrame:
     """Each recent listener's ``score``, learned only from listens before the cutoff, next to what they then did."""
     today = epoch_day(cutoff)
     earlier = [today - CHURN_DAYS - 7 * week for week in range(TRAINING_WEEKS)]
-    snapshots = materialize(listener_snapshots(listens, [today, *earlier]))
-    snapshots = snapshots.withColumns({"features": array_to_vector("features"), "label": F.col("churned").cast("double")})
+    snapshots = materialize(listener_snapshots(listens, [today, *earlier])).withColumns(
+        {"features": array_to_vector("features"), "label": F.col("churned").cast("double")}
+    )
     training, current = snapshots.where(F.col("as_of") < today), snapshots.where(F.col("as_of") == today)
 
     examples, churners = training.agg(F.count("*"), F.count_if("churned")).first()
@@ -78,6 +80,7 @@ def score_churn(listens: DataFrame, cutoff: date) -> DataFrame:
     return current.select("user_id", "idle_days", "churned", F.round(score, 6).alias("score"))
 
 
+@job
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 10)) -> DataFrame:
     """Score how likely each recent listener is to stop listening for the two weeks from a date."""
     return score_churn(read_listens(spark, data_dir), cutoff)

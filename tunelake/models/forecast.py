@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_div
 from tunelake.functions.time import HOUR_MS, midnight_ms
+from tunelake.jobs import job
 from tunelake.sources.export import read_listens
 
 WEEK_HOURS = 7 * 24
-HALF_LIFE_HOURS = 2 * WEEK_HOURS
+HALF_LIFE_DAYS = 14
 
 
 def forecast_week(listens: DataFrame, first_day: date, week_start: date) -> DataFrame:
@@ -23,10 +24,14 @@ def forecast_week(listens: DataFrame, first_day: date, week_start: date) -> Data
     """
     first, split = midnight_ms(first_day) // HOUR_MS, midnight_ms(week_start) // HOUR_MS
     end, hour = split + WEEK_HOURS, F.col("hour")
-    counts = listens.where(F.col("ts").between(first * HOUR_MS, end * HOUR_MS - 1)).groupBy(floor_div("ts", HOUR_MS).alias("hour"))
+    counts = (
+        listens.where(F.col("ts").between(first * HOUR_MS, end * HOUR_MS - 1))
+        .groupBy(floor_div("ts", HOUR_MS).alias("hour"))
+        .agg(F.count("*").alias("actual"))
+    )
     # From here on there is one row per hour of the period, whatever the number of listens.
     hours = listens.sparkSession.range(first, end, numPartitions=1).toDF("hour")
-    series = hours.join(counts.agg(F.count("*").alias("actual")), "hour", "left").fillna(0)
+    series = hours.join(counts, "hour", "left").fillna(0)
 
     def mean(*groups: Column, weight: Column | None = None) -> Column:
         counted = F.when(hour < split, F.lit(1.0) if weight is None else weight)
@@ -35,7 +40,7 @@ def forecast_week(listens: DataFrame, first_day: date, week_start: date) -> Data
 
     ceiling = F.percentile(F.when(hour < split, F.col("actual")), 0.9).over(Window.partitionBy(hour % 24))
     weekday_factor = F.try_divide(mean(floor_div(hour, 24) % 7), mean())
-    level_factor = F.try_divide(mean(weight=F.pow(0.5, (split - hour) / HALF_LIFE_HOURS)), mean())
+    level_factor = F.try_divide(mean(weight=F.pow(0.5, floor_div(split - 1 - hour, 24) / HALF_LIFE_DAYS)), mean())
     return (
         series.withColumn("calm", F.least("actual", ceiling))
         .withColumn("forecast", F.zeroifnull(mean(hour % 24) * weekday_factor * level_factor))
@@ -45,6 +50,7 @@ def forecast_week(listens: DataFrame, first_day: date, week_start: date) -> Data
     )
 
 
+@job
 def listen_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1), week_start: date = date(2025, 3, 17)
 ) -> DataFrame:

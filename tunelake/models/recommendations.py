@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import SONG, timed
 from tunelake.functions.time import midnight_ms
-from tunelake.operators.joins import lookup
+from tunelake.jobs import job
 from tunelake.operators.ranking import numbered, top_per_group
 from tunelake.session import run_together
 from tunelake.sources.export import read_listens
-from tunelake.storage.scratch import materialize, materialize_and_measure
+from tunelake.storage.scratch import materialize
 from tunelake.storage.table import empty_like
 
 TASTES = 10
 TASTES_PER_USER = 3
 SONGS_PER_TASTE = 100
-RATINGS_PER_BLOCK = 5_000_000
+MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 20_000, 5_000_000
 
 COLUMNS = {"user_id": "string", "position": "int", "artist": "string", "song": "string", "score": "double"}
 _PAIR = ["user", "item"]
@@ -41,7 +41,8 @@ class Factors(NamedTuple):
 def recommend_songs(listens: DataFrame, size: int = 10) -> DataFrame:
     """For each listener, the ``size`` best-scoring songs that others played and they did not, or all if fewer."""
     spark = listens.sparkSession
-    played, pairs = materialize_and_measure(listens.where(timed("user_id", *SONG)).groupBy("user_id", *SONG).count(), F.count("*"))
+    played = materialize(listens.where(timed("user_id", *SONG)).groupBy("user_id", *SONG).count())
+    pairs = played.count()
     if not pairs:
         return empty_like(spark, COLUMNS)
     users, songs = run_together(
@@ -49,21 +50,22 @@ def recommend_songs(listens: DataFrame, size: int = 10) -> DataFrame:
         lambda: numbered(played.select("user_id").distinct(), ["user_id"], "user"),
         lambda: numbered(played.groupBy(*SONG).agg((-F.count("*")).alias("rarity")), ["rarity", *SONG], "item"),
     )
+    numbers = (F.col(name).cast("int") for name in _PAIR)
     rating = F.log2(1 + F.col("count")).alias("rating")
-    heard = materialize(played.join(users, "user_id").join(songs, list(SONG)).select(*_PAIR, rating))
-    factors = _factorize(heard, blocks=2 + pairs // RATINGS_PER_BLOCK)
+    heard = materialize(played.join(users, "user_id").join(songs, list(SONG)).select(*numbers, rating))
+    factors = _factorize(heard, pairs)
 
-    best_first = [F.desc("score"), "item"]
-    by_taste = _scored(_taste_candidates(factors), heard, factors)
-    chosen = materialize(top_per_group(by_taste, ["user"], best_first, size))
-    short = users.select("user").join(chosen.where(F.col("position") == size), "user", "left_anti")
+    chosen = materialize(_best_unheard(_taste_candidates(factors), heard, size))
+    short = factors.users.join(chosen.where(F.col("position") == size), "user", "left_anti")
     if not short.isEmpty():
-        more = _scored(_popular_candidates(short, heard, size), heard, factors)
-        chosen = top_per_group(chosen.drop("position").union(more).distinct(), ["user"], best_first, size)
+        more = _popular_candidates(factors._replace(users=materialize(short)), heard, size)
+        chosen = _best_unheard(chosen.drop("position").unionByName(more), heard, size)
     return chosen.join(users, "user").join(songs, "item").select(*COLUMNS)
 
 
-def _factorize(heard: DataFrame, blocks: int) -> Factors:
+def _factorize(heard: DataFrame, ratings: int) -> Factors:
+    cores = heard.sparkSession.sparkContext.defaultParallelism
+    blocks = 1 + max(min(ratings // MIN_BLOCK_RATINGS, cores - 1), ratings // MAX_BLOCK_RATINGS)
     als = ALS(rank=TASTES, maxIter=8, regParam=0.1, implicitPrefs=True, nonnegative=True, seed=0).setNumBlocks(blocks)
     # A fixed layout makes the sums, and so the model, independent of how the listens were stored.
     model = als.fit(heard.repartition(blocks, *_PAIR).sortWithinPartitions(*_PAIR))
@@ -75,27 +77,33 @@ def _factorize(heard: DataFrame, blocks: int) -> Factors:
     return Factors(*factors)
 
 
+def _scored(pairs: DataFrame) -> DataFrame:
+    score = sum(F.col("likes")[taste].cast("double") * F.col("appeals")[taste] for taste in range(TASTES))
+    return pairs.select(*_PAIR, score.alias("score"))
+
+
 def _taste_candidates(factors: Factors) -> DataFrame:
-    weights = factors.songs.select("item", F.posexplode("appeals").alias("taste", "weight"))
-    leading = top_per_group(weights, ["taste"], [F.desc("weight"), "item"], SONGS_PER_TASTE).select("taste", "item")
-    ranked = F.sort_array(F.transform("likes", lambda weight, taste: F.struct(weight, taste.alias("taste"))), asc=False)
-    strongest = factors.users.select("user", F.explode(F.slice(ranked["taste"], 1, TASTES_PER_USER)).alias("taste"))
+    weights = factors.songs.select("*", F.posexplode("appeals").alias("taste", "weight"))
+    leading = top_per_group(weights, ["taste"], [F.desc("weight"), "item"], SONGS_PER_TASTE)
+    tastes = F.transform("likes", lambda weight, taste: F.struct(weight, taste.alias("taste")))
+    strongest = F.slice(F.sort_array(tastes, asc=False)["taste"], 1, TASTES_PER_USER)
     # At most TASTES * SONGS_PER_TASTE rows are broadcast.
-    return strongest.join(F.broadcast(leading), "taste").select(*_PAIR)
+    return _scored(factors.users.withColumn("taste", F.explode(strongest)).join(F.broadcast(leading), "taste"))
 
 
-def _popular_candidates(users: DataFrame, heard: DataFrame, size: int) -> DataFrame:
+def _popular_candidates(factors: Factors, heard: DataFrame, size: int) -> DataFrame:
     """Songs are numbered by popularity, so a user's first ``size`` unheard ones closely follow 0 or a heard one."""
-    anchors = lookup(heard, users, ["user"]).select(*_PAIR).union(users.select("user", F.lit(0)))
-    return anchors.withColumn("item", F.explode(F.sequence(F.col("item") + 1, F.col("item") + size)))
+    anchors = heard.select(*_PAIR).union(factors.users.select("user", F.lit(0))).join(factors.users, "user")
+    following = F.explode(F.sequence(F.col("item") + 1, F.col("item") + size))
+    return _scored(anchors.withColumn("item", following).join(factors.songs, "item"))
 
 
-def _scored(candidates: DataFrame, heard: DataFrame, factors: Factors) -> DataFrame:
-    score = sum(F.col("likes")[taste].cast("double") * F.col("appeals")[taste] for taste in range(TASTES))
-    unheard = candidates.distinct().join(heard, _PAIR, "left_anti")
-    return unheard.join(factors.songs, "item").join(factors.users, "user").select(*_PAIR, score.alias("score"))
+def _best_unheard(candidates: DataFrame, heard: DataFrame, size: int) -> DataFrame:
+    unheard = candidates.groupBy(_PAIR).agg(F.max("score").alias("score")).join(heard, _PAIR, "left_anti")
+    return top_per_group(unheard, ["user"], [F.desc("score"), "item"], size)
 
 
+@job
 def song_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 10)) -> DataFrame:
     """Learn tastes from the plays before a date and recommend ten unheard songs to each listener."""
     return recommend_songs(read_listens(spark, data_dir).where(F.col("ts") < midnight_ms(cutoff)))

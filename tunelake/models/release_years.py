@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.jobs import job
 from tunelake.layers.catalog import exported_catalog, song_dimension
 from tunelake.storage.scratch import materialize
 
@@ -50,6 +51,7 @@ def estimate_years(songs: DataFrame) -> DataFrame:
     return songs.select("song_id", "known_year", "held_out", estimate.alias("estimated_year"))
 
 
+@job
 def release_year_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the release years that the catalog lacks from the songs' sound features."""
     return estimate_years(song_dimension(exported_catalog(spark, data_dir)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import is_paid, timed
 from tunelake.functions.time import day_number
+from tunelake.jobs import job
 from tunelake.sources.export import read_listens
 from tunelake.storage.scratch import materialize
 
@@ -19,7 +20,8 @@ SEEDS = range(5)
 def _standardized(users: DataFrame, traits: list[Column]) -> Column:
     """The traits as an array, each scaled to mean 0 and variance 1, or 0 if it is constant."""
     moments = users.agg(*(F.struct(F.mean(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in traits)).first()
-    return F.array(*((x - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(traits, moments)))
+    scaled = ((x - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(traits, moments))
+    return F.array(*scaled)
 
 
 def segment_listeners(listens: DataFrame, segments: int = 5) -> DataFrame:
@@ -47,6 +49,7 @@ def segment_listeners(listens: DataFrame, segments: int = 5) -> DataFrame:
     return model.transform(points).drop("features")
 
 
+@job
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the listeners into five segments."""
     return segment_listeners(read_listens(spark, data_dir))

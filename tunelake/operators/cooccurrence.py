@@ -60,7 +60,7 @@ def _blocked_items(members: DataFrame, min_shared: int, block_items: int) -> Dat
 def _count_tiles(pieces: DataFrame, size: int, min_shared: int, block_items: int) -> DataFrame:
     def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, other_block, shards, _ = (part.as_py() for part in key)
-        counts = np.zeros((block_items, block_items), dtype=np.int64)
+        counts = np.zeros((block_items, block_items), dtype=np.int32)
         for batch in batches:
             count_together(counts, batch["slots"], batch["other_slots"])
         if block == other_block:
@@ -80,5 +80,5 @@ def _count_tiles(pieces: DataFrame, size: int, min_shared: int, block_items: int
         .withColumn("shard", F.pmod(F.xxhash64("basket"), "shards"))
         .drop("basket", "other_shards")
         .groupBy("block", "other_block", "shards", "shard")
-        .applyInArrow(count_tile, "code bigint, other_code bigint, shared bigint")
+        .applyInArrow(count_tile, "code bigint, other_code bigint, shared int")
     )

@@ -11,8 +11,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.numbers import total
 from tunelake.operators.joins import lookup
-from tunelake.storage.scratch import materialize, materialize_and_measure
+from tunelake.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,12 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They never add edges and shorten chains geometrically, and run until neither changes anything.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root")
     steps, quiet_steps = cycle((_small_star, _large_star)), 0
     while quiet_steps < 2:
-        relinked = next(steps)(links).groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        links, moves = materialize_and_measure(relinked, F.count_if("moved"))
-        quiet_steps = 0 if moves else quiet_steps + 1
+        links = materialize(next(steps)(links).groupBy("node", "root").agg(F.max("moved").alias("moved")))
+        quiet_steps = quiet_steps + 1 if links.where("moved").isEmpty() else 0
     return links.drop("moved")
 
 
@@ -45,7 +45,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node only its least neighbour and hand its other lower neighbours over to that one."""
     moved = F.col("root") != F.col("least")
     return lookup(links, _least_neighbours(links), ["node"]).select(
-        F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"), F.col("least").alias("root"), moved.alias("moved")
+        F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
+        F.col("least").alias("root"),
+        moved.alias("moved"),
     )
 
 
@@ -55,23 +57,27 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     The nodes are the targets; an edge of weight 0 brings in a node that has no other. A node without outgoing
     weight passes its score evenly to all. Returns ``node``, ``score``, ``in_weight`` and ``out_weight``.
     """
-    edges, nodes = materialize_and_measure(edges, F.count_distinct("target"))
-    nodes = max(nodes, 1)
+    edges = materialize(edges)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = F.zeroifnull(F.try_divide("weight", "out_weight")).alias("share")
     links = materialize(lookup(edges, outgoing, ["source"]).select("source", "target", share))
     incoming = edges.groupBy(F.col("target").alias("source")).agg(F.sum("weight").alias("in_weight"))
+    nodes = max(incoming.count(), 1)
 
     # A score is what flows in along edges plus a base that is the same for all and tops the total up to 1.
     flows, base = incoming.select("source", F.lit(0.0).alias("flow")), 1 / nodes
     for _ in range(iterations):
         inflow = F.sum(damping * F.col("share") * (F.col("flow") + base)).alias("flow")
-        flows = links.join(flows, "source").groupBy(F.col("target").alias("source")).agg(inflow)
-        flows, along_edges = materialize_and_measure(flows, F.sum("flow"))
-        base = (1 - (along_edges or 0)) / nodes
-
-    scores = flows.join(incoming, "source").join(outgoing, "source", "left").fillna({"out_weight": 0})
-    return scores.select(F.col("source").alias("node"), (F.col("flow") + base).alias("score"), "in_weight", "out_weight")
+        flows = materialize(links.join(flows, "source").groupBy(F.col("target").alias("source")).agg(inflow))
+        base = (1 - flows.agg(total("flow")).first()[0]) / nodes
+
+    return (
+        flows.select("source", (F.col("flow") + base).alias("score"))
+        .join(incoming, "source")
+        .join(outgoing, "source", "left")
+        .fillna({"out_weight": 0})
+        .withColumnRenamed("source", "node")
+    )
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.numbers import total
 from tunelake.operators.timeline import Timeline
+from tunelake.storage.scratch import materialize
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +18,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def side_by_side(counts: Iterable[DataFrame], key: str) -> DataFrame:
+    """Several tables of counts by one key as one. A null key is a key like any other, and a missing count is 0."""
+    stacked = union_all(counts)
+    return stacked.groupBy(key).agg(*(total(name).alias(name) for name in stacked.columns if name != key))
+
+
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose key may be hot to an aggregate by that key.
 
@@ -64,8 +72,7 @@ def asof_join(
     right_first = forward == strict
     candidates = right.select(*keys, *order, F.struct(time, *take).alias("match"), F.lit(0).alias("_side"))
     merged = union_all([left.withColumn("_side", F.lit(1 if right_first else -1)), candidates])
-    timeline = Timeline.of(merged, keys, [time, "_side", *ties])
-    filled = timeline.next_known("match", "match") if forward else timeline.last_known("match", "match")
+    filled = Timeline.of(merged, keys, [time, "_side", *ties]).nearest_known("match", "match", ahead=forward)
     return filled.rows.where(F.col("_side") != 0).drop("_side")
 
 
@@ -81,4 +88,4 @@ def period_join(rows: DataFrame, periods: DataFrame, key: str, day: str, start:
         .join(periods.where(F.col(start) < F.col(end)), key)
         .where((F.col(start) <= F.col(day)) & (F.col(day) < F.col(end)))
     )
-    return lookup(rows, in_force.drop(start, end), [key, day], "left")
+    return rows.join(materialize(in_force.drop(start, end)), [key, day], "left")

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# No intermediate array has many more entries than this.
-STEP_ENTRIES = 1 << 22
+# Work proceeds in steps of about this many array entries, which fit the processor's cache.
+STEP_ENTRIES = 1 << 17
 
 
 def count_together(counts: np.ndarray, left: pa.ListArray, right: pa.ListArray) -> None:
@@ -18,12 +18,12 @@ def count_together(counts: np.ndarray, left: pa.ListArray, right: pa.ListArray)
     right_lengths = right.value_lengths().to_numpy()
     row = np.repeat(np.arange(len(left)), left.value_lengths().to_numpy())
     starts, lengths = (np.cumsum(right_lengths) - right_lengths)[row], right_lengths[row]
-    step = max(STEP_ENTRIES // right_lengths.max(), 1)
+    step, one = max(STEP_ENTRIES // right_lengths.max(), 1), counts.dtype.type(1)
     for first in range(0, len(row), step):
         part = slice(first, first + step)
         ends = np.cumsum(lengths[part])
         partners = right_values[np.arange(ends[-1]) + np.repeat(starts[part] - ends + lengths[part], lengths[part])]
-        np.add.at(counts.reshape(-1), np.repeat(left_values[part] * counts.shape[1], lengths[part]) + partners, 1)
+        np.add.at(counts.reshape(-1), np.repeat(left_values[part] * counts.shape[1], lengths[part]) + partners, one)
 
 
 def first_per_row(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -41,17 +41,44 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def nearest(queries: np.ndarray, points: np.ndarray, size: int) -> np.ndarray:
     """For each query, the indices of up to ``size`` nearest points, nearest first."""
-    size = min(size, len(points))
     # Centring keeps the precision when all points lie close together.
-    queries, points = queries - points[0], points - points[0]
-    half_norms = (points * points).sum(axis=1) / 2
+    queries, columns = queries - points[0], np.ascontiguousarray((points - points[0]).T)
+    half_norms = (columns * columns).sum(axis=0) / 2
+    found = np.empty((len(queries), min(size, len(points))), dtype=np.int32)
     step = max(STEP_ENTRIES // len(points), 1)
-    found = []
     for first in range(0, len(queries), step):
-        remoteness = half_norms - queries[first : first + step] @ points.T
-        best = np.argpartition(remoteness, size - 1, axis=1)[:, :size]
-        found.append(np.take_along_axis(best, np.take_along_axis(remoteness, best, axis=1).argsort(axis=1), axis=1))
-    return np.concatenate(found)
+        remoteness = half_norms - queries[first : first + step] @ columns
+        rows = np.arange(len(remoteness))
+        for place in range(found.shape[1]):
+            best = found[first : first + step, place] = remoteness.argmin(axis=1)
+            remoteness[rows, best] = np.inf
+    return found
+
+
+def min_hashes(sets: pa.ListArray, count: int) -> np.ndarray:
+    """For each non-empty list of well-mixed 64-bit values, its minimum under each of ``count`` permutations."""
+    multipliers = np.random.default_rng(0).integers(1 << 32, size=count, dtype=np.uint32) | np.uint32(1)
+    minima = np.full((len(sets), count), np.iinfo(np.int32).max, dtype=np.int32)
+    step = max(STEP_ENTRIES // count, 1)
+    for least, members in zip(minima, sets):
+        values = members.values.to_numpy().astype(np.uint32)
+        for first in range(0, len(values), step):
+            permuted = (values[first : first + step, None] * multipliers).view(np.int32)
+            np.minimum(least, permuted.min(axis=0), out=least)
+    return minima
+
+
+def band_buckets(part_minima: pa.ListArray, bands: int) -> np.ndarray:
+    """From the `min_hashes` of each set's parts, one 64-bit bucket per set and band."""
+    parts = part_minima.value_lengths().to_numpy()
+    minima = np.minimum.reduceat(matrix(part_minima.flatten()), np.cumsum(parts) - parts)
+    weights = np.random.default_rng(1).integers(1 << 63, size=minima.shape[1]) | 1
+    return (minima * weights).reshape(len(minima), bands, -1).sum(axis=2)
+
+
+def as_lists(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a two-dimensional array as an Arrow column."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
 
 # These functions travel with the tasks that use them, so executors need not have the package installed.

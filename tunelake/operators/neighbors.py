@@ -7,6 +7,7 @@ nonetheless is cut into tiles, all of which are searched.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,27 +15,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelake.operators.joins import lookup
-from tunelake.operators.kernels import matrix, nearest
+from tunelake.operators.kernels import as_lists, matrix, nearest
 from tunelake.operators.ranking import top_per_group
-from tunelake.storage.scratch import materialize, materialize_and_measure
+from tunelake.storage.scratch import materialize
 
 CELL_POINTS = 1000
 MAX_CELLS = 100_000
 SEARCHED_CELLS = 12
 TILE_POINTS = 20_000
 
+_FOUND = pa.schema({"id": pa.string(), "neighbor": pa.list_(pa.string()), "distance": pa.list_(pa.float64())})
 
-def nearest_neighbors(points: DataFrame, size: int, cell_points: int = CELL_POINTS, tile_points: int = TILE_POINTS) -> DataFrame:
+
+def nearest_neighbors(points: DataFrame, size: int, tile_points: int = TILE_POINTS) -> DataFrame:
     """From unique string ``id`` and ``vector`` rows: ``id``, ``position``, ``neighbor`` and the true ``distance``.
 
     Equal vectors search once, and only ``size + 1`` of them are offered as neighbours, as no answer needs more.
     """
     points = materialize(points)
     searches = F.col("position") == 1
-    offered, vectors = materialize_and_measure(top_per_group(points, ["vector"], ["id"], size + 1), F.count_if(searches))
-    cells = min(vectors // cell_points, MAX_CELLS)
+    offered = materialize(top_per_group(points, ["vector"], ["id"], size + 1))
+    vectors = offered.where(searches).count()
+    cells = min(max(math.isqrt(vectors) // 2, vectors // CELL_POINTS), MAX_CELLS)
     if cells > SEARCHED_CELLS:
         pivots = offered.where(searches).select("vector").sample(cells / vectors, seed=0).toArrow()
         offered = materialize(_with_nearest_cells(offered, matrix(pivots["vector"]), max(SEARCHED_CELLS, size + 1)))
@@ -43,8 +48,8 @@ def nearest_neighbors(points: DataFrame, size: int, cell_points: int = CELL_POIN
 
     homes = offered.select(F.col("cells")[0].alias("cell"), "id", "vector")
     visits = offered.where(searches).select(F.explode("cells").alias("cell"), "id", "vector")
-    found = top_per_group(_search_cells(visits, homes, size + 1, tile_points), ["id"], ["distance", "neighbor"], size + 1)
-    lists = found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("distance", "neighbor"))).alias("near"))
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distance", "neighbor")))), 1, size + 1)
+    lists = _search_cells(visits, homes, size + 1, tile_points).groupBy("id").agg(closest.alias("near"))
     by_vector = lists.join(offered, "id").select("vector", "near")
     others = F.slice(F.filter("near", lambda near: near["neighbor"] != F.col("id")), 1, size)
     return (
@@ -59,28 +64,25 @@ def _with_nearest_cells(points: DataFrame, pivots: np.ndarray, count: int) -> Da
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = nearest(matrix(batch["vector"]), shared_pivots.value, count).astype(np.int32)
-            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-            yield batch.append_column("cells", lists.cast(pa.list_(pa.int32())))
+            cells = nearest(matrix(batch["vector"]), shared_pivots.value, count)
+            yield batch.append_column("cells", as_lists(cells))
 
     located = "id string, vector array<double>, position int, cells array<int>"
     return points.select("id", "vector", "position").mapInArrow(locate, located)
 
 
 def _search_cells(visits: DataFrame, homes: DataFrame, size: int, tile_points: int) -> DataFrame:
+    """For each visiting point and tile of its cell, lists of the nearest residents and their distances."""
+
     def search(tile: pa.Table) -> pa.Table:
         visitors, residents = tile.filter(pc.invert(tile["resides"])), tile.filter(tile["resides"])
         if not visitors.num_rows or not residents.num_rows:
-            return pa.schema({"id": pa.string(), "neighbor": pa.string(), "distance": pa.float64()}).empty_table()
+            return _FOUND.empty_table()
         queries, candidates = matrix(visitors["vector"]), matrix(residents["vector"])
         best = nearest(queries, candidates, size)
-        return pa.table(
-            {
-                "id": visitors["id"].take(np.repeat(np.arange(len(queries)), best.shape[1])),
-                "neighbor": residents["id"].take(best.ravel()),
-                "distance": np.linalg.norm(queries[:, None] - candidates[best], axis=2).ravel(),
-            }
-        )
+        distances = np.linalg.norm(queries[:, None] - candidates[best], axis=2)
+        neighbors = residents["id"].to_numpy()[best]
+        return pa.table([visitors["id"], as_lists(neighbors), as_lists(distances)], schema=_FOUND)
 
     def tiles(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias(name))
@@ -96,4 +98,4 @@ def _search_cells(visits: DataFrame, homes: DataFrame, size: int, tile_points: i
     visitors = visits.join(grid, "cell").withColumn("row", one_of("row")).withColumn("column", each_of("column"))
     residents = homes.join(grid, "cell").withColumn("column", one_of("column")).withColumn("row", each_of("row"))
     both = visitors.withColumn("resides", F.lit(False)).unionByName(residents.withColumn("resides", F.lit(True)))
-    return both.groupBy("cell", "row", "column").applyInArrow(search, "id string, neighbor string, distance double")
+    return both.groupBy("cell", "row", "column").applyInArrow(search, from_arrow_schema(_FOUND))

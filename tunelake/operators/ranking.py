@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.operators.joins import lookup
 from tunelake.operators.timeline import Timeline
 from tunelake.storage.scratch import materialize
 
@@ -31,5 +32,5 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     histogram = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
     sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("_size"))
     cumulative = Timeline.of(histogram, keys, [value]).running_sum("_up_to", "count").rows
-    upper_half = cumulative.join(sizes, list(keys)).where(2 * F.col("_up_to") >= F.col("_size"))
+    upper_half = lookup(cumulative, sizes, keys).where(2 * F.col("_up_to") >= F.col("_size"))
     return upper_half.groupBy(*keys).agg(F.min(value).alias(name))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup, tiled_join
-from tunelake.storage.scratch import materialize, materialize_and_measure
+from tunelake.operators.kernels import as_lists, band_buckets, min_hashes
+from tunelake.storage.scratch import materialize
 
 # The chance of missing a pair that is only just similar enough. It falls steeply for closer pairs.
 MISS_RATE = 0.005
-ELEMENTS_PER_TASK_GROUP = 10_000
+PART_ELEMENTS = 100_000
 
 
 def band_layout(sets: int, min_jaccard: float) -> tuple[int, int]:
@@ -28,13 +31,14 @@ def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int) -> Data
     rows in the result, and none of its pairs can be missed.
     """
     elements = materialize(elements.distinct())
-    members, leaders = materialize_and_measure(_with_leaders(elements, min_size), F.count_if(F.col("owner") == F.col("leader")))
+    members = materialize(_with_leaders(elements, min_size))
     sizes = members.where(F.col("owner") == F.col("leader")).select("owner", "size")
 
-    buckets = materialize(_buckets(elements.join(sizes, "owner"), *band_layout(leaders, min_jaccard)))
+    buckets = _shared_buckets(elements.join(sizes, "owner"), *band_layout(sizes.count(), min_jaccard))
     candidates = (
         tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
-        .where((F.col("a") < F.col("b")) & (F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard))
+        .where(F.col("a") < F.col("b"))
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
         .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
         .distinct()
     )
@@ -58,17 +62,30 @@ def _with_leaders(elements: DataFrame, min_size: int) -> DataFrame:
     return lookup(sets, sets.groupBy(*content).agg(F.min("owner").alias("leader")), content).drop("low", "high")
 
 
-def _buckets(elements: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """One bucket per set and band. A set's elements meet before they are multiplied by the bands, a huge set's in parts."""
-    part = F.pmod(F.xxhash64("element"), F.ceil(F.col("size") / ELEMENTS_PER_TASK_GROUP))
-    minima = (F.min(F.xxhash64("element", F.col("band") * hashes + number)) for number in range(hashes))
-    return (
-        elements.repartition("owner", part)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", "owner", "size")
+def _shared_buckets(elements: DataFrame, hashes: int, bands: int) -> DataFrame:
+    """``(bucket, owner, size)`` for each band in which a set agrees with another. A huge set is hashed in parts."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(2, "minima", as_lists(min_hashes(batch["elements"], hashes * bands)))
+
+    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(2, "buckets", as_lists(band_buckets(batch["parts"], bands)))
+
+    part = F.pmod(F.xxhash64("element"), F.ceil(F.col("size") / PART_ELEMENTS)).alias("part")
+    banded = materialize(
+        elements.groupBy("owner", "size", part)
+        .agg(F.collect_list(F.xxhash64("element")).alias("elements"))
+        .drop("part")
+        .mapInArrow(sign, "owner string, size bigint, minima array<int>")
+        .groupBy("owner", "size")
+        .agg(F.collect_list("minima").alias("parts"))
+        .mapInArrow(band, "owner string, size bigint, buckets array<bigint>")
     )
+    buckets = banded.select(F.explode("buckets").alias("bucket"), "owner", "size")
+    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
+    return materialize(buckets.join(materialize(shared), "bucket"))
 
 
 def _for_all_members(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,111 +1,70 @@
 """Window functions that stay parallel when one key holds a large share of the rows.
 
-A window partitioned by user sorts all of a shared account's events in one task. A `Timeline` samples its input,
-cuts each hot key's rows into consecutive slices and runs the window per slice. What a slice needs to know about
-the slices before it is a single value, aggregated on the map side and handed over in a broadcast. The sample only
-decides where the cuts fall: results are exact for any cuts. Without a hot key the plan is the plain window.
+A window partitioned by user sorts all of a shared account's events in one task. A `Timeline` cuts each hot key's
+rows into consecutive slices and runs the window per slice. For a neighbouring row, the one row at each cut is
+copied across it. For a running aggregate, each slice is handed a single value that sums up the slices before it.
+A sample decides where the cuts fall, but results are exact for any cuts. Without a hot key the plan is the plain
+window.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tunelake.functions.numbers import column
+from tunelake.operators.hot_keys import IS_CUT, SLICE, Cuts, find_cuts
 from tunelake.storage.scratch import materialize
 
-MIN_SLICE_ROWS_SETTING = "spark.tunelake.minSliceRows"
-MIN_SLICE_ROWS = 20_000
-MAX_SLICES = 10_000
-SAMPLES_PER_SLICE = 32
-
-_SLICE = "_slice"
 _Aggregate = Callable[[Column], Column]
 
 
-def hot_key_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the slices of hot keys, rising with ``order``, and is null for other keys.
-
-    A key is hot if it has more rows than one shuffle partition's fair share. Returns None if no key is. The
-    sample has about `SAMPLES_PER_SLICE` times `MAX_SLICES` rows at most, whatever the size of the input.
-    """
-    settings = rows.sparkSession.conf
-    slices = min(int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    row_count = rows.count()
-    slice_rows = max(int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), row_count // slices)
-    if row_count <= slice_rows:
-        return None
-
-    key = F.xxhash64(*keys) if keys else F.lit(0)
-    points = rows.select(key.alias("_key"), *order)
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = sorted(map(tuple, points.sample(step / slice_rows, seed=0).collect()))
-    cuts = sorted({cut for _, of_key in groupby(sample, itemgetter(0)) for cut in list(of_key)[step::step]})
-    if not cuts:
-        return None
-
-    cut_list = F.from_json(F.lit(json.dumps([dict(zip(points.columns, cut)) for cut in cuts])), ArrayType(points.schema))
-    point = F.struct(key.alias("_key"), *order)
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cut_list, passed + stride) <= point, passed + stride).otherwise(passed)
-
-    return F.when(key.isin(*{cut[0] for cut in cuts}), F.aggregate(strides, F.lit(0), bisect))
-
-
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within each key. Each method adds a column; chained calls share one shuffle and sort.
+    """Rows in order within each key. Each method adds a column; running aggregates reuse the shuffle before them.
 
-    ``order`` names non-null integer or string columns. Rows that tie in all of them must be interchangeable.
-    A null key is a key like any other, and without keys the timeline is one global order.
+    ``order`` names non-null integer or string columns that identify a row within its key. A null key is a key like
+    any other, and without keys the timeline is one global order.
     """
 
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _slice: Column | None
+    _cuts: Cuts | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Look for hot keys now. ``rows`` is read more than once, so materialize it first if it is costly."""
-        return cls(rows, tuple(keys), tuple(order), hot_key_slice(rows, keys, order))._holding(rows)
+        cuts = find_cuts(rows, keys, order)
+        return cls(cuts.slice_up(rows) if cuts else rows, tuple(keys), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(SLICE, IS_CUT)
 
     def reduced_to(self, rows: DataFrame) -> Timeline:
-        """Go on with a filter or aggregate of these rows that has the same key and order columns."""
-        return self._holding(rows if self._slice is None else materialize(rows))
+        """Go on with a filter or aggregate of these rows. If no key was hot, none can be now."""
+        return Timeline.of(materialize(rows), self._keys, self._order) if self._cuts else replace(self, _rows=rows)
 
     def with_column(self, name: str, value: Column) -> Timeline:
         return replace(self, _rows=self._rows.withColumn(name, value))
 
     def previous(self, name: str, *columns: str) -> Timeline:
         """Add a struct with some columns of the row before; null for a key's first row."""
-        return self._nearest(name, F.struct(*columns), inclusive=False, backwards=False)
+        return self._neighbour(name, F.lag(F.struct(*columns)), from_copy=False)
 
     def following(self, name: str, *columns: str) -> Timeline:
         """Add a struct with some columns of the row after; null for a key's last row."""
-        return self._nearest(name, F.struct(*columns), inclusive=False, backwards=True)
-
-    def last_known(self, name: str, value: Column | str) -> Timeline:
-        """Add the last non-null value up to and including each row."""
-        return self._nearest(name, column(value), inclusive=True, backwards=False)
+        return self._neighbour(name, F.lead(F.struct(*columns)), from_copy=True)
 
-    def next_known(self, name: str, value: Column | str) -> Timeline:
-        """Add the first non-null value from each row on."""
-        return self._nearest(name, column(value), inclusive=True, backwards=True)
+    def nearest_known(self, name: str, value: Column | str, ahead: bool = False) -> Timeline:
+        """Add the last non-null value up to and including each row or, looking ``ahead``, the first from it on."""
+        at_edge = partial(F.min_by if ahead else F.max_by, ord=F.when(F.isnotnull(value), F.struct(*self._order)))
+        return self._scan(name, column(value), partial(F.last, ignorenulls=True), at_edge, F.coalesce, descending=ahead)
 
     def running_sum(self, name: str, value: Column | str) -> Timeline:
         """Add the sum of a non-null value up to and including each row."""
@@ -113,16 +72,27 @@ class Timeline:
 
     def max_before(self, name: str, value: Column | str) -> Timeline:
         """Add the greatest value among the rows before each row; null if there is none."""
-        return self._scan(name, column(value), F.max, F.max, F.greatest, inclusive=False)
-
-    def _holding(self, rows: DataFrame) -> Timeline:
-        return replace(self, _rows=rows if self._slice is None else rows.withColumn(_SLICE, self._slice))
-
-    def _nearest(self, name: str, value: Column, inclusive: bool, backwards: bool) -> Timeline:
-        def at_edge(value: Column) -> Column:
-            return (F.min_by if backwards else F.max_by)(value, F.when(value.isNotNull(), F.struct(*self._order)))
+        return self._scan(name, column(value), F.max, F.max, F.greatest, last_row=-1)
 
-        return self._scan(name, value, partial(F.last, ignorenulls=True), at_edge, F.coalesce, inclusive, backwards)
+    @property
+    def _group(self) -> tuple[str, ...]:
+        return (*self._keys, SLICE) if self._cuts else self._keys
+
+    def _neighbour(self, name: str, offset: Column, from_copy: bool) -> Timeline:
+        """Each cut also opens the next slice. Of its two rows, the one that sees the wanted neighbour is kept."""
+        neighbour = offset.over(Window.partitionBy(*self._group).orderBy(*self._order))
+        if not self._cuts:
+            return self.with_column(name, neighbour)
+        copy = F.col("_copy")
+        rows = (
+            self._rows.withColumn("_copy", F.explode_outer(F.when(F.col(IS_CUT), F.lit([0, 1]))))
+            .withColumn(SLICE, F.col(SLICE) + F.zeroifnull(copy))
+            .withColumn(name, neighbour)
+            .where(copy.isNull() | (copy == int(from_copy)))
+        )
+        if from_copy:
+            rows = rows.withColumn(SLICE, F.col(SLICE) - F.zeroifnull(copy))
+        return replace(self, _rows=rows.drop("_copy"))
 
     def _scan(
         self,
@@ -131,27 +101,30 @@ class Timeline:
         over_window: _Aggregate,
         over_slice: _Aggregate,
         combine: Callable[[Column, Column], Column],
-        inclusive: bool = True,
-        backwards: bool = False,
+        last_row: int = 0,
+        descending: bool = False,
     ) -> Timeline:
-        def up_to(last_row: int, keys: Sequence[str], order: Sequence[str]):
-            ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if backwards else F.asc, order))
-            return ordered.rowsBetween(Window.unboundedPreceding, last_row)
+        def up_to(row: int, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if descending else F.asc, order))
+            return ordered.rowsBetween(Window.unboundedPreceding, row)
 
-        group = self._keys if self._slice is None else (*self._keys, _SLICE)
-        own = over_window(value).over(up_to(0 if inclusive else -1, group, self._order))
-        if self._slice is None:
+        own = over_window(value).over(up_to(last_row, self._group, self._order))
+        if not self._cuts:
             return self.with_column(name, own)
 
-        # One row per slice of a hot key, so about MAX_SLICES rows at most.
-        slices = self._rows.where(F.col(_SLICE).isNotNull()).groupBy(*group).agg(over_slice(value).alias("_total"))
-        handover = slices.select(
-            F.struct(*group).alias("_receiver"),
-            over_window(F.col("_total")).over(up_to(-1, self._keys, [_SLICE])).alias("_carried"),
+        # One row per slice of a hot key, so about twice `hot_keys.MAX_SLICES` rows at most.
+        handover = (
+            self._rows.where(self._cuts.is_hot & (value.isNotNull() | self._cuts.is_witness))
+            .groupBy(*self._group)
+            .agg(over_slice(value).alias("_total"))
+            .select(
+                F.struct(*self._group).alias("_receiver"),
+                over_window(F.col("_total")).over(up_to(-1, self._keys, [SLICE])).alias("_carried"),
+            )
         )
         rows = (
             self._rows.withColumn(name, own)
-            .join(F.broadcast(handover), F.struct(*group) == F.col("_receiver"), "left")
+            .join(F.broadcast(handover), F.struct(*self._group) == F.col("_receiver"), "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
         )
         return replace(self, _rows=rows.drop("_receiver", "_carried"))

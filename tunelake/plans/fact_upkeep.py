@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import known
 from tunelake.functions.text import clean_artist
-from tunelake.functions.time import date_of, if_valid
+from tunelake.functions.time import date_of, if_valid, on_dates
+from tunelake.jobs import job
 from tunelake.layers.catalog import exported_catalog, load_artists, load_songs
 from tunelake.layers.fact import Dimensions, match_dimensions, plays
 from tunelake.layers.tables import FACT
-from tunelake.operators.joins import lookup, union_all
-from tunelake.plans.star import StarInputs, load_dimensions
+from tunelake.operators.joins import lookup, side_by_side
+from tunelake.plans.star import StarInputs, build_star, load_dimensions
 from tunelake.schemas import POSITION
 from tunelake.sources.export import FIRST_LOAD_END, read_listens, split_by_load
-from tunelake.storage.compaction import compact
+from tunelake.storage.compaction import compact, file_stats
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import TableSpec, in_partitions
 
@@ -27,16 +28,14 @@ LISTEN_FACT = TableSpec("gold", "fact_listen", partition_by="date_part")
 def compact_fact(lake: Lakehouse) -> DataFrame:
     """Merge the small files of each date. Reports each date's contents and its files before and after."""
     fact = lake.table(FACT)
-    before = compact(fact).select(F.col("date_part").alias("compacted_date"), F.col("files").alias("files_before"))
-    rows = fact.read().withColumn("file", F.input_file_name())
-    after = rows.groupBy("date_part").agg(
+    before = compact(fact).select("partition", "files").toDF("date_part", "files_before")
+    after = file_stats(fact).select("partition", "files").toDF("date_part", "files_after")
+    contents = fact.read().groupBy("date_part").agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct("user_key").alias("user_keys"),
         F.count_distinct("song_key").alias("song_keys"),
-        F.count_distinct("file").alias("files_after"),
     )
-    both = after.join(before, F.col("date_part").eqNullSafe(F.col("compacted_date")))
-    return both.select("date_part", "fact_rows", "user_keys", "song_keys", "files_before", "files_after")
+    return side_by_side([contents, before, after], "date_part")
 
 
 def backfill_fact(lake: Lakehouse, listens: DataFrame, late_listens: DataFrame) -> set[date | None]:
@@ -46,27 +45,30 @@ def backfill_fact(lake: Lakehouse, listens: DataFrame, late_listens: DataFrame)
     """
     fact = lake.table(FACT)
     dates = fact.partitions_of(plays(late_listens))
-    played = plays(listens).where(in_partitions("date_part", dates))
+    played = plays(listens.where(on_dates("ts", dates)))
     fact.replace(dates, match_dimensions(played, Dimensions.stored_in(lake)))
     return dates
 
 
+@job
 def fact_date_backfill(spark: SparkSession, data_dir: str, stored_until: date = FIRST_LOAD_END) -> DataFrame:
     """Store the fact up to a date, backfill it with the listens loaded later and compare each date's rows."""
     lake, inputs = Lakehouse.scratch(spark), StarInputs.exported(spark, data_dir)
     stored, late = split_by_load(inputs.listens, stored_until)
-    before = lake.store(FACT, match_dimensions(plays(stored), load_dimensions(lake, inputs._replace(listens=stored))))
+    early_fact, _ = build_star(lake, inputs._replace(listens=stored))
+    before = lake.store(FACT, early_fact)
 
     load_dimensions(lake, inputs)
     rewritten = backfill_fact(lake, inputs.listens, late)
 
-    both = union_all([before.select("date_part", F.lit(True).alias("was_stored")), lake.read(FACT)])
-    return both.groupBy("date_part").agg(
-        F.count("was_stored").alias("rows_before"),
-        F.count_if(F.col("was_stored").isNull()).alias("rows_after"),
-        F.count_distinct("user_key").alias("user_keys"),
-        in_partitions("date_part", rewritten).alias("rewritten"),
+    rows_before = before.groupBy("date_part").agg(F.count("*").alias("rows_before"))
+    rows_after = (
+        lake.read(FACT)
+        .groupBy("date_part")
+        .agg(F.count("*").alias("rows_after"), F.count_distinct("user_key").alias("user_keys"))
     )
+    compared = side_by_side([rows_before, rows_after], "date_part")
+    return compared.withColumn("rewritten", in_partitions("date_part", rewritten))
 
 
 def _with_catalog_keys(rows: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -102,17 +104,17 @@ def upsert_listens(lake: Lakehouse, listens: DataFrame, catalog: DataFrame | Non
         clean_artist("artist").alias("artist_name"),
         F.col("song").alias("title"),
     )
+    dimensions = None if catalog is None else (load_songs(lake, catalog), load_artists(lake, catalog))
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         inserted = new.join(stored, list(POSITION), "left_anti").withColumn("was_stored", F.lit(False))
         rows = stored.withColumn("was_stored", F.lit(True)).unionByName(inserted)
-        if catalog is not None:
-            rows = _with_catalog_keys(rows, load_songs(lake, catalog), load_artists(lake, catalog))
-        return rows.select(new.columns)
+        return (_with_catalog_keys(rows, *dimensions) if dimensions else rows).select(new.columns)
 
     lake.table(LISTEN_FACT).merge(incoming, combine)
 
 
+@job
 def fact_listen_upsert(spark: SparkSession, data_dir: str, catalog_arrives: date = FIRST_LOAD_END) -> DataFrame:
     """Store the early listens without a catalog, then upsert all listens once it has arrived."""
     lake, listens = Lakehouse.scratch(spark), read_listens(spark, data_dir)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.jobs import job
 from tunelake.layers.bronze import load_bronze
 from tunelake.layers.calendar import Calendar, extend_calendar, load_calendar
 from tunelake.layers.catalog import load_artists, load_songs
@@ -17,12 +18,13 @@ from tunelake.layers.raw import exported_broker, ingest, log_progress, quarantin
 from tunelake.layers.tables import BRONZE, DIMENSIONS, FACT, RAW, WIDE_FACT
 from tunelake.layers.user_stream import start_user_stream
 from tunelake.operators.joins import union_all
-from tunelake.schemas import LISTENS
+from tunelake.schemas import EXPORT_TABLES, LISTENS, TOPICS
 from tunelake.session import run_together
 from tunelake.sources.broker import Broker
 from tunelake.sources.delimited import read_catalog, read_state_codes
 from tunelake.sources.export import read_table, table_path
 from tunelake.storage.lakehouse import Lakehouse
+from tunelake.storage.table import empty_like
 from tunelake.storage.upserts import append_unseen
 from tunelake.streaming.runner import finish
 
@@ -33,7 +35,8 @@ PUBLISHED_TABLES = (*RAW.values(), *BRONZE.values(), *DIMENSIONS, FACT)
 class RunSettings:
     """The inputs of a run. Without a broker it only carries on what the raw tables already hold.
 
-    With ``grow_calendar`` the calendar is extended to the latest listen, so that no listen lacks its hour.
+    With ``grow_calendar`` the calendar is extended to the latest listen, so that no listen lacks its hour. With
+    ``clean_song_artists`` the songs of artists whose names hold quotes are matched too.
     """
 
     catalog_path: str
@@ -41,6 +44,7 @@ class RunSettings:
     broker: Broker | None = None
     calendar: Calendar = Calendar()
     grow_calendar: bool = False
+    clean_song_artists: bool = False
 
 
 def run_medallion(lake: Lakehouse, settings: RunSettings) -> None:
@@ -52,14 +56,27 @@ def run_medallion(lake: Lakehouse, settings: RunSettings) -> None:
     lake.create_layers()
     if settings.broker:
         ingest(lake, settings.broker, follow_ups=[quarantine_failures, log_progress])
-    load_bronze(lake, {topic: lake.table(spec).read_stream() for topic, spec in RAW.items()})
+    load_bronze(lake, {topic: _raw_stream(lake, topic) for topic in TOPICS})
     listens = lake.table(BRONZE[LISTENS]).read_stream()
     _update_dimensions(lake, listens, settings)
     finish(start_fact_stream(lake, listens))
+    publish_layers(lake)
+
+
+def publish_layers(lake: Lakehouse) -> None:
+    """Enter the present state of all tables, and the wide view, in the session's catalog."""
     lake.publish(*PUBLISHED_TABLES)
     create_wide_view(lake)
 
 
+def _raw_stream(lake: Lakehouse, topic: str) -> DataFrame:
+    """A raw table as a stream. A topic that has had no message yet gets an empty table."""
+    table = lake.table(RAW[topic])
+    if not table.exists():
+        table.append(empty_like(lake.spark, EXPORT_TABLES[topic]))
+    return table.read_stream()
+
+
 def _update_dimensions(lake: Lakehouse, listens: DataFrame, settings: RunSettings) -> None:
     catalog = read_catalog(lake.spark, settings.catalog_path)
     state_codes = read_state_codes(lake.spark, settings.state_codes_path)
@@ -67,7 +84,7 @@ def _update_dimensions(lake: Lakehouse, listens: DataFrame, settings: RunSetting
         lake.spark,
         lambda: finish(start_user_stream(lake, listens)),
         lambda: finish(start_location_stream(lake, listens, state_codes)),
-        partial(load_songs, lake, catalog),
+        partial(load_songs, lake, catalog, settings.clean_song_artists),
         partial(load_artists, lake, catalog),
         partial(load_calendar, lake, settings.calendar),
     )
@@ -102,6 +119,7 @@ def _run_on_history(spark: SparkSession, data_dir: str) -> tuple[Lakehouse, RunS
     return lake, settings
 
 
+@job
 def medallion_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored history, then run again for the messages that arrived since; return the whole fact."""
     lake, settings = _run_on_history(spark, data_dir)
@@ -109,6 +127,7 @@ def medallion_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(FACT)
 
 
+@job
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all layers from the stored history and count the rows of every table and of the wide view."""
     lake, _ = _run_on_history(spark, data_dir)

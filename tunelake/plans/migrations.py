@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.jobs import job
 from tunelake.layers.bronze import start_bronze
 from tunelake.layers.raw import ingest
 from tunelake.layers.tables import BRONZE, RAW
@@ -21,6 +22,7 @@ from tunelake.streaming.runner import finish
 LISTEN_FIELDS_WITH_DEVICE = {**EVENT_FIELDS[LISTENS], "device_type": "string"}
 
 
+@job
 def raw_schema_evolution(spark: SparkSession, data_dir: str, rollout: date = date(2025, 3, 29)) -> DataFrame:
     """Declare ``deviceType`` for listens from a date on: the raw table gains the column and no file is rewritten."""
     lake, messages = Lakehouse.scratch(spark), read_table(spark, data_dir, "topic_messages")
@@ -38,6 +40,7 @@ def reload_bronze(lake: Lakehouse, topic: str, raw: DataFrame, load_no: int) ->
     finish(start_bronze(afresh, topic, raw.withColumn("load_no", F.lit(load_no)), keep_millis=True))
 
 
+@job
 def bronze_reload_upsert(
     spark: SparkSession, data_dir: str, lost_on: date = date(2025, 3, 1), reload_from: date = FIRST_LOAD_END
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelake.jobs import job
 from tunelake.layers.calendar import Calendar, load_calendar
 from tunelake.layers.catalog import exported_catalog, load_artists, load_songs
 from tunelake.layers.fact import Dimensions, create_wide_view, match_dimensions, plays, start_fact_stream, wide_fact
@@ -47,13 +48,17 @@ def load_dimensions(lake: Lakehouse, inputs: StarInputs, calendar: Calendar = Ca
     return Dimensions(*loaded)
 
 
-def exported_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensions]:
-    """The fact and the dimensions of an export folder, for one-off reports. The fact is computed when read."""
-    inputs = StarInputs.exported(spark, data_dir)
-    dimensions = load_dimensions(Lakehouse.scratch(spark), inputs)
+def build_star(lake: Lakehouse, inputs: StarInputs) -> tuple[DataFrame, Dimensions]:
+    """The fact and its dimensions. The dimensions are stored; the fact is computed when it is read."""
+    dimensions = load_dimensions(lake, inputs)
     return match_dimensions(plays(inputs.listens), dimensions), dimensions
 
 
+def exported_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensions]:
+    """The fact and the dimensions of an export folder, for one-off reports."""
+    return build_star(Lakehouse.scratch(spark), StarInputs.exported(spark, data_dir))
+
+
 def exported_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide view of an export folder, for one-off reports."""
     return wide_fact(*exported_star(spark, data_dir))
@@ -66,11 +71,13 @@ def _stored_star(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
+@job
 def fact_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dimensions, stream the listens into the date-partitioned fact table and return it."""
     return _stored_star(spark, data_dir).read(FACT)
 
 
+@job
 def wide_fact_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema, publish the wide reporting view over it and read through the view."""
     lake = _stored_star(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import SONG, known
 from tunelake.functions.text import clean_artist, fold, null_if_empty
+from tunelake.jobs import job
 from tunelake.layers.catalog import exported_catalog
 from tunelake.operators.fuzzy import edit_distance_join
 from tunelake.operators.graphs import connected_components
@@ -39,6 +40,7 @@ def propose_songs(listens: DataFrame, catalog: DataFrame, max_edits: int = 2) ->
     return lookup(unmatched, best, ["key", "query"], "left").select(*SONG, "listens", "best.entry.*", "best.edits")
 
 
+@job
 def unmatched_song_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the played songs that find no catalog entry, and propose the closest catalog song for each."""
     return propose_songs(read_listens(spark, data_dir), exported_catalog(spark, data_dir))
@@ -63,6 +65,7 @@ def artist_identities(catalog: DataFrame) -> DataFrame:
     return lookup(clustered.drop("name").distinct(), sizes, ["cluster_id"]).select("artist_id", *sizes.columns)
 
 
+@job
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve artists whose ids and names are chained together in the catalog into one identity each."""
     return artist_identities(exported_catalog(spark, data_dir))

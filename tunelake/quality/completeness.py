@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import SESSION, known
 from tunelake.functions.numbers import total
+from tunelake.jobs import job
 from tunelake.operators.timeline import Timeline
 from tunelake.sources.export import read_events
 
@@ -45,6 +46,7 @@ def check_sessions(events: DataFrame) -> DataFrame:
     return sessions.withColumn("intact", F.col("first_item").eqNullSafe(0) & (flaws == 0))
 
 
+@job
 def session_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each session's item numbers across all four topics for a missing start, gaps and repeats."""
     return check_sessions(read_events(spark, data_dir))
@@ -66,6 +68,7 @@ def offset_gaps(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that never reached the raw tables. Ingestion goes on after a loss, so nothing else shows them."""
     return offset_gaps(read_events(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import timed
 from tunelake.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, date_of, if_valid, monday_of
+from tunelake.jobs import job
 from tunelake.operators.ranking import lower_median
 from tunelake.sources.export import read_events
 
@@ -36,6 +37,7 @@ def daily_lag(events: DataFrame) -> DataFrame:
     return counts.join(medians, day, "left").select(*counts.columns[:-2], "median_lag_ms", *counts.columns[-2:])
 
 
+@job
 def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lag and loading delay per topic and arrival date."""
     return daily_lag(read_events(spark, data_dir))
@@ -51,6 +53,7 @@ def weekly_lag_percentiles(events: DataFrame, accuracy: int = 10_000) -> DataFra
     return weeks.withColumns({name: F.col("lags")[index] for index, name in enumerate(PERCENTILES)}).drop("lags")
 
 
+@job
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the delivery lag per topic and week, in one pass."""
     return weekly_lag_percentiles(read_events(spark, data_dir))

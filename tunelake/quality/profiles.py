@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import total
-from tunelake.functions.payloads import only_object, parse_document, utf8_text, value_types
-from tunelake.operators.joins import union_all
+from tunelake.functions.payloads import field_names, field_types, only_object, parse_any_fields
+from tunelake.jobs import job
+from tunelake.operators.joins import lookup, union_all
+from tunelake.operators.partitions import spread
 from tunelake.schemas import COMMON_FIELDS, EVENT_FIELDS, TOPICS, Columns, json_name
 from tunelake.sources.export import read_events, read_table
 from tunelake.storage.scratch import materialize
@@ -17,44 +19,53 @@ from tunelake.storage.scratch import materialize
 TEXT_COLUMNS = tuple(name for name, data_type in COMMON_FIELDS.items() if data_type == "string")
 
 
-def field_census(messages: DataFrame, declared: Mapping[str, Columns] = EVENT_FIELDS) -> DataFrame:
-    """Every top-level field and JSON type in each topic's well-formed messages, with its share and time span."""
-    names, types = F.col("names"), F.col("types")
-    # The last occurrence of a repeated field counts, which is the first in the reversed lists.
-    distinct_fields = F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(name.alias("names"), F.element_at(types, F.array_position(names, name).cast("int")).alias("types")),
-    )
-    fields = F.when(F.size(F.array_distinct(names)) == F.size(names), F.arrays_zip(names, types)).otherwise(distinct_fields)
-    objects = (
-        messages.withColumn("text", utf8_text("msg_value"))
-        .withColumn("document", parse_document(F.col("text"), "map<string, string>"))
-        .withColumn("names", F.reverse(F.map_keys(only_object(F.col("document")))))
-        .withColumn("types", F.when(names.isNotNull(), F.reverse(value_types(F.col("text")))))
+def _tally(messages: Column | str, first: str, last: str) -> list[Column]:
+    return [F.sum(messages).alias("messages"), F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
+
+
+def message_shapes(messages: DataFrame) -> DataFrame:
+    """The messages counted by topic and by their lists of field ``names`` and JSON ``types``, null if malformed."""
+    fields = F.col("fields")
+    return (
+        spread(messages)
+        .withColumn("document", parse_any_fields("msg_value"))
+        .withColumn("fields", only_object(F.col("document")))
+        .groupBy("topic", field_names(fields).alias("names"), field_types(fields).alias("types"))
+        .agg(*_tally(F.lit(1), "msg_timestamp", "msg_timestamp"))
     )
-    # One more entry without a name counts the objects themselves in the same pass.
-    counts = materialize(
-        objects.select("topic", "msg_timestamp", F.inline(F.array_append(fields, None)).alias("field", "json_type"))
-        .groupBy("topic", "field", "json_type")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
-        )
+
+
+def field_census(messages: DataFrame, declared: Mapping[str, Columns] = EVENT_FIELDS) -> DataFrame:
+    """Every top-level field and JSON type in each topic's well-formed messages, with its share and time span.
+
+    Messages come in few shapes, so they are counted by shape before the shapes are taken apart into fields.
+    """
+    shapes = materialize(message_shapes(messages)).where(F.isnotnull("names"))
+    totals = shapes.groupBy("topic").agg(F.sum("messages").alias("objects"))
+    last_of_its_name = F.array_position(F.reverse("names"), F.col("field")) == F.size("names") - F.col("index")
+    counts = (
+        shapes.select("*", F.posexplode("names").alias("index", "field"))
+        .where(last_of_its_name)
+        .groupBy("topic", "field", F.get("types", "index").alias("json_type"))
+        .agg(*_tally("messages", "first_seen", "last_seen"))
     )
-    totals = counts.where(F.isnull("field")).select("topic", F.col("messages").alias("objects"))
-    is_declared = F.coalesce(
-        *(F.when(F.col("topic") == topic, F.col("field").isin(*map(json_name, own))) for topic, own in declared.items()),
-        F.lit(False),
+    in_schema = (
+        F.when(F.col("topic") == topic, F.col("field").isin(*map(json_name, fields)))
+        for topic, fields in declared.items()
     )
-    share = (F.col("messages") / F.col("objects")).alias("share")
-    return (
-        counts.where(F.isnotnull("field"))
-        .join(totals, "topic")
-        .select("topic", "field", "json_type", "messages", share, "first_seen", "last_seen", is_declared.alias("declared"))
+    return lookup(counts, totals, ["topic"]).select(
+        "topic",
+        "field",
+        "json_type",
+        "messages",
+        (F.col("messages") / F.col("objects")).alias("share"),
+        "first_seen",
+        "last_seen",
+        F.coalesce(*in_schema, F.lit(False)).alias("declared"),
     )
 
 
+@job
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each topic carries, to see where the declared schemas need an update."""
     return field_census(read_table(spark, data_dir, "topic_messages"))
@@ -65,7 +76,8 @@ def profile_text_columns(
 ) -> DataFrame:
     """Exact statistics per topic and column, all from one table of value counts. An empty topic is listed too."""
     value, rows = F.col("value"), F.col("count")
-    counts = events.unpivot("topic", list(columns), "column_name", "value").groupBy("topic", "column_name", "value").count()
+    cells = events.unpivot("topic", list(columns), "column_name", "value")
+    counts = cells.groupBy("topic", "column_name", "value").count()
     listed = (
         events.sparkSession.range(1)
         .select(F.explode(F.lit(list(topics))).alias("topic"))
@@ -87,6 +99,7 @@ def profile_text_columns(
     )
 
 
+@job
 def event_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, longest and hottest value of the common text columns of each raw table."""
     return profile_text_columns(read_events(spark, data_dir))

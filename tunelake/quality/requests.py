@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import SESSION, timed
+from tunelake.jobs import job
 from tunelake.operators.timeline import Timeline
 from tunelake.schemas import AUTHS, PAGE_VIEWS, POSITION, STATUS_CHANGES
 from tunelake.sources.export import read_events, read_table
@@ -57,6 +58,7 @@ def count_violations(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def request_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events whose HTTP method or status breaks the rule for their page or topic."""
     return count_violations(read_events(spark, data_dir, (PAGE_VIEWS, AUTHS, STATUS_CHANGES)))
@@ -82,6 +84,7 @@ def count_transitions(page_views: DataFrame) -> DataFrame:
     return counts.withColumns({"share": share, "expected_share": _expected_share()})
 
 
+@job
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed share of each step from page to page, next to the expected share."""
     return count_transitions(read_table(spark, data_dir, PAGE_VIEWS))

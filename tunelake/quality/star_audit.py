@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import known
+from tunelake.functions.numbers import total
+from tunelake.functions.text import clean_artist
+from tunelake.jobs import job
+from tunelake.layers.calendar import Calendar
+from tunelake.layers.catalog import artist_dimension, song_dimension
 from tunelake.layers.fact import KEYS, Dimensions, plays
-from tunelake.operators.joins import union_all
-from tunelake.plans.star import exported_star
-from tunelake.sources.export import read_listens
+from tunelake.layers.tables import DIMENSIONS
+from tunelake.layers.users import user_dimension
+from tunelake.operators.joins import lookup, side_by_side, union_all
+from tunelake.plans.star import StarInputs, build_star, exported_star
+from tunelake.sources.export import FIRST_LOAD_END, read_listens, split_by_load
+from tunelake.storage.lakehouse import Lakehouse
+
+_KEY_STATES = ("current", "outdated", "orphaned")
 
 
 def match_rates(fact: DataFrame, listens: DataFrame) -> DataFrame:
@@ -19,12 +31,11 @@ def match_rates(fact: DataFrame, listens: DataFrame) -> DataFrame:
         *(F.count_if(F.isnull(key)).alias(f"no_{key.removesuffix('_key')}") for key in KEYS),
         F.count_if(known(*KEYS)).alias("complete_rows"),
     )
-    heard = plays(listens).groupBy(F.col("date_part").alias("listen_date")).agg(F.count("*").alias("listens"))
-    fan_out = (F.col("fact_rows") / F.col("listens")).alias("fan_out")
-    both = facts.join(heard, F.col("date_part").eqNullSafe(F.col("listen_date")))
-    return both.select("date_part", "listens", *facts.columns[1:], fan_out)
+    heard = plays(listens).groupBy("date_part").agg(F.count("*").alias("listens"))
+    return side_by_side([heard, facts], "date_part").withColumn("fan_out", F.try_divide("fact_rows", "listens"))
 
 
+@job
 def fact_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched keys and fan-out of the fact, per date."""
     fact, _ = exported_star(spark, data_dir)
@@ -51,6 +62,78 @@ def unsound_keys(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+@job
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated surrogate keys, which drop and multiply rows of the wide view."""
     return unsound_keys(*exported_star(spark, data_dir))
+
+
+def miss_reasons(listens: DataFrame, catalog: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """How many listens get no key from each dimension, and why.
+
+    The reason 'escaped_artist' marks songs that the catalog has, but under a name with quotes or backslashes.
+    """
+    day = F.col("date_part")
+    no_time = F.when(day.isNull(), "no_time")
+    kinds = plays(listens).groupBy(
+        "artist_name",
+        "title",
+        no_time.alias("dim_users"),
+        no_time.when(day < calendar.first_day, "before_calendar")
+        .when(day > calendar.last_day, "after_calendar")
+        .alias("dim_datetime"),
+        F.when(~known("city", "state_code"), "no_place")
+        .when(~known("latitude", "longitude"), "no_coordinates")
+        .alias("dim_location"),
+    )
+    cleaned = clean_artist("artist_name")
+    titles = (
+        song_dimension(catalog)
+        .groupBy(cleaned.alias("artist_name"), "title")
+        .agg(F.bool_and(cleaned != F.col("artist_name")).alias("is_escaped"))
+    )
+    artists = artist_dimension(catalog).select(F.col("name").alias("artist_name"), known("artist_key").alias("has_id"))
+    no_artist = F.when(F.isnull("artist_name"), "no_artist").when(F.isnull("has_id"), "unknown_artist")
+    no_song = no_artist.when(F.isnull("title"), "no_title").when(F.isnull("is_escaped"), "unknown_title")
+    return (
+        lookup(lookup(kinds.count(), titles, ["artist_name", "title"], "left"), artists, ["artist_name"], "left")
+        .withColumn("dim_artists", no_artist.when(~F.col("has_id"), "artist_without_id"))
+        .withColumn("dim_songs", no_song.when(F.col("is_escaped"), "escaped_artist"))
+        .unpivot("count", [spec.name for spec in DIMENSIONS], "dimension", "reason")
+        .where(known("reason"))
+        .groupBy("dimension", "reason")
+        .agg(F.sum("count").alias("listens"))
+    )
+
+
+@job
+def fact_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the null keys of the fact, to show which repair would bring most listens into the wide view."""
+    inputs = StarInputs.exported(spark, data_dir)
+    return miss_reasons(inputs.listens, inputs.catalog)
+
+
+def stale_user_keys(fact: DataFrame, users: DataFrame) -> DataFrame:
+    """Per date, the facts whose user key has left the dimension (orphaned) or is not that day's version (outdated)."""
+    day = F.col("date_part")
+    lasts = F.col("row_activation_date") < F.col("row_expiration_date")
+    periods = users.groupBy("user_key").agg(
+        *(F.max(F.when(lasts, F.col(name))).alias(name) for name in ("row_activation_date", "row_expiration_date")),
+        F.count("*").alias("versions"),
+    )
+    in_force = (F.col("row_activation_date") <= day) & (day < F.col("row_expiration_date"))
+    state = F.when(in_force, "current").when(known("versions"), "outdated").otherwise("orphaned")
+    return (
+        lookup(fact.where(known("user_key")).groupBy("date_part", "user_key").count(), periods, ["user_key"], "left")
+        .groupBy("date_part")
+        .agg(*(total(F.when(state == name, F.col("count"))).alias(f"{name}_rows") for name in _KEY_STATES))
+    )
+
+
+@job
+def fact_stale_keys(spark: SparkSession, data_dir: str, stored_until: date = FIRST_LOAD_END) -> DataFrame:
+    """Find the dates that need a backfill because later listens have changed the history behind stored facts."""
+    inputs = StarInputs.exported(spark, data_dir)
+    stored, _ = split_by_load(inputs.listens, stored_until)
+    fact, _ = build_star(Lakehouse.scratch(spark), inputs._replace(listens=stored))
+    return stale_user_keys(fact, user_dimension(inputs.listens))

@@ -12,6 +12,7 @@ from tunelake.functions.events import play_ms
 from tunelake.functions.geo import on_earth
 from tunelake.functions.text import is_missing
 from tunelake.functions.time import HOUR_MS, if_valid
+from tunelake.jobs import job
 from tunelake.layers.bronze import to_bronze
 from tunelake.schemas import LISTENS, POSITION, TOPICS
 from tunelake.sources.export import stream_table, tag_topics
@@ -57,6 +58,7 @@ def validate(lake: Lakehouse, raw_streams: Mapping[str, DataFrame]) -> None:
     finish(*streams)
 
 
+@job
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all events on their way to bronze and list the rejected ones with every rule that they break."""
     lake = Lakehouse.scratch(spark)

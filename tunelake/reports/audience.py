@@ -13,6 +13,7 @@ from tunelake.functions.events import known, play_ms, timed
 from tunelake.functions.numbers import total
 from tunelake.functions.text import or_unknown
 from tunelake.functions.time import date_of, if_valid, monday_of
+from tunelake.jobs import job
 from tunelake.sources.export import read_events, read_listens
 
 WEEK_DAYS = 7
@@ -53,6 +54,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users over all four topics."""
     return rolling_active_users(read_events(spark, data_dir))
@@ -77,6 +79,7 @@ def weekly_retention(listens: DataFrame) -> DataFrame:
     )
 
 
+@job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly listening retention by the week in which users registered."""
     return weekly_retention(read_listens(spark, data_dir))
@@ -99,6 +102,7 @@ def audience_breakdown(listens: DataFrame) -> DataFrame:
     return cells.select("grouping_level", *axes, "plays", "listeners", "play_ms")
 
 
+@job
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience by state, level and gender, with every subtotal."""
     return audience_breakdown(read_listens(spark, data_dir))
@@ -134,6 +138,7 @@ def listener_profiles(listens: DataFrame) -> DataFrame:
     return profiles.withColumn("top_artist_share", F.col("top_plays") / F.col("plays")).drop("top_plays")
 
 
+@job
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per listener: volume, variety, favourite artist and longest daily streak."""
     return listener_profiles(read_listens(spark, data_dir))

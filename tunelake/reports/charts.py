@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import SONG, known, timed
 from tunelake.functions.time import date_of, monday_of
+from tunelake.jobs import job
 from tunelake.operators.ranking import top_per_group
 from tunelake.sources.export import read_listens
 from tunelake.storage.scratch import materialize
@@ -41,6 +42,7 @@ def weekly_charts(listens: DataFrame, size: int = 20) -> DataFrame:
     return charts.join(places, week_song, "left").select(*columns)
 
 
+@job
 def top_songs_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly chart of the 20 most played songs."""
     return weekly_charts(read_listens(spark, data_dir))
@@ -60,6 +62,7 @@ def audience_jumps(listens: DataFrame, min_lift: int = 3, days: int = 7) -> Data
     )
 
 
+@job
 def trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an artist's audience jumps far above that of the week before."""
     return audience_jumps(read_listens(spark, data_dir))
@@ -81,6 +84,7 @@ def heavy_songs(listens: DataFrame, min_share: float = 0.002) -> DataFrame:
     return with_total.where(heavy).select("candidate.*", "plays", "total_plays")
 
 
+@job
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs that hold at least 0.2% of all plays."""
     return heavy_songs(read_listens(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.events import is_paid
 from tunelake.functions.numbers import floor_div
 from tunelake.functions.time import HOUR_MS
+from tunelake.jobs import job
 from tunelake.operators.ranking import top_per_group
 from tunelake.plans.star import exported_wide_fact
 from tunelake.storage.scratch import materialize
@@ -21,6 +22,7 @@ def latest_listens(wide: DataFrame, size: int = 10) -> DataFrame:
     return top_per_group(latest, [], order, size).select("position", "timestamp", *shown)
 
 
+@job
 def wide_fact_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the wide view: its ten most recent listens."""
     return latest_listens(exported_wide_fact(spark, data_dir))
@@ -42,6 +44,7 @@ def state_charts(wide: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
+@job
 def top_artists_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played artists of each state."""
     return state_charts(exported_wide_fact(spark, data_dir))
@@ -61,6 +64,7 @@ def weekday_hours(wide: DataFrame) -> DataFrame:
     return grid.join(filled, grid.columns, "left").fillna(0)
 
 
+@job
 def listening_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners for every weekday and hour."""
     return weekday_hours(exported_wide_fact(spark, data_dir))

@@ -10,6 +10,7 @@ from tunelake.functions.geo import distance_km, on_earth
 from tunelake.functions.numbers import total
 from tunelake.functions.text import clean_artist
 from tunelake.functions.time import MINUTE_MS
+from tunelake.jobs import job
 from tunelake.layers.catalog import artist_dimension, exported_catalog
 from tunelake.layers.users import user_timeline
 from tunelake.operators.joins import lookup
@@ -34,6 +35,7 @@ def local_shares(listens: DataFrame, artists: DataFrame, radius_km: float = 100)
     )
 
 
+@job
 def artist_local_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each artist's listeners are from the artist's home, and the share of local plays."""
     return local_shares(read_listens(spark, data_dir), artist_dimension(exported_catalog(spark, data_dir)))
@@ -57,6 +59,7 @@ def impossible_travel(listens: DataFrame, min_km: float = 500, within_ms: int =
     )
 
 
+@job
 def shared_account_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that are probably shared, because consecutive listens come from places too far apart."""
     return impossible_travel(read_listens(spark, data_dir))

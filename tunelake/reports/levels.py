@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import is_subscription_change, timed
+from tunelake.jobs import job
 from tunelake.layers.users import PROFILE, sightings, user_timeline
 from tunelake.operators.joins import asof_join
 from tunelake.schemas import EVENT_ORDER, PAGE_VIEWS, POSITION, STATUS_CHANGES
@@ -41,6 +42,7 @@ def level_periods(listens: DataFrame) -> DataFrame:
     )
 
 
+@job
 def user_level_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user history that tracks only the level and is valid to the millisecond, not by the day."""
     return level_periods(read_listens(spark, data_dir))
@@ -63,6 +65,7 @@ def levels_in_force(events: DataFrame, status_changes: DataFrame) -> DataFrame:
     )
 
 
+@job
 def page_view_level_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page view with the subscription level in force at that moment according to the status changes."""
     return levels_in_force(read_table(spark, data_dir, PAGE_VIEWS), read_table(spark, data_dir, STATUS_CHANGES))
@@ -74,7 +77,9 @@ def reconcile_levels(listens: DataFrame, status_changes: DataFrame) -> DataFrame
     changes = neighbours.where(F.col("level") != F.col("before.level")).select(
         *POSITION, "user_id", "level", "before.ts", F.col("before.level").alias("old_level"), F.col("ts").alias("seen")
     )
-    matched = asof_join(materialize(changes), _announcements(status_changes), ["user_id", "level"], EVENT_ORDER, forward=True)
+    matched = asof_join(
+        materialize(changes), _announcements(status_changes), ["user_id", "level"], EVENT_ORDER, forward=True
+    )
     announced = F.when(F.col("match.ts") <= F.col("seen"), F.col("match.ts"))
     return matched.select(
         *POSITION,
@@ -88,6 +93,7 @@ def reconcile_levels(listens: DataFrame, status_changes: DataFrame) -> DataFrame
     )
 
 
+@job
 def level_change_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each level change seen in listens against the subscription changes that were announced."""
     return reconcile_levels(read_listens(spark, data_dir), read_table(spark, data_dir, STATUS_CHANGES))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.events import SESSION, SONG, is_paid, play_ms, timed
 from tunelake.functions.numbers import floor_to, total
 from tunelake.functions.time import HOUR_MS, date_of
+from tunelake.jobs import job
 from tunelake.layers.catalog import exported_catalog, song_dimension
 from tunelake.sources.export import read_listens
 from tunelake.storage.lakehouse import Lakehouse
@@ -37,6 +38,7 @@ def daily_summary(listens: DataFrame) -> DataFrame:
     )
 
 
+@job
 def listening_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily gold summary table and return it."""
     return Lakehouse.scratch(spark).store(DAILY_SUMMARY, daily_summary(read_listens(spark, data_dir)))
@@ -76,6 +78,7 @@ def daily_peaks(listens: DataFrame) -> DataFrame:
     )
 
 
+@job
 def peak_concurrent_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of songs playing at once on each day, for capacity planning."""
     return daily_peaks(read_listens(spark, data_dir))
@@ -94,6 +97,7 @@ def coverage_by_decade(songs: DataFrame, listens: DataFrame) -> DataFrame:
     )
 
 
+@job
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog gets played at all, per release decade."""
     return coverage_by_decade(song_dimension(exported_catalog(spark, data_dir)), read_listens(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import timed
 from tunelake.functions.time import date_of
+from tunelake.jobs import job
 from tunelake.sources.export import read_listens
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import TableSpec
@@ -36,6 +37,7 @@ def monthly_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily sketches and estimate from them alone each artist's listeners per month and overall."""
     return monthly_reach(Lakehouse.scratch(spark).store(DAILY_REACH, daily_sketches(read_listens(spark, data_dir))))

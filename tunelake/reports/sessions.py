@@ -9,6 +9,7 @@ from tunelake.functions.events import SESSION, is_login, known, play_ms, timed
 from tunelake.functions.numbers import total
 from tunelake.functions.text import null_if_empty, or_unknown
 from tunelake.functions.time import MINUTE_MS, date_of
+from tunelake.jobs import job
 from tunelake.operators.joins import asof_join, lookup
 from tunelake.schemas import AUTHS, EVENT_ORDER, LISTENS, PAGE_VIEWS, STATUS_CHANGES
 from tunelake.sources.export import read_events, read_table
@@ -39,6 +40,7 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the session table, with each session's start, length, activity and first and last page."""
     return Lakehouse.scratch(spark).store(SESSIONS, summarize_sessions(read_events(spark, data_dir)))
@@ -62,6 +64,7 @@ def daily_logins(auths: DataFrame, recovery_ms: int = 10 * MINUTE_MS) -> DataFra
     )
 
 
+@job
 def login_failures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily login attempts and failures, and how many failures were soon followed by a successful login."""
     return daily_logins(read_table(spark, data_dir, AUTHS))
@@ -86,6 +89,7 @@ def views_by_browser(page_views: DataFrame, user_agents: DataFrame) -> DataFrame
     return usage.withColumns({"error_rate": F.col("errors") / F.col("views"), "view_share": F.col("views") / all_views})
 
 
+@job
 def browser_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, users and error rates by browser and operating system."""
     return views_by_browser(read_table(spark, data_dir, PAGE_VIEWS), read_table(spark, data_dir, "user_agents"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import SESSION, SONG, play_ms, timed
 from tunelake.functions.numbers import total
+from tunelake.jobs import job
 from tunelake.operators.joins import asof_join
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.timeline import Timeline
@@ -30,6 +31,7 @@ def successors(listens: DataFrame, size: int = 3) -> DataFrame:
     )
 
 
+@job
 def next_song_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each song, the three songs most often played straight after it."""
     return successors(read_listens(spark, data_dir))
@@ -56,6 +58,7 @@ def skip_rates(listens: DataFrame, page_views: DataFrame) -> DataFrame:
     return songs.withColumn("skip_rate", F.try_divide("skips", "ended"))
 
 
+@job
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often listeners move on before half of each song has played."""
     return skip_rates(read_listens(spark, data_dir), read_table(spark, data_dir, PAGE_VIEWS))

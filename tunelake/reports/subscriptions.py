@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.events import SESSION, is_login, moves_level, timed
 from tunelake.functions.numbers import total
 from tunelake.functions.time import date_of
+from tunelake.jobs import job
 from tunelake.layers.fact import with_user_version
 from tunelake.layers.users import user_dimension
 from tunelake.operators.funnel import funnel
@@ -35,6 +36,7 @@ def listens_by_version_level(listens: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+@job
 def listens_by_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's listens by the level that the user dimension gives the listener on that day."""
     listens = read_listens(spark, data_dir)
@@ -78,6 +80,7 @@ def subscriber_base(users: DataFrame, first_day: date, last_day: date) -> DataFr
     )
 
 
+@job
 def subscriber_base_daily(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1), last_day: date = date(2025, 3, 31)
 ) -> DataFrame:
@@ -109,11 +112,13 @@ def subscription_flows(status_changes: DataFrame) -> DataFrame:
     return days.withColumn("running_net", F.sum("net_upgrades").over(Window.orderBy("change_date")))
 
 
+@job
 def subscription_flows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count upgrades, downgrades and other account changes per day, with the running net gain."""
     return subscription_flows(read_table(spark, data_dir, STATUS_CHANGES))
 
 
+@job
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow users from a login through a free listen and the settings page to a paid upgrade."""
     steps = {
@@ -123,6 +128,7 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "upgrade": (STATUS_CHANGES, moves_level("free", "paid")),
     }
     events = {
-        name: read_table(spark, data_dir, topic).where(timed("user_id") & counts) for name, (topic, counts) in steps.items()
+        name: read_table(spark, data_dir, topic).where(timed("user_id") & counts)
+        for name, (topic, counts) in steps.items()
     }
     return funnel(events, "user_id", "ts")

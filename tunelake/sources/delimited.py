@@ -9,20 +9,30 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import parse_number
 from tunelake.functions.text import null_if_empty
-from tunelake.schemas import CATALOG_HEADER, STATE_CODES_HEADER, USER_AGENTS_HEADER, Columns
+from tunelake.operators.partitions import spread
+from tunelake.schemas import CATALOG_HEADER, STATE_CODES_HEADER, USER_AGENTS_HEADER, Columns, ddl
+
+
+def _plain(name: str) -> str:
+    return name.replace("_", "").lower()
 
 
 def read_text_table(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     """The named columns of a CSV file or folder, all as text, with null for empty fields.
 
-    Quoting follows RFC 4180: a quote is doubled, a backslash means nothing and a field may span lines. A byte
-    order mark is skipped. A path that ends in ``.parquet`` is read as a Parquet copy of such a file.
+    The file may spell ``state_code`` as ``stateCode``. Quoting follows RFC 4180: a quote is doubled, a backslash
+    means nothing and a field may span lines, so each file is read by one task. A byte order mark is skipped. A path
+    that ends in ``.parquet`` is read as a Parquet copy of such a file.
     """
     if path.endswith(".parquet"):
-        rows = spark.read.schema(", ".join(f"`{name}` string" for name in header)).parquet(path)
+        rows = spark.read.schema(ddl(dict.fromkeys(header, "string"))).parquet(path)
     else:
         rows = spark.read.csv(path, header=True, escape='"', multiLine=True)
-    return rows.select(*(null_if_empty(name).alias(name) for name in header))
+    spelled = {_plain(name): name for name in rows.columns}
+    missing = [name for name in header if _plain(name) not in spelled]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return rows.select(*(null_if_empty(spelled[_plain(name)]).alias(name) for name in header))
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -39,10 +49,7 @@ def read_user_agents(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain or gzipped text files, as ``line``."""
-    lines = spark.read.text(path, lineSep="\n").toDF("line")
-    cores = spark.sparkContext.defaultParallelism
-    # A gzip file cannot be split, so with few files only the unpacking is left to so few tasks.
-    return lines.repartition(cores) if len(lines.inputFiles()) < cores else lines
+    return spread(spark.read.text(path, lineSep="\n").toDF("line"))
 
 
 def field_count() -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,70 +16,48 @@ INSTALMENTS = 3
 
 
 class Inbox:
-    """A scratch folder that a file stream watches."""
+    """A scratch folder that a file stream watches.
+
+    A delivery is as many files as Spark likes to write, yet appears as a whole. So a run with the ``availableNow``
+    trigger takes it as one batch and never sees a later row before an earlier one.
+    """
 
     def __init__(self, like: DataFrame) -> None:
         self._spark, self._schema = like.sparkSession, like.schema
-        self.folder = scratch_folder(self._spark)
-        self.pattern = f"{self.folder}/delivery-*"
-
-    def next_delivery(self) -> str:
-        return f"delivery-{len(self.folder.children('delivery-'))}"
+        self._folder, self._deliveries = scratch_folder(self._spark), 0
+        self.pattern = f"{self._folder}/delivery-*"
 
     def deliver(self, rows: DataFrame) -> None:
-        """Let rows arrive, all at once."""
-        name = self.next_delivery()
-        rows.write.parquet(f"{self.folder}/_{name}")
-        (self.folder / f"_{name}").rename(self.folder / name)
+        self._deliveries += 1
+        hidden = self._folder / f"_delivery-{self._deliveries}"
+        rows.write.parquet(str(hidden))
+        hidden.rename(self._folder / f"delivery-{self._deliveries}")
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).parquet(self.pattern)
 
 
-class Replay(Inbox):
-    """A table cut into instalments of about equal size along a numeric or timestamp column.
+def instalments(rows: DataFrame, order: str = "kafka_timestamp", count: int = INSTALMENTS) -> list[DataFrame]:
+    """All rows, as consecutive ranges of about equal size along a non-null integer or timestamp column."""
+    position, data_type = F.col(order), rows.schema[order].dataType
+    shares = [number / count for number in range(1, count)]
+    quantiles = rows.select(position.cast("double")).approxQuantile(order, shares, 0.01) or [0.0] * len(shares)
+    reached = [F.lit(False), *(position <= F.lit(cut).try_cast(data_type) for cut in quantiles), F.lit(True)]
+    return [rows.where(now & ~before) for before, now in pairwise(reached)]
 
-    An instalment is as many files as Spark likes to write, yet arrives as a whole, so a run with the
-    ``availableNow`` trigger after each `advance` takes it as one batch and never sees rows out of order.
-    """
 
-    def __init__(self, rows: DataFrame, order: str = "kafka_timestamp", instalments: int = INSTALMENTS) -> None:
-        super().__init__(rows)
-        position = F.col(order).cast("double")
-        shares = [number / instalments for number in range(1, instalments)]
-        cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01) if shares else []
-        instalment = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-        self._waiting = self.folder / "_waiting"
-        rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(str(self._waiting))
-
-    def advance(self) -> bool:
-        """Let the next instalment arrive; false if none was left."""
-        names = self._waiting.children("instalment=")
-        if names:
-            first = min(names, key=lambda name: int(name.removeprefix("instalment=")))
-            (self._waiting / first).rename(self.folder / self.next_delivery())
-        return bool(names)
-
-
-def arrivals(*replays: Replay) -> Iterator[None]:
-    """Advance the replays in step and pause after each arrival; at least once, so that empty input runs too."""
-    for feed in replays:
-        feed.advance()
-    yield
-    while sum(feed.advance() for feed in replays):
-        yield
-
-
-def replay(rows: DataFrame, order: str = "kafka_timestamp", instalments: int = INSTALMENTS) -> Iterator[DataFrame]:
-    """Yield the same stream once per instalment. Run the job each time; it resumes from its saved progress."""
-    feed = Replay(rows, order, instalments)
-    for _ in arrivals(feed):
-        yield feed.stream()
-
-
-def replay_together(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
-    """Like `replay`, with one stream for each of several tables."""
+def replay_together(
+    tables: Mapping[str, DataFrame], order: str = "kafka_timestamp", count: int = INSTALMENTS
+) -> Iterator[dict[str, DataFrame]]:
+    """Yield a stream for each table, again after each instalment. Run the job each time; it resumes where it was."""
     spark = next(iter(tables.values())).sparkSession
-    feeds = run_together(spark, *(partial(Replay, rows) for rows in tables.values()))
-    for _ in arrivals(*feeds):
-        yield {name: feed.stream() for name, feed in zip(tables, feeds)}
+    inboxes = {name: Inbox(rows) for name, rows in tables.items()}
+    cut_up = run_together(spark, *(partial(instalments, rows, order, count) for rows in tables.values()))
+    for arriving in zip(*cut_up):
+        run_together(spark, *(partial(inbox.deliver, rows) for inbox, rows in zip(inboxes.values(), arriving)))
+        yield {name: inbox.stream() for name, inbox in inboxes.items()}
+
+
+def replay(rows: DataFrame, order: str = "kafka_timestamp", count: int = INSTALMENTS) -> Iterator[DataFrame]:
+    """`replay_together` for a single table."""
+    return (streams["rows"] for streams in replay_together({"rows": rows}, order, count))

@@ -12,11 +12,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_stats(table: Table) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` in each partition. No column is read."""
-    if not table.snapshot().folders:
-        return table.read().select(table.partition_by, *(F.lit(0).cast("bigint").alias(name) for name in ("files", "bytes")))
-    files = table.read().select(table.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(table.partition_by).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    """Each ``partition`` with its number of data ``files`` and their ``bytes``."""
+    partition = F.col(table.partition_by).alias("partition")
+    return table.files().groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -26,7 +24,15 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     """
     before = materialize(file_stats(table))
     needed = F.ceil(F.col("bytes") / target_file_bytes)
-    file_counts = dict(before.where(F.col("files") > needed).select(table.partition_by, needed).collect())
+    # One row per date or bucket.
+    plan = before.where(F.col("files") > needed).select(F.col("partition").alias("_partition"), needed.alias("_files"))
+    file_counts = dict(plan.collect())
     if file_counts:
-        table.rewrite(file_counts)
+        rows = table.read(file_counts)
+        dealt = (
+            rows.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+            .join(F.broadcast(plan), F.col(table.partition_by).eqNullSafe(F.col("_partition")))
+            .repartition(sum(file_counts.values()), table.partition_by, F.pmod("_row", "_files"))
+        )
+        table.replace(file_counts, dealt.select(rows.columns), rebalance=False)
     return before

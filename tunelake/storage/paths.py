@@ -26,8 +26,13 @@ class SharedPath:
 
     def children(self, prefix: str) -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if the folder is absent."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # Joined in the JVM, because each call into it takes longer than listing an entry.
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self) -> None:

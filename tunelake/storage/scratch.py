@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.storage.paths import SharedPath
 
@@ -40,7 +41,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """`materialize` rows and compute one aggregate of them, as an iteration does to steer the next."""
-    stored = materialize(rows)
-    return stored, stored.agg(aggregate).first()[0]
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block reads them several times. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

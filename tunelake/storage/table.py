@@ -22,6 +22,7 @@ from tunelake.storage.paths import SharedPath
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTE = "_snapshot.json"
+_FILE_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,14 @@ class Table:
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The rows as they are now, unaffected by later writes. Only the given partitions are even listed."""
         now = self._existing_snapshot()
-        folders = now.folders if partitions is None else list(filter(self._within(partitions), now.folders))
-        if not folders:
-            return empty_like(self.spark, now.columns)
-        reader = self.spark.read.schema(ddl(now.columns)).option("basePath", str(self.path))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*now.columns)
+        folders = now.folders if partitions is None else list(filter(_within(partitions), now.folders))
+        return self._load("parquet", now.columns, folders)
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and partition of each data file of a partitioned table. None is opened."""
+        now = self._existing_snapshot()
+        columns = {**_FILE_COLUMNS, self.partition_by: now.columns[self.partition_by]}
+        return self._load("binaryFile", columns, now.folders).select("path", "length", self.partition_by)
 
     def read_stream(self) -> DataFrame:
         """The rows of an unpartitioned table that is only ever appended to, as a stream."""
@@ -102,9 +106,11 @@ class Table:
         """Replace all rows. They may be computed from the table itself."""
         self._write(self._balanced(rows), batch, replaced=lambda folder: True)
 
-    def replace(self, partitions: Collection[Any], rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(
+        self, partitions: Collection[Any], rows: DataFrame, batch: Batch | None = None, rebalance: bool = True
+    ) -> None:
         """Replace some partitions by rows that fall in them, and leave the files of the others alone."""
-        self._write(self._balanced(rows), batch, replaced=self._within(partitions))
+        self._write(self._balanced(rows) if rebalance else rows, batch, replaced=_within(partitions))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
@@ -114,16 +120,6 @@ class Table:
         stored = self.read(partitions) if partitions else rows.limit(0)
         self.replace(partitions, combine(stored, rows), batch)
 
-    def rewrite(self, file_counts: Mapping[Any, int]) -> None:
-        """Write the rows of some partitions again, each into at most the given number of files."""
-        counts = json.dumps({_folder_value(value): count for value, count in file_counts.items()})
-        folder = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
-        files = F.from_json(F.lit(counts), "map<string, bigint>")[folder]
-        file_no = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files)
-        tasks = sum(file_counts.values())
-        rows = self.read(file_counts).withColumn("_file", file_no).repartition(tasks, self.partition_by, "_file")
-        self._write(rows.drop("_file"), None, replaced=self._within(file_counts))
-
     def unused_folders(self) -> list[str]:
         """Folders whose rows were replaced. Nothing here deletes them, as a reader may still be at work."""
         now = self.snapshot()
@@ -140,9 +136,11 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return now
 
-    def _within(self, partitions: Collection[Any]) -> Callable[[str], bool]:
-        values = set(map(_folder_value, partitions))
-        return lambda folder: folder.rpartition("=")[2] in values
+    def _load(self, file_format: str, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_like(self.spark, columns)
+        reader = self.spark.read.format(file_format).schema(ddl(columns)).option("basePath", str(self.path))
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*columns)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one file and spread a large one over many tasks."""
@@ -166,8 +164,9 @@ class Table:
         staging.rename(self.path / load)
 
 
-def _folder_value(value: Any) -> str:
-    return NULL_PARTITION if value is None else str(value)
+def _within(partitions: Collection[Any]) -> Callable[[str], bool]:
+    values = {NULL_PARTITION if value is None else str(value) for value in partitions}
+    return lambda folder: folder.rpartition("=")[2] in values
 
 
 def _widen(stored: dict[str, str], added: dict[str, str]) -> dict[str, str]:

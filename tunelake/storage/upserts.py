@@ -30,10 +30,8 @@ def append_unseen(table: Table, events: DataFrame, batch: Batch | None, keys: Se
     Only stored rows at or after the first new offset of their partition can collide. Parquet statistics skip
     the older files, and in normal operation nothing is left to join with.
     """
-    if table.exists():
-        starts = dict(events.groupBy("kafka_partition").agg(F.min("kafka_offset")).collect())
-        if not starts:
-            return
+    starts = dict(events.groupBy("kafka_partition").min("kafka_offset").collect()) if table.exists() else {}
+    if starts:
         start_of = F.create_map(*(F.lit(number).cast("bigint") for pair in starts.items() for number in pair))
         offset = F.col("kafka_offset")
         recent = (offset >= min(starts.values())) & (offset >= start_of[F.col("kafka_partition")])

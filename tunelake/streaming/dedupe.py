@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.events import SESSION, SONG
 from tunelake.functions.time import date_of, if_valid
+from tunelake.jobs import job
 from tunelake.operators.joins import without_keys
 from tunelake.schemas import POSITION
 from tunelake.sources.export import read_listens
@@ -39,6 +40,7 @@ def start_dedupe(lake: Lakehouse, listens: DataFrame, every: str | None = None)
     return start_stream(lake, UNIQUE_LISTENS, dated, append_first_copies, every=every)
 
 
+@job
 def stream_event_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listens without resent copies, removed while they stream in."""
     lake, columns = Lakehouse.scratch(spark), (*EVENT_IDENTITY, *POSITION, *SONG)

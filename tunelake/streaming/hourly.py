@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelake.functions.events import play_ms, timed
 from tunelake.functions.numbers import floor_to, total
 from tunelake.functions.time import HOUR_MS, date_of
+from tunelake.jobs import job
 from tunelake.sources.export import read_listens
 from tunelake.sources.replay import replay
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import Batch, TableSpec
 from tunelake.storage.upserts import upsert
-from tunelake.streaming.runner import cached, finish, start_stream
+from tunelake.streaming.runner import finish, start_stream
 
 HOURLY_LISTENS = TableSpec("gold", "hourly_listens", partition_by="month_start")
 
@@ -41,9 +42,10 @@ def start_hourly_listens(lake: Lakehouse, listens: DataFrame, every: str | None
     def write(changed: DataFrame, batch: Batch) -> None:
         upsert(lake.table(HOURLY_LISTENS), changed, ["hour_start", "level"])
 
-    return start_stream(lake, HOURLY_LISTENS, totals, cached(write), every=every, output_mode="update")
+    return start_stream(lake, HOURLY_LISTENS, totals, write, every=every, output_mode="update", cache=True)
 
 
+@job
 def stream_hourly_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly plays and listening time by level, kept current from the stream."""
     lake = Lakehouse.scratch(spark)

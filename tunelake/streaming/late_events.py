@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.time import HOUR_MS, if_valid, is_valid
+from tunelake.jobs import job
 from tunelake.operators.timeline import Timeline
 from tunelake.schemas import POSITION
 from tunelake.sources.export import read_listens
 from tunelake.sources.replay import replay
 from tunelake.storage.lakehouse import Lakehouse
+from tunelake.storage.scratch import cached
 from tunelake.storage.table import Batch, TableSpec, empty_like
-from tunelake.streaming.runner import cached, finish, start_stream
+from tunelake.streaming.runner import finish, start_stream
 
 LATE_LISTENS = TableSpec("silver", "late_listens")
 TIMELY_LISTENS = TableSpec("silver", "timely_listens")
 PARTITION_MARKS = TableSpec("silver", "listen_partition_marks")
 
+_MARK_COLUMNS = {"kafka_partition": "int", "mark_ms": "bigint"}
+
 
 def measure_lateness(listens: DataFrame, marks: DataFrame) -> DataFrame:
     """Add ``behind_ms``, how far each listen lies behind its partition's mark, and the mark after it, ``mark_ms``.
@@ -48,21 +52,18 @@ def start_late_routing(
     is_late = F.coalesce(F.col("behind_ms") > tolerance_ms, F.lit(False))
 
     def route(rows: DataFrame, batch: Batch) -> None:
-        before = marks.read() if marks.exists() else empty_like(lake.spark, {"kafka_partition": "int", "mark_ms": "bigint"})
-
-        @cached
-        def write(measured: DataFrame, batch: Batch) -> None:
+        before = marks.read() if marks.exists() else empty_like(lake.spark, _MARK_COLUMNS)
+        with cached(measure_lateness(rows, before)) as measured:
             late.append(measured.where(is_late).drop("mark_ms"), batch)
             timely.append(measured.where(~is_late).drop("mark_ms", "behind_ms"), batch)
-            # The marks move last, so a batch that is repeated after a crash is judged as it was the first time.
-            reached = before.unionByName(measured.select(before.columns))
+            # The marks move last, so a batch that is repeated after a crash is routed as it was the first time.
+            reached = before.unionByName(measured.select(*_MARK_COLUMNS))
             marks.overwrite(reached.groupBy("kafka_partition").agg(F.max("mark_ms").alias("mark_ms")), batch)
 
-        write(measure_lateness(rows, before), batch)
-
     return start_stream(lake, LATE_LISTENS, listens, route, every=every)
 
 
+@job
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listens that arrived over an hour behind their partition's event time, routed from the stream."""
     lake, columns = Lakehouse.scratch(spark), (*POSITION, "user_id", "ts")

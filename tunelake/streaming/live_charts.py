@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelake.functions.events import SONG, timed
 from tunelake.functions.numbers import floor_to
 from tunelake.functions.time import DAY_MS, HOUR_MS, date_of
+from tunelake.jobs import job
 from tunelake.operators.ranking import top_per_group
 from tunelake.sources.export import read_listens
 from tunelake.sources.replay import replay
@@ -52,6 +53,7 @@ def start_live_charts(lake: Lakehouse, listens: DataFrame, size: int = 5, every:
     return start_stream(lake, LIVE_CHARTS, slotted, refresh, every=every)
 
 
+@job
 def stream_sliding_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played songs of every sliding 24-hour window, kept current from the stream."""
     lake = Lakehouse.scratch(spark)

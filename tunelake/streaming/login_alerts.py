@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelake.functions.events import timed
 from tunelake.functions.numbers import floor_div
 from tunelake.functions.time import MINUTE_MS, date_of
+from tunelake.jobs import job
 from tunelake.schemas import AUTHS
 from tunelake.sources.export import read_table
 from tunelake.sources.replay import replay
@@ -28,11 +29,11 @@ def recent_failures(failures: DataFrame) -> DataFrame:
     failure is then its own slot up to its offset, plus the copies beyond that offset. Both are running counts in
     a group of bounded size; a sliding frame would recount an attack's whole window for every attempt.
     """
-    is_copy = F.col("is_copy") == 1
+    ts, is_copy = F.col("ts"), F.col("is_copy") == 1
     slot = Window.partitionBy("user_id", floor_div("ts", WINDOW_MS) + F.col("is_copy"))
-    beyond = slot.orderBy((F.col("ts") % WINDOW_MS).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    beyond = slot.orderBy((ts % WINDOW_MS).desc()).rangeBetween(Window.unboundedPreceding, -1)
     own = F.count_if(~is_copy).over(slot) - F.count_if(~is_copy).over(beyond)
-    first = F.coalesce(F.min(F.when(is_copy, F.col("ts"))).over(beyond), F.min(F.when(~is_copy, F.col("ts"))).over(slot))
+    first = F.coalesce(F.min(F.when(is_copy, ts)).over(beyond), F.min(F.when(~is_copy, ts)).over(slot))
     return (
         failures.select("user_id", "ts")
         .distinct()
@@ -49,7 +50,9 @@ def recent_failures(failures: DataFrame) -> DataFrame:
     )
 
 
-def start_login_alerts(lake: Lakehouse, auths: DataFrame, threshold: int = 5, every: str | None = None) -> StreamingQuery:
+def start_login_alerts(
+    lake: Lakehouse, auths: DataFrame, threshold: int = 5, every: str | None = None
+) -> StreamingQuery:
     """Log each batch's failures and work out again the alerts of the days that they can affect."""
     failures, alerts = lake.table(LOGIN_FAILURES), lake.table(LOGIN_ALERTS)
 
@@ -60,10 +63,12 @@ def start_login_alerts(lake: Lakehouse, auths: DataFrame, threshold: int = 5, ev
         counted = recent_failures(failures.read(shifted(days, -1, 0)))
         alerts.replace(days, counted.where((F.col("failures") >= threshold) & in_partitions("event_date", days)), batch)
 
-    failed = auths.where(timed("user_id") & ~F.col("success")).select("user_id", "ts", date_of("ts").alias("event_date"))
-    return start_stream(lake, LOGIN_ALERTS, failed, alert, every=every)
+    failed = auths.where(timed("user_id") & ~F.col("success"))
+    dated = failed.select("user_id", "ts", date_of("ts").alias("event_date"))
+    return start_stream(lake, LOGIN_ALERTS, dated, alert, every=every)
 
 
+@job
 def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each failed login that is at least an account's fifth within ten minutes, from the stream."""
     lake = Lakehouse.scratch(spark)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.events import SESSION, SONG, timed
+from tunelake.functions.events import SESSION, SONG, known, timed
 from tunelake.functions.time import MINUTE_MS, date_of
+from tunelake.jobs import job
 from tunelake.operators.joins import asof_join, union_all
 from tunelake.schemas import EVENT_ORDER, LISTENS, PAGE_VIEWS, POSITION
 from tunelake.sources.export import read_table
@@ -54,16 +55,22 @@ def start_request_matching(
             open_requests = open_requests.unionByName(table.read(days).select(*_REQUEST))
         table.replace(days, answer_requests(open_requests, starts.read(shifted(days, 0, 1))), batch)
 
-    requested = page_views.where(timed(*SESSION) & (F.col("page") == "NextSong")).select(
-        *SESSION, F.try_add("item_in_session", F.lit(1)).alias("listen_item"), *EVENT_ORDER, F.lit(True).alias("is_request")
+    requested = page_views.where(F.col("page") == "NextSong").withColumns(
+        {"is_request": F.lit(True), "listen_item": F.try_add("item_in_session", F.lit(1))}
     )
-    started = listens.where(timed(*SESSION, "item_in_session")).select(
-        *SESSION, F.col("item_in_session").alias("listen_item"), *EVENT_ORDER, F.lit(False).alias("is_request"), *SONG
+    started = listens.where(known("item_in_session")).withColumns(
+        {"is_request": F.lit(False), "listen_item": F.col("item_in_session")}
+    )
+    both = (
+        union_all([requested, started])
+        .where(timed(*SESSION))
+        .withColumn("event_date", date_of("ts"))
+        .select("is_request", *_REQUEST, *SONG)
     )
-    both = union_all([requested, started]).withColumn("event_date", date_of("ts"))
     return start_stream(lake, PLAY_REQUESTS, both, match, every=every)
 
 
+@job
 def stream_play_request_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song request with the delay until its listen began, or the mark that none did, from two streams."""
     lake, shared = Lakehouse.scratch(spark), ("kafka_timestamp", *SESSION, "item_in_session", *EVENT_ORDER)

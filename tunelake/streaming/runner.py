@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from datetime import date, timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.storage.lakehouse import Lakehouse
+from tunelake.storage.scratch import cached
 from tunelake.storage.table import Batch, TableSpec
 
 log = logging.getLogger(__name__)
@@ -26,35 +28,26 @@ def start_stream(
     *,
     every: str | None = None,
     output_mode: str = "append",
+    cache: bool = False,
 ) -> StreamingQuery:
     """Pass each batch of a stream to ``handle``, resuming from the progress saved for the target table.
 
     The stream takes what is available and ends, unless ``every`` gives an interval such as '30 seconds'. Batches
     carry the id that Spark keeps with the saved progress. So a batch that is delivered again after a crash is
     recognised, while a stream that lost its progress and counts from 0 again is not mistaken for the old one.
+    ``cache`` is for batches that are costly to compute and read more than once.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with cached(rows) if cache else nullcontext():
+            handle(rows, Batch(query_id, number))
 
     writer = stream.writeStream.queryName(lake.sql_name(target)).outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", lake.checkpoint(target)).start()
 
 
-def cached(handle: BatchHandler) -> BatchHandler:
-    """Wrap a handler that reads its batch more than once, so that the source is read only once."""
-
-    def handle_cached(rows: DataFrame, batch: Batch) -> None:
-        rows.persist()
-        try:
-            handle(rows, batch)
-        finally:
-            rows.unpersist()
-
-    return handle_cached
-
-
 def finish(*queries: StreamingQuery) -> None:
     """Wait until every stream has ended and log its status. One failure does not cut the others short."""
     failures = []

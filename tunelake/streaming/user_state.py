@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.events import known, timed
+from tunelake.jobs import job
 from tunelake.schemas import POSITION, TOPICS
 from tunelake.sources.export import read_table, tag_topics
 from tunelake.sources.replay import replay_together
@@ -70,6 +71,7 @@ def read_user_state(lake: Lakehouse) -> DataFrame:
     )
 
 
+@job
 def stream_user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's event count and latest level and place, kept current from all four streams."""
     lake = Lakehouse.scratch(spark)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelake.functions.events import timed
 from tunelake.functions.numbers import floor_div
 from tunelake.functions.time import DAY_MS, MINUTE_MS, date_of
+from tunelake.jobs import job
 from tunelake.schemas import PAGE_VIEWS
 from tunelake.sources.export import read_table
 from tunelake.sources.replay import replay
@@ -62,7 +63,8 @@ def start_visits(lake: Lakehouse, page_views: DataFrame, every: str | None = Non
         if table.exists():
             nearby = shifted(table.partitions_of(views), -1, 0, 1) | {None}
             spans = spans.unionByName(table.read(nearby).drop("filed_under"))
-        table.replace(nearby, merge_spans(spans).withColumn("filed_under", F.when(is_short, date_of("start_ms"))), batch)
+        visits = merge_spans(spans).withColumn("filed_under", F.when(is_short, date_of("start_ms")))
+        table.replace(nearby, visits, batch)
 
     dated = page_views.where(timed("user_id")).select("user_id", "ts", "page", date_of("ts").alias("filed_under"))
     return start_stream(lake, VISITS, dated, absorb, every=every)
@@ -74,6 +76,7 @@ def read_visits(lake: Lakehouse) -> DataFrame:
     return lake.read(VISITS).select("user_id", start, end, "views", "song_views")
 
 
+@job
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, separated by 30 idle minutes, kept current from the stream of page views."""
     lake = Lakehouse.scratch(spark)

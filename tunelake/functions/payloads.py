@@ -24,6 +24,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 # Escaped backslashes and quotes are respelled first, so that all remaining quotes are delimiters.
 _MARKING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" '))
+# The pattern and replacement, as SQL, that take the space out of each string within a nested value again.
+_UNMARKING = r"""r'" ((?:[^"\\]++|\\.)*+")', '"$1' """
 
 # The marker's only field. No body can have it, since all their names begin with a space.
 _END = "end"
@@ -55,21 +57,20 @@ def only_object(document: Column) -> Column:
     return F.when(complete, F.get(items, 0))
 
 
-def has_field(fields: Column, name: str) -> Column:
-    """Whether a field is present and not the JSON null."""
-    return fields[f" {name}"].isNotNull()
+def has_field(fields: str, name: str) -> str:
+    """SQL for whether the object in the column ``fields`` has a field that is not the JSON null."""
+    return f"{fields}.` {name}` IS NOT NULL"
 
 
-def field_value(fields: Column, name: str, data_type: str) -> Column:
-    """A field in its declared type; null if it does not fit. A string takes any value, others as JSON text."""
-    text = fields[f" {name}"]
+def field_value(fields: str, name: str, data_type: str) -> str:
+    """SQL for a field in its declared type; null if it does not fit. A string takes other values as JSON text."""
+    text = f"{fields}.` {name}`"
     if data_type == "string":
-        unmarked = F.regexp_replace(text, r'" ((?:[^"\\]++|\\.)*+")', '"$1')
-        return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(unmarked)
+        return f"if(startswith({text}, ' '), substr({text}, 2), regexp_replace({text}, {_UNMARKING}))"
     if data_type == "boolean":
-        return F.when(text.isin("true", "false"), text == "true")
+        return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
     # A number too large for a double comes back as Infinity in quotes.
-    return F.when(~text.startswith(" "), F.btrim(text, F.lit('"')).try_cast(data_type))
+    return f"""if(startswith({text}, ' '), NULL, try_cast(btrim({text}, '"') AS {data_type}))"""
 
 
 def field_names(fields: Column) -> Column:

@@ -46,23 +46,23 @@ def parse_messages(messages: DataFrame, fields: Columns) -> DataFrame:
     A field of the wrong type is null; a payload that is no JSON object leaves all fields null. Such messages also
     get a ``reason``, their ``bad_fields`` and their original ``payload``. These three are null for all others.
     """
-    event, sent_as = F.col("event"), {name: json_name(name) for name in fields}
-    checked = sorted((name for name, data_type in fields.items() if data_type != "string"), key=json_name)
-    misfits = [F.when(F.isnull(name) & has_field(event, sent_as[name]), sent_as[name]) for name in checked]
-    malformed, wrong_type = F.isnotnull("payload") & event.isNull(), F.col("misfits") != ""
+    values = [f"{field_value('event', json_name(name), kind)} AS `{name}`" for name, kind in fields.items()]
+    checked = sorted((json_name(name), name) for name, kind in fields.items() if kind != "string")
+    misfits = [f"if(`{name}` IS NULL AND {has_field('event', sent)}, '{sent}', NULL)" for sent, name in checked]
+    malformed, wrong_type = F.isnotnull("payload") & F.isnull("event"), F.col("misfits") != ""
     return (
-        messages.withColumn("document", parse_fields("payload", sent_as.values()))
+        messages.withColumn("document", parse_fields("payload", map(json_name, fields)))
         .withColumn("event", only_object(F.col("document")))
-        .withColumns({name: field_value(event, sent_as[name], data_type) for name, data_type in fields.items()})
-        .withColumn("misfits", F.concat_ws(",", *misfits))
-        .select(
-            *ENVELOPE,
-            *fields,
-            F.current_timestamp().alias("ingestion_timestamp"),
-            F.when(malformed, "malformed").when(wrong_type, "wrong_type").alias("reason"),
-            F.when(wrong_type, F.col("misfits")).alias("bad_fields"),
-            F.when(malformed | wrong_type, F.col("payload")).alias("payload"),
+        .selectExpr(*ENVELOPE, *values, "current_timestamp() AS ingestion_timestamp", "event", "payload")
+        .withColumn("misfits", F.concat_ws(",", *map(F.expr, misfits)))
+        .withColumns(
+            {
+                "reason": F.when(malformed, "malformed").when(wrong_type, "wrong_type"),
+                "bad_fields": F.when(wrong_type, F.col("misfits")),
+                "payload": F.when(malformed | wrong_type, F.col("payload")),
+            }
         )
+        .drop("event", "misfits")
     )
 
 

@@ -18,10 +18,11 @@ from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
 from tunelake.layers.users import PROFILE, read_users, sightings, turning_points, user_timeline, user_versions
 from tunelake.schemas import EVENT_ORDER
+from tunelake.session import run_together
 from tunelake.sources.export import read_listens
 from tunelake.sources.replay import replay
 from tunelake.storage.lakehouse import Lakehouse
-from tunelake.storage.scratch import cached, materialize
+from tunelake.storage.scratch import materialize
 from tunelake.storage.table import Batch, TableSpec
 from tunelake.storage.upserts import user_bucket
 from tunelake.streaming.runner import finish, start_stream
@@ -33,22 +34,31 @@ TURNING_POINTS = TableSpec("silver", "user_turning_points", partition_by="user_b
 def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
     """Work a batch of `sightings` into the dimension. All changed versions become visible in one step."""
     log, points, users = map(lake.table, (SIGHTINGS, TURNING_POINTS, DIM_USERS))
-    if users.exists() and not log.exists():
+    has_log, has_users = log.exists(), users.exists()
+    if has_users and not has_log:
         raise ValueError("this user dimension has no log of sightings; stream all listens into a new one")
-    seen = seen.withColumn("listen_date", date_of("ts"))
-    user_days = materialize(seen.select("user_id", "listen_date", user_bucket().alias("user_bucket")).distinct())
+    seen = seen.withColumns({"listen_date": date_of("ts"), "user_bucket": user_bucket()})
+    user_days = materialize(seen.select("user_id", "listen_date", "user_bucket").distinct())
     dates, buckets = user_days.agg(F.collect_set("listen_date"), F.collect_set("user_bucket")).first()
-    if not dates and users.exists():
+    if has_users and not dates:
         return
 
-    log.append(seen, batch)
-    with cached(log.read(dates).join(user_days, ["user_id", "listen_date"])) as whole_days:
+    whole_days = seen
+    if has_log:
+        logged = log.read(dates).join(user_days, ["user_id", "listen_date"], "left_semi")
+        whole_days = seen.unionByName(materialize(logged))
+    run_together(
+        lake.spark,
+        partial(log.append, seen, batch),
         # Each day's first sighting is kept, so that a day's turning points depend on no other day.
-        points.append(turning_points(user_timeline(whole_days), "listen_date").drop("listen_date"), batch)
+        lambda: points.append(turning_points(user_timeline(whole_days), "listen_date").drop("listen_date"), batch),
+    )
 
-    history = materialize(points.read(buckets).join(user_days, "user_id", "left_semi").distinct())
+    history = points.read(buckets)
+    if has_log:
+        history = materialize(history.join(user_days, "user_id", "left_semi").distinct())
     versions = user_versions(history).withColumn("user_bucket", user_bucket())
-    if users.exists():
+    if has_users:
         versions = users.read(buckets).join(user_days, "user_id", "left_anti").unionByName(versions)
     users.replace(buckets, versions, batch)
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tunelake.operators.partitions import shuffle_partitions
+
 MIN_SLICE_ROWS_SETTING = "spark.tunelake.minSliceRows"
 MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 10_000
@@ -50,9 +52,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
 
     The sample has about `SAMPLES_PER_SLICE` times `MAX_SLICES` rows at most, whatever the size of the input.
     """
-    settings, row_count = rows.sparkSession.conf, rows.count()
-    fair_share = row_count // min(int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    slice_rows = max(fair_share, int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
+    row_count = rows.count()
+    fair_share = row_count // min(shuffle_partitions(rows), MAX_SLICES)
+    slice_rows = max(fair_share, int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
     if row_count <= slice_rows:
         return None
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import total
+from tunelake.operators.partitions import shuffle_partitions
 from tunelake.operators.timeline import Timeline
 from tunelake.storage.scratch import materialize
 
@@ -33,7 +34,7 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
     """An inner join for keys that can repeat on both sides, with about ``tile_rows`` left rows per join key.
 
     Spark detects skew by input size and so misses a key whose rows are few enough but whose matches are many.
@@ -42,7 +43,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
     salted = lookup(left, tiles, keys).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
     copied = lookup(right, tiles, keys).withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
-    return salted.join(copied, [*keys, "_tiles", "_tile"]).drop("_tiles", "_tile")
+    tile = [*keys, "_tiles", "_tile"]
+    # A stated number of partitions keeps Spark from merging tiles again because they look small.
+    return salted.repartition(shuffle_partitions(left), *tile).join(copied, tile).drop("_tiles", "_tile")
 
 
 def without_keys(rows: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, rows_of
 from tests.support.exports import frame
+from tunelake.storage import upserts
 from tunelake.storage.compaction import compact, file_stats
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.scratch import materialize, scratch_folder
 from tunelake.storage.table import NULL_PARTITION, Batch, TableSpec
-from tunelake.storage.upserts import upsert
+from tunelake.storage.upserts import exchange_rows, read_user_days, upsert
 
 DAILY = TableSpec("gold", "daily", partition_by="day")
 FIRST, SECOND = date(2025, 1, 1), date(2025, 1, 2)
@@ -78,6 +79,24 @@ def test_upsert_matches_null_keys(table, dated):
     assert rows_of(table.read()) == [(1, FIRST, "old"), (2, SECOND, "new"), (None, FIRST, "new")]
 
 
+def test_busy_dates_are_read_whole_and_quiet_ones_only_for_their_users(table, dated, monkeypatch):
+    def user_days(*rows):
+        return dated(*rows).withColumnRenamed("n", "user_id")
+
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_HASHES", 2)
+    table.append(user_days(*((user, day) for user in (1, 2, None) for day in (FIRST, SECOND, None, date(2025, 1, 3)))))
+    found = read_user_days(table, user_days((1, FIRST), (2, FIRST), (2, SECOND), (2, SECOND), (None, None)))
+    assert rows_of(found) == [(1, FIRST), (2, FIRST), (2, SECOND), (None, None), (None, FIRST)]
+
+
+def test_exchanging_rows_rewrites_only_partitions_that_lose_one(table, dated):
+    table.append(dated((1, FIRST), (2, FIRST), (3, SECOND)))
+    untouched = table.read([SECOND]).inputFiles()
+    exchange_rows(table, dated((1, FIRST)), dated((4, FIRST), (5, SECOND)), ["n"], Batch("writer", 0))
+    assert rows_of(table.read()) == [(2, FIRST), (3, SECOND), (4, FIRST), (5, SECOND)]
+    assert set(untouched) < set(table.read([SECOND]).inputFiles())
+
+
 def test_compaction_merges_small_files_and_keeps_every_row(table, dated):
     table.append(dated((0, SECOND)))
     for _ in range(3):

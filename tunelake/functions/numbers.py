@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def parse_number(text: Column | str, data_type: str = "double") -> Column:
     return F.when(is_number, value if data_type == "double" else drop_fraction(value, data_type))
 
 
+def is_among(sql: str, numbers: Iterable[int]) -> Column:
+    """Whether a SQL expression has one of many integers. Unlike ``isin`` this takes one call into the JVM in all."""
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{sql} IN ({listed})" if listed else "false")
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0 where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

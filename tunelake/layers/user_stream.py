@@ -1,7 +1,7 @@
 """Keep the user dimension equal to a full rebuild while listens arrive in any order.
 
 A late listen can split a version anywhere, so a narrow log of all sightings is kept, by date. A batch re-reads
-only its own dates from that log and condenses its users' days to turning points. The versions of those users are
+only its own users' days from that log and condenses them to turning points. The versions of those users are
 then rebuilt from their turning points alone: about one row per active day instead of one per listen.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.time import date_of
@@ -24,7 +23,7 @@ from tunelake.sources.replay import replay
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.scratch import materialize
 from tunelake.storage.table import Batch, TableSpec
-from tunelake.storage.upserts import user_bucket
+from tunelake.storage.upserts import read_user_days, user_bucket
 from tunelake.streaming.runner import finish, start_stream
 
 SIGHTINGS = TableSpec("silver", "user_sightings", partition_by="listen_date")
@@ -39,14 +38,11 @@ def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
         raise ValueError("this user dimension has no log of sightings; stream all listens into a new one")
     seen = seen.withColumns({"listen_date": date_of("ts"), "user_bucket": user_bucket()})
     user_days = materialize(seen.select("user_id", "listen_date", "user_bucket").distinct())
-    dates, buckets = user_days.agg(F.collect_set("listen_date"), F.collect_set("user_bucket")).first()
-    if has_users and not dates:
+    buckets = users.partitions_of(user_days)
+    if has_users and not buckets:
         return
 
-    whole_days = seen
-    if has_log:
-        logged = log.read(dates).join(user_days, ["user_id", "listen_date"], "left_semi")
-        whole_days = seen.unionByName(materialize(logged))
+    whole_days = seen.unionByName(materialize(read_user_days(log, user_days))) if has_log else seen
     run_together(
         lake.spark,
         partial(log.append, seen, batch),
@@ -65,7 +61,7 @@ def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
 
 def start_user_stream(lake: Lakehouse, listens: DataFrame, every: str | None = None) -> StreamingQuery:
     """Maintain the user dimension from a stream of raw or bronze listens."""
-    return start_stream(lake, DIM_USERS, sightings(listens), partial(merge_sightings, lake), every=every)
+    return start_stream(lake, DIM_USERS, sightings(listens), partial(merge_sightings, lake), every=every, cache=True)
 
 
 @job

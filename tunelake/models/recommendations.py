@@ -25,7 +25,7 @@ from tunelake.storage.table import empty_like
 TASTES = 10
 TASTES_PER_USER = 3
 SONGS_PER_TASTE = 100
-MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 20_000, 5_000_000
+MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 200_000, 5_000_000
 
 COLUMNS = {"user_id": "string", "position": "int", "artist": "string", "song": "string", "score": "double"}
 _PAIR = ["user", "item"]
@@ -65,9 +65,9 @@ def recommend_songs(listens: DataFrame, size: int = 10) -> DataFrame:
 
 def _factorize(heard: DataFrame, ratings: int) -> Factors:
     cores = heard.sparkSession.sparkContext.defaultParallelism
-    blocks = 1 + max(min(ratings // MIN_BLOCK_RATINGS, cores - 1), ratings // MAX_BLOCK_RATINGS)
+    blocks = max(2, min(ratings // MIN_BLOCK_RATINGS, cores), ratings // MAX_BLOCK_RATINGS)
     als = ALS(rank=TASTES, maxIter=8, regParam=0.1, implicitPrefs=True, nonnegative=True, seed=0).setNumBlocks(blocks)
-    # A fixed layout makes the sums, and so the model, independent of how the listens were stored.
+    # A fixed layout keeps the model from depending on how the listens were stored.
     model = als.fit(heard.repartition(blocks, *_PAIR).sortWithinPartitions(*_PAIR))
     factors = run_together(
         heard.sparkSession,

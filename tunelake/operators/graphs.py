@@ -66,9 +66,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     # A score is what flows in along edges plus a base that is the same for all and tops the total up to 1.
     flows, base = incoming.select("source", F.lit(0.0).alias("flow")), 1 / nodes
+    inflow = F.sum(damping * F.col("share") * F.col("score")).alias("flow")
     for _ in range(iterations):
-        inflow = F.sum(damping * F.col("share") * (F.col("flow") + base)).alias("flow")
-        flows = materialize(links.join(flows, "source").groupBy(F.col("target").alias("source")).agg(inflow))
+        scores = flows.select("source", (F.col("flow") + base).alias("score"))
+        flows = materialize(links.join(scores, "source").groupBy(F.col("target").alias("source")).agg(inflow))
         base = (1 - flows.agg(total("flow")).first()[0]) / nodes
 
     return (

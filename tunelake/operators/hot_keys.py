@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tunelake.functions.numbers import is_among
 from tunelake.operators.partitions import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.tunelake.minSliceRows"
@@ -58,8 +59,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     if row_count <= slice_rows:
         return None
 
-    key = F.xxhash64(*keys) if keys else F.lit(0)
-    points = rows.select(key.alias("_key"), *order)
+    key = f"xxhash64({', '.join(keys)})" if keys else "0"
+    points = rows.select(F.expr(key).alias("_key"), *order)
     step = min(SAMPLES_PER_SLICE, slice_rows)
     sample = sorted(points.sample(step / slice_rows, seed=0).withColumn("_id", F.xxhash64(*points.columns)).collect())
     cuts, witnesses = [], []
@@ -73,9 +74,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         return None
 
     return Cuts(
-        is_hot=key.isin(*{cut["_key"] for cut in cuts}),
-        is_witness=F.xxhash64(key, *order).isin([witness["_id"] for witness in witnesses]),
-        _point=F.struct(key.alias("_key"), *order),
+        is_hot=is_among(key, {cut["_key"] for cut in cuts}),
+        is_witness=is_among(f"xxhash64({key}, {', '.join(order)})", (witness["_id"] for witness in witnesses)),
+        _point=F.struct(F.expr(key).alias("_key"), *order),
         _sorted=F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(points.schema)),
         _count=len(cuts),
     )

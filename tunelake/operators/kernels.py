@@ -11,12 +11,30 @@ from pyspark import cloudpickle
 # Work proceeds in steps of about this many array entries, which fit the processor's cache.
 STEP_ENTRIES = 1 << 17
 
+# A row that touches more than this share of a tile is quicker in a dense matrix product than entry by entry.
+DENSE_SHARE = 0.004
+
 
 def count_together(counts: np.ndarray, left: pa.ListArray, right: pa.ListArray) -> None:
-    """Add the product of two sparse 0/1 matrices, given as lists of column numbers per row, to ``counts``."""
+    """Add the product of two 0/1 matrices, given as non-empty lists of column numbers per row, to ``counts``."""
+    is_dense = left.value_lengths().to_numpy() * right.value_lengths().to_numpy() > DENSE_SHARE * counts.size
+    if is_dense.any():
+        left_ones, right_ones = (_indicators(side.filter(is_dense), len(counts)) for side in (left, right))
+        counts += (left_ones.T @ right_ones).astype(counts.dtype)
+    if not is_dense.all():
+        _count_sparse(counts, left.filter(~is_dense), right.filter(~is_dense))
+
+
+def _indicators(lists: pa.ListArray, width: int) -> np.ndarray:
+    ones = np.zeros((len(lists), width), dtype=np.float32)
+    ones[lists.value_parent_indices(), lists.flatten()] = 1
+    return ones
+
+
+def _count_sparse(counts: np.ndarray, left: pa.ListArray, right: pa.ListArray) -> None:
     left_values, right_values = (side.flatten().to_numpy().astype(np.int64) for side in (left, right))
     right_lengths = right.value_lengths().to_numpy()
-    row = np.repeat(np.arange(len(left)), left.value_lengths().to_numpy())
+    row = left.value_parent_indices().to_numpy()
     starts, lengths = (np.cumsum(right_lengths) - right_lengths)[row], right_lengths[row]
     step, one = max(STEP_ENTRIES // right_lengths.max(), 1), counts.dtype.type(1)
     for first in range(0, len(row), step):

@@ -15,7 +15,7 @@ from tunelake.layers.catalog import load_artists, load_songs
 from tunelake.layers.fact import create_wide_view, start_fact_stream
 from tunelake.layers.locations import start_location_stream
 from tunelake.layers.raw import exported_broker, ingest, log_progress, quarantine_failures
-from tunelake.layers.tables import BRONZE, DIMENSIONS, FACT, RAW, WIDE_FACT
+from tunelake.layers.tables import BRONZE, DIM_DATETIME, DIMENSIONS, FACT, RAW, WIDE_FACT
 from tunelake.layers.user_stream import start_user_stream
 from tunelake.operators.joins import union_all
 from tunelake.schemas import EXPORT_TABLES, LISTENS, TOPICS
@@ -86,8 +86,13 @@ def _update_dimensions(lake: Lakehouse, listens: DataFrame, settings: RunSetting
         lambda: finish(start_location_stream(lake, listens, state_codes)),
         partial(load_songs, lake, catalog, settings.clean_song_artists),
         partial(load_artists, lake, catalog),
-        partial(load_calendar, lake, settings.calendar),
+        partial(_update_calendar, lake, settings),
     )
+
+
+def _update_calendar(lake: Lakehouse, settings: RunSettings) -> None:
+    if not (settings.grow_calendar and lake.table(DIM_DATETIME).exists()):
+        load_calendar(lake, settings.calendar)
     if settings.grow_calendar:
         extend_calendar(lake, lake.read(BRONZE[LISTENS]), settings.calendar)
 

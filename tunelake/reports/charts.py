@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import SONG, known, timed
+from tunelake.functions.numbers import is_among
 from tunelake.functions.time import date_of, monday_of
 from tunelake.jobs import job
 from tunelake.operators.ranking import top_per_group
@@ -76,7 +77,7 @@ def heavy_songs(listens: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     played = listens.where(known(*SONG)).select(F.struct(*SONG).alias("name"), F.xxhash64(*SONG).alias("id"))
     (candidates,) = played.coalesce(MAX_SUMMARIES).freqItems(["id"], min_share / 2).first()
-    candidate = F.when(F.col("id").isin(candidates), F.col("name")).alias("candidate")
+    candidate = F.when(is_among("id", candidates), F.col("name")).alias("candidate")
     counts = played.groupBy(candidate).agg(F.count("*").alias("plays"))
     # One row per candidate is left, so a window without partitions is safe.
     with_total = counts.withColumn("total_plays", F.sum("plays").over(Window.partitionBy()))

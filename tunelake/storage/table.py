@@ -109,7 +109,7 @@ class Table:
     def replace(
         self, partitions: Collection[Any], rows: DataFrame, batch: Batch | None = None, rebalance: bool = True
     ) -> None:
-        """Replace some partitions by rows that fall in them, and leave the files of the others alone."""
+        """Empty some partitions and add rows, in one step. The files of other partitions are left alone."""
         self._write(self._balanced(rows) if rebalance else rows, batch, replaced=_within(partitions))
 
     def merge(

@@ -1,17 +1,20 @@
-"""The two MERGE patterns that jobs need, each reading only the part of the table that it can affect."""
+"""The MERGE patterns that jobs need, each touching only the part of a table that it can affect."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import without_keys
 from tunelake.schemas import POSITION
-from tunelake.storage.table import Batch, Table
+from tunelake.storage.table import Batch, Table, in_partitions
 
 USER_BUCKETS = 16
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def user_bucket() -> Column:
@@ -19,6 +22,31 @@ def user_bucket() -> Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
 
 
+def read_user_days(table: Table, wanted: DataFrame) -> DataFrame:
+    """At least the stored rows of each user and date in ``wanted``, from a table that is partitioned by date.
+
+    A batch has most of its users on a day or two, and stragglers on many. The busy dates are read whole. The others
+    are thinned out while they are scanned, by a broadcast of at most `MAX_BROADCAST_HASHES` hashes, so that a few
+    late events do not drag weeks of rows into a shuffle.
+    """
+    day = table.partition_by
+    user_day = F.xxhash64("user_id", day)
+    hashes = wanted.select(day, user_day.alias("_hash")).distinct()
+    sizes = dict(sorted(hashes.groupBy(day).count().collect(), key=itemgetter("count")))
+    quiet = {value for value, so_far in zip(sizes, accumulate(sizes.values())) if so_far <= MAX_BROADCAST_HASHES}
+    stragglers = F.broadcast(hashes.where(in_partitions(day, quiet)).select("_hash"))
+    thinned = table.read(quiet).join(stragglers, user_day == F.col("_hash"), "left_semi")
+    return table.read(sizes.keys() - quiet).union(thinned)
+
+
+def exchange_rows(table: Table, outdated: DataFrame, rows: DataFrame, keys: Sequence[str], batch: Batch) -> None:
+    """Remove the outdated rows and add others in one step. Partitions that lose no row are only appended to."""
+    partitions = table.partitions_of(outdated) if table.exists() else set()
+    if partitions:
+        rows = without_keys(table.read(partitions), outdated, keys).unionByName(rows)
+    table.replace(partitions, rows, batch)
+
+
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace the stored rows that have these keys and insert the rest. A key never changes its partition."""
     table.merge(rows, lambda stored, new: without_keys(stored, new, keys).unionByName(new))

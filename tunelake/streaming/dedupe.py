@@ -15,6 +15,7 @@ from tunelake.sources.export import read_listens
 from tunelake.sources.replay import replay
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import Batch, TableSpec
+from tunelake.storage.upserts import read_user_days
 from tunelake.streaming.runner import finish, start_stream
 
 UNIQUE_LISTENS = TableSpec("silver", "unique_listens", partition_by="listen_date")
@@ -24,15 +25,15 @@ EVENT_IDENTITY = (*SESSION, "item_in_session", "ts")
 def start_dedupe(lake: Lakehouse, listens: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each event once, however long after the first a copy arrives. Rows without ``ts`` all stay.
 
-    Copies share their ``ts``, so a batch is compared only with its own dates in the table. Streaming state could
-    not do this: it would have to hold every event for ever, or forget old ones behind a watermark.
+    Copies share their user and ``ts``, so a batch is compared only with those days in the table. Streaming state
+    could not do this: it would have to hold every event for ever, or forget old ones behind a watermark.
     """
     table = lake.table(UNIQUE_LISTENS)
 
     def append_first_copies(rows: DataFrame, batch: Batch) -> None:
         events = rows.where(F.col("ts").isNotNull()).dropDuplicates(list(EVENT_IDENTITY))
         if table.exists():
-            stored = table.read(table.partitions_of(rows)).where(F.col("ts").isNotNull())
+            stored = read_user_days(table, rows).where(F.col("ts").isNotNull())
             events = without_keys(events, stored, EVENT_IDENTITY)
         table.append(events.unionByName(rows.where(F.col("ts").isNull())), batch)
 

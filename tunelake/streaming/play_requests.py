@@ -9,13 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelake.functions.events import SESSION, SONG, known, timed
 from tunelake.functions.time import MINUTE_MS, date_of
 from tunelake.jobs import job
-from tunelake.operators.joins import asof_join, union_all
+from tunelake.operators.joins import asof_join, lookup, union_all
 from tunelake.schemas import EVENT_ORDER, LISTENS, PAGE_VIEWS, POSITION
 from tunelake.sources.export import read_table
 from tunelake.sources.replay import replay_together
 from tunelake.storage.lakehouse import Lakehouse
+from tunelake.storage.scratch import materialize
 from tunelake.storage.table import Batch, TableSpec
-from tunelake.streaming.runner import finish, shifted, start_stream
+from tunelake.storage.upserts import exchange_rows, read_user_days
+from tunelake.streaming.runner import finish, start_stream
 
 MAX_DELAY_MS = MINUTE_MS
 PLAY_STARTS = TableSpec("silver", "play_starts", partition_by="event_date")
@@ -37,23 +39,33 @@ def answer_requests(requests: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def _days_within(events: DataFrame, reach_ms: int) -> DataFrame:
+    """Each event's user with its own date and with the date at that distance."""
+    dates = F.array("event_date", date_of(F.col("ts") + reach_ms))
+    return events.select("user_id", F.explode(dates).alias("event_date"))
+
+
 def start_request_matching(
     lake: Lakehouse, page_views: DataFrame, listens: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per request, answered or not, whichever stream runs ahead and by however much.
 
-    Both sides wait in tables by date and not in join state, so a batch matches again only the days it affects.
+    Both sides wait in tables by date and not in join state. A batch matches its own requests, and again only those
+    stored ones for which it brings a listen.
     """
     starts, table = lake.table(PLAY_STARTS), lake.table(PLAY_REQUESTS)
 
     def match(rows: DataFrame, batch: Batch) -> None:
-        starts.append(rows.where(~F.col("is_request")).drop("is_request"), batch)
-        reach = F.explode(F.array("event_date", date_of(F.col("ts") - MAX_DELAY_MS)))
-        days = table.partitions_of(rows.select(reach.alias("event_date")))
-        open_requests = rows.where("is_request").select(*_REQUEST)
+        requests, answers = rows.where("is_request").select(*_REQUEST), rows.where("NOT is_request").drop("is_request")
+        reopened, candidates = requests.limit(0), answers
         if table.exists():
-            open_requests = open_requests.unionByName(table.read(days).select(*_REQUEST))
-        table.replace(days, answer_requests(open_requests, starts.read(shifted(days, 0, 1))), batch)
+            waiting = read_user_days(table, _days_within(answers, -MAX_DELAY_MS)).select(*_REQUEST)
+            reopened = materialize(lookup(waiting, answers.select(*_PLAY).distinct(), _PLAY))
+            requests = requests.unionByName(reopened)
+            logged = read_user_days(starts, _days_within(requests, MAX_DELAY_MS))
+            candidates = answers.unionByName(materialize(logged))
+        starts.append(answers, batch)
+        exchange_rows(table, reopened, answer_requests(requests, candidates), POSITION, batch)
 
     requested = page_views.where(F.col("page") == "NextSong").withColumns(
         {"is_request": F.lit(True), "listen_item": F.try_add("item_in_session", F.lit(1))}
@@ -67,7 +79,7 @@ def start_request_matching(
         .withColumn("event_date", date_of("ts"))
         .select("is_request", *_REQUEST, *SONG)
     )
-    return start_stream(lake, PLAY_REQUESTS, both, match, every=every)
+    return start_stream(lake, PLAY_REQUESTS, both, match, every=every, cache=True)
 
 
 @job

@@ -10,12 +10,15 @@ from tunelake.functions.events import timed
 from tunelake.functions.numbers import floor_div
 from tunelake.functions.time import DAY_MS, MINUTE_MS, date_of
 from tunelake.jobs import job
+from tunelake.operators.joins import union_all
 from tunelake.schemas import PAGE_VIEWS
 from tunelake.sources.export import read_table
 from tunelake.sources.replay import replay
 from tunelake.storage.lakehouse import Lakehouse
+from tunelake.storage.scratch import materialize
 from tunelake.storage.table import Batch, TableSpec
-from tunelake.streaming.runner import finish, shifted, start_stream
+from tunelake.storage.upserts import exchange_rows, read_user_days
+from tunelake.streaming.runner import finish, start_stream
 
 IDLE_MS = 30 * MINUTE_MS
 
@@ -35,39 +38,50 @@ def bursts(views: DataFrame) -> DataFrame:
     return per_half_hour.drop("half_hour")
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Join up each user's bursts and visits that overlap or nearly touch: under a hundred rows per user and day."""
+def changed_visits(spans: DataFrame) -> DataFrame:
+    """Give bursts and stored visits that overlap or nearly touch one ``visit_no``; keep those with a new part.
+
+    A user has under a hundred spans per day, however many views they hold.
+    """
     in_order = Window.partitionBy("user_id").orderBy("start_ms")
     reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_pause", F.col("start_ms") - reached > IDLE_MS)
         .withColumn("visit_no", F.count_if("after_pause").over(in_order))
-        .groupBy("user_id", "visit_no")
-        .agg(
-            F.min("start_ms").alias("start_ms"),
-            F.max("end_ms").alias("end_ms"),
-            F.sum("views").alias("views"),
-            F.sum("song_views").alias("song_views"),
-        )
-        .drop("visit_no")
+        .withColumn("changed", F.bool_or("is_new").over(Window.partitionBy("user_id", "visit_no")))
+        .where("changed")
+        .drop("after_pause", "changed")
     )
 
 
+def join_up(parts: DataFrame) -> DataFrame:
+    """One row for each visit of `changed_visits`."""
+    visits = parts.groupBy("user_id", "visit_no").agg(
+        F.min("start_ms").alias("start_ms"),
+        F.max("end_ms").alias("end_ms"),
+        F.sum("views").alias("views"),
+        F.sum("song_views").alias("song_views"),
+    )
+    is_short = F.col("end_ms") - F.col("start_ms") <= DAY_MS - IDLE_MS
+    return visits.withColumn("filed_under", F.when(is_short, date_of("start_ms"))).drop("visit_no")
+
+
 def start_visits(lake: Lakehouse, page_views: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the visits table current. A late view can extend a stored visit or merge two."""
-    table = lake.table(VISITS)
-    is_short = F.col("end_ms") - F.col("start_ms") <= DAY_MS - IDLE_MS
+    table, day = lake.table(VISITS), date_of("start_ms")
+    nearby = F.explode(F.array(day - 1, day, day + 1, F.lit(None))).alias("filed_under")
 
     def absorb(views: DataFrame, batch: Batch) -> None:
-        nearby, spans = set(), bursts(views)
+        spans = bursts(views).withColumn("is_new", F.lit(True))
         if table.exists():
-            nearby = shifted(table.partitions_of(views), -1, 0, 1) | {None}
-            spans = spans.unionByName(table.read(nearby).drop("filed_under"))
-        visits = merge_spans(spans).withColumn("filed_under", F.when(is_short, date_of("start_ms")))
-        table.replace(nearby, visits, batch)
-
-    dated = page_views.where(timed("user_id")).select("user_id", "ts", "page", date_of("ts").alias("filed_under"))
-    return start_stream(lake, VISITS, dated, absorb, every=every)
+            spans = materialize(spans)
+            stored = read_user_days(table, spans.select("user_id", nearby))
+            spans = union_all([spans, stored.withColumn("is_new", F.lit(False))])
+        parts = materialize(changed_visits(spans))
+        exchange_rows(table, parts.where(~F.col("is_new")), join_up(parts), ["user_id", "start_ms"], batch)
+
+    views = page_views.where(timed("user_id")).select("user_id", "ts", "page")
+    return start_stream(lake, VISITS, views, absorb, every=every)
 
 
 def read_visits(lake: Lakehouse) -> DataFrame:

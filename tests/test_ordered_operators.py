@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, rows_of
 from tests.support.exports import frame
-from tunelake.operators.hot_keys import SLICE, find_cuts
+from tunelake.operators.hot_keys import MIN_SLICE_ROWS_SETTING, SLICE, find_cuts
 from tunelake.operators.joins import asof_join, period_join, tiled_join
 from tunelake.operators.ranking import lower_median, numbered
 from tunelake.operators.timeline import Timeline
@@ -69,6 +69,17 @@ def test_a_third_of_all_rows_at_one_instant_is_spread(spark):
     assert groups.where((F.col("key") >= 0) & F.isnotnull(SLICE)).isEmpty()
 
 
+def test_thousands_of_slices_give_the_same_result(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "10")
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    rows = session.range(60_000).withColumn("key", F.col("id") % 3)
+    timeline = Timeline.of(rows, ["key"], ["id"]).previous("before", "id")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    summed = timeline.running_sum("steps", F.col("id") - F.coalesce("before.id", "key")).rows
+    assert rows_of(summed.groupBy(F.col("id") - F.col("key") - F.col("steps")).count()) == [(0, 60_000)]
+
+
 def test_evenly_spread_keys_are_not_cut(spark):
     assert find_cuts(spark.range(600_000).withColumn("key", F.col("id") % 500), ["key"], ["id"]) is None
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.crashes import crash_after_each_table, retry_until_done
-from tests.support.exports import NEW_YEAR, event_frame, table_frame
+from tests.support.exports import NEW_YEAR, event_frame, events, table_frame, write_export
 from tunelake.cli import main
 from tunelake.expected import expected_sql
 from tunelake.functions.time import DAY_MS
 from tunelake.layers.fact import match_dimensions, plays
 from tunelake.layers.raw import exported_broker
-from tunelake.layers.tables import FACT, WIDE_FACT
+from tunelake.layers.tables import DIM_USERS, FACT, WIDE_FACT
 from tunelake.plans.fact_upkeep import LISTEN_FACT, backfill_fact, compact_fact, upsert_listens
 from tunelake.plans.medallion import RunSettings, count_rows, run_medallion
 from tunelake.plans.star import StarInputs, exported_star, load_dimensions
@@ -106,6 +106,21 @@ def test_command_line_loads_and_queries_a_lakehouse(spark, awkward_dir, tmp_path
     assert (tmp_path / "progress" / "gold" / "fact_stream" / "commits").is_dir()
 
 
+def test_command_line_backfills_the_facts_that_a_late_listen_outdated(lake, tmp_path):
+    options = ["--root", lake.root, "--name", lake.name]
+    for offset, day in enumerate([5, 0]):
+        listens = events(LISTENS, [{"user_id": "7", "level": "free", "ts": NEW_YEAR + day * DAY_MS}], offset)
+        export = write_export(tmp_path, listen_events=listens)
+        files = ["--catalog", table_path(export, "song_catalog"), "--state-codes", table_path(export, "state_codes")]
+        main(["import", *options, export])
+        main(["run", *options, *files])
+    (current_key,) = rows_of(lake.read(DIM_USERS).select("user_key"))
+    assert rows_of(lake.read(FACT).select("user_key")).count(current_key) == 1
+
+    main(["backfill", *options])
+    assert rows_of(lake.spark.table(lake.sql_name(FACT)).select("user_key")) == [current_key] * 2
+
+
 def test_command_line_lists_and_runs_jobs(spark, awkward_dir, capsys):
     main(["jobs"])
     assert "top_songs_weekly" in capsys.readouterr().out

@@ -5,15 +5,19 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.jobs import all_jobs
 from tunelake.layers.raw import start_live_ingest
-from tunelake.layers.tables import FACT
+from tunelake.layers.tables import BRONZE, DIM_USERS, FACT
 from tunelake.layers.tracks import load_playable_tracks
 from tunelake.layers.user_agents import load_user_agents
+from tunelake.plans.fact_upkeep import rebuild_dates
 from tunelake.plans.medallion import RunSettings, count_rows, import_history, publish_layers, run_medallion
+from tunelake.quality.star_audit import stale_user_keys
+from tunelake.schemas import LISTENS
 from tunelake.session import build_session
 from tunelake.sources.broker import Broker, FileBroker, KafkaBroker
 from tunelake.storage.compaction import compact
@@ -70,6 +74,14 @@ def agents(arguments: Arguments) -> DataFrame:
     return load_user_agents(_lake(arguments), arguments.file)
 
 
+def backfill(arguments: Arguments) -> None:
+    """After a finished run, rebuild the given dates of the fact, or else all whose user keys have gone stale."""
+    lake = _lake(arguments)
+    stale = stale_user_keys(lake.read(FACT), lake.read(DIM_USERS)).where("outdated_rows + orphaned_rows > 0")
+    rebuild_dates(lake, lake.read(BRONZE[LISTENS]), arguments.dates or lake.table(FACT).partitions_of(stale))
+    lake.publish(FACT)
+
+
 def merge_files(arguments: Arguments) -> None:
     """Merge the small files of the fact."""
     lake = _lake(arguments)
@@ -134,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     track_files.add_argument("--analysis", required=True, help="tab-separated file, gzipped or not")
     track_files.add_argument("--listen-counts", required=True, help="tab-separated file, gzipped or not")
     command("agents", agents).add_argument("file")
+    command("backfill", backfill).add_argument("dates", nargs="*", type=date.fromisoformat)
     command("compact", merge_files)
     command("counts", counts)
     command("sql", sql).add_argument("query")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +39,20 @@ def compact_fact(lake: Lakehouse) -> DataFrame:
     return side_by_side([contents, before, after], "date_part")
 
 
-def backfill_fact(lake: Lakehouse, listens: DataFrame, late_listens: DataFrame) -> set[date | None]:
-    """Rebuild the dates that late listens fall on from all listens and the stored dimensions; return those dates.
+def rebuild_dates(lake: Lakehouse, listens: DataFrame, dates: Collection[date | None]) -> None:
+    """Replace the facts of some dates by matching those dates' listens against the stored dimensions.
 
-    The files of other dates are not touched, and running it again gives the same rows.
+    The files of other dates are not touched, and running it again gives the same rows. Pass no listens that the
+    fact stream has yet to take, or they will be added a second time.
     """
-    fact = lake.table(FACT)
-    dates = fact.partitions_of(plays(late_listens))
     played = plays(listens.where(on_dates("ts", dates)))
-    fact.replace(dates, match_dimensions(played, Dimensions.stored_in(lake)))
+    lake.table(FACT).replace(dates, match_dimensions(played, Dimensions.stored_in(lake)))
+
+
+def backfill_fact(lake: Lakehouse, listens: DataFrame, late_listens: DataFrame) -> set[date | None]:
+    """Rebuild from all listens the dates that the late ones fall on, and return those dates."""
+    dates = lake.table(FACT).partitions_of(plays(late_listens))
+    rebuild_dates(lake, listens, dates)
     return dates
 
 

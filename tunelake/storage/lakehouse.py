@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.schemas import ddl
 from tunelake.session import run_together
+from tunelake.storage.paths import SharedPath
 from tunelake.storage.scratch import scratch_folder
 from tunelake.storage.table import NULL_PARTITION, Table, TableSpec
 
@@ -60,8 +61,9 @@ class Lakehouse:
 
     def create_layers(self) -> None:
         """Create one catalog database per layer, unless it exists."""
+        root = SharedPath(self.spark, self.root)
         for layer in (*LAYERS, _SNAPSHOTS):
-            location = _quoted(f"{self.root}/{layer}")
+            location = _quoted(f"{root}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
 
     def publish(self, *specs: TableSpec) -> None:

@@ -56,12 +56,14 @@ def append_unseen(table: Table, events: DataFrame, batch: Batch | None, keys: Se
     """Append those events of one topic whose keys the table does not hold yet.
 
     Only stored rows at or after the first new offset of their partition can collide. Parquet statistics skip
-    the older files, and in normal operation nothing is left to join with.
+    the older files, and in normal operation none is left, so the events are written without a shuffle.
     """
     starts = dict(events.groupBy("kafka_partition").min("kafka_offset").collect()) if table.exists() else {}
     if starts:
         start_of = F.create_map(*(F.lit(number).cast("bigint") for pair in starts.items() for number in pair))
         offset = F.col("kafka_offset")
         recent = (offset >= min(starts.values())) & (offset >= start_of[F.col("kafka_partition")])
-        events = events.join(table.read().where(recent), list(keys), "left_anti")
+        held = table.read().where(recent).select(*keys)
+        if held.count():
+            events = events.join(held, list(keys), "left_anti")
     table.append(events, batch)

@@ -56,7 +56,9 @@ def finish(*queries: StreamingQuery) -> None:
             query.awaitTermination()
         except StreamingQueryException as failure:
             failures.append(failure)
-        log.info("stream %s: %s", query.name, query.status["message"])
+        if log.isEnabledFor(logging.INFO):
+            last = query.lastProgress
+            log.info("stream %s: %s after batch %s", query.name, query.status["message"], last and last["batchId"])
     if failures:
         raise failures[0]
 

@@ -11,6 +11,7 @@ from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of, run_sql
 from tests.support.exports import NEW_YEAR, awkward_tables, event_frame, events, frame, instant, write_export
@@ -20,7 +21,7 @@ from tunelake.expected import expected_sql
 from tunelake.functions.time import DAY_MS
 from tunelake.operators import similar_sets
 from tunelake.operators.cooccurrence import top_partners
-from tunelake.operators.fuzzy import edit_distance_join
+from tunelake.operators.fuzzy import candidate_pairs, edit_distance_join
 from tunelake.operators.graphs import connected_components
 from tunelake.operators.neighbors import nearest_neighbors
 from tunelake.quality.catalog_repair import unmatched_song_repair
@@ -161,18 +162,26 @@ def edits(first, second):
     return costs[-1]
 
 
-def test_edit_distance_join_finds_every_close_pair(spark):
+@pytest.mark.parametrize("crowd", [0, 1000])
+def test_edit_distance_join_finds_every_close_pair(spark, crowd):
     draw = random.Random(0)
     queries, targets = (
         {(draw.choice("kl"), "".join(draw.choices("aab😀é", k=draw.randrange(10)))) for _ in range(400)} for _ in "qt"
     )
     pairs = ((key, query, text, edits(query, text)) for key, query in queries for of, text in targets if of == key)
-    found = edit_distance_join(
-        frame(spark, queries, key="string", query="string"), frame(spark, targets, key="string", target="string"), 2
-    )
+    sides = frame(spark, queries, key="string", query="string"), frame(spark, targets, key="string", target="string")
+    found = edit_distance_join(*sides, max_edits=2, crowd=crowd)
     assert sorted(found.collect()) == sorted(pair for pair in pairs if pair[-1] <= 2)
 
 
+def test_titles_with_a_common_beginning_are_not_all_compared(spark):
+    def titles(first, name):
+        title = F.concat(F.lit("symphony number "), F.substring(F.md5(F.col("id").cast("string")), 1, 8))
+        return spark.range(first, first + 3000).select(F.lit("ona").alias("key"), title.alias(name))
+
+    assert candidate_pairs(titles(0, "query"), titles(3000, "target"), max_edits=2).count() < 0.05 * 3000**2
+
+
 def test_song_repair_equals_brute_force(spark, awkward_dir):
     def fold(text):
         return re.sub(" +", " ", re.sub(r'["\\]', "", text).encode().lower().decode()).strip(" ")

@@ -60,7 +60,9 @@ def test_sessions_take_one_shuffle(cluster, data_root):
 
 
 @pytest.mark.parametrize("chart", [weekly_charts, successors])
-def test_charts_are_cut_down_before_the_shuffle(listens, chart):
+def test_charts_are_cut_down_before_the_shuffle(listens, chart, monkeypatch):
+    # Without stored intermediate results, one plan shows all steps.
+    monkeypatch.setattr(f"{chart.__module__}.materialize", lambda rows: rows)
     assert any("WindowGroupLimit" in line and "Partial" in line for line in final_plan(chart(listens)).splitlines())
 
 
@@ -81,9 +83,11 @@ def skewed_names(session):
     return session.range(90_000, numPartitions=8).withColumn("name", name)
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(cluster):
+def test_a_hot_key_is_split_even_between_two_aggregations_by_it(cluster):
     rows = skewed_names(cluster)
-    assert "skew=true" in final_plan(lookup(rows, rows.groupBy("name").count(), ["name"]))
+    joined = lookup(rows, rows.groupBy("name").count(), ["name"])
+    assert "skew=true" in final_plan(joined)
+    assert "skew=true" in final_plan(joined.groupBy("name").agg(F.sum(F.col("id") * F.col("count"))))
 
 
 def test_every_fact_join_splits_its_hot_key_when_no_dimension_is_small(cluster):

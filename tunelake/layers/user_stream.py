@@ -16,6 +16,7 @@ from tunelake.functions.time import date_of
 from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
 from tunelake.layers.users import PROFILE, read_users, sightings, turning_points, user_timeline, user_versions
+from tunelake.operators.joins import lookup
 from tunelake.schemas import EVENT_ORDER
 from tunelake.session import run_together
 from tunelake.sources.export import read_listens
@@ -52,7 +53,7 @@ def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
 
     history = points.read(buckets)
     if has_log:
-        history = materialize(history.join(user_days, "user_id", "left_semi").distinct())
+        history = materialize(lookup(history, user_days, ["user_id"], "left_semi").distinct())
     versions = user_versions(history).withColumn("user_bucket", user_bucket())
     if has_users:
         versions = users.read(buckets).join(user_days, "user_id", "left_anti").unionByName(versions)

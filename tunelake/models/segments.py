@@ -36,7 +36,7 @@ def segment_listeners(listens: DataFrame, segments: int = 5) -> DataFrame:
             (F.count_if(is_paid()) / F.count("*")).alias("paid_share"),
         )
     )
-    occupied = users.drop("user_id").distinct().limit(segments).count()
+    occupied = min(users.drop("user_id").distinct().count(), segments)
     if occupied < 2:
         return users.withColumn("segment", F.lit(0))
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import union_all
+from tunelake.operators.joins import lookup, union_all
 from tunelake.operators.ranking import lower_median
 from tunelake.storage.scratch import materialize
 
@@ -22,7 +22,7 @@ def funnel(steps: Mapping[str, DataFrame], key: str, time: str) -> DataFrame:
     for step_no, events in enumerate(steps.values(), start=1):
         if reached:
             before = reached[-1].select(key, F.col("at").alias("since"))
-            events = events.join(before, key).where(F.col(time) > F.col("since"))
+            events = lookup(events, before, [key]).where(F.col(time) > F.col("since"))
         else:
             events = events.withColumn("since", F.lit(None).cast("bigint"))
         first = events.groupBy(key, "since").agg(F.min(time).alias("at"), F.lit(step_no).alias("step_no"))

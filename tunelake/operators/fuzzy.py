@@ -1,7 +1,9 @@
 """An exact join on edit distance that does not compare all texts of a key with each other.
 
 If two texts are at most k edits apart and one is cut into k + 1 segments, then one segment appears unchanged in
-the other, close to its own place (Li et al., "Pass-Join", 2011). So candidates come from an equi-join on segments.
+the other, close to its own place (Li et al., "Pass-Join", 2011). So only texts that share a segment are compared.
+A segment like "Symphony No." can be shared by very many. But without it the two texts are still at most k edits
+apart, so such a crowded group is divided again by the same rule, applied to the rest of its texts.
 """
 
 from __future__ import annotations
@@ -10,42 +12,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_div
-from tunelake.operators.joins import tiled_join
+from tunelake.operators.joins import lookup, tiled_join, union_all
+from tunelake.storage.scratch import materialize
 
+CROWD = 32
+# Each division multiplies a group's rows, so a group must be this many times larger to be worth another.
+CROWD_GROWTH = 3
 
-def edit_distance_join(queries: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+
+def edit_distance_join(queries: DataFrame, targets: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
     """From ``(key, query)`` and ``(key, target)`` rows, the distinct pairs of a key within ``max_edits``.
 
     Returns ``key``, ``query``, ``target`` and ``edits``. An edit inserts, deletes or replaces one code point.
     """
-    segments = max_edits + 1
+    return (
+        candidate_pairs(queries, targets, max_edits, crowd)
+        .withColumn("edits", F.levenshtein("query", "target", max_edits))
+        .where(F.col("edits") >= 0)
+        .distinct()
+    )
+
+
+def candidate_pairs(queries: DataFrame, targets: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
+    """``(key, query, target)`` rows that include every close pair. Over ``crowd`` texts of each side are a crowd."""
+    sides = (queries.select("key", "query", F.lit(False)), targets.select("key", "target", F.lit(True)))
+    texts = union_all(side.toDF("key", "text", "is_target") for side in sides)
+    pending, settled = texts.withColumns({"group": F.xxhash64("key"), "rest": F.col("text")}), []
+    while not settled or not pending.isEmpty():
+        divided = _divide(pending, max_edits)
+        groups = materialize(lookup(divided, _two_sided_groups(divided, max_edits, crowd), ["group"]))
+        settled.append(groups.where("NOT is_crowded"))
+        pending, crowd = groups.where("is_crowded").drop("is_crowded").distinct(), crowd * CROWD_GROWTH
+
+    members = union_all(settled)
+    return tiled_join(
+        members.where("NOT is_target").select("key", "group", F.col("text").alias("query")),
+        members.where("is_target").select("key", "group", F.col("text").alias("target")),
+        ["key", "group"],
+    ).drop("group")
+
 
-    def signature(text: str, target_length: Column, shift: Column) -> Column:
-        start, end = (floor_div((F.col("segment") + side) * target_length, segments) for side in (0, 1))
-        piece = F.substr(F.col(text), start + shift + 1, end - start)
-        return F.xxhash64(target_length, "segment", piece).alias("signature")
+def _placements(places: list[tuple[int, int, int]]) -> Column:
+    return F.expr(f"array({', '.join(map(str, places))})")
 
+
+def _divide(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Move each target into one group per segment of its ``rest``, and each query into all that it could match."""
+    segments = max_edits + 1
+    in_target = [(0, segment, 0) for segment in range(segments)]
     # For some unchanged segment, the edits before and after it are no more than the segments before and after it.
-    probes = [
-        F.struct(F.lit(longer).alias("longer"), F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
+    in_query = [
+        (longer, segment, shift)
         for longer in range(-max_edits, max_edits + 1)
         for segment in range(segments)
         for shift in range(-segment, segment + 1)
         if abs(longer - shift) <= max_edits - segment
     ]
-    probing = (
-        queries.distinct()
-        .select("key", "query", F.inline(F.array(*probes)))
-        .select("key", "query", signature("query", F.length("query") - F.col("longer"), F.col("shift")))
-    )
-    indexed = (
-        targets.distinct()
-        .withColumn("segment", F.explode(F.lit(list(range(segments)))))
-        .select("key", "target", signature("target", F.length("target"), F.lit(0)))
+    placements = F.when(F.col("is_target"), _placements(in_target)).otherwise(_placements(in_query))
+
+    target_length = F.length("rest") - F.col("longer")
+    start, end = (floor_div((F.col("segment") + side) * target_length, segments) + F.col("shift") for side in (0, 1))
+    piece = F.substr("rest", start + 1, end - start)
+    return texts.select("*", F.inline(placements).alias("longer", "segment", "shift")).select(
+        "key",
+        "text",
+        "is_target",
+        F.xxhash64("group", target_length, "segment", piece).alias("group"),
+        F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
     )
-    return (
-        tiled_join(probing, indexed, ["key", "signature"])
-        .select("key", "query", "target", F.levenshtein("query", "target", max_edits).alias("edits"))
-        .where(F.col("edits") >= 0)
-        .distinct()
+
+
+def _two_sided_groups(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """The groups that have both queries and targets, and whether each should be divided again."""
+    is_target = F.col("is_target")
+    sizes = texts.groupBy("group").agg(
+        F.least(F.count_if(is_target), F.count_if(~is_target)).alias("smaller_side"),
+        F.bool_or(is_target & (F.length("rest") > max_edits)).alias("is_divisible"),
     )
+    is_crowded = (F.col("smaller_side") > crowd) & F.col("is_divisible")
+    return sizes.where(F.col("smaller_side") > 0).select("group", is_crowded.alias("is_crowded"))

@@ -26,12 +26,14 @@ def side_by_side(counts: Iterable[DataFrame], key: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose key may be hot to an aggregate by that key.
+    """Join rows whose key may be hot to a summary by that key. The keys have the same types on both sides.
 
-    Spark broadcasts the aggregate if its measured size is small, and otherwise splits the hot key over many tasks.
-    But it splits only a join that shuffles both inputs itself, so the aggregate first gives up its partitioning.
+    Spark broadcasts the summary if its measured size is small, and otherwise splits the hot key over many tasks.
+    But it will not split a join that shares its partitioning with an aggregation before or after it. Joining on
+    the keys' hash as well changes no match and gives the join a partitioning of its own.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:

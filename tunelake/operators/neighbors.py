@@ -38,15 +38,10 @@ def nearest_neighbors(points: DataFrame, size: int, tile_points: int = TILE_POIN
     points = materialize(points)
     searches = F.col("position") == 1
     offered = materialize(top_per_group(points, ["vector"], ["id"], size + 1))
-    vectors = offered.where(searches).count()
-    cells = min(max(math.isqrt(vectors) // 2, vectors // CELL_POINTS), MAX_CELLS)
-    if cells > MIN_SEARCHED_CELLS:
-        pivots = offered.where(searches).select("vector").sample(cells / vectors, seed=0).toArrow()
-        # The more cells there are, the more of them border on a point. This keeps about 97% of true neighbours.
-        searched = max(MIN_SEARCHED_CELLS, 2 * cells.bit_length(), size + 1)
-        offered = materialize(_with_nearest_cells(offered, matrix(pivots["vector"]), searched))
-    else:
-        offered = offered.withColumn("cells", F.lit([0]))
+    pivots = _draw_pivots(offered.where(searches))
+    # The more cells there are, the more of them border on a point. This keeps about 97% of true neighbours.
+    searched = max(MIN_SEARCHED_CELLS, 2 * len(pivots).bit_length(), size + 1)
+    offered = materialize(_with_nearest_cells(offered, pivots, searched))
 
     homes = offered.select(F.col("cells")[0].alias("cell"), "id", "vector")
     visits = offered.where(searches).select(F.explode("cells").alias("cell"), "id", "vector")
@@ -61,6 +56,16 @@ def nearest_neighbors(points: DataFrame, size: int, tile_points: int = TILE_POIN
     )
 
 
+def _draw_pivots(points: DataFrame) -> np.ndarray:
+    """Up to `MAX_CELLS` of the distinct vectors, evenly drawn."""
+    count = points.count()
+    if not count:
+        return np.empty((0, 0))
+    cells = min(max(math.isqrt(count) // 2, count // CELL_POINTS, 1), MAX_CELLS)
+    more_than_enough = points.sample(min((2 * cells + 100) / count, 1.0), seed=0)
+    return matrix(more_than_enough.orderBy(F.xxhash64("id")).limit(cells).toArrow()["vector"])
+
+
 def _with_nearest_cells(points: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
     shared_pivots = points.sparkSession.sparkContext.broadcast(pivots)
 

@@ -34,7 +34,7 @@ def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int) -> Data
     members = materialize(_with_leaders(elements, min_size))
     sizes = members.where(F.col("owner") == F.col("leader")).select("owner", "size")
 
-    buckets = _shared_buckets(elements.join(sizes, "owner"), *band_layout(sizes.count(), min_jaccard))
+    buckets = _shared_buckets(lookup(elements, sizes, ["owner"]), *band_layout(sizes.count(), min_jaccard))
     candidates = (
         tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
         .where(F.col("a") < F.col("b"))

@@ -9,6 +9,7 @@ from tunelake.functions.events import SONG, known, timed
 from tunelake.functions.numbers import is_among
 from tunelake.functions.time import date_of, monday_of
 from tunelake.jobs import job
+from tunelake.operators.joins import lookup
 from tunelake.operators.ranking import top_per_group
 from tunelake.sources.export import read_listens
 from tunelake.storage.scratch import materialize
@@ -20,27 +21,27 @@ MAX_SUMMARIES = 10_000
 def weekly_charts(listens: DataFrame, size: int = 20) -> DataFrame:
     """Each week's most played songs, with each song's place in the week before, however low that was.
 
-    No week is ever sorted in full: an earlier place is the number of songs that stood at least as high.
+    No week is ever sorted in full: an earlier place is the number of songs that stood at least as high. Distinct
+    listeners, which cannot be summed before a shuffle, are counted only for the songs in the charts.
     """
     week_song = ["week_start", *SONG]
-    counts = materialize(
-        listens.where(timed(*SONG))
-        .groupBy(monday_of("ts").alias("week_start"), *SONG)
-        .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
-    )
-    charts = top_per_group(counts, ["week_start"], [F.desc("plays"), *SONG], size)
+    played = listens.where(timed(*SONG)).withColumn("week_start", monday_of("ts"))
+    counts = materialize(played.groupBy(week_song).agg(F.count("*").alias("plays")))
+    charts = materialize(top_per_group(counts, ["week_start"], [F.desc("plays"), *SONG], size))
+    listeners = F.count_distinct("user_id").alias("listeners")
+    heard = lookup(played, charts, week_song).groupBy(charts.columns).agg(listeners)
 
     standing = F.struct((-F.col("plays")).alias("negated"), *SONG).alias("standing")
     week_before = counts.select(F.date_add("week_start", 7).alias("week_start"), *SONG, standing)
+    rivals = week_before.select("week_start", F.col("standing").alias("rival"))
     places = (
-        week_before.join(charts, week_song, "left_semi")
-        .join(week_before.select("week_start", F.col("standing").alias("rival")), "week_start")
+        lookup(rivals, week_before.join(charts, week_song, "left_semi"), ["week_start"])
         .where(F.col("rival") <= F.col("standing"))
         .groupBy(*week_song)
         .agg(F.count("*").cast("int").alias("previous_position"))
     )
     columns = ("week_start", "position", *SONG, "plays", "listeners", "previous_position")
-    return charts.join(places, week_song, "left").select(*columns)
+    return heard.join(places, week_song, "left").select(*columns)
 
 
 @job

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next operator one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # On one machine with small tables, fixed costs per file, folder and expression outweigh the data.

@@ -57,8 +57,8 @@ def in_partitions(name: str, partitions: Collection[Any]) -> Column:
 
 
 def empty_like(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """A DataFrame with these columns and no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+    """A DataFrame with these columns that the optimizer knows to be empty, so that it drops joins with it."""
+    return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items())).limit(0)
 
 
 class Table:

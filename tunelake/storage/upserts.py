@@ -55,15 +55,16 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 def append_unseen(table: Table, events: DataFrame, batch: Batch | None, keys: Sequence[str] = POSITION) -> None:
     """Append those events of one topic whose keys the table does not hold yet.
 
-    Only stored rows at or after the first new offset of their partition can collide. Parquet statistics skip
-    the older files, and in normal operation none is left, so the events are written without a shuffle.
+    Only stored rows within the new offsets of their partition can collide. Parquet statistics skip the other
+    files, and in normal operation no row is left, so the events are written without a shuffle.
     """
-    starts = dict(events.groupBy("kafka_partition").min("kafka_offset").collect()) if table.exists() else {}
-    if starts:
-        start_of = F.create_map(*(F.lit(number).cast("bigint") for pair in starts.items() for number in pair))
-        offset = F.col("kafka_offset")
-        recent = (offset >= min(starts.values())) & (offset >= start_of[F.col("kafka_partition")])
-        held = table.read().where(recent).select(*keys)
+    spans = events.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset"))
+    overlaps = [
+        f"(kafka_partition = {partition} AND kafka_offset >= {first} AND kafka_offset <= {last})"
+        for partition, first, last in (spans.collect() if table.exists() else [])
+    ]
+    if overlaps:
+        held = table.read().where(" OR ".join(overlaps)).select(*keys)
         if held.count():
             events = events.join(held, list(keys), "left_anti")
     table.append(events, batch)

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tunelake
+JOB_PACKAGES = ("layers", "plans", "streaming", "quality", "reports", "discovery", "models")
 
 Job = Callable[[SparkSession, str], DataFrame]
 AnyJob = TypeVar("AnyJob", bound=Job)
@@ -24,7 +24,9 @@ def job(function: AnyJob) -> AnyJob:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package by name."""
-    for module in pkgutil.walk_packages(tunelake.__path__, "tunelake."):
-        importlib.import_module(module.name)
+    """Every job of the `JOB_PACKAGES` by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"tunelake.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

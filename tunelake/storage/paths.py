@@ -38,13 +38,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_session_folder(self) -> None:
-        """Create a folder that did not exist and have it removed when the application exits."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -66,3 +59,20 @@ class SharedPath:
         moved = not target.exists() and self._fs.rename(self._path, target._path)
         if not moved or (target / self._path.getName()).exists():
             raise FileExistsError(f"cannot rename {self} to {target}")
+
+
+class OwnFolder(SharedPath):
+    """A folder that did not exist and that this object has created. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.make_folder()
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

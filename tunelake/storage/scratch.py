@@ -6,10 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.storage.paths import SharedPath
+from tunelake.storage.paths import OwnFolder
+
+_copies: ContextVar[list[OwnFolder]] = ContextVar("copies")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,24 +26,44 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> SharedPath:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = SharedPath(spark, f"{_shared_root(spark)}/tunelake-{uuid.uuid4().hex}")
-    folder.make_session_folder()
+    folder = OwnFolder(spark, f"{_shared_root(spark)}/tunelake-{uuid.uuid4().hex}")
+    folder.remove_on_exit()
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as Parquet in a scratch folder, and read them from there.
+def copy_folder(spark: SparkSession) -> OwnFolder:
+    """A scratch folder that lasts until the innermost block of `temporary_copies` ends, if there is one."""
+    folder = scratch_folder(spark)
+    _copies.get([]).append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+    """Compute rows once, as Parquet in a `copy_folder`, and read them from there.
 
     Besides cutting the lineage, this tells the planner their true size, so it broadcasts them only if small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or copy_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Remove the copies that `materialize` makes in this block when it ends. They must not be read afterwards."""
+    made: list[OwnFolder] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block reads them several times. Lost parts are computed again."""

@@ -71,7 +71,7 @@ def _encoded(contents: DataFrame, misses: DataFrame, model: Path) -> DataFrame:
             yield batch_of(piece["digest"], np.array(counter()(as_bytes(piece["text"])), dtype=np.int64))
 
     # A stated number of partitions keeps Spark from merging them by their bytes, which understate the work.
-    wanted = misses.repartition(shuffle_partitions(misses), "key")
+    wanted = misses.repartition(shuffle_partitions(misses), "key").hint("shuffle_hash")
     return contents.join(wanted, "key").select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
 
 

@@ -19,7 +19,7 @@ EDIT_COST = 5
 MAX_DROP = 40
 
 # Next to an insertion, matches can overlap by chance. So they enter a chain without this many of their last words.
-_TRIMMED = 2
+TRIMMED = 2
 
 
 class Match(NamedTuple):
@@ -44,7 +44,7 @@ def joined_matches(seeds: Iterable[tuple[int, int, int]]) -> list[Match]:
             runs[-1][2] = max(runs[-1][2], x + length)
         else:
             runs.append([diagonal, x, x + length])
-    return sorted(Match(x, x - diagonal, max(end - x - _TRIMMED, 1)) for diagonal, x, end in runs)
+    return sorted(Match(x, x - diagonal, max(end - x - TRIMMED, 1)) for diagonal, x, end in runs)
 
 
 class FenwickMaxima:

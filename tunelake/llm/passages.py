@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_div
-from tunelake.llm.chaining import Match, align_chain, best_chains, joined_matches
+from tunelake.llm.chaining import TRIMMED, Match, align_chain, best_chains, joined_matches
 from tunelake.llm.corpus import Corpus, stored
 from tunelake.llm.spans import Span, cut_spans, merged_spans, or_none
 from tunelake.llm.tasks import Batches, batch_of, long_rows, pieces
@@ -37,6 +37,9 @@ from tunelake.storage.scratch import materialize
 BLOCK_WORDS = 512
 MARGIN_WORDS = 96
 
+# Seeds must span this share of the shortest passage before their words are fetched.
+MIN_CHAIN_SHARE = 0.4
+
 _WORD = re.compile(rb"\S+")
 _CHAIN = ("key", "source", "number")
 
@@ -150,12 +153,18 @@ def _chains(texts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
 
 
 def _promising(seeds: list[tuple[int, int, int]], min_matched: int) -> Iterator[list[Match]]:
-    """The chains that span a good part of a passage, unless a long exact match of a better one covers them."""
-    certain: list[Match] = []
+    """The chains that span a good part of a passage beyond the better ones, or have a long match apart from theirs.
+
+    Repetitive text matches its source on many diagonals, and each would align the same words once more.
+    """
+    spanned: set[int] = set()
+    certain: set[int] = set()
     for chain in best_chains(joined_matches(seeds)):
-        start, end = chain[0].x, chain[-1].x + chain[-1].length
-        if 5 * (end - start) >= 2 * min_matched and not any(x <= start and end <= x + size for x, _, size in certain):
-            certain += [match for match in chain if match.length >= min_matched]
+        words = set(range(chain[0].x, chain[-1].x + chain[-1].length)) - spanned
+        long_matches = [range(x, x + length) for x, _, length in chain if length + TRIMMED >= min_matched]
+        if len(words) >= MIN_CHAIN_SHARE * min_matched or any(map(certain.isdisjoint, long_matches)):
+            spanned |= words
+            certain.update(*long_matches)
             yield chain
 
 

@@ -41,9 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level BPE ``token_ids`` and their number; a null or empty one has none."""
-    encoded = encode_texts(spread(docs), tokenizer_file(BYTE_BPE))
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Add each text's byte-level BPE ``token_ids`` and their number, and decode ``text`` from them; null is empty."""
+    encoded = encode_texts(spread(docs), tokenizer_file(BYTE_BPE), decode_into="text")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [

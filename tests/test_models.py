@@ -13,14 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
-from tests.support.exports import NEW_YEAR, event_frame, events, table_frame, write_export
+from tests.support.exports import NEW_YEAR, event_frame, events, frame, table_frame, write_export
 from tunelake.functions.events import SONG, timed
 from tunelake.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, midnight_ms
 from tunelake.layers.catalog import song_dimension
 from tunelake.models.anomalies import session_anomaly_scores
-from tunelake.models.churn import churn_prediction, score_churn
+from tunelake.models.churn import churn_prediction, listener_snapshots, score_churn
 from tunelake.models.forecast import forecast_week, listen_volume_forecast
-from tunelake.models.recommendations import recommend_songs, song_recommendations
+from tunelake.models.recommendations import TASTES, Factors, best_songs, recommend_songs, song_recommendations
 from tunelake.models.release_years import estimate_years, release_year_estimate
 from tunelake.models.segments import listener_segments, segment_listeners
 from tunelake.schemas import AUTHS, LISTENS
@@ -81,6 +81,29 @@ def test_users_who_heard_nearly_everything_get_what_is_left(slicing_spark):
     assert [len(lists[user]) for user in ("all", "most", "many")] == [0, 3, 10]
 
 
+def test_the_lists_are_the_best_of_all_songs_even_if_these_lead_no_taste(spark):
+    draw = np.random.default_rng(0)
+    specialists = np.eye(TASTES).repeat(150, axis=0) * draw.integers(20, 32, (1500, 1))
+    appeals = np.vstack([specialists, draw.integers(5, 16, (300, TASTES))]) * (np.arange(TASTES) < 9) / 32
+    likes = np.vstack([draw.integers(0, 8, (20, TASTES)), np.eye(TASTES), np.zeros(TASTES)]) / 8
+    heard = {(user, int(item)) for user in range(len(likes)) for item in [*draw.integers(1, 1801, 200), 1, 3]}
+    factors = Factors(
+        frame(spark, enumerate(likes.tolist()), user="int", likes="array<double>"),
+        frame(spark, enumerate(appeals.tolist(), 1), item="int", appeals="array<double>"),
+    )
+    expected = []
+    for user, scores in enumerate(likes @ appeals.T):
+        unheard = sorted((-score, item) for item, score in enumerate(scores, 1) if (user, item) not in heard)
+        expected += [(user, position, item) for position, (_, item) in enumerate(unheard[:10], 1)]
+    found = best_songs(factors, frame(spark, heard, user="int", item="int"), 10)
+    assert sorted(found.select("user", "position", "item").collect()) == expected
+
+
+def test_churn_features_cover_the_whole_past(spark):
+    listens = event_frame(spark, LISTENS, [{"user_id": "7", "ts": day * DAY_MS} for day in (100, 999)])
+    assert listener_snapshots(listens, [1000]).first().features[1] == pytest.approx(math.log(900))
+
+
 def area_under_curve(scores, outcomes):
     differences = scores[outcomes].to_numpy()[:, None] - scores[~outcomes].to_numpy()
     return (np.sign(differences).mean() + 1) / 2

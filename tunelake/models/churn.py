@@ -21,16 +21,14 @@ from tunelake.sources.export import read_listens
 from tunelake.storage.scratch import materialize
 
 RECENT_DAYS = 28
-HISTORY_DAYS = 56
 CHURN_DAYS = 14
-TRAINING_WEEKS = 4
 
 
 def listener_snapshots(listens: DataFrame, days: Sequence[int]) -> DataFrame:
     """For each epoch day ``as_of`` and user who listened recently: features from before, and whether they churned."""
-    span = F.col("ts").between((min(days) - HISTORY_DAYS) * DAY_MS, (max(days) + CHURN_DAYS) * DAY_MS - 1)
+    span = F.col("ts") < (max(days) + CHURN_DAYS) * DAY_MS
     age = F.col("as_of") - F.col("day")
-    past = age.between(1, HISTORY_DAYS)
+    past = age >= 1
     snapshots = (
         listens.where(timed("user_id") & span)
         .groupBy("user_id", day_number("ts").alias("day"))
@@ -61,10 +59,14 @@ def listener_snapshots(listens: DataFrame, days: Sequence[int]) -> DataFrame:
     return snapshots.select("as_of", "user_id", "idle_days", "churned", features.alias("features"))
 
 
-def score_churn(listens: DataFrame, cutoff: date) -> DataFrame:
-    """Each recent listener's ``score``, learned only from listens before the cutoff, next to what they then did."""
+def score_churn(listens: DataFrame, cutoff: date, training_weeks: int = 4) -> DataFrame:
+    """Each recent listener's ``score``, learned only from listens before the cutoff, next to what they then did.
+
+    Features cover a listener's whole past. ``training_weeks`` bounds the labelled rows: a listener gives at most one
+    for each of so many weekly dates, the latest whose outcome is known.
+    """
     today = epoch_day(cutoff)
-    earlier = [today - CHURN_DAYS - 7 * week for week in range(TRAINING_WEEKS)]
+    earlier = [today - CHURN_DAYS - 7 * week for week in range(training_weeks)]
     snapshots = materialize(listener_snapshots(listens, [today, *earlier])).withColumns(
         {"features": array_to_vector("features"), "label": F.col("churned").cast("double")}
     )

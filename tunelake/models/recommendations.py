@@ -1,7 +1,9 @@
 """Song recommendations from a non-negative factorisation of who played what.
 
-Each factor is a taste. Scoring every song for every user would be a cross join, so a user is offered the leading
-songs of their strongest tastes. Users who have heard too many of those are topped up from the popularity order.
+Each factor is a taste. Scoring every song for every user would be a cross join, so the songs are ranked within each
+taste and offered from the top down. No weight is negative, so the weights at the depth reached bound the score of
+every song further down (Fagin et al., 2001), and only users whose list that bound could still enter go deeper.
+The lists are exactly the model's best, the more popular song winning a tie.
 """
 
 from __future__ import annotations
@@ -10,21 +12,25 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import SONG, timed
 from tunelake.functions.time import midnight_ms
 from tunelake.jobs import job
+from tunelake.operators.joins import union_all
 from tunelake.operators.ranking import numbered, top_per_group
+from tunelake.operators.timeline import Timeline
 from tunelake.session import run_together
 from tunelake.sources.export import read_listens
 from tunelake.storage.scratch import materialize
 from tunelake.storage.table import empty_like
 
 TASTES = 10
-TASTES_PER_USER = 3
-SONGS_PER_TASTE = 100
+
+# Each step offers four times as many songs of each taste as the one before, up to what can be broadcast.
+FIRST_STEP, MAX_STEP = 100, 50_000
+
 MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 200_000, 5_000_000
 
 COLUMNS = {"user_id": "string", "position": "int", "artist": "string", "song": "string", "score": "double"}
@@ -53,16 +59,35 @@ def recommend_songs(listens: DataFrame, size: int = 10) -> DataFrame:
     numbers = (F.col(name).cast("int") for name in _PAIR)
     rating = F.log2(1 + F.col("count")).alias("rating")
     heard = materialize(played.join(users, "user_id").join(songs, list(SONG)).select(*numbers, rating))
-    factors = _factorize(heard, pairs)
-
-    chosen = materialize(_best_unheard(_taste_candidates(factors), heard, size))
-    short = factors.users.join(chosen.where(F.col("position") == size), "user", "left_anti")
-    if not short.isEmpty():
-        more = _popular_candidates(factors._replace(users=materialize(short)), heard, size)
-        chosen = _best_unheard(chosen.drop("position").unionByName(more), heard, size)
+    chosen = best_songs(_factorize(heard, pairs), heard, size)
     return chosen.join(users, "user").join(songs, "item").select(*COLUMNS)
 
 
+def best_songs(factors: Factors, heard: DataFrame, size: int) -> DataFrame:
+    """Each ``user``'s best unheard ``item`` numbers, which count from 1, with their ``score`` and ``position``."""
+    ranked = _ranked_by_taste(factors.songs)
+    entries = ranked.groupBy("item").agg(F.min(F.struct("depth", "taste")).alias("entry"))
+    songs = materialize(entries.select("item", "entry.*").join(factors.songs, "item"))
+    users, lists, depth, step = factors.users, [], 0, FIRST_STEP
+    chosen = empty_like(heard.sparkSession, {"user": "int", "item": "int", "score": "double"})
+    while not users.isEmpty():
+        offered = F.broadcast(songs.where(F.col("depth").between(depth + 1, depth + step)))
+        scored = _scored(users.withColumn("taste", F.explode(F.lit(list(range(TASTES))))).join(offered, "taste"))
+        so_far = chosen.select(*_PAIR, "score").join(users, "user", "left_semi")
+        chosen = materialize(_best_unheard(so_far.union(scored), heard, size))
+        lists.append(chosen.drop("position"))
+        depth, step = depth + step, min(4 * step, MAX_STEP)
+
+        next_weights = dict(ranked.where(F.col("depth") == depth + 1).select("taste", "weight").collect())
+        bound = _score(F.lit([next_weights.get(taste, 0.0) for taste in range(TASTES)]))
+        last = chosen.where(F.col("position") == size).select("user", "score")
+        unsure = materialize(users.join(last, "user", "left").where(F.zeroifnull("score") <= bound).drop("score"))
+        users, indifferent = unsure.where(bound > 0), unsure.where(bound == 0)
+        if next_weights and not indifferent.isEmpty():
+            lists.append(_popular_candidates(factors._replace(users=indifferent), heard, size))
+    return _best_unheard(union_all(lists).distinct(), heard, size)
+
+
 def _factorize(heard: DataFrame, ratings: int) -> Factors:
     cores = heard.sparkSession.sparkContext.defaultParallelism
     blocks = max(2, min(ratings // MIN_BLOCK_RATINGS, cores), ratings // MAX_BLOCK_RATINGS)
@@ -77,29 +102,34 @@ def _factorize(heard: DataFrame, ratings: int) -> Factors:
     return Factors(*factors)
 
 
+def _score(appeals: Column) -> Column:
+    return sum(F.col("likes")[taste].cast("double") * appeals[taste] for taste in range(TASTES))
+
+
 def _scored(pairs: DataFrame) -> DataFrame:
-    score = sum(F.col("likes")[taste].cast("double") * F.col("appeals")[taste] for taste in range(TASTES))
-    return pairs.select(*_PAIR, score.alias("score"))
+    return pairs.select(*_PAIR, _score(F.col("appeals")).alias("score"))
 
 
-def _taste_candidates(factors: Factors) -> DataFrame:
-    weights = factors.songs.select("*", F.posexplode("appeals").alias("taste", "weight"))
-    leading = top_per_group(weights, ["taste"], [F.desc("weight"), "item"], SONGS_PER_TASTE)
-    tastes = F.transform("likes", lambda weight, taste: F.struct(weight, taste.alias("taste")))
-    strongest = F.slice(F.sort_array(tastes, asc=False)["taste"], 1, TASTES_PER_USER)
-    # At most TASTES * SONGS_PER_TASTE rows are broadcast.
-    return _scored(factors.users.withColumn("taste", F.explode(strongest)).join(F.broadcast(leading), "taste"))
+def _ranked_by_taste(songs: DataFrame) -> DataFrame:
+    """Each song's ``depth`` from 1 in each taste, and a ``weight`` that no song from there on exceeds in it."""
+    units = 2.0**40
+    weights = songs.select("item", F.posexplode("appeals").alias("taste", "weight"))
+    weights = weights.withColumn("lack", -F.ceil(F.col("weight") * units)).withColumn("weight", -F.col("lack") / units)
+    return materialize(Timeline.of(weights, ["taste"], ["lack", "item"]).running_sum("depth", F.lit(1)).rows)
 
 
 def _popular_candidates(factors: Factors, heard: DataFrame, size: int) -> DataFrame:
-    """Songs are numbered by popularity, so a user's first ``size`` unheard ones closely follow 0 or a heard one."""
+    """For users to whom all further songs score 0, the most popular unheard ones.
+
+    Songs are numbered by popularity, so a user's first ``size`` unheard ones closely follow 0 or a heard one.
+    """
     anchors = heard.select(*_PAIR).union(factors.users.select("user", F.lit(0))).join(factors.users, "user")
     following = F.explode(F.sequence(F.col("item") + 1, F.col("item") + size))
     return _scored(anchors.withColumn("item", following).join(factors.songs, "item"))
 
 
 def _best_unheard(candidates: DataFrame, heard: DataFrame, size: int) -> DataFrame:
-    unheard = candidates.groupBy(_PAIR).agg(F.max("score").alias("score")).join(heard, _PAIR, "left_anti")
+    unheard = candidates.join(heard, _PAIR, "left_anti")
     return top_per_group(unheard, ["user"], [F.desc("score"), "item"], size)
 
 

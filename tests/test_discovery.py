@@ -19,10 +19,10 @@ from tunelake.discovery.artists import artist_flow_rank, scenes
 from tunelake.discovery.similarity import approx_similar_listeners, approx_similar_tracks
 from tunelake.expected import expected_sql
 from tunelake.functions.time import DAY_MS
-from tunelake.operators import similar_sets
-from tunelake.operators.cooccurrence import top_partners
+from tunelake.operators import neighbors, similar_sets
+from tunelake.operators.cooccurrence import block_pairs, top_partners
 from tunelake.operators.fuzzy import candidate_pairs, edit_distance_join
-from tunelake.operators.graphs import connected_components
+from tunelake.operators.graphs import connected_components, propagate_labels
 from tunelake.operators.neighbors import nearest_neighbors
 from tunelake.quality.catalog_repair import unmatched_song_repair
 from tunelake.quality.lag import PERCENTILES, approx_lag_percentiles
@@ -45,6 +45,27 @@ def test_partners_are_exact_for_any_tiling(slicing_spark, block_items, shard_ent
     assert sorted(found.select("item", "position", "other", "shared").collect()) == expected
 
 
+@pytest.mark.parametrize("shard_entries", [10**6, 500])
+def test_a_significant_partner_is_not_pushed_out_by_stars(spark, shard_entries):
+    members = [(user, f"star {number}") for user in range(100) for number in range(25)]
+    members += [(user, "Ona") for user in range(6)] + [(user, "Bel") for user in range(1, 7)]
+    found = top_partners(frame(spark, members, basket="int", item="string"), 20, 2, 30, shard_entries, chance_rate=0.01)
+    assert rows_of(found.where("strength > 1").select("item", "position", "other", "strength")) == [
+        (one, 1, other, math.ceil(1000 * (5 - 0.36) / 0.6)) for one, other in (("Bel", "Ona"), ("Ona", "Bel"))
+    ]
+
+
+def test_the_block_pairs_of_one_account_are_made_by_many_tasks(spark):
+    pieces = spark.range(200).select(F.lit("shared account").alias("basket"), F.col("id").alias("block"))
+    per_task = [count for _, count in block_pairs(pieces).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 201 // 2 and max(per_task) < 0.3 * sum(per_task)
+
+
+def test_labels_spread_until_they_settle(spark):
+    chain = frame(spark, [(node, node + 1, 100 - node) for node in range(14)], a="int", b="int", weight="int")
+    assert propagate_labels(chain).groupBy("label").count().first()["count"] == 15
+
+
 def test_components_follow_a_long_chain(spark):
     chain = random.Random(0).sample(range(200), 200)
     edges = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (300, 300), (400, 401), (401, 400)]
@@ -120,23 +141,33 @@ def neighbour_accuracy(found, vectors):
         lists[point].append((position, neighbor, distance))
     assert lists.keys() == vectors.keys()
     for point, rows in lists.items():
-        positions, neighbors, distances = zip(*rows)
+        positions, others, distances = zip(*rows)
         true_distances = np.sort(np.linalg.norm(everything - vectors[point], axis=1))[1:6]
         assert positions == tuple(range(1, len(true_distances) + 1))
-        assert len(set(neighbors) - {point}) == len(rows)
+        assert len(set(others) - {point}) == len(rows)
         assert list(distances) == sorted(distances)
-        assert distances == pytest.approx([math.dist(vectors[point], vectors[other]) for other in neighbors])
+        assert distances == pytest.approx([math.dist(vectors[point], vectors[other]) for other in others])
         close += [distance <= true_distances[-1] + 1e-12 for distance in distances]
     return np.mean(close)
 
 
-def test_neighbors_among_uniform_points_and_a_crowd_of_copies(spark):
+@pytest.mark.parametrize("broadcast_pivots", [neighbors.MAX_BROADCAST_PIVOTS, 10])
+def test_neighbors_among_uniform_points_and_a_crowd_of_copies(spark, monkeypatch, broadcast_pivots):
+    monkeypatch.setattr(neighbors, "MAX_BROADCAST_PIVOTS", broadcast_pivots)
     spread_out = np.random.default_rng(0).random((3000, 12)).tolist()
     vectors = {f"T{number}": vector for number, vector in enumerate(spread_out + [[0.5] * 12] * 1500)}
     found = nearest_neighbors(frame(spark, vectors.items(), id="string", vector="array<double>"), 5, tile_points=150)
     assert neighbour_accuracy(found.collect(), vectors) >= 0.95
 
 
+def test_neighbors_through_two_levels_that_both_leave_cells_out(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 20)
+    monkeypatch.setattr(neighbors, "MAX_BROADCAST_PIVOTS", 100)
+    vectors = {f"T{number}": row.tolist() for number, row in enumerate(np.random.default_rng(0).random((7000, 8)))}
+    found = nearest_neighbors(frame(spark, vectors.items(), id="string", vector="array<double>"), 5)
+    assert neighbour_accuracy(found.collect(), vectors) >= 0.9
+
+
 def test_neighbors_among_fewer_points_than_asked_for(spark):
     vectors = {"a": [0.0, 0.0], "b": [-0.0, 0.0], "c": [3.0, 4.0]}
     found = nearest_neighbors(frame(spark, vectors.items(), id="string", vector="array<double>"), 5)

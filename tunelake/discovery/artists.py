@@ -40,20 +40,19 @@ def artist_colistening(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_artists(read_listens(spark, data_dir))
 
 
-def scenes(listens: DataFrame, partners: int = 20, iterations: int = 8) -> DataFrame:
+def scenes(listens: DataFrame, partners: int = 20) -> DataFrame:
     """Each artist with its ``community``, which is named after its best-known artist, and the community's size.
 
     Everyone shares listeners with the stars. So two artists are linked only by how far their common audience
-    exceeds what chance gives audiences of their sizes, and labels spread along those links.
+    exceeds what chance gives audiences of their sizes. Labels spread along each artist's most significant
+    ``partners`` until they settle.
     """
     audiences = _audiences(listens)
     breadth = F.col("count").cast("double")
     overlap_rate = audiences.groupBy("basket").count().select(F.sum(breadth * (breadth - 1)) / F.sum(breadth) ** 2)
-    by_chance = F.lit(overlap_rate.first()[0]) * F.col("baskets") * F.col("other_baskets")
-    surprise = F.try_divide(F.col("shared") - by_chance, F.sqrt(by_chance))
-    # Whole weights add up the same in any order, so the result does not depend on the partitioning.
-    links = top_partners(audiences, partners, MIN_SHARED_LISTENERS).select("item", "other", F.ceil(1000 * surprise))
-    labels = propagate_labels(materialize(links.toDF("a", "b", "weight").where(F.col("weight") > 0)), iterations)
+    links = top_partners(audiences, partners, MIN_SHARED_LISTENERS, chance_rate=overlap_rate.first()[0] or 1.0)
+    significant = links.where(F.col("strength") > 0).select("item", "other", "strength")
+    labels = propagate_labels(materialize(significant.toDF("a", "b", "weight")))
 
     artists = (
         audiences.groupBy(F.col("item").alias("artist"))

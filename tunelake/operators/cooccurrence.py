@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_div
-from tunelake.operators.joins import lookup
+from tunelake.operators.joins import lookup, tiled_join
 from tunelake.operators.kernels import count_together, first_per_row
 from tunelake.operators.ranking import numbered, top_per_group
 from tunelake.storage.scratch import materialize
@@ -24,18 +24,35 @@ from tunelake.storage.scratch import materialize
 BLOCK_ITEMS = 2048
 SHARD_ENTRIES = 2_000_000
 
+# The pairs of a basket with more blocks than this are made by several tasks.
+BLOCKS_PER_TASK = 4
+
 
 def top_partners(
-    members: DataFrame, size: int, min_shared: int, block_items: int = BLOCK_ITEMS, shard_entries: int = SHARD_ENTRIES
+    members: DataFrame,
+    size: int,
+    min_shared: int,
+    block_items: int = BLOCK_ITEMS,
+    shard_entries: int = SHARD_ENTRIES,
+    chance_rate: float | None = None,
 ) -> DataFrame:
-    """From distinct ``(basket, item)`` rows, each item's ``size`` best partners, the lesser item winning a tie.
+    """From distinct ``(basket, item)`` rows, each item's ``size`` strongest partners, the lesser item winning a tie.
 
-    Returns ``item``, ``position``, ``other``, ``shared``, and both items' totals as ``baskets``, ``other_baskets``.
+    Returns ``item``, ``position``, ``other``, ``shared``, both items' totals as ``baskets``, ``other_baskets``, and
+    the ``strength``. That is the shared count or, if chance makes two items share ``chance_rate`` times the product
+    of their totals, how far the count exceeds that, in thousandths of a standard deviation.
     """
     items = _blocked_items(members, min_shared, block_items)
     shards = items.groupBy("block").agg(F.ceil(F.sum("baskets") / shard_entries).alias("shards"))
-    pieces = members.join(items, "item").groupBy("basket", "block").agg(F.collect_list("slot").alias("slots"))
-    counts = _count_tiles(materialize(lookup(pieces, shards, ["block"])), size, min_shared, block_items)
+    listed = {"slots": "slot", "totals": "baskets"} if chance_rate else {"slots": "slot"}
+    pieces = (
+        members.join(items, "item")
+        .groupBy("basket", "block")
+        .agg(F.collect_list(F.struct(*listed.values())).alias("items"))
+        .select("basket", "block", *(F.col("items")[field].alias(name) for name, field in listed.items()))
+    )
+    pairs = block_pairs(materialize(lookup(pieces, shards, ["block"])))
+    counts = _count_tiles(pairs, size, min_shared, block_items, chance_rate)
 
     names = items.select((F.col("block") * block_items + F.col("slot")).alias("code"), "item", "baskets")
     pairs = (
@@ -44,8 +61,23 @@ def top_partners(
         .where(F.col("shared") >= min_shared)
         .join(names.toDF("other_code", "other", "other_baskets"), "other_code")
     )
-    best = top_per_group(pairs, ["code"], [F.desc("shared"), "other"], size).join(names, "code")
-    return best.select("item", "position", "other", "shared", "baskets", "other_baskets")
+    strength = F.col("shared")
+    if chance_rate:
+        strength = F.ceil(_surprise(strength, F.sqrt(F.col("baskets") * 1.0 * F.col("other_baskets") * chance_rate)))
+    weighed = lookup(pairs, names, ["code"]).withColumn("strength", strength)
+    best = top_per_group(weighed, ["code"], [F.desc("strength"), "other"], size)
+    return best.select("item", "position", "other", "shared", "baskets", "other_baskets", "strength")
+
+
+def _surprise(shared: Column | np.ndarray, deviation: Column | np.ndarray) -> Column | np.ndarray:
+    """For counts whose mean by chance is the square of their standard deviation."""
+    return 1000 * (shared / deviation - deviation)
+
+
+def block_pairs(pieces: DataFrame) -> DataFrame:
+    """Each pair of a basket's pieces. The join is salted, as one account may have played something of every block."""
+    others = pieces.withColumnsRenamed({name: f"other_{name}" for name in pieces.columns if name != "basket"})
+    return tiled_join(pieces, others, ["basket"], BLOCKS_PER_TASK).where(F.col("block") <= F.col("other_block"))
 
 
 def _blocked_items(members: DataFrame, min_shared: int, block_items: int) -> DataFrame:
@@ -57,26 +89,31 @@ def _blocked_items(members: DataFrame, min_shared: int, block_items: int) -> Dat
     return blocks.withColumn("slot", slot.cast("smallint"))
 
 
-def _count_tiles(pieces: DataFrame, size: int, min_shared: int, block_items: int) -> DataFrame:
+def _count_tiles(
+    pairs: DataFrame, size: int, min_shared: int, block_items: int, chance_rate: float | None
+) -> DataFrame:
     def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, other_block, shards, _ = (part.as_py() for part in key)
         counts = np.zeros((block_items, block_items), dtype=np.int32)
+        totals = {side: np.zeros(block_items) for side in ("", "other_") if chance_rate}
         for batch in batches:
             count_together(counts, batch["slots"], batch["other_slots"])
+            for side, of_slots in totals.items():
+                of_slots[batch[f"{side}slots"].flatten()] = batch[f"{side}totals"].flatten()
         if block == other_block:
             np.fill_diagonal(counts, 0)
         slots, other_slots = np.nonzero(counts >= (min_shared if shards == 1 else 1))
-        shared = counts[slots, other_slots]
+        shared = strength = counts[slots, other_slots]
+        if chance_rate:
+            by_chance = totals[""][slots] * totals["other_"][other_slots] * chance_rate
+            strength = np.ceil(_surprise(shared, np.sqrt(by_chance)))
         codes = (block * block_items + slots, other_block * block_items + other_slots)
         for code, other_code in [codes] if block == other_block else [codes, codes[::-1]]:
-            kept = first_per_row(code, other_code, shared, size) if shards == 1 else slice(None)
+            kept = first_per_row(code, other_code, strength, size) if shards == 1 else slice(None)
             yield pa.record_batch({"code": code[kept], "other_code": other_code[kept], "shared": shared[kept]})
 
-    others = pieces.withColumnsRenamed({name: f"other_{name}" for name in ("block", "slots", "shards")})
     return (
-        pieces.join(others, "basket")
-        .where(F.col("block") <= F.col("other_block"))
-        .withColumn("shards", F.least("shards", "other_shards"))
+        pairs.withColumn("shards", F.least("shards", "other_shards"))
         .withColumn("shard", F.pmod(F.xxhash64("basket"), "shards"))
         .drop("basket", "other_shards")
         .groupBy("block", "other_block", "shards", "shard")

@@ -6,7 +6,7 @@ loss of an executor costs at most the current iteration.
 
 from __future__ import annotations
 
-from itertools import cycle
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,24 +81,30 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
 
 
-def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
+def propagate_labels(edges: DataFrame) -> DataFrame:
     """Communities as ``(node, label)`` from undirected ``(a, b, weight)`` edges; a label is one of the nodes.
 
-    Each node takes the label with the most weight among its neighbours. A quarter of the nodes, chosen by hash,
-    sit out each iteration, or else neighbours could swap their labels for ever.
+    A node changes to the label with the most weight among its neighbours if that has more than its own, until no
+    node would. A quarter of them, chosen anew by hash, sit out each iteration, which ends any swapping of labels.
     """
     both_ways = edges.select("a", "b", "weight").union(edges.select("b", "a", "weight"))
-    links = materialize(both_ways.toDF("node", "neighbour", "weight"))
-    labels = links.select("node", F.col("node").alias("label")).distinct()
-    for iteration in range(iterations):
+    to_itself = both_ways.select("a", "a", F.lit(0)).distinct()
+    links = materialize(both_ways.union(to_itself).toDF("node", "neighbour", "weight"))
+    is_own = F.col("node") == F.col("neighbour")
+    labels = links.where(is_own).select("node", F.col("node").alias("label"))
+    for iteration in count():
         rests = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(4)) == 0
-        elected = (
-            links.where(~rests)
-            .join(labels.toDF("neighbour", "label"), "neighbour")
+        elected = materialize(
+            links.join(labels.toDF("neighbour", "label"), "neighbour")
             .groupBy("node", "label")
-            .agg(F.sum("weight").alias("votes"))
+            .agg(F.sum("weight").alias("votes"), F.bool_or(is_own).alias("is_own"))
             .groupBy("node")
-            .agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"))
+            .agg(
+                F.max_by("label", "is_own").alias("own"),
+                F.min_by("label", F.struct(-F.col("votes"), ~F.col("is_own"), "label")).alias("best"),
+            )
         )
-        labels = materialize(labels.where(rests).union(elected))
+        labels = elected.select("node", F.when(rests, F.col("own")).otherwise(F.col("best")).alias("label"))
+        if elected.where(F.col("own") != F.col("best")).isEmpty():
+            break
     return labels

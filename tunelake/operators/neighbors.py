@@ -1,8 +1,9 @@
 """Approximate nearest neighbours of all points, through an inverted file.
 
-Space is divided into cells around a bounded number of pivots. Each point lives in its nearest cell and searches
-the few nearest ones. Pivots are drawn from the points, so dense regions get more cells; a cell that is crowded
-nonetheless is cut into tiles, all of which are searched.
+Space is divided into cells around pivots. Each point lives in its nearest cell and searches the few nearest ones.
+Pivots are drawn from the points, so dense regions get more cells; a cell that is crowded nonetheless is cut into
+tiles, all of which are searched. Finding a point's nearest pivots is the same problem on fewer points, and gets
+cells of its own when there are many, so no point is ever compared with more than a bounded number at once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tunelake.operators.ranking import top_per_group
 from tunelake.storage.scratch import materialize
 
 CELL_POINTS = 1000
-MAX_CELLS = 100_000
+MAX_BROADCAST_PIVOTS = 4000
 MIN_SEARCHED_CELLS = 12
 TILE_POINTS = 20_000
 
@@ -36,17 +37,9 @@ def nearest_neighbors(points: DataFrame, size: int, tile_points: int = TILE_POIN
     Equal vectors search once, and only ``size + 1`` of them are offered as neighbours, as no answer needs more.
     """
     points = materialize(points)
-    searches = F.col("position") == 1
     offered = materialize(top_per_group(points, ["vector"], ["id"], size + 1))
-    pivots = _draw_pivots(offered.where(searches))
-    # The more cells there are, the more of them border on a point. This keeps about 97% of true neighbours.
-    searched = max(MIN_SEARCHED_CELLS, 2 * len(pivots).bit_length(), size + 1)
-    offered = materialize(_with_nearest_cells(offered, pivots, searched))
-
-    homes = offered.select(F.col("cells")[0].alias("cell"), "id", "vector")
-    visits = offered.where(searches).select(F.explode("cells").alias("cell"), "id", "vector")
-    closest = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distance", "neighbor")))), 1, size + 1)
-    lists = _search_cells(visits, homes, size + 1, tile_points).groupBy("id").agg(closest.alias("near"))
+    distinct = offered.where(F.col("position") == 1)
+    lists = _nearest_residents(distinct, offered, distinct, size + 1, tile_points)
     by_vector = lists.join(offered, "id").select("vector", "near")
     others = F.slice(F.filter("near", lambda near: near["neighbor"] != F.col("id")), 1, size)
     return (
@@ -56,26 +49,45 @@ def nearest_neighbors(points: DataFrame, size: int, tile_points: int = TILE_POIN
     )
 
 
-def _draw_pivots(points: DataFrame) -> np.ndarray:
-    """Up to `MAX_CELLS` of the distinct vectors, evenly drawn."""
+def _nearest_residents(
+    queries: DataFrame, residents: DataFrame, distinct: DataFrame, size: int, tile_points: int
+) -> DataFrame:
+    """For each query ``id``, the list ``near`` of its nearest residents. Pivots come from the ``distinct`` ones."""
+    pivots = materialize(_draw_pivots(distinct))
+    cells = pivots.count()
+    # The more cells there are, the more of them border on a point. This keeps about 97% of true neighbours.
+    searched = max(MIN_SEARCHED_CELLS, 2 * cells.bit_length(), size)
+
+    def in_nearest_cells(rows: DataFrame, count: int) -> DataFrame:
+        if cells <= MAX_BROADCAST_PIVOTS:
+            located = _with_nearest_pivots(rows, pivots.toArrow(), count)
+        else:
+            near = _nearest_residents(rows, pivots, pivots, count, tile_points)
+            located = rows.select("id", "vector").join(near.select("id", F.col("near.neighbor").alias("cells")), "id")
+        return materialize(located).select(F.explode("cells").alias("cell"), "id", "vector")
+
+    found = _search_cells(in_nearest_cells(queries, searched), in_nearest_cells(residents, 1), size, tile_points)
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distance", "neighbor")))), 1, size)
+    return found.groupBy("id").agg(closest.alias("near"))
+
+
+def _draw_pivots(points: DataFrame) -> DataFrame:
+    """About one of every `CELL_POINTS` points, and more of few, evenly drawn."""
     count = points.count()
-    if not count:
-        return np.empty((0, 0))
-    cells = min(max(math.isqrt(count) // 2, count // CELL_POINTS, 1), MAX_CELLS)
-    more_than_enough = points.sample(min((2 * cells + 100) / count, 1.0), seed=0)
-    return matrix(more_than_enough.orderBy(F.xxhash64("id")).limit(cells).toArrow()["vector"])
+    cells = max(math.isqrt(count) // 2, count // CELL_POINTS, 1)
+    drawn = F.min_by(F.struct("id", "vector"), F.xxhash64("id")).alias("pivot")
+    return points.groupBy(F.pmod(F.xxhash64("id"), F.lit(cells))).agg(drawn).select("pivot.*")
 
 
-def _with_nearest_cells(points: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
-    shared_pivots = points.sparkSession.sparkContext.broadcast(pivots)
+def _with_nearest_pivots(points: DataFrame, pivots: pa.Table, count: int) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(pivots.sort_by("id"))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = nearest(matrix(batch["vector"]), shared_pivots.value, count)
-            yield batch.append_column("cells", as_lists(cells))
+            cells = nearest(matrix(batch["vector"]), matrix(shared.value["vector"]), count)
+            yield batch.append_column("cells", as_lists(shared.value["id"].to_numpy()[cells]))
 
-    located = "id string, vector array<double>, position int, cells array<int>"
-    return points.select("id", "vector", "position").mapInArrow(locate, located)
+    return points.select("id", "vector").mapInArrow(locate, "id string, vector array<double>, cells array<string>")
 
 
 def _search_cells(visits: DataFrame, homes: DataFrame, size: int, tile_points: int) -> DataFrame:
@@ -100,8 +112,7 @@ def _search_cells(visits: DataFrame, homes: DataFrame, size: int, tile_points: i
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    # One row per cell, so about MAX_CELLS rows at most.
-    grid = F.broadcast(tiles(visits, "row").join(tiles(homes, "column"), "cell"))
+    grid = materialize(tiles(visits, "row").join(tiles(homes, "column"), "cell"))
     visitors = visits.join(grid, "cell").withColumn("row", one_of("row")).withColumn("column", each_of("column"))
     residents = homes.join(grid, "cell").withColumn("column", one_of("column")).withColumn("row", each_of("row"))
     both = visitors.withColumn("resides", F.lit(False)).unionByName(residents.withColumn("resides", F.lit(True)))

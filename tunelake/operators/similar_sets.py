@@ -14,17 +14,19 @@ from tunelake.operators.kernels import as_lists, band_buckets, min_hashes
 from tunelake.storage.scratch import materialize
 
 # The chance of missing a pair that is only just similar enough. It falls steeply for closer pairs.
-MISS_RATE = 0.005
+MISS_RATE = 0.02
 PART_ELEMENTS = 100_000
 
+# At a threshold of a half this takes 124 bands, in which sets that share a twentieth meet once in 26,000 times.
+BAND_HASHES = 5
 
-def band_layout(sets: int, min_jaccard: float) -> tuple[int, int]:
-    """The hashes per band and the number of bands. Bands lengthen with the input to keep chance matches rare."""
-    hashes = min(max(math.ceil(math.log10(sets + 1)) + 1, 4), 7)
-    return hashes, math.ceil(-math.log(MISS_RATE) / min_jaccard**hashes)
 
+def band_count(min_jaccard: float, hashes: int) -> int:
+    """The fewest bands of so many hashes that keep to the `MISS_RATE`. The size of the input plays no part."""
+    return math.ceil(math.log(MISS_RATE) / math.log1p(-(min_jaccard**hashes))) if min_jaccard < 1 else 1
 
-def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
+
+def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int, hashes: int = BAND_HASHES) -> DataFrame:
     """From ``(owner, element)`` rows, the pairs ``a < b`` with their exact ``shared`` count and ``jaccard``.
 
     Owners of equal sets are represented by one leader until the end, so a crowd of copies costs nothing but its
@@ -34,7 +36,7 @@ def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int) -> Data
     members = materialize(_with_leaders(elements, min_size))
     sizes = members.where(F.col("owner") == F.col("leader")).select("owner", "size")
 
-    buckets = _shared_buckets(lookup(elements, sizes, ["owner"]), *band_layout(sizes.count(), min_jaccard))
+    buckets = _shared_buckets(lookup(elements, sizes, ["owner"]), hashes, band_count(min_jaccard, hashes))
     candidates = (
         tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
         .where(F.col("a") < F.col("b"))

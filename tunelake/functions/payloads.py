@@ -22,6 +22,9 @@ from tunelake.schemas import ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# By default the parser takes a well-formed body for malformed if it is deeply nested or has a very long value.
+_NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+
 # Escaped backslashes and quotes are respelled first, so that all remaining quotes are delimiters.
 _MARKING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" '))
 # The pattern and replacement, as SQL, that take the space out of each string within a nested value again.
@@ -36,7 +39,7 @@ def _parse(payload: Column | str, object_type: str) -> Column:
     for old, new in _MARKING:
         text = F.replace(text, F.lit(old), F.lit(new))
     framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    return F.from_json(framed, f"items array<{object_type}>, error string", _STRICT)
+    return F.from_json(framed, f"items array<{object_type}>, error string", _STRICT | _NO_LIMITS)
 
 
 def parse_fields(payload: Column | str, names: Iterable[str]) -> Column:

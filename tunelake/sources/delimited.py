@@ -17,17 +17,25 @@ def _plain(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def read_text_table(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_text_table(spark: SparkSession, path: str, header: Sequence[str], multi_line: bool | None = None) -> DataFrame:
     """The named columns of a CSV file or folder, all as text, with null for empty fields.
 
     The file may spell ``state_code`` as ``stateCode``. Quoting follows RFC 4180: a quote is doubled, a backslash
-    means nothing and a field may span lines, so each file is read by one task. A byte order mark is skipped. A path
-    that ends in ``.parquet`` is read as a Parquet copy of such a file.
+    means nothing and a field may span lines. Only if one does, which a scan finds out unless ``multi_line`` tells,
+    must each file be parsed by one task. A byte order mark is skipped. A path that ends in ``.parquet`` is read as
+    a Parquet copy of such a file.
     """
     if path.endswith(".parquet"):
         rows = spark.read.schema(ddl(dict.fromkeys(header, "string"))).parquet(path)
     else:
-        rows = spark.read.csv(path, header=True, escape='"', multiLine=True)
+        multi_line = _has_open_quote(spark, path) if multi_line is None else multi_line
+        rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
+        rows = spread(rows) if multi_line else rows
     spelled = {_plain(name): name for name in rows.columns}
     missing = [name for name in header if _plain(name) not in spelled]
     if missing:

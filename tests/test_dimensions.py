@@ -7,6 +7,7 @@ import gzip
 import hashlib
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,12 +20,24 @@ from tunelake.layers.catalog import load_artists, load_songs
 from tunelake.layers.tables import DIM_DATETIME, DIM_USERS
 from tunelake.layers.tracks import load_playable_tracks, load_track_analysis
 from tunelake.layers.user_agents import load_user_agents
-from tunelake.layers.user_merge import merge_users
+from tunelake.layers.user_merge import merge_users, with_actions
 from tunelake.layers.user_stream import merge_sightings
-from tunelake.layers.users import load_users, number_level_runs, read_users, sightings, user_dimension, user_timeline
+from tunelake.layers.users import (
+    SIGHTINGS,
+    TURNING_POINTS,
+    load_users,
+    number_level_runs,
+    read_users,
+    sightings,
+    user_dimension,
+    user_timeline,
+)
 from tunelake.schemas import ANALYSIS_FIELDS, LISTENS
+from tunelake.session import overridden
 from tunelake.sources.delimited import read_catalog, read_state_codes, read_user_agents
 from tunelake.sources.export import read_table
+from tunelake.storage import upserts
+from tunelake.storage.lakehouse import USER_BUCKETS_SETTING
 from tunelake.storage.table import Batch
 
 OPEN = date(9999, 12, 31)
@@ -79,19 +92,61 @@ def test_an_empty_batch_is_skipped(lake, listens_at):
     assert lake.table(DIM_USERS).snapshot() == stored
 
 
-def test_the_stream_refuses_a_dimension_whose_history_it_lacks(lake, listens_at):
-    load_users(lake, listens_at((0, "free")))
+def test_an_empty_first_batch_writes_nothing(lake, listens_at):
+    merge_sightings(lake, sightings(listens_at((1, "paid"), user=None)), Batch("a", 0))
+    assert not any(lake.table(spec).exists() for spec in (DIM_USERS, SIGHTINGS, TURNING_POINTS))
+
+
+def test_the_stream_continues_a_first_load_unless_that_kept_no_log(lake, listens_at):
+    early, late = listens_at((0, "free"), (1, "free"), (3, "free")), listens_at((2, "paid"))
+    load_users(lake, early, for_stream=False)
     with pytest.raises(ValueError, match="no log"):
-        merge_sightings(lake, sightings(listens_at((1, "paid"))), Batch("a", 0))
+        merge_sightings(lake, sightings(late), Batch("a", 0))
+    load_users(lake, early)
+    merge_sightings(lake, sightings(late), Batch("a", 0))
+    assert_same(read_users(lake), user_dimension(early.union(late)))
+
+
+def test_stream_and_merge_can_take_turns(lake, listens_at):
+    merge_sightings(lake, sightings(listens_at((0, "free"))), Batch("a", 0))
+    merge_users(lake, listens_at((30, "paid")), batch_number=1)
+    merge_sightings(lake, sightings(listens_at((60, "free"))), Batch("a", 1))
+    assert_same(read_users(lake), user_dimension(listens_at((0, "free"), (30, "paid"), (60, "free"))))
+
+
+@pytest.mark.parametrize("broadcast_hashes", [0, 100])
+def test_a_batch_rewrites_only_the_buckets_in_which_a_version_changes(lake, listens_at, monkeypatch, broadcast_hashes):
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_HASHES", broadcast_hashes)
+    everyone = F.explode(F.lit([str(user) for user in range(60)]))
+    load_users(lake, listens_at((0, "free"), (72, "paid")).withColumn("user_id", everyone))
+    files, points = set(lake.read(DIM_USERS).inputFiles()), lake.read(TURNING_POINTS).count()
+    for number, harmless in enumerate([(100, "paid"), (1, "free")]):
+        merge_sightings(lake, sightings(listens_at(harmless)), Batch("a", number))
+    assert set(lake.read(DIM_USERS).inputFiles()) == files
+    assert lake.read(TURNING_POINTS).count() == points + 2
+
+    merge_sightings(lake, sightings(listens_at((200, "free"))), Batch("a", 2))
+    merge_users(lake, listens_at((300, "paid")), batch_number=1)
+    assert len(files - set(lake.read(DIM_USERS).inputFiles())) == 1
+    for file in lake.read(DIM_USERS).inputFiles():
+        stored = pq.ParquetFile(file.removeprefix("file:")).read(["user_id", "row_activation_date"])
+        assert stored == stored.sort_by([(name, "ascending") for name in stored.column_names])
+
+
+def test_the_number_of_user_buckets_stays_with_the_lakehouse(lake):
+    users = lake.spark.range(500).select(F.col("id").cast("string").alias("user_id"))
+    with overridden(lake.spark, {USER_BUCKETS_SETTING: "3"}):
+        lake.user_bucket()
+    assert users.select(lake.user_bucket()).distinct().count() == 3
 
 
 def test_merging_a_batch_again_changes_nothing(lake, listens_at):
     load_users(lake, listens_at((0, "free")))
-    for _ in range(2):
-        merge_users(lake, listens_at((30, "paid"), (60, "free")), batch_number=1)
+    for touched in (2, 0):
+        assert merge_users(lake, listens_at((30, "paid"), (60, "free")), batch_number=1).count() == touched
     assert history(read_users(lake)) == [("free", 1, date(2025, 1, 2)), ("paid", 2, OPEN)]
-    merge_users(lake, listens_at((90, "free")), batch_number=2)
-    assert rows_of(read_users(lake).select("action")) == [("changed",), ("expired",), ("kept",)]
+    merged = merge_users(lake, listens_at((90, "free")), batch_number=2)
+    assert rows_of(with_actions(read_users(lake), merged).select("action")) == [("changed",), ("expired",), ("kept",)]
 
 
 def test_the_calendar_flags_the_chosen_weekend(spark):
@@ -125,6 +180,16 @@ def test_catalog_dimensions_are_replaced_from_csv(lake, awkward_dir, tmp_path, l
     assert_same(load(lake, catalog), run_sql(awkward_dir, expected_sql(expected)))
 
 
+def test_one_large_file_is_parsed_by_several_tasks_unless_a_field_spans_lines(spark, tmp_path):
+    for name, tasks in (('The "North", 1', range(5, 100)), ("two\nlines", [spark.sparkContext.defaultParallelism])):
+        records = [{"state_code": str(number), "state_name": name} for number in range(2000)]
+        with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            states = read_state_codes(spark, write_csv(tmp_path / f"{len(name)}.csv", records))
+            assert states.select(F.spark_partition_id()).distinct().count() in tasks
+            assert rows_of(states) == sorted(tuple(record.values()) for record in records)
+            assert ("Exchange" in states._jdf.queryExecution().executedPlan().toString()) == ("\n" in name)
+
+
 def test_song_artists_are_cleaned_on_request(lake):
     catalog = table_frame(lake.spark, "song_catalog", [{"title": "Rain", "artist_name": 'The "Bel"'}])
     assert load_songs(lake, catalog).first().artist_name == 'The "Bel"'

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.crashes import crash_after_each_table, retry_until_done
 from tests.support.exports import NEW_YEAR, arrow_table, event_frame, frame, instant
 from tunelake.expected import expected_sql
+from tunelake.layers import raw
 from tunelake.layers.bronze import load_bronze
 from tunelake.layers.raw import (
     ingest,
@@ -24,7 +28,7 @@ from tunelake.layers.raw import (
     read_topics,
     stream_progress_report,
 )
-from tunelake.layers.tables import BRONZE, QUARANTINE, RAW
+from tunelake.layers.tables import BRONZE, INGEST_STATUS, PROGRESS, QUARANTINE, RAW
 from tunelake.quality.validation import ACCEPTED, REJECTED, validate
 from tunelake.schemas import ENVELOPE, EVENT_FIELDS, LISTENS, MESSAGES
 from tunelake.sources.broker import FileBroker, KafkaBroker
@@ -59,6 +63,8 @@ PARSED = {
     b'{"userId": "a\\\\", "lat": 1e999}': {"user_id": "a\\", "lat": float("inf")},
     b'{"userId": [" a\\" b", {"": ""}], "end": ""}': {"user_id": '[" a\\" b",{"":""}]'},
     b'{"userId": " \\" ", " ts": 1}': {"user_id": ' " '},
+    b'{"debug": ' + b'{"a": [' * 3000 + b"]}" * 3000 + b', "ts": 4}': {"ts": 4},
+    b'{"ts": ' + b"9" * 1200 + b', "userId": "7"}': misfit("ts", user_id="7"),
     b"{}": {},
     None: {},
     **dict.fromkeys([b"", b" ", b"42", b"null", b'"x"', b"[{}]", b"timed out", b'{"userId": "\xff"}'], MALFORMED),
@@ -119,10 +125,59 @@ def test_ingestion_goes_on_when_retention_deletes_unread_messages(lake, tmp_path
         if ingested.batch.number == 0:
             segments[(ingested.rows.first().kafka_offset + 1) % 3].unlink()
 
-    ingest(lake, FileBroker(str(tmp_path), files_per_batch=1), LISTENS_ONLY, [expire_one])
+    ingest(lake, FileBroker(str(tmp_path), files_per_batch=1, expires=True), LISTENS_ONLY, [expire_one])
     assert lake.read(RAW[LISTENS]).count() == 2
 
 
+def test_live_streams_go_on_past_expired_messages_and_count_them(lake, tmp_path, monkeypatch):
+    segments = [write_segment(tmp_path, offset) for offset in range(4)]
+    for offset, segment in enumerate(segments):
+        os.utime(segment, (time.time(), time.time() - 60 + offset))
+
+    def expire_two(ingested):
+        if ingested.topic == LISTENS:
+            for segment in segments[1:3]:
+                segment.unlink(missing_ok=True)
+
+    monkeypatch.setattr(raw, "quarantine_failures", expire_two)
+    streams = raw.start_live_ingest(lake, FileBroker(str(tmp_path), 1, expires=True), every="10 milliseconds")
+    try:
+        for stream in streams:
+            stream.processAllAvailable()
+        assert all(stream.isActive for stream in streams)
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert rows_of(raw.lost_messages(lake).select("input_rows", "lost_messages")) == [(2, 2)]
+
+
+def test_statuses_and_durations_are_stored_even_if_a_file_vanishes(lake, tmp_path):
+    segments = [write_segment(tmp_path, offset) for offset in range(2)]
+
+    def lose_all(ingested):
+        if ingested.topic == LISTENS:
+            for segment in segments:
+                segment.unlink()
+
+    with pytest.raises(StreamingQueryException):
+        raw.ingest_with_status(lake, FileBroker(str(tmp_path), files_per_batch=1), [log_progress, lose_all])
+    statuses = {row.stream_name: row for row in lake.read(INGEST_STATUS).collect()}
+    assert len(statuses) == 4 and all(row.message for row in statuses.values())
+    failed = statuses[f"Streaming_Kafka_to_Raw_{LISTENS}"]
+    assert failed.state == "failed" and failed.error
+    assert failed.duration_ms > 0 and lake.read(PROGRESS[LISTENS]).first().duration_ms > 0
+
+
+def test_a_batch_in_order_opens_no_stored_file(lake):
+    table = lake.table(RAW[LISTENS])
+    append_unseen(table, event_frame(lake.spark, LISTENS, [{}, {}]), None)
+    earlier = table.snapshot()
+    for file in table.read().inputFiles():
+        Path(file.removeprefix("file:")).write_bytes(b"damage made up for the test")
+    append_unseen(table, event_frame(lake.spark, LISTENS, [{}], first_offset=2), None)
+    assert rows_of(table.read_since(earlier).select("kafka_offset")) == [(2,)]
+
+
 def test_a_wider_schema_rewrites_no_file(lake, tmp_path):
     write_segment(tmp_path, 0)
     ingest(lake, FileBroker(str(tmp_path)), LISTENS_ONLY)
@@ -162,17 +217,17 @@ def test_kafka_subscription_starts_at_the_beginning_and_tolerates_loss(spark):
 def test_bronze_keeps_every_raw_column_and_a_rerun_adds_nothing(lake, awkward_dir):
     for _ in range(2):
         load_bronze(lake, {LISTENS: stream_table(lake.spark, awkward_dir, LISTENS)})
-    raw, bronze = read_listens(lake.spark, awkward_dir), lake.read(BRONZE[LISTENS])
-    assert_same(bronze.select(raw.columns), raw)
-    assert bronze.where(F.isnotnull("ingestion_date")).select("bronze_id").distinct().count() == raw.count()
+    given, bronze = read_listens(lake.spark, awkward_dir), lake.read(BRONZE[LISTENS])
+    assert_same(bronze.select(given.columns), given)
+    assert bronze.where(F.isnotnull("ingestion_date")).select("bronze_id").distinct().count() == given.count()
 
 
 def test_accepted_and_rejected_rows_together_are_the_input(lake, awkward_dir):
     validate(lake, {LISTENS: stream_table(lake.spark, awkward_dir, LISTENS)})
-    raw = read_listens(lake.spark, awkward_dir)
-    accepted, rejected = (lake.read(tables[LISTENS]).select(raw.columns) for tables in (ACCEPTED, REJECTED))
+    given = read_listens(lake.spark, awkward_dir)
+    accepted, rejected = (lake.read(tables[LISTENS]).select(given.columns) for tables in (ACCEPTED, REJECTED))
     assert not accepted.isEmpty()
-    assert_same(accepted.union(rejected), raw)
+    assert_same(accepted.union(rejected), given)
 
 
 @pytest.mark.parametrize("order", ["kafka_timestamp", "kafka_offset"])

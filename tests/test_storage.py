@@ -79,14 +79,14 @@ def test_upsert_matches_null_keys(table, dated):
     assert rows_of(table.read()) == [(1, FIRST, "old"), (2, SECOND, "new"), (None, FIRST, "new")]
 
 
-def test_busy_dates_are_read_whole_and_quiet_ones_only_for_their_users(table, dated, monkeypatch):
+def test_busy_and_quiet_dates_are_read_only_for_their_users(table, dated, monkeypatch):
     def user_days(*rows):
         return dated(*rows).withColumnRenamed("n", "user_id")
 
     monkeypatch.setattr(upserts, "MAX_BROADCAST_HASHES", 2)
     table.append(user_days(*((user, day) for user in (1, 2, None) for day in (FIRST, SECOND, None, date(2025, 1, 3)))))
     found = read_user_days(table, user_days((1, FIRST), (2, FIRST), (2, SECOND), (2, SECOND), (None, None)))
-    assert rows_of(found) == [(1, FIRST), (2, FIRST), (2, SECOND), (None, None), (None, FIRST)]
+    assert rows_of(found) == [(1, FIRST), (2, FIRST), (2, SECOND), (None, None)]
 
 
 def test_exchanging_rows_rewrites_only_partitions_that_lose_one(table, dated):
@@ -120,6 +120,11 @@ def test_compaction_spreads_a_large_partition_of_equal_rows(table, dated):
     assert table.read().count() == 400
 
 
+def test_a_table_without_partitions_is_not_compacted(lake):
+    with pytest.raises(ValueError, match="by partition"):
+        compact(lake.table(TableSpec("raw", "plain")))
+
+
 def test_sql_users_see_a_table_as_it_was_last_published(lake, table, dated):
     table.append(dated())
     for n in range(3):

@@ -21,6 +21,7 @@ from tunelake.plans.star import StarInputs
 from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, TOPICS
 from tunelake.sources.export import read_listens, read_table
 from tunelake.sources.replay import Inbox, instalments
+from tunelake.streaming import user_state
 from tunelake.streaming.dedupe import EVENT_IDENTITY, UNIQUE_LISTENS, start_dedupe, stream_event_dedupe
 from tunelake.streaming.hourly import HOURLY_LISTENS, start_hourly_listens
 from tunelake.streaming.late_events import LATE_LISTENS, TIMELY_LISTENS, start_late_routing
@@ -183,3 +184,15 @@ def test_recent_failures_equal_brute_force(spark):
     recent = {ts: [other for other in times if 0 <= ts - other < WINDOW_MS] for ts in sorted(times)}
     found = counted.select(F.unix_millis("alert_time"), F.unix_millis("first_failure"), "failures")
     assert rows_of(found) == [(ts, min(others), len(others)) for ts, others in recent.items()]
+
+
+def test_user_state_is_appended_to_and_folded_only_now_and_then(lake, monkeypatch):
+    monkeypatch.setattr(user_state, "MAX_WRITES", 2)
+    batches = [event_frame(lake.spark, LISTENS, [{"user_id": "7", "ts": ts, "level": str(ts)}], ts) for ts in (1, 3, 2)]
+    inbox, stored_rows = Inbox(batches[0]), []
+    for rows in batches:
+        inbox.deliver(rows)
+        finish(start_user_state(lake, {LISTENS: inbox.stream()}))
+        stored_rows.append(lake.read(user_state.USER_STATE).count())
+    assert stored_rows == [1, 2, 1]
+    assert rows_of(read_user_state(lake).select("events", "level")) == [(3, "3")]

@@ -41,7 +41,8 @@ def to_bronze(raw: DataFrame, keep_millis: bool = False) -> DataFrame:
 def start_bronze(lake: Lakehouse, topic: str, raw: DataFrame, keep_millis: bool = False) -> StreamingQuery:
     """Stream raw events into their bronze table. Rows whose id is present are skipped, so a reload is safe."""
     write = partial(append_unseen, lake.table(BRONZE[topic]), keys=["bronze_id"])
-    return start_stream(lake, BRONZE[topic], to_bronze(raw, keep_millis), write)
+    name = f"Streaming_Raw_to_Bronze_{topic}"
+    return start_stream(lake, BRONZE[topic], to_bronze(raw, keep_millis), write, name=name)
 
 
 def load_bronze(lake: Lakehouse, raw_streams: Mapping[str, DataFrame]) -> None:

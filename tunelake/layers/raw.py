@@ -12,16 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.payloads import field_value, has_field, only_object, parse_fields
 from tunelake.jobs import job
-from tunelake.layers.tables import PROGRESS, QUARANTINE, RAW
+from tunelake.layers.tables import INGEST_STATUS, PROGRESS, QUARANTINE, RAW
 from tunelake.operators.joins import union_all
-from tunelake.schemas import ENVELOPE, EVENT_FIELDS, Columns, json_name
+from tunelake.schemas import ENVELOPE, EVENT_FIELDS, EXPORT_TABLES, Columns, json_name
 from tunelake.sources.broker import Broker, FileBroker
 from tunelake.sources.export import read_table, table_glob
 from tunelake.sources.replay import Inbox, instalments
 from tunelake.storage.lakehouse import Lakehouse
-from tunelake.storage.table import Batch, TableSpec
+from tunelake.storage.table import Batch, TableSpec, empty_like, small_table
 from tunelake.storage.upserts import append_unseen
-from tunelake.streaming.runner import finish, start_stream
+from tunelake.streaming.runner import STATUS_SCHEMA, finish, raise_first_failure, start_stream, wait_for
 
 _FAILURE_COLUMNS = ("reason", "bad_fields", "payload")
 
@@ -103,7 +103,8 @@ def start_ingest(
             follow_up(ingested)
 
     parsed = parse_messages(broker.subscribe(lake.spark, topic), fields)
-    return start_stream(lake, RAW[topic], parsed, write, every=every, cache=True)
+    name = f"Streaming_Kafka_to_Raw_{topic}"
+    return start_stream(lake, RAW[topic], parsed, write, name=name, every=every, cache=True)
 
 
 def ingest(
@@ -113,6 +114,21 @@ def ingest(
     finish(*(start_ingest(lake, broker, topic, fields, follow_ups) for topic, fields in topics.items()))
 
 
+def ingest_with_status(lake: Lakehouse, broker: Broker, follow_ups: Sequence[FollowUp]) -> None:
+    """`ingest` all topics, and append how each stream ended to a status table before any failure is raised."""
+    statuses = wait_for(*(start_ingest(lake, broker, *topic, follow_ups) for topic in EVENT_FIELDS.items()))
+    rows = small_table(lake.spark, [status.as_row() for status in statuses], STATUS_SCHEMA)
+    lake.table(INGEST_STATUS).append(rows.withColumn("ended_at", F.current_timestamp()))
+    raise_first_failure(statuses)
+
+
+def ensure_raw_tables(lake: Lakehouse) -> None:
+    """Give each topic that has had no message yet an empty raw table, so that it can be read and streamed."""
+    for topic, spec in RAW.items():
+        if not lake.table(spec).exists():
+            lake.table(spec).append(empty_like(lake.spark, EXPORT_TABLES[topic]), marks={})
+
+
 def read_topics(lake: Lakehouse, tables: Mapping[str, TableSpec]) -> DataFrame:
     """The rows of a per-topic family of tables together."""
     return union_all(map(lake.read, tables.values()))
@@ -168,7 +184,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = Inbox(messages)
     for arriving in instalments(messages, "msg_timestamp"):
         inbox.deliver(arriving)
-        ingest(lake, FileBroker(inbox.pattern), follow_ups=[log_progress])
+        ingest_with_status(lake, FileBroker(inbox.pattern), follow_ups=[log_progress])
     return ingest_progress(lake)
 
 
@@ -178,12 +194,18 @@ def start_live_ingest(lake: Lakehouse, broker: Broker, every: str) -> list[Strea
     return [start_ingest(lake, broker, topic, fields, follow_ups, every) for topic, fields in EVENT_FIELDS.items()]
 
 
+def lost_messages(lake: Lakehouse) -> DataFrame:
+    """What was taken from each partition, and how many offsets in between were gone before they could be read."""
+    offered = F.col("last_offset") - F.col("first_offset") + 1
+    return ingest_progress(lake).withColumn("lost_messages", offered - F.col("input_rows")).drop("batches")
+
+
 @job
 def broker_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep four subscriptions running while messages arrive; report what was taken and how many offsets were lost."""
     lake, messages = Lakehouse.scratch(spark), read_table(spark, data_dir, "topic_messages")
     inbox = Inbox(messages)
-    streams = start_live_ingest(lake, FileBroker(inbox.pattern), every="100 milliseconds")
+    streams = start_live_ingest(lake, FileBroker(inbox.pattern, expires=True), every="100 milliseconds")
     try:
         for arriving in instalments(messages, "msg_timestamp"):
             inbox.deliver(arriving)
@@ -192,5 +214,4 @@ def broker_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         for stream in streams:
             stream.stop()
-    offered = F.col("last_offset") - F.col("first_offset") + 1
-    return ingest_progress(lake).withColumn("lost_messages", offered - F.col("input_rows")).drop("batches")
+    return lost_messages(lake)

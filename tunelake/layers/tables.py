@@ -5,13 +5,14 @@ from __future__ import annotations
 from tunelake.schemas import TOPICS
 from tunelake.storage.table import TableSpec
 
-RAW = {topic: TableSpec("raw", topic) for topic in TOPICS}
+RAW = {topic: TableSpec("raw", topic, append_only=True) for topic in TOPICS}
 QUARANTINE = {topic: TableSpec("raw", f"{topic}_quarantine") for topic in TOPICS}
 PROGRESS = {topic: TableSpec("raw", f"{topic}_progress") for topic in TOPICS}
+INGEST_STATUS = TableSpec("raw", "ingest_status")
 
-BRONZE = {topic: TableSpec("bronze", topic) for topic in TOPICS}
+BRONZE = {topic: TableSpec("bronze", topic, append_only=True) for topic in TOPICS}
 
-DIM_USERS = TableSpec("silver", "dim_users", partition_by="user_bucket")
+DIM_USERS = TableSpec("silver", "dim_users", partition_by="user_bucket", sort_by=("user_id", "row_activation_date"))
 DIM_LOCATION = TableSpec("silver", "dim_location")
 DIM_SONGS = TableSpec("silver", "dim_songs")
 DIM_ARTISTS = TableSpec("silver", "dim_artists")

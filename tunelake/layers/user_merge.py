@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 from tunelake.functions.time import date_of, to_second
 from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
-from tunelake.layers.users import PROFILE, load_users, read_users, sightings, user_dimension, version_columns
+from tunelake.layers.users import (
+    PROFILE,
+    TURNING_POINTS,
+    daily_points,
+    load_users,
+    log_sightings,
+    read_users,
+    sightings,
+    user_dimension,
+    version_columns,
+    with_whole_days,
+)
 from tunelake.schemas import EVENT_ORDER
 from tunelake.sources.export import FIRST_LOAD_END, read_listens, split_by_load
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.scratch import materialize
 from tunelake.storage.table import Batch
-from tunelake.storage.upserts import user_bucket
 
 
 def detect_changes(users: DataFrame, listens: DataFrame) -> DataFrame:
@@ -52,7 +62,7 @@ def expire_versions(users: DataFrame, changes: DataFrame) -> DataFrame:
         users.join(endings, ["user_id", "current_row"], "left")
         .withColumn("row_expiration_date", F.coalesce("ends_on", "row_expiration_date"))
         .withColumn("current_row", F.when(ends, 0).otherwise(F.col("current_row")))
-        .select(*users.drop("action").columns, F.when(ends, "expired").otherwise("kept").alias("action"))
+        .select(*users.columns, F.when(ends, "expired").otherwise("kept").alias("action"))
     )
 
 
@@ -61,12 +71,34 @@ def open_versions(changes: DataFrame) -> DataFrame:
     return changes.select(*version_columns(F.lit(None).cast("bigint")), F.col("change_type").alias("action"))
 
 
-def merge_users(lake: Lakehouse, listens: DataFrame, batch_number: int) -> None:
-    """Merge a batch into the stored dimension in one step. A number that was merged before changes nothing."""
-    users = read_users(lake)
-    changes = materialize(detect_changes(users, listens))
-    merged = expire_versions(users, changes).unionByName(open_versions(changes))
-    lake.table(DIM_USERS).overwrite(merged.withColumn("user_bucket", user_bucket()), Batch("merge", batch_number))
+def merge_users(lake: Lakehouse, listens: DataFrame, batch_number: int) -> DataFrame:
+    """Merge a batch into the stored dimension in one step, and return the versions that it expired or opened.
+
+    Only the buckets of changed and new users are rewritten, and a number that was merged before changes nothing.
+    If the dimension has a log, the listens enter it, so that a stream which takes over later knows of them.
+    """
+    users, points, batch = lake.table(DIM_USERS), lake.table(TURNING_POINTS), Batch("merge", batch_number)
+    if users.holds(batch):
+        return open_versions(detect_changes(users.read(), listens.limit(0)))
+    changes = materialize(detect_changes(users.read(), listens))
+    if points.exists():
+        points.append(daily_points(lake, with_whole_days(lake, sightings(listens))), batch)
+        log_sightings(lake, sightings(listens), batch)
+
+    opened = open_versions(changes).withColumn("user_bucket", lake.user_bucket())
+    buckets = users.partitions_of(opened)
+    merged = expire_versions(users.read(buckets), changes).unionByName(opened)
+    users.replace(buckets, merged.drop("action"), batch)
+    return merged.where(F.col("action") != "kept").drop("user_bucket")
+
+
+def with_actions(users: DataFrame, merged: DataFrame) -> DataFrame:
+    """Stored versions, each with its ``action`` in the result of `merge_users`, or 'kept'."""
+    confirmed = merged.select(F.struct(*users.columns).alias("version"), "action").join(
+        users.select(F.struct(*users.columns).alias("version")), "version", "left_semi"
+    )
+    kept = users.exceptAll(merged.select(users.columns)).withColumn("action", F.lit("kept"))
+    return kept.union(confirmed.select("version.*", "action"))
 
 
 @job
@@ -90,5 +122,5 @@ def dim_users_merge(spark: SparkSession, data_dir: str, stored_until: date = FIR
     lake = Lakehouse.scratch(spark)
     stored, batch = split_by_load(read_listens(spark, data_dir), stored_until)
     load_users(lake, stored)
-    merge_users(lake, batch, batch_number=1)
-    return read_users(lake)
+    merged = merge_users(lake, batch, batch_number=1)
+    return with_actions(read_users(lake), merged)

@@ -1,74 +1,124 @@
 """Keep the user dimension equal to a full rebuild while listens arrive in any order.
 
-A late listen can split a version anywhere, so a narrow log of all sightings is kept, by date. A batch re-reads
-only its own users' days from that log and condenses them to turning points. The versions of those users are
-then rebuilt from their turning points alone: about one row per active day instead of one per listen.
+Most listens only confirm their user's current version; they are logged and cause no other work. But a late listen
+can split a version anywhere, so the log has all sightings, by date. A batch re-reads only its own users' days from
+it and condenses them to turning points. Users with a listen that is no mere confirmation are rebuilt from their
+turning points alone, about one row per active day, and only buckets in which a version then differs are rewritten.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.time import date_of
+from tunelake.functions.time import date_of, to_second
 from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
-from tunelake.layers.users import PROFILE, read_users, sightings, turning_points, user_timeline, user_versions
+from tunelake.layers.users import (
+    PROFILE,
+    TURNING_POINTS,
+    daily_points,
+    load_users,
+    log_sightings,
+    read_users,
+    sightings,
+    user_versions,
+    with_whole_days,
+)
 from tunelake.operators.joins import lookup
 from tunelake.schemas import EVENT_ORDER
 from tunelake.session import run_together
-from tunelake.sources.export import read_listens
+from tunelake.sources.export import FIRST_LOAD_END, read_listens, split_by_load
 from tunelake.sources.replay import replay
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.scratch import materialize
-from tunelake.storage.table import Batch, TableSpec
-from tunelake.storage.upserts import read_user_days, user_bucket
+from tunelake.storage.table import Batch
 from tunelake.streaming.runner import finish, start_stream
 
-SIGHTINGS = TableSpec("silver", "user_sightings", partition_by="listen_date")
-TURNING_POINTS = TableSpec("silver", "user_turning_points", partition_by="user_bucket")
-
 
 def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
     """Work a batch of `sightings` into the dimension. All changed versions become visible in one step."""
-    log, points, users = map(lake.table, (SIGHTINGS, TURNING_POINTS, DIM_USERS))
-    has_log, has_users = log.exists(), users.exists()
-    if has_users and not has_log:
-        raise ValueError("this user dimension has no log of sightings; stream all listens into a new one")
-    seen = seen.withColumns({"listen_date": date_of("ts"), "user_bucket": user_bucket()})
-    user_days = materialize(seen.select("user_id", "listen_date", "user_bucket").distinct())
-    buckets = users.partitions_of(user_days)
-    if has_users and not buckets:
+    users, points = lake.table(DIM_USERS), lake.table(TURNING_POINTS)
+    if users.exists() and not points.exists() and not users.holds(batch):
+        raise ValueError("this user dimension has no log of sightings; load it again with for_stream=True")
+    if seen.isEmpty():
         return
 
-    whole_days = seen.unionByName(materialize(read_user_days(log, user_days))) if has_log else seen
-    run_together(
-        lake.spark,
-        partial(log.append, seen, batch),
-        # Each day's first sighting is kept, so that a day's turning points depend on no other day.
-        lambda: points.append(turning_points(user_timeline(whole_days), "listen_date").drop("listen_date"), batch),
-    )
+    def update() -> None:
+        new_points, doubted = run_together(
+            lake.spark, lambda: daily_points(lake, with_whole_days(lake, seen)), partial(_doubted_users, lake, seen)
+        )
+        revise = partial(_revise, lake, new_points, *doubted, batch)
+        run_together(lake.spark, partial(points.append, new_points, batch), revise)
+
+    # Each table knows whether it has this batch, and a sighting that is read twice counts once, so any order is right.
+    run_together(lake.spark, update, partial(log_sightings, lake, seen, batch))
+
 
-    history = points.read(buckets)
-    if has_log:
-        history = materialize(lookup(history, user_days, ["user_id"], "left_semi").distinct())
-    versions = user_versions(history).withColumn("user_bucket", user_bucket())
-    if has_users:
-        versions = users.read(buckets).join(user_days, "user_id", "left_anti").unionByName(versions)
-    users.replace(buckets, versions, batch)
+def _doubted_users(lake: Lakehouse, seen: DataFrame) -> tuple[DataFrame, set[int]]:
+    """The users with a sighting that does not just confirm their current version on a later day, and their buckets."""
+    users = lake.table(DIM_USERS)
+    seen = seen.withColumn("user_bucket", lake.user_bucket())
+    if not users.exists():
+        return seen.select("user_id"), set()
+    facets = ["user_id", "user_bucket", *PROFILE, "level"]
+    claims = seen.groupBy(facets).agg(F.min("ts").alias("ts"), F.min("registration").alias("registration"))
+    current = users.read(users.partitions_of(seen)).where(F.col("current_row") == 1)
+    keeps_registration = F.isnull("registration") | (to_second("registration") >= F.col("registration_time"))
+    confirms = (date_of("ts") > F.col("row_activation_date")) & keeps_registration
+    doubted = materialize(claims.join(current, facets, "left").where(~confirms.eqNullSafe(True)).select(facets[:2]))
+    return doubted.select("user_id"), users.partitions_of(doubted)
+
+
+def _revise(lake: Lakehouse, new_points: DataFrame, doubted: DataFrame, buckets: set[int], batch: Batch) -> None:
+    users, points = lake.table(DIM_USERS), lake.table(TURNING_POINTS)
+    if not users.exists():
+        users.overwrite(user_versions(new_points.distinct()).withColumn("user_bucket", lake.user_bucket()), batch)
+    if not buckets or users.holds(batch):
+        return
+    history = lookup(points.read(buckets).unionByName(new_points), doubted, ["user_id"], "left_semi")
+    versions = user_versions(materialize(history.distinct())).withColumn("user_bucket", lake.user_bucket())
+    outdated = users.read(buckets).join(doubted, "user_id", "left_semi")
+    tally = materialize(
+        versions.withColumn("is_new", F.lit(True))
+        .unionByName(outdated.withColumn("is_new", F.lit(False)))
+        .groupBy(versions.columns)
+        .agg(F.count_if("is_new").cast("int").alias("now"), F.count_if(~F.col("is_new")).alias("before"))
+    )
+    changed = users.partitions_of(tally.where(F.col("now") != F.col("before")))
+    if changed:
+        rebuilt = F.inline(F.array_repeat(F.struct(*versions.columns), "now"))
+        others = users.read(changed).join(doubted, "user_id", "left_anti")
+        users.replace(changed, others.union(tally.where(F.col("user_bucket").isin(changed)).select(rebuilt)), batch)
 
 
 def start_user_stream(lake: Lakehouse, listens: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Maintain the user dimension from a stream of raw or bronze listens."""
+    """Maintain the user dimension from a stream of raw or bronze listens, from nothing or after `load_users`."""
     return start_stream(lake, DIM_USERS, sightings(listens), partial(merge_sightings, lake), every=every, cache=True)
 
 
+def _stream_in(lake: Lakehouse, listens: DataFrame) -> DataFrame:
+    columns = ("user_id", *EVENT_ORDER, *PROFILE, "level", "registration")
+    for arrived in replay(listens.select("kafka_timestamp", *columns)):
+        finish(start_user_stream(lake, arrived))
+    return read_users(lake)
+
+
 @job
 def dim_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension after the listens have streamed in, in order of arrival and with restarts."""
-    lake, columns = Lakehouse.scratch(spark), ("user_id", *EVENT_ORDER, *PROFILE, "level", "registration")
-    for listens in replay(read_listens(spark, data_dir).select("kafka_timestamp", *columns)):
-        finish(start_user_stream(lake, listens))
-    return read_users(lake)
+    lake, listens = Lakehouse.scratch(spark), read_listens(spark, data_dir)
+    return load_users(lake, listens) if sightings(listens).isEmpty() else _stream_in(lake, listens)
+
+
+@job
+def dim_users_handover(spark: SparkSession, data_dir: str, stored_until: date = FIRST_LOAD_END) -> DataFrame:
+    """Load the user dimension up to a date, let the stream continue that table, and mark the rows still as loaded."""
+    lake, (stored, later) = Lakehouse.scratch(spark), split_by_load(read_listens(spark, data_dir), stored_until)
+    loaded = load_users(lake, stored).select(F.struct("*").alias("version"), F.lit(True).alias("as_loaded"))
+    final = _stream_in(lake, later).select(F.struct("*").alias("version"))
+    return final.join(loaded.distinct(), "version", "left").select("version.*", "as_loaded").fillna(False)

@@ -6,6 +6,8 @@ valid by the day, from their activation date up to but not including their expir
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,20 @@ from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
 from tunelake.operators.timeline import Timeline
 from tunelake.schemas import EVENT_ORDER, POSITION
+from tunelake.session import run_together
 from tunelake.sources.export import read_listens
 from tunelake.storage.lakehouse import Lakehouse
-from tunelake.storage.upserts import user_bucket
+from tunelake.storage.scratch import materialize, temporary_copies
+from tunelake.storage.table import Batch, TableSpec
+from tunelake.storage.upserts import read_user_days
 
 PROFILE = ("first_name", "last_name", "gender")
 NEVER_EXPIRES = "9999-12-31"
 
+# What late listens need to correct a history: all sightings, and the turning points of each user and day.
+SIGHTINGS = TableSpec("silver", "user_sightings", partition_by="listen_date")
+TURNING_POINTS = TableSpec("silver", "user_turning_points", partition_by="user_bucket", sort_by=("user_id",))
+
 
 def sightings(listens: DataFrame) -> DataFrame:
     """What each listen with a user and a valid time says about that user."""
@@ -98,9 +107,45 @@ def read_users(lake: Lakehouse) -> DataFrame:
     return lake.read(DIM_USERS).drop("user_bucket")
 
 
-def load_users(lake: Lakehouse, listens: DataFrame) -> DataFrame:
-    """Replace the stored dimension by the history in these listens."""
-    lake.table(DIM_USERS).overwrite(user_dimension(listens).withColumn("user_bucket", user_bucket()))
+def with_whole_days(lake: Lakehouse, seen: DataFrame) -> DataFrame:
+    """New sightings, together with the logged ones of the same users and days."""
+    log = lake.table(SIGHTINGS)
+    return seen.unionByName(read_user_days(log, _dated(seen)).select(seen.columns)) if log.exists() else seen
+
+
+def daily_points(lake: Lakehouse, whole_days: DataFrame) -> DataFrame:
+    """Rows for `TURNING_POINTS`. Each day's first sighting is kept, so that a day's rows depend on no other day."""
+    points = turning_points(user_timeline(_dated(whole_days)), "listen_date").drop("listen_date")
+    return materialize(points.withColumn("user_bucket", lake.user_bucket()))
+
+
+def log_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
+    lake.table(SIGHTINGS).append(_dated(seen), batch)
+
+
+def _dated(seen: DataFrame) -> DataFrame:
+    return seen.withColumn("listen_date", date_of("ts"))
+
+
+def load_users(lake: Lakehouse, listens: DataFrame, for_stream: bool = True) -> DataFrame:
+    """Replace the stored dimension by the history in these listens.
+
+    The log from which `user_stream` can continue is replaced too. Without ``for_stream``, none is started.
+    """
+    seen = sightings(listens)
+
+    def store_versions(history: DataFrame) -> None:
+        lake.table(DIM_USERS).overwrite(user_versions(history).withColumn("user_bucket", lake.user_bucket()))
+
+    def store_points_and_versions() -> None:
+        points = daily_points(lake, seen)
+        run_together(lake.spark, partial(lake.table(TURNING_POINTS).overwrite, points), partial(store_versions, points))
+
+    with temporary_copies():
+        if for_stream or lake.table(SIGHTINGS).exists():
+            run_together(lake.spark, partial(lake.table(SIGHTINGS).overwrite, _dated(seen)), store_points_and_versions)
+        else:
+            store_versions(seen)
     return read_users(lake)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,17 +15,18 @@ from tunelake.layers.calendar import Calendar, extend_calendar, load_calendar
 from tunelake.layers.catalog import load_artists, load_songs
 from tunelake.layers.fact import create_wide_view, start_fact_stream
 from tunelake.layers.locations import start_location_stream
-from tunelake.layers.raw import exported_broker, ingest, log_progress, quarantine_failures
-from tunelake.layers.tables import BRONZE, DIM_DATETIME, DIMENSIONS, FACT, RAW, WIDE_FACT
+from tunelake.layers.raw import ensure_raw_tables, exported_broker, ingest, log_progress, quarantine_failures
+from tunelake.layers.tables import BRONZE, DIM_DATETIME, DIM_USERS, DIMENSIONS, FACT, RAW, WIDE_FACT
 from tunelake.layers.user_stream import start_user_stream
+from tunelake.layers.users import load_users
 from tunelake.operators.joins import union_all
-from tunelake.schemas import EXPORT_TABLES, LISTENS, TOPICS
+from tunelake.schemas import LISTENS
 from tunelake.session import run_together
 from tunelake.sources.broker import Broker
 from tunelake.sources.delimited import read_catalog, read_state_codes
 from tunelake.sources.export import read_table, table_path
 from tunelake.storage.lakehouse import Lakehouse
-from tunelake.storage.table import empty_like
+from tunelake.storage.scratch import cached
 from tunelake.storage.upserts import append_unseen
 from tunelake.streaming.runner import finish
 
@@ -36,7 +38,8 @@ class RunSettings:
     """The inputs of a run. Without a broker it only carries on what the raw tables already hold.
 
     With ``grow_calendar`` the calendar is extended to the latest listen, so that no listen lacks its hour. With
-    ``clean_song_artists`` the songs of artists whose names hold quotes are matched too.
+    ``clean_song_artists`` the songs of artists whose names hold quotes are matched too. A ``gate`` is called when
+    the dimensions are up to date, and can stop the run before any fact is written by raising an error.
     """
 
     catalog_path: str
@@ -45,6 +48,7 @@ class RunSettings:
     calendar: Calendar = Calendar()
     grow_calendar: bool = False
     clean_song_artists: bool = False
+    gate: Callable[[Lakehouse], None] | None = None
 
 
 def run_medallion(lake: Lakehouse, settings: RunSettings) -> None:
@@ -56,9 +60,12 @@ def run_medallion(lake: Lakehouse, settings: RunSettings) -> None:
     lake.create_layers()
     if settings.broker:
         ingest(lake, settings.broker, follow_ups=[quarantine_failures, log_progress])
-    load_bronze(lake, {topic: _raw_stream(lake, topic) for topic in TOPICS})
+    ensure_raw_tables(lake)
+    load_bronze(lake, {topic: lake.table(spec).read_stream() for topic, spec in RAW.items()})
     listens = lake.table(BRONZE[LISTENS]).read_stream()
     _update_dimensions(lake, listens, settings)
+    if settings.gate:
+        settings.gate(lake)
     finish(start_fact_stream(lake, listens))
     publish_layers(lake)
 
@@ -69,25 +76,24 @@ def publish_layers(lake: Lakehouse) -> None:
     create_wide_view(lake)
 
 
-def _raw_stream(lake: Lakehouse, topic: str) -> DataFrame:
-    """A raw table as a stream. A topic that has had no message yet gets an empty table."""
-    table = lake.table(RAW[topic])
-    if not table.exists():
-        table.append(empty_like(lake.spark, EXPORT_TABLES[topic]))
-    return table.read_stream()
-
-
 def _update_dimensions(lake: Lakehouse, listens: DataFrame, settings: RunSettings) -> None:
-    catalog = read_catalog(lake.spark, settings.catalog_path)
     state_codes = read_state_codes(lake.spark, settings.state_codes_path)
-    run_together(
-        lake.spark,
-        lambda: finish(start_user_stream(lake, listens)),
-        lambda: finish(start_location_stream(lake, listens, state_codes)),
-        partial(load_songs, lake, catalog, settings.clean_song_artists),
-        partial(load_artists, lake, catalog),
-        partial(_update_calendar, lake, settings),
-    )
+    with cached(read_catalog(lake.spark, settings.catalog_path)) as catalog:
+        run_together(
+            lake.spark,
+            partial(_update_users, lake, listens),
+            lambda: finish(start_location_stream(lake, listens, state_codes)),
+            partial(load_songs, lake, catalog, settings.clean_song_artists),
+            partial(load_artists, lake, catalog),
+            partial(_update_calendar, lake, settings),
+        )
+
+
+def _update_users(lake: Lakehouse, listens: DataFrame) -> None:
+    """The stream creates no table before its first usable listen, but the fact needs one to look into."""
+    finish(start_user_stream(lake, listens))
+    if not lake.table(DIM_USERS).exists():
+        load_users(lake, lake.read(BRONZE[LISTENS]).limit(0))
 
 
 def _update_calendar(lake: Lakehouse, settings: RunSettings) -> None:
@@ -116,7 +122,8 @@ def count_rows(lake: Lakehouse) -> DataFrame:
     )
 
 
-def _run_on_history(spark: SparkSession, data_dir: str) -> tuple[Lakehouse, RunSettings]:
+def run_on_history(spark: SparkSession, data_dir: str) -> tuple[Lakehouse, RunSettings]:
+    """A scratch lakehouse after a first run on the raw tables of an export folder, and the settings of that run."""
     lake = Lakehouse.scratch(spark)
     settings = RunSettings(table_path(data_dir, "song_catalog"), table_path(data_dir, "state_codes"))
     import_history(lake, data_dir)
@@ -127,7 +134,7 @@ def _run_on_history(spark: SparkSession, data_dir: str) -> tuple[Lakehouse, RunS
 @job
 def medallion_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored history, then run again for the messages that arrived since; return the whole fact."""
-    lake, settings = _run_on_history(spark, data_dir)
+    lake, settings = run_on_history(spark, data_dir)
     run_medallion(lake, replace(settings, broker=exported_broker(data_dir)))
     return lake.read(FACT)
 
@@ -135,5 +142,5 @@ def medallion_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all layers from the stored history and count the rows of every table and of the wide view."""
-    lake, _ = _run_on_history(spark, data_dir)
+    lake, _ = run_on_history(spark, data_dir)
     return count_rows(lake)

@@ -39,7 +39,7 @@ def load_dimensions(lake: Lakehouse, inputs: StarInputs, calendar: Calendar = Ca
     """Replace all five stored dimensions, side by side."""
     loaded = run_together(
         lake.spark,
-        partial(load_users, lake, inputs.listens),
+        partial(load_users, lake, inputs.listens, for_stream=False),
         partial(lake.store, DIM_LOCATION, location_dimension(inputs.listens, inputs.state_codes)),
         partial(load_songs, lake, inputs.catalog),
         partial(load_artists, lake, inputs.catalog),

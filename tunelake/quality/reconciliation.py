@@ -23,7 +23,8 @@ def compare_layers(raw: DataFrame, bronze: DataFrame) -> DataFrame:
 
     Contents are compared by a checksum of the raw columns that does not depend on order, so no rows are joined.
     """
-    checksum = F.sum(F.xxhash64(*raw.columns).cast("decimal(20, 0)"))
+    # The hash passes over nulls, so without their flags it would miss a value that moved to an empty column.
+    checksum = F.sum(F.xxhash64(*raw.columns, *map(F.isnull, raw.columns)).cast("decimal(20, 0)"))
     sent = raw.groupBy("kafka_partition").agg(F.count("*").alias("raw_rows"), checksum.alias("raw_sum"))
     loaded = bronze.groupBy("kafka_partition").agg(F.count("*").alias("bronze_rows"), checksum.alias("bronze_sum"))
     marked = bronze.groupBy("kafka_partition").agg(

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.schemas import ENVELOPE, MESSAGES, ddl
+from tunelake.storage.table import BATCH_BYTES
 
 
 class Broker(Protocol):
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """A stream of the topic's messages: the `schemas.ENVELOPE` columns and the bytes as ``payload``."""
 
+    def retained(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The topic's messages that the broker holds now, with the same columns."""
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -41,24 +45,43 @@ class KafkaBroker:
         }
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.reader_options(topic)).load()
+        return self._messages(spark.readStream.format("kafka").options(**self.reader_options(topic)).load())
+
+    def retained(self, spark: SparkSession, topic: str) -> DataFrame:
+        return self._messages(spark.read.format("kafka").options(**self.reader_options(topic)).load())
+
+    @staticmethod
+    def _messages(records: DataFrame) -> DataFrame:
         return records.select("topic", "partition", "offset", "timestamp", "value").toDF(*ENVELOPE, "payload")
 
 
 @dataclass(frozen=True)
 class FileBroker:
-    """A folder or pattern of Parquet files with the `schemas.MESSAGES` columns, to which files are added."""
+    """A folder or pattern of Parquet files with the `schemas.MESSAGES` columns, to which files are added.
+
+    A file that vanishes before it is read is an error, unless the broker ``expires`` files by a retention rule.
+    """
 
     path: str
     files_per_batch: int | None = None
+    expires: bool = False
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = spark.readStream.schema(ddl(MESSAGES)).option("ignoreMissingFiles", True)
+        reader = spark.readStream.schema(ddl(MESSAGES)).option("ignoreMissingFiles", self.expires)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+        return self._messages(reader.parquet(self.path), topic)
+
+    def retained(self, spark: SparkSession, topic: str) -> DataFrame:
+        reader = spark.read.schema(ddl(MESSAGES)).option("ignoreMissingFiles", self.expires)
+        return self._messages(reader.parquet(self.path), topic)
+
+    @staticmethod
+    def _messages(records: DataFrame, topic: str) -> DataFrame:
         return (
-            reader.parquet(self.path)
-            .where(F.col("topic") == topic)
+            records.where(F.col("topic") == topic)
             .select("topic", "msg_partition", "msg_offset", "msg_timestamp", "msg_value")
             .toDF(*ENVELOPE, "payload")
         )

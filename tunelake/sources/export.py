@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.time import midnight
 from tunelake.operators.joins import union_all
 from tunelake.schemas import EXPORT_TABLES, LISTENS, TOPICS, ddl
+from tunelake.storage.table import BATCH_BYTES
 
 # By default, where jobs that need a stored past and a new batch divide an export.
 FIRST_LOAD_END = date(2025, 2, 15)
@@ -35,7 +36,8 @@ def read_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, read in place."""
-    return spark.readStream.schema(ddl(EXPORT_TABLES[name])).parquet(table_glob(data_dir, name))
+    reader = spark.readStream.schema(ddl(EXPORT_TABLES[name])).option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(table_glob(data_dir, name))
 
 
 def tag_topics(tables: Mapping[str, DataFrame]) -> DataFrame:

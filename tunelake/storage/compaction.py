@@ -13,8 +13,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def file_stats(table: Table) -> DataFrame:
     """Each ``partition`` with its number of data ``files`` and their ``bytes``."""
-    partition = F.col(table.partition_by).alias("partition")
-    return table.files().groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    files = table.files().withColumnRenamed(table.partition_by, "partition")
+    return files.groupBy("partition").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

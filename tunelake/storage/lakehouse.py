@@ -7,7 +7,8 @@ import uuid
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelake.schemas import ddl
 from tunelake.session import run_together
@@ -16,7 +17,11 @@ from tunelake.storage.scratch import scratch_folder
 from tunelake.storage.table import NULL_PARTITION, Table, TableSpec
 
 LAYERS = ("raw", "bronze", "silver", "gold")
+USER_BUCKETS_SETTING = "spark.tunelake.userBuckets"
+USER_BUCKETS = 16
+
 _SNAPSHOTS = "snapshots"
+_USER_BUCKETS_NOTE = "_user_buckets-"
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,20 @@ class Lakehouse:
         return cls(spark, str(scratch_folder(spark)), f"tunelake_{uuid.uuid4().hex[:12]}")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec.partition_by)
+        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec.partition_by, spec.sort_by)
+
+    def user_bucket(self) -> Column:
+        """The partition of the tables that keep all rows of a user together.
+
+        A change to a user rewrites their bucket, so `USER_BUCKETS_SETTING` should grow with the number of users.
+        It is read once, when the first such table is written, and then stays with the lakehouse.
+        """
+        root = SharedPath(self.spark, self.root)
+        if not root.children(_USER_BUCKETS_NOTE):
+            wanted = int(self.spark.conf.get(USER_BUCKETS_SETTING, str(USER_BUCKETS)))
+            (root / f"{_USER_BUCKETS_NOTE}{wanted}").make_folder()
+        buckets = int(root.children(_USER_BUCKETS_NOTE)[0].removeprefix(_USER_BUCKETS_NOTE))
+        return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -52,9 +70,13 @@ class Lakehouse:
         table.overwrite(rows)
         return table.read()
 
+    @property
+    def progress_folder(self) -> str:
+        return self.checkpoints or f"{self.root}/checkpoints"
+
     def checkpoint(self, spec: TableSpec) -> str:
         """Where the stream that feeds a table saves its progress."""
-        return f"{self.checkpoints or self.root + '/checkpoints'}/{spec.layer}/{spec.name}"
+        return f"{self.progress_folder}/{spec.layer}/{spec.name}"
 
     def sql_name(self, spec: TableSpec) -> str:
         return f"{self.name}_{spec.layer}.{spec.name}"
@@ -70,12 +92,29 @@ class Lakehouse:
         """Let SQL users see the tables' present rows under their names.
 
         A name is a view of an external table over exactly the present folders, so readers switch from one state
-        to the next in a single step. The entry before it stays for queries that are still running.
+        to the next in a single step. The entry before it stays for queries that are still running. The name of an
+        append-only table is an external table over all its loads, which ``spark.readStream.table`` can follow.
         """
         self.create_layers()
-        run_together(self.spark, *(partial(self._publish, spec) for spec in specs))
+        entries = (partial(self._publish_loads if spec.append_only else self._publish_view, spec) for spec in specs)
+        run_together(self.spark, *entries)
+
+    def _publish_loads(self, spec: TableSpec) -> None:
+        table, name, catalog = self.table(spec), self.sql_name(spec), self.spark.catalog
+        columns = table.snapshot().columns
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "VIEW":
+            self.spark.sql(f"DROP VIEW {name}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(str(table.path))}"
+        )
+        listed = self.spark.table(name).columns
+        added = {column: kind for column, kind in columns.items() if column not in listed}
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+        catalog.refreshTable(name)
 
-    def _publish(self, spec: TableSpec) -> None:
+    def _publish_view(self, spec: TableSpec) -> None:
         table = self.table(spec)
         now = table.snapshot()
         database, stem = f"{self.name}_{_SNAPSHOTS}", f"{spec.layer}_{spec.name}__"

@@ -53,6 +53,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def copy(self, target: SharedPath) -> None:
+        """Copy a folder of small files to a name that is still free, on any file system."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(self._fs, self._path, target._fs, target._path, False, self._spark._jsc.hadoopConfiguration())
+
     def rename(self, target: SharedPath) -> None:
         """Give a folder a name that is still free."""
         # If someone takes the name after the check, Hadoop moves this folder into theirs and reports success.

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,17 +22,26 @@ from tunelake.schemas import ddl
 from tunelake.storage.paths import SharedPath
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A stream takes a backlog of files in batches of about this size.
+BATCH_BYTES = 64 << 30
+
 _NOTE = "_snapshot.json"
 _FILE_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and layout. The partition column holds dates or integers."""
+    """A table's name and layout. The partition column holds dates or integers.
+
+    ``sort_by`` orders the rows within each file. An ``append_only`` table has no partitions and can be streamed.
+    """
 
     layer: str
     name: str
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
+    append_only: bool = False
 
 
 class Batch(NamedTuple):
@@ -43,12 +53,13 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table as of one load."""
+    """A table as of one load. ``marks`` are whatever highest values the writer of that load chose to record."""
 
     load: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] | None = None
 
 
 def in_partitions(name: str, partitions: Collection[Any]) -> Column:
@@ -61,13 +72,21 @@ def empty_like(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items())).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of Python values as a DataFrame of one partition, and so of one file when written."""
+    return spark.createDataFrame(rows, schema).repartition(1)
+
+
 class Table:
     """A folder of Parquet files that changes one whole write at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def snapshot(self) -> Snapshot:
         loads = [int(name.removeprefix("load=")) for name in self.path.children("load=")]
@@ -78,29 +97,45 @@ class Table:
     def exists(self) -> bool:
         return bool(self.path.children("load="))
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether this batch has been written, so that writing it again would change nothing."""
+        return batch.number <= self.snapshot().batches.get(batch.writer, -1)
+
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The rows as they are now, unaffected by later writes. Only the given partitions are even listed."""
         now = self._existing_snapshot()
         folders = now.folders if partitions is None else list(filter(_within(partitions), now.folders))
         return self._load("parquet", now.columns, folders)
 
+    def read_since(self, earlier: Snapshot) -> DataFrame:
+        """The present rows that were written after an earlier snapshot."""
+        now = self._existing_snapshot()
+        return self._load("parquet", now.columns, sorted(set(now.folders) - set(earlier.folders)))
+
+    def writes_per_partition(self) -> Counter[str]:
+        """For each partition, spelled as in its folder's name, the number of writes whose files make it up."""
+        return Counter(folder.rpartition("=")[2] for folder in self.snapshot().folders)
+
     def files(self) -> DataFrame:
         """The ``path``, ``length`` and partition of each data file of a partitioned table. None is opened."""
+        if not self.partition_by:
+            raise ValueError(f"files are listed and compacted by partition, and {self.path} has none")
         now = self._existing_snapshot()
         columns = {**_FILE_COLUMNS, self.partition_by: now.columns[self.partition_by]}
         return self._load("binaryFile", columns, now.folders).select("path", "length", self.partition_by)
 
     def read_stream(self) -> DataFrame:
         """The rows of an unpartitioned table that is only ever appended to, as a stream."""
-        return self.spark.readStream.schema(ddl(self._existing_snapshot().columns)).parquet(f"{self.path}/load=*")
+        reader = self.spark.readStream.schema(ddl(self._existing_snapshot().columns))
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{self.path}/load=*")
 
     def partitions_of(self, rows: DataFrame) -> set[Any]:
         """The partitions that rows fall in: at most one value per date or bucket."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, marks: dict[str, int] | None = None) -> None:
         """Add rows. New columns widen the table and are null in earlier rows."""
-        self._write(self._balanced(rows), batch, replaced=lambda folder: False)
+        self._write(self._balanced(rows), batch, replaced=lambda folder: False, marks=marks)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows. They may be computed from the table itself."""
@@ -120,6 +155,12 @@ class Table:
         stored = self.read(partitions) if partitions else rows.limit(0)
         self.replace(partitions, combine(stored, rows), batch)
 
+    def reset(self, state: Snapshot) -> None:
+        """Make the table consist of the folders and batches of a given snapshot, as one more write without rows."""
+        staging = self.path / f"_{uuid.uuid4().hex}"
+        staging.make_folder()
+        self._commit(staging, replace(state, load=self.snapshot().load + 1))
+
     def unused_folders(self) -> list[str]:
         """Folders whose rows were replaced. Nothing here deletes them, as a reader may still be at work."""
         now = self.snapshot()
@@ -146,13 +187,17 @@ class Table:
         """Give a small partition one file and spread a large one over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame, batch: Batch | None, replaced: Callable[[str], bool]) -> None:
+    def _write(
+        self, rows: DataFrame, batch: Batch | None, replaced: Callable[[str], bool], marks: dict[str, int] | None = None
+    ) -> None:
         now = self.snapshot()
         if batch and batch.number <= now.batches.get(batch.writer, -1):
             return
         kept = [folder for folder in now.folders if not replaced(folder)]
         columns = _widen(now.columns if kept else {}, dict(rows.dtypes))
         staging, load = self.path / f"_{uuid.uuid4().hex}", f"load={now.load + 1}"
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, *self.sort_by]))
         if self.partition_by:
             rows.write.partitionBy(self.partition_by).parquet(str(staging))
             added = [f"{load}/{name}" for name in staging.children(f"{self.partition_by}=")]
@@ -160,8 +205,11 @@ class Table:
             rows.write.parquet(str(staging))
             added = [load]
         batches = {**now.batches, batch.writer: batch.number} if batch else now.batches
-        (staging / _NOTE).write_text(json.dumps(asdict(Snapshot(now.load + 1, columns, kept + added, batches))))
-        staging.rename(self.path / load)
+        self._commit(staging, Snapshot(now.load + 1, columns, kept + added, batches, marks))
+
+    def _commit(self, staging: SharedPath, state: Snapshot) -> None:
+        (staging / _NOTE).write_text(json.dumps(asdict(state)))
+        staging.rename(self.path / f"load={state.load}")
 
 
 def _within(partitions: Collection[Any]) -> Callable[[str], bool]:

@@ -6,28 +6,22 @@ from collections.abc import Sequence
 from itertools import accumulate
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import without_keys
 from tunelake.schemas import POSITION
 from tunelake.storage.table import Batch, Table, in_partitions
 
-USER_BUCKETS = 16
 MAX_BROADCAST_HASHES = 2_000_000
 
 
-def user_bucket() -> Column:
-    """The partition of a table that keeps all rows of a user together."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-
-
 def read_user_days(table: Table, wanted: DataFrame) -> DataFrame:
-    """At least the stored rows of each user and date in ``wanted``, from a table that is partitioned by date.
+    """The stored rows of each user and date in ``wanted``, matched by hash, from a table partitioned by date.
 
-    A batch has most of its users on a day or two, and stragglers on many. The busy dates are read whole. The others
-    are thinned out while they are scanned, by a broadcast of at most `MAX_BROADCAST_HASHES` hashes, so that a few
-    late events do not drag weeks of rows into a shuffle.
+    A batch has most of its users on a day or two, and stragglers on many. The busy dates are joined in a shuffle. The
+    others are thinned out while they are scanned, by a broadcast of at most `MAX_BROADCAST_HASHES` hashes, so that a
+    few late events do not drag weeks of rows into that shuffle.
     """
     day = table.partition_by
     user_day = F.xxhash64("user_id", day)
@@ -35,8 +29,9 @@ def read_user_days(table: Table, wanted: DataFrame) -> DataFrame:
     sizes = dict(sorted(hashes.groupBy(day).count().collect(), key=itemgetter("count")))
     quiet = {value for value, so_far in zip(sizes, accumulate(sizes.values())) if so_far <= MAX_BROADCAST_HASHES}
     stragglers = F.broadcast(hashes.where(in_partitions(day, quiet)).select("_hash"))
-    thinned = table.read(quiet).join(stragglers, user_day == F.col("_hash"), "left_semi")
-    return table.read(sizes.keys() - quiet).union(thinned)
+    is_wanted = user_day == F.col("_hash")
+    busy = table.read(sizes.keys() - quiet).join(hashes.select("_hash"), is_wanted, "left_semi")
+    return busy.union(table.read(quiet).join(stragglers, is_wanted, "left_semi"))
 
 
 def exchange_rows(table: Table, outdated: DataFrame, rows: DataFrame, keys: Sequence[str], batch: Batch) -> None:
@@ -55,16 +50,24 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 def append_unseen(table: Table, events: DataFrame, batch: Batch | None, keys: Sequence[str] = POSITION) -> None:
     """Append those events of one topic whose keys the table does not hold yet.
 
-    Only stored rows within the new offsets of their partition can collide. Parquet statistics skip the other
-    files, and in normal operation no row is left, so the events are written without a shuffle.
+    The table's marks are the highest offset of each broker partition. In normal operation all events lie beyond
+    them, so no stored file is even listed and nothing is shuffled. Otherwise only the overlapping offsets are read.
     """
-    spans = events.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset"))
+    now = table.snapshot()
+    marks = now.marks
+    if marks is None:
+        marks = {str(partition): last for partition, _, last in _offset_spans(table.read())} if now.load else {}
+    spans = _offset_spans(events)
     overlaps = [
         f"(kafka_partition = {partition} AND kafka_offset >= {first} AND kafka_offset <= {last})"
-        for partition, first, last in (spans.collect() if table.exists() else [])
+        for partition, first, last in spans
+        if first <= marks.get(str(partition), first - 1)
     ]
     if overlaps:
-        held = table.read().where(" OR ".join(overlaps)).select(*keys)
-        if held.count():
-            events = events.join(held, list(keys), "left_anti")
-    table.append(events, batch)
+        events = events.join(table.read().where(" OR ".join(overlaps)).select(*keys), list(keys), "left_anti")
+    reached = {str(partition): max(last, marks.get(str(partition), last)) for partition, _, last in spans}
+    table.append(events, batch, marks | reached)
+
+
+def _offset_spans(events: DataFrame) -> list[Row]:
+    return events.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset")).collect()

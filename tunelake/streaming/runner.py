@@ -3,22 +3,41 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.storage.lakehouse import Lakehouse
-from tunelake.storage.scratch import cached
+from tunelake.storage.scratch import cached, temporary_copies
 from tunelake.storage.table import Batch, TableSpec
 
 log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+STATUS_SCHEMA = "stream_name string, state string, message string, duration_ms bigint, error string"
+
+
+class StreamStatus(NamedTuple):
+    """How a stream ended, as it tells itself, and how long it was waited for."""
+
+    name: str
+    message: str
+    duration_ms: int
+    failure: StreamingQueryException | None
+
+    def as_row(self) -> tuple[str, str, str, int, str | None]:
+        """The values of the `STATUS_SCHEMA`."""
+        state, error = ("failed", str(self.failure)) if self.failure else ("finished", None)
+        return self.name, state, self.message, self.duration_ms, error
+
 
 def start_stream(
     lake: Lakehouse,
@@ -26,6 +45,7 @@ def start_stream(
     stream: DataFrame,
     handle: BatchHandler,
     *,
+    name: str | None = None,
     every: str | None = None,
     output_mode: str = "append",
     cache: bool = False,
@@ -35,32 +55,48 @@ def start_stream(
     The stream takes what is available and ends, unless ``every`` gives an interval such as '30 seconds'. Batches
     carry the id that Spark keeps with the saved progress. So a batch that is delivered again after a crash is
     recognised, while a stream that lost its progress and counts from 0 again is not mistaken for the old one.
-    ``cache`` is for batches that are costly to compute and read more than once.
+    ``cache`` is for batches that are costly to compute and read more than once. The copies that a batch
+    materializes are released when it ends. Within the lakehouse, a stream is named like its target by default.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows) if cache else nullcontext():
+        with temporary_copies(), cached(rows) if cache else nullcontext():
             handle(rows, Batch(query_id, number))
 
-    writer = stream.writeStream.queryName(lake.sql_name(target)).outputMode(output_mode).foreachBatch(on_batch)
+    full_name = f"{lake.name}.{name}" if name else f"{lake.name}.{target.layer}.{target.name}"
+    writer = stream.writeStream.queryName(full_name).outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", lake.checkpoint(target)).start()
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait until every stream has ended and log its status. One failure does not cut the others short."""
-    failures = []
-    for query in queries:
+def wait_for(*queries: StreamingQuery) -> list[StreamStatus]:
+    """Wait until every stream has ended, well or not, and log and return their statuses."""
+    began = time.monotonic()
+
+    def status(query: StreamingQuery) -> StreamStatus:
+        failure = None
         try:
             query.awaitTermination()
-        except StreamingQueryException as failure:
-            failures.append(failure)
-        if log.isEnabledFor(logging.INFO):
-            last = query.lastProgress
-            log.info("stream %s: %s after batch %s", query.name, query.status["message"], last and last["batchId"])
-    if failures:
-        raise failures[0]
+        except StreamingQueryException as error:
+            failure = error
+        message, waited_ms = query.status["message"], int(1000 * (time.monotonic() - began))
+        log.log(logging.ERROR if failure else logging.INFO, "stream %s after %s ms: %s", query.name, waited_ms, message)
+        return StreamStatus(query.name.partition(".")[2], message, waited_ms, failure)
+
+    with ThreadPoolExecutor(max(len(queries), 1)) as pool:
+        return list(pool.map(status, queries))
+
+
+def raise_first_failure(statuses: Iterable[StreamStatus]) -> None:
+    for status in statuses:
+        if status.failure:
+            raise status.failure
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Wait until every stream has ended, and only then raise a failure, so that it does not cut the others short."""
+    raise_first_failure(wait_for(*queries))
 
 
 def shifted(days: Iterable[date], *offsets: int) -> set[date]:

@@ -1,4 +1,8 @@
-"""One row per user with the latest known level and place, from all four topics."""
+"""One row per user with the latest known level and place, from all four topics.
+
+A batch appends one partial row for each of its users, and reading folds them, so a batch costs what it holds and
+not what the table holds. A bucket is folded for good once it is made up of `MAX_WRITES` writes.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +19,10 @@ from tunelake.sources.export import read_table, tag_topics
 from tunelake.sources.replay import replay_together
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import Batch, TableSpec
-from tunelake.storage.upserts import user_bucket
 from tunelake.streaming.runner import finish, start_stream
 
-USER_STATE = TableSpec("gold", "user_state", partition_by="user_bucket")
+USER_STATE = TableSpec("gold", "user_state", partition_by="user_bucket", sort_by=("user_id",))
+MAX_WRITES = 32
 
 
 def _stamped(*values: str) -> Column:
@@ -26,15 +30,11 @@ def _stamped(*values: str) -> Column:
     return F.struct("ts", "topic", *POSITION, *values)
 
 
-def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy("user_id", "user_bucket")
-        .agg(
-            F.sum("events").alias("events"),
-            F.min("first_ts").alias("first_ts"),
-            *(F.max(name).alias(name) for name in ("last_event", "last_level", "last_place")),
-        )
+def _folded(states: DataFrame) -> DataFrame:
+    return states.groupBy("user_id", "user_bucket").agg(
+        F.sum("events").alias("events"),
+        F.min("first_ts").alias("first_ts"),
+        *(F.max(name).alias(name) for name in ("last_event", "last_level", "last_place")),
     )
 
 
@@ -43,7 +43,7 @@ def start_user_state(lake: Lakehouse, streams: Mapping[str, DataFrame], every: s
     events = tag_topics(streams).where(timed("user_id"))
     states = events.select(
         "user_id",
-        user_bucket().alias("user_bucket"),
+        lake.user_bucket().alias("user_bucket"),
         F.lit(1).cast("bigint").alias("events"),
         F.col("ts").alias("first_ts"),
         _stamped().alias("last_event"),
@@ -52,14 +52,16 @@ def start_user_state(lake: Lakehouse, streams: Mapping[str, DataFrame], every: s
     )
 
     def fold_in(rows: DataFrame, batch: Batch) -> None:
-        lake.table(USER_STATE).merge(rows, _combine, batch)
+        table = lake.table(USER_STATE)
+        crowded = [bucket for bucket, writes in table.writes_per_partition().items() if writes >= MAX_WRITES]
+        table.replace(crowded, _folded(table.read(crowded).unionByName(rows) if crowded else rows), batch)
 
     return start_stream(lake, USER_STATE, states, fold_in, every=every)
 
 
 def read_user_state(lake: Lakehouse) -> DataFrame:
     """The state table without the stamps that only serve to merge late events."""
-    return lake.read(USER_STATE).select(
+    return _folded(lake.read(USER_STATE)).select(
         "user_id",
         "events",
         F.timestamp_millis("first_ts").alias("first_seen"),

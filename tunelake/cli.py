@@ -16,6 +16,7 @@ from tunelake.layers.tracks import load_playable_tracks
 from tunelake.layers.user_agents import load_user_agents
 from tunelake.plans.fact_upkeep import rebuild_dates
 from tunelake.plans.medallion import RunSettings, count_rows, import_history, publish_layers, run_medallion
+from tunelake.plans.recovery import back_up, restore, validate_layers
 from tunelake.quality.star_audit import stale_user_keys
 from tunelake.schemas import LISTENS
 from tunelake.session import build_session
@@ -23,6 +24,8 @@ from tunelake.sources.broker import Broker, FileBroker, KafkaBroker
 from tunelake.storage.compaction import compact
 from tunelake.storage.lakehouse import Lakehouse
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 
@@ -37,7 +40,7 @@ def _lake(arguments: Arguments) -> Lakehouse:
 def _broker(arguments: Arguments) -> Broker | None:
     if arguments.kafka:
         return KafkaBroker(arguments.kafka)
-    return FileBroker(arguments.messages) if arguments.messages else None
+    return FileBroker(arguments.messages, expires=arguments.expiring) if arguments.messages else None
 
 
 def run(arguments: Arguments) -> None:
@@ -49,9 +52,26 @@ def run(arguments: Arguments) -> None:
         grow_calendar=arguments.grow_calendar,
         clean_song_artists=arguments.clean_song_artists,
     )
+    if not arguments.grow_calendar:
+        log.warning("listens after %s stay out of the wide view; --grow-calendar adds them", settings.calendar.last_day)
     run_medallion(_lake(arguments), settings)
 
 
+def backup(arguments: Arguments) -> None:
+    """Between runs, copy the saved progress of all streams and note the state of all tables."""
+    back_up(_lake(arguments), arguments.folder)
+
+
+def recover(arguments: Arguments) -> None:
+    """Restore lost progress from a backup; the next run then redoes what came after it."""
+    restore(_lake(arguments), arguments.folder)
+
+
+def verify(arguments: Arguments) -> None:
+    """Fail unless raw and bronze hold each position once and each user has one current version."""
+    validate_layers(_lake(arguments))
+
+
 def follow(arguments: Arguments) -> None:
     """Keep ingesting the four topics into the raw layer until a stream fails or the process is stopped."""
     lake = _lake(arguments)
@@ -133,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
         source = added.add_mutually_exclusive_group(required=required)
         source.add_argument("--kafka", help="bootstrap servers of a Kafka cluster")
         source.add_argument("--messages", help="folder or pattern of Parquet files with broker messages")
+        added.add_argument("--expiring", action="store_true", help="go on if retention deletes an unread message file")
         return added
 
     scheduled = with_broker(command("run", run), required=False)
@@ -147,6 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
     track_files.add_argument("--listen-counts", required=True, help="tab-separated file, gzipped or not")
     command("agents", agents).add_argument("file")
     command("backfill", backfill).add_argument("dates", nargs="*", type=date.fromisoformat)
+    command("backup", backup).add_argument("folder")
+    command("restore", recover).add_argument("folder")
+    command("validate", verify)
     command("compact", merge_files)
     command("counts", counts)
     command("sql", sql).add_argument("query")

@@ -32,7 +32,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     # Junk made up for the test.
     junk = [prose(rng, 400, vocabulary=30).upper().replace(" ", "$$$ ") for _ in range(30)]
     planted = [clean[0], edited(rng, clean[1], 2), f"{before}.{passage}", f"{passage},{after}", f"{leaky} {item}"]
-    write_tables(spark, tmp_path, [*clean, *planted, *junk], [*((at, 1) for at in range(100)), *[(130, 0)] * 40], [item])
+    labels = [*((at, 1) for at in range(100)), *[(130, 0)] * 40]
+    write_tables(spark, tmp_path, [*clean, *planted, *junk], labels, [item])
     result = decode_tokens(run(spark, str(tmp_path)), tokenizer_file(BYTE_BPE))
     expected = [*enumerate(clean), (102, f"{before}."), (103, f",{after}")]
     assert in_id_order(result, "doc_id", "decoded", "n_chars") == [(*row, len(row[1])) for row in expected]

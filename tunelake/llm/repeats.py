@@ -4,6 +4,9 @@ The aim is that of Lee et al., "Deduplicating Training Data Makes Language Model
 the corpus down to the stretches of tied suffixes. A stretch with an exact copy is repeated throughout. The others
 share only a part, as at the edge of a quoted passage: all their suffixes are sorted by a whole window's bytes, and
 equal neighbours are the repeats. So the spans are exact to the byte.
+
+What is carried back to the documents are the windows found *unique*, to be taken out of their tied stretches. Those
+have one owner each, whereas telling all copies of a passage about it would be a join on a hot key.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_div
@@ -23,6 +26,7 @@ from tunelake.llm.suffix_index import DEPTH, STRETCH, SuffixIndex
 from tunelake.llm.tasks import Batches, as_bytes, batch_of
 from tunelake.llm.words import joined, offsets_of, ramps
 from tunelake.operators.joins import lookup
+from tunelake.operators.partitions import shuffle_partitions
 from tunelake.storage.scratch import copy_folder, materialize
 
 # A group of more distinct stretches than this is divided before it is sorted.
@@ -32,7 +36,7 @@ MAX_SORTED_STRETCHES = 512
 DIVISOR = 13
 
 _WINDOWS_PER_SORT = 1 << 11
-_SPAN_SCHEMA = "key bigint, start bigint, end bigint"
+_RUN = ("key", "start", "windows")
 
 
 def find_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
@@ -70,42 +74,65 @@ def _index_and_match(texts: DataFrame, length: int, batches: int) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, index: SuffixIndex) -> DataFrame:
     """``key`` and ``spans`` of each document with repeats, given an index and all the `Corpus.texts` added to it."""
-    ties = index.tied_suffixes().select(F.xxhash64("prefix").alias("group"), *STRETCH, F.lit(0).alias("origin"))
+    ties = index.tied_suffixes().select(F.xxhash64("prefix").alias("group"), *STRETCH)
+    ties = ties.withColumns({"origin": F.lit(0), "is_copied": F.lit(False)})
     sources = texts.select("key", F.lit(0).alias("origin"), "text")
-    spans = _settle(ties, sources, index.length, index.length - DEPTH + 1)
+    unique = _unique_windows(ties, sources, index.length, index.length - DEPTH + 1)
+    spans = _covered_bytes(ties.select(*_RUN), unique, index.length)
     given_twice = texts.where((F.col("rows") > 1) & (F.octet_length("text") >= index.length))
     return merged_spans(spans.union(given_twice.select("key", F.lit(0), F.octet_length("text"))))
 
 
+def _covered_bytes(tied: DataFrame, unique: DataFrame, length: int) -> DataFrame:
+    """The spans of the windows that are tied and not unique, by a sweep over the ends of both kinds of run."""
+    start, weight = F.col("start"), F.col("weight")
+    steps = ((start, weight), (start + F.col("windows"), -weight))
+    ends = (F.struct(at.alias("at"), by.alias("by")) for at, by in steps)
+    runs = tied.withColumn("weight", F.lit(1)).union(unique.withColumn("weight", F.lit(-1)))
+    changes = runs.repartition("key").distinct().select("key", F.inline(F.array(*ends)))
+    in_order = Window.partitionBy("key").orderBy("at")
+    return (
+        changes.groupBy("key", "at")
+        .agg(F.sum("by").alias("by"))
+        .where(F.col("by") != 0)
+        .withColumn("end", F.lead("at").over(in_order) + length - 1)
+        .where(F.col("by") > 0)
+        .select("key", F.col("at").alias("start"), "end")
+    )
+
+
 @stored
-def _settle(stretches: DataFrame, sources: DataFrame, length: int, width: int) -> DataFrame:
-    """The repeated spans among stretches of at most ``width`` windows. Equal windows are always in one ``group``.
+def _unique_windows(stretches: DataFrame, sources: DataFrame, length: int, width: int) -> DataFrame:
+    """The runs of windows without an equal, in stretches of up to ``width``. Equal ones are always in one ``group``.
 
-    A stretch's bytes are in the ``text`` of the source with its ``key`` that begins at its byte ``origin``.
+    A stretch's bytes are in the ``text`` of the source with its ``key`` that begins at its byte ``origin``. One
+    that ``is_copied`` stands for further copies of itself.
     """
-    is_copied = (F.min("key") < F.max("key")) | (F.min("start") < F.max("start"))
-    variants = materialize(
-        stretches.groupBy("group", "digest", "windows", "lead").agg(
-            is_copied.alias("is_copied"),
-            F.min("key").alias("key"),
-            *(F.min_by(name, "key").alias(name) for name in ("start", "origin")),
-        )
+    in_two_places = (F.min("key") < F.max("key")) | (F.min("start") < F.max("start"))
+    variants = stretches.groupBy("group", "digest", "windows", "lead").agg(
+        (in_two_places | F.bool_or("is_copied")).alias("is_copied"),
+        F.min("key").alias("key"),
+        *(F.min_by(name, "key").alias(name) for name in ("start", "origin")),
     )
-    copied = stretches.join(variants.where("is_copied"), ["group", "digest"], "left_semi")
-    spans = copied.select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
     if width == 1:
-        return spans
+        return variants.where(~F.col("is_copied")).select(*_RUN)
 
-    groups = variants.groupBy("group").agg(F.count("*").alias("size"), F.bool_and("is_copied").alias("is_settled"))
-    undecided = lookup(variants, groups.where((F.col("size") > 1) & ~F.col("is_settled")), ["group"])
+    variants = materialize(variants)
+    groups = variants.groupBy("group").agg(
+        F.count("*").alias("size"), F.bool_and("is_copied").alias("is_settled"), *(F.min(n).alias(n) for n in _RUN)
+    )
+    groups, is_alone = groups.where(~F.col("is_settled")), F.col("size") == 1
+    undecided = lookup(variants, groups.where(~is_alone).select("group", "size"), ["group"])
     undecided = materialize(_with_bytes(undecided, sources, length))
     is_crowded = F.col("size") > MAX_SORTED_STRETCHES
-    spans = spans.union(_equal_neighbours(undecided.where(~is_crowded), length))
+    unique = groups.where(is_alone).select(*_RUN).union(_sorted_out(undecided.where(~is_crowded), length))
     crowded = undecided.where(is_crowded).withColumnRenamed("start", "origin")
     if crowded.isEmpty():
-        return spans
+        return unique
     narrower = -(-width // DIVISOR)
-    return spans.union(_settle(_divided(crowded, length, narrower), crowded, length, narrower))
+    # Crowded stretches are nearly equal and so take few files, but each becomes many rows.
+    parts = _divided(crowded.repartition(shuffle_partitions(crowded)), length, narrower)
+    return unique.union(_unique_windows(parts, crowded, length, narrower))
 
 
 def _with_bytes(stretches: DataFrame, sources: DataFrame, length: int) -> DataFrame:
@@ -120,13 +147,10 @@ def _with_bytes(stretches: DataFrame, sources: DataFrame, length: int) -> DataFr
             excerpts = pa.array([texts[source][low:high] for source, low, high in places], pa.binary())
             yield batch_of(batch["key"].take(row), start, windows, *others, excerpts)
 
-    wanted = F.collect_list(F.struct("start", "windows", "lead", "group", "size")).alias("wanted")
+    wanted = F.collect_list(F.struct("start", "windows", "lead", "group", "size", "is_copied")).alias("wanted")
     requests = stretches.groupBy("key", "origin").agg(wanted).hint("shuffle_hash")
-    return (
-        sources.select("key", "origin", "text")
-        .join(requests, ["key", "origin"])
-        .mapInArrow(excerpt, "key bigint, start int, windows int, lead int, group bigint, size bigint, text binary")
-    )
+    schema = "key bigint, start int, windows int, lead int, group bigint, size bigint, is_copied boolean, text binary"
+    return sources.select("key", "origin", "text").join(requests, ["key", "origin"]).mapInArrow(excerpt, schema)
 
 
 def _divided(stretches: DataFrame, length: int, width: int) -> DataFrame:
@@ -148,11 +172,12 @@ def _divided(stretches: DataFrame, length: int, width: int) -> DataFrame:
         (lead - first).alias("lead"),
         F.xxhash64(F.substring("text", first + 1, last - first + length)).alias("digest"),
         "origin",
+        "is_copied",
     )
 
 
-def _equal_neighbours(stretches: DataFrame, length: int) -> DataFrame:
-    """Sort the suffixes of each group by their first ``length`` bytes; return the spans of those that are equal."""
+def _sorted_out(stretches: DataFrame, length: int) -> DataFrame:
+    """Sort the suffixes of each group by their first ``length`` bytes; return the runs without an equal neighbour."""
 
     def scan(batches: Batches) -> Batches:
         for batch in batches:
@@ -160,15 +185,15 @@ def _equal_neighbours(stretches: DataFrame, length: int) -> DataFrame:
             group_offsets = offsets_of(batch["members"].value_lengths().to_numpy())
             before = offsets_of(members.field("windows").to_numpy())[group_offsets[:-1]]
             cuts = group_offsets[np.flatnonzero(np.diff(before // _WINDOWS_PER_SORT, prepend=-1))]
-            found = [_repeated_windows(members[low:high], length) for low, high in pairwise([*cuts, len(members)])]
+            found = [_unmatched_runs(members[low:high], length) for low, high in pairwise([*cuts, len(members)])]
             yield batch_of(*np.concatenate(found, axis=1))
 
-    members = F.collect_list(F.struct("key", "start", "windows", "text")).alias("members")
-    return stretches.groupBy("group").agg(members).select("members").mapInArrow(scan, _SPAN_SCHEMA)
+    groups = stretches.groupBy("group").agg(F.collect_list(F.struct(*_RUN, "is_copied", "text")).alias("members"))
+    return groups.select("members").mapInArrow(scan, "key bigint, start bigint, windows bigint")
 
 
-def _repeated_windows(members: pa.StructArray, length: int) -> np.ndarray:
-    """Keys, starts and ends of the runs of windows that have an equal among these stretches."""
+def _unmatched_runs(members: pa.StructArray, length: int) -> np.ndarray:
+    """Keys, starts and lengths of the runs of windows that have no equal among these stretches or their copies."""
     key, start, windows = (members.field(name).to_numpy() for name in ("key", "start", "windows"))
     data, offsets = joined(members.field("text"))
     member, shift = np.repeat(np.arange(len(members)), windows), ramps(windows)
@@ -177,8 +202,9 @@ def _repeated_windows(members: pa.StructArray, length: int) -> np.ndarray:
     order = np.argsort(suffixes, kind="stable")
     in_order = suffixes[order]
     equal = np.flatnonzero(in_order[1:] == in_order[:-1])
-    repeated = np.union1d(order[equal], order[equal + 1])
-    place = repeated + member[repeated]
-    opens, closes = repeated[np.diff(place, prepend=-2) > 1], repeated[np.diff(place, append=1 << 62) > 1]
-    starts = start[member] + shift
-    return np.stack([key[member[opens]], starts[opens], starts[closes] + length])
+    is_repeated = members.field("is_copied").to_numpy(zero_copy_only=False)[member]
+    is_repeated[order[equal]] = is_repeated[order[equal + 1]] = True
+    unique = np.flatnonzero(~is_repeated)
+    place = unique + member[unique]
+    opens, closes = unique[np.diff(place, prepend=-2) > 1], unique[np.diff(place, append=1 << 62) > 1]
+    return np.stack([key[member[opens]], start[member[opens]] + shift[opens], closes - opens + 1])

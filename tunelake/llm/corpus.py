@@ -108,14 +108,17 @@ class Corpus:
 
     def attach(self, results: DataFrame) -> DataFrame:
         """The input rows with the other columns of ``results``, which has at most one row per ``key``."""
-        results = results.withColumnRenamed("key", self._key)
-        replaced = [name for name in results.columns if name != self._key]
-        return self._docs.drop(*replaced).join(results, self._key, "left").drop(self._key)
+        replaced = [name for name in results.columns if name != "key"]
+        return self._joined(self._docs.drop(*replaced), results, "left")
 
     def without(self, keys: DataFrame, once: bool = False) -> DataFrame:
         """The input rows, unchanged, whose ``key`` is not among these; with ``once``, one row of each document."""
-        docs = self._single_rows if once else self._docs
-        return docs.join(keys.select(F.col("key").alias(self._key)), self._key, "left_anti").drop(self._key)
+        return self._joined(self._single_rows if once else self._docs, keys.select("key"), "left_anti")
+
+    def _joined(self, docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
+        """A hash join at every size: results grow with the corpus, and a merge join would sort all the texts."""
+        results = results.withColumnRenamed("key", self._key).hint("shuffle_hash")
+        return docs.join(results, self._key, how).drop(self._key)
 
 
 @stored

@@ -31,19 +31,23 @@ REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 40
 
 
-def encode_texts(docs: DataFrame, model: Path) -> DataFrame:
+def encode_texts(docs: DataFrame, model: Path, decode_into: str | None = None) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``. A special token's string gives its id; none is added.
 
+    ``decode_into`` names a further column for the ids decoded again, which spares `decode_tokens` its own workers.
+
     A null or empty text has no ids, and bytes that are no UTF-8 count as U+FFFD. Rows are encoded one by one, so
-    repeated rows, null ids and empty tables pass through. A column named ``token_ids`` is replaced.
+    repeated rows, null ids and empty tables pass through. The results replace columns of the same name.
     """
-    encoder = once_per_worker(docs.sparkSession, Encoder, _checked(model))
+    tables = once_per_worker(docs.sparkSession, lambda file: (Encoder(file), _vocabulary(file)), _checked(model))
 
     def encode(piece: pa.RecordBatch) -> list[pa.Array]:
-        rows = [encoder().encode(text.decode(errors="replace")) for text in as_bytes(piece["text"])]
-        return [lists_of(np.frombuffer(b"".join(rows), dtype=np.int32), offsets_of([len(row) // 4 for row in rows]))]
+        encoder, strings = tables()
+        rows = [encoder.encode(text.decode(errors="replace")) for text in as_bytes(piece["text"])]
+        ids = lists_of(np.frombuffer(b"".join(rows), dtype=np.int32), offsets_of([len(row) // 4 for row in rows]))
+        return [ids, _concatenated(strings, ids)] if decode_into else [ids]
 
-    return with_computed(docs, "token_ids array<int>", encode)
+    return with_computed(docs, "token_ids array<int>" + (f", {decode_into} string" if decode_into else ""), encode)
 
 
 def decode_tokens(rows: DataFrame, model: Path, into: str = "decoded") -> DataFrame:
@@ -51,16 +55,15 @@ def decode_tokens(rows: DataFrame, model: Path, into: str = "decoded") -> DataFr
 
     Null gives an empty text, null and unknown ids give nothing, and bytes that are no UTF-8 become U+FFFD.
     """
-    vocabulary = once_per_worker(rows.sparkSession, _vocabulary, _checked(model))
+    strings = once_per_worker(rows.sparkSession, _vocabulary, _checked(model))
+    return with_computed(rows, f"{into} string", lambda piece: [_concatenated(strings(), piece["token_ids"])])
 
-    def decode(piece: pa.RecordBatch) -> list[pa.Array]:
-        strings, lists = vocabulary(), piece["token_ids"]
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        parts = strings.take(np.where((ids >= 0) & (ids < len(strings)), ids, len(strings) - 1))
-        joined = pc.binary_join(lists_of(parts, offsets_of(lists.value_lengths().fill_null(0).to_numpy())), b"")
-        return [pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())]
 
-    return with_computed(rows, f"{into} string", decode)
+def _concatenated(strings: pa.Array, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    parts = strings.take(np.where((ids >= 0) & (ids < len(strings)), ids, len(strings) - 1))
+    joined = pc.binary_join(lists_of(parts, offsets_of(lists.value_lengths().fill_null(0).to_numpy())), b"")
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 class Encoder(dict[str, bytes]):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm.bpe import decode_tokens, encode_texts
+from tunelake.llm.bpe import encode_texts
 from tunelake.llm.corpus import read_corpus_table, whole_text
 from tunelake.llm.decontamination import find_contamination, word_count
 from tunelake.llm.language_model import score_documents
@@ -108,11 +108,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again; report digests of the ids and of the text."""
-    model = tokenizer_file(BYTE_BPE)
-    encoded = encode_texts(spread(_documents(spark, data_dir)), model).select("doc_id", "token_ids")
-    return decode_tokens(encoded, model).select(
+    return encode_texts(spread(_documents(spark, data_dir)), tokenizer_file(BYTE_BPE), decode_into="text").select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _list_sha256(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -12,19 +12,20 @@ from tests.support.compare import assert_same, rows_of, run_sql
 from tunelake.expected import expected_sql
 from tunelake.llm import search
 from tunelake.llm.queries import nearest_embeddings
-from tunelake.llm.search import BLOCK_ROWS, NO_SCORE, BlockIndex, quantised, top_matches
+from tunelake.llm.search import BLOCK_ROWS, MAX_SCORE, NO_SCORE, BlockIndex, quantised, top_matches
 
 
 def brute_force(vectors, query_ids, k=5):
     rows = []
     for query in query_ids:
-        scores = [(-sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in vectors]
+        products = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors}
+        scores = [(-max(min(product, MAX_SCORE), -MAX_SCORE), other) for other, product in products.items()]
         best = sorted(pair for pair in scores if pair[1] != query)[:k]
         rows += [(query, rank, other, -score) for rank, (score, other) in enumerate(best, 1)]
     return sorted(rows)
 
 
-@pytest.mark.parametrize("largest", [1, 300, 700_000_000])
+@pytest.mark.parametrize("largest", [1, 300, 700_000_000, 4_000_000_000])
 def test_many_segments_with_ties_ragged_and_huge_vectors_equal_brute_force(spark, monkeypatch, largest):
     monkeypatch.setattr(search, "SEGMENT_ROWS", 200)
     monkeypatch.setattr(search, "QUERY_GROUP_ROWS", 30)
@@ -38,11 +39,12 @@ def test_many_segments_with_ties_ragged_and_huge_vectors_equal_brute_force(spark
 
 def test_unusable_and_repeated_rows_and_empty_tables(spark):
     given = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [-1.0]), (2, [9.0]), (None, [1.0]), (3, None)]
-    given += [(4, [1.0, None]), (5, [math.nan]), (6, [math.inf]), (7, [3e38]), (8, [1e9])]
+    given += [(4, [1.0, None]), (5, [math.nan]), (6, [math.inf]), (7, [3e38]), (8, [1e9]), (9, [-1e9])]
     rows = spark.createDataFrame(given, "vec_id bigint, vector array<float>").withColumns(
         {"vector": quantised(F.col("vector")), "score": F.lit("mine"), "segment": F.lit("mine"), "floor": F.lit(9)}
     )
-    assert sorted(rows_of(top_matches(rows, rows))) == brute_force({0: [256, -1], 1: [128, 128], 2: [-256]}, range(3))
+    usable = {0: [256, -1], 1: [128, 128], 2: [-256], 8: [256 * 10**9], 9: [-256 * 10**9]}
+    assert sorted(rows_of(top_matches(rows, rows))) == brute_force(usable, usable)
     assert top_matches(rows, rows.limit(0)).count() == top_matches(rows.limit(0), rows).count() == 0
 
 

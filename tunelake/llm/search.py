@@ -30,13 +30,13 @@ BLOCK_ROWS = 16
 # All queries of a task advance together, each by this many of its own best blocks, between two checks of the bound.
 BLOCKS_PER_STEP = 4
 
-NO_SCORE = -(1 << 63)
+NO_SCORE, MAX_SCORE = -(1 << 63), (1 << 63) - 1
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
     """Each component x as floor(scale * x); null where x is null, not finite or too large for that."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**62, F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
 
 
 @stored
@@ -45,8 +45,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
     Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. No query matches its own id,
     and ties go to the smaller id. A shorter vector counts as padded with zeros. A row takes no part if its id, its
-    vector or a component is null, or if its squared length reaches 2**62, where scores could overflow. Of rows with
-    one id, the least usable vector stands for all. Without queries or vectors there are no rows.
+    vector or a component is null, and a score beyond 64 bits counts as the nearest that fits. Of rows with one id,
+    the least usable vector stands for all. Without queries or vectors there are no rows.
     """
     segments, segment_count = _grouped(_usable(vectors), "segment", SEGMENT_ROWS)
     queries = _usable(queries)
@@ -61,8 +61,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
-    sound = typed.where(F.isnotnull("vec_id") & (squared_length < 2.0**62))
+    sound = typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x > NO_SCORE))
     return materialize(sound.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
@@ -122,12 +121,21 @@ class BlockIndex:
         members = order[places.clip(max=len(order) - 1)]
         self._is_filled, self._ids, self._forward = places < len(order), ids[members], matrix[members]
         self._maxima = np.hstack([self._forward.max(axis=1), (-self._forward).max(axis=1)]).astype(np.float64)
+        self._largest = self._maxima.max()
         self.scored_blocks = 0
 
     def _bounds(self, queries: np.ndarray) -> np.ndarray:
         """Per query and block, a number that no score exceeds, with room for the rounding of very large values."""
         weights = np.hstack([queries.clip(min=0), (-queries).clip(min=0)]).astype(np.float64)
-        return weights @ (self._maxima + np.abs(self._maxima) * 1e-9).T
+        return (weights @ (self._maxima + np.abs(self._maxima) * 1e-9).T).clip(min=NO_SCORE)
+
+    def _scores(self, queries: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Each query's scores in its blocks. Integers wrap around, so they are exact whenever the result fits."""
+        scores = np.einsum("qbrt,qt->qbr", self._forward[blocks], queries)
+        if self._largest * np.abs(queries).sum(axis=1, dtype=np.float64).max() >= MAX_SCORE:
+            rough = np.einsum("qbrt,qt->qbr", self._forward[blocks], queries, dtype=np.float64)
+            scores = np.select([rough >= MAX_SCORE, rough <= -MAX_SCORE], [MAX_SCORE, -MAX_SCORE], scores)
+        return scores.reshape(len(queries), -1)
 
     def search(self, queries: pa.StructArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, vector ids and scores of each query's best ``k`` that reach its ``floor``."""
@@ -143,7 +151,7 @@ class BlockIndex:
                 break
             blocks = by_bound[going, step : step + BLOCKS_PER_STEP]
             self.scored_blocks += blocks.size
-            scores = np.einsum("qbrt,qt->qbr", self._forward[blocks], weights[going]).reshape(len(going), -1)
+            scores = self._scores(weights[going], blocks)
             ids, is_filled = (table[blocks].reshape(scores.shape) for table in (self._ids, self._is_filled))
             enters = is_filled & (ids != query_ids[going, None]) & (scores >= kth[going, None])
             gained = enters.any(axis=1)

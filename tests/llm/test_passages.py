@@ -89,6 +89,9 @@ def test_report_lies_between_exact_bounds_on_the_sample(spark, data_root):
             holders = [first.setdefault(tuple(words[at : at + size]), number) for at in range(len(words) - size + 1)]
             yield min(holders, default=number) < number
 
-    report = in_id_order(copied_passages(spark, str(data_root / "sf0.01")), "n_removed_words")
+    columns = ("n_removed_words", "source_doc_ids", "shares_passage")
+    report, sources, shares = zip(*in_id_order(copied_passages(spark, str(data_root / "sf0.01")), *columns))
+    copied_from = set().union(*sources)
+    assert list(shares) == [lost > 0 or number in copied_from for number, lost in enumerate(report)]
     assert all(must <= bool(lost) <= may for must, lost, may in zip(repeats_earlier(50), report, repeats_earlier(10)))
     assert 50 < sum(map(bool, report)) < 500

@@ -61,14 +61,15 @@ def find_passages(docs: DataFrame, sensitivity: Sensitivity = Sensitivity()) ->
     """Add the ``passages`` that a document repeats from earlier ones, and ``spans``, the runs of words they cover.
 
     A passage has ``start`` and ``end`` in words, ``source_id``, ``source_start``, ``source_end`` and ``edits``. The
-    first document with a passage keeps it, and repeats within one document do not count.
+    first document with a passage keeps it, and its ``n_copiers`` counts the documents that have it as a source.
+    Repeats within one document do not count.
 
     A null, empty or short text has no passages, and a row given twice does not repeat itself. Null or repeated ids,
     further columns and empty tables follow the rules in `corpus`.
     """
     corpus = Corpus(docs)
     found = corpus.attach(_passages(corpus.texts, sensitivity))
-    return found.withColumns({name: or_none(name) for name in ("passages", "spans")})
+    return found.withColumns({name: or_none(name) for name in ("passages", "spans")}).fillna({"n_copiers": 0})
 
 
 def remove_passages(docs: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
@@ -88,7 +89,8 @@ def _passages(texts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     named = aligned.join(texts.select("key", "doc_id").toDF("source", "source_id"), "source")
     passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
     listed = named.groupBy("key").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
-    return listed.join(merged_spans(aligned), "key")
+    copiers = aligned.select("source", "key").distinct().groupBy("source").count().toDF("key", "n_copiers")
+    return listed.join(merged_spans(aligned), "key").join(copiers, "key", "full")
 
 
 @stored

@@ -76,6 +76,7 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages, exact or edited, that an earlier document has; report each document's loss and sources."""
     return remove_passages(_documents(spark, data_dir)).select(
         "doc_id",
+        (F.size("passages") + F.col("n_copiers") > 0).alias("shares_passage"),
         F.size("passages").cast("bigint").alias("n_passages"),
         covered("spans").alias("n_removed_words"),
         F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),

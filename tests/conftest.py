@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -15,13 +16,17 @@ from tunelake.storage.lakehouse import Lakehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session in a time zone with daylight saving, on which no result may depend.
+
+    It starts outside the repository, so that its workers, like those of a cluster, cannot import the package.
+    """
     settings = {
         "spark.driver.memory": "8g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session(local_cores=8, settings=settings)
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

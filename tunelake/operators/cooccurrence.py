@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_div
 from tunelake.operators.joins import lookup, tiled_join
-from tunelake.operators.kernels import count_together, first_per_row
+from tunelake.operators.kernels import count_together, first_per_row, surprise
 from tunelake.operators.ranking import numbered, top_per_group
 from tunelake.storage.scratch import materialize
 
@@ -63,17 +63,12 @@ def top_partners(
     )
     strength = F.col("shared")
     if chance_rate:
-        strength = F.ceil(_surprise(strength, F.sqrt(F.col("baskets") * 1.0 * F.col("other_baskets") * chance_rate)))
+        strength = F.ceil(surprise(strength, F.sqrt(F.col("baskets") * 1.0 * F.col("other_baskets") * chance_rate)))
     weighed = lookup(pairs, names, ["code"]).withColumn("strength", strength)
     best = top_per_group(weighed, ["code"], [F.desc("strength"), "other"], size)
     return best.select("item", "position", "other", "shared", "baskets", "other_baskets", "strength")
 
 
-def _surprise(shared: Column | np.ndarray, deviation: Column | np.ndarray) -> Column | np.ndarray:
-    """For counts whose mean by chance is the square of their standard deviation."""
-    return 1000 * (shared / deviation - deviation)
-
-
 def block_pairs(pieces: DataFrame) -> DataFrame:
     """Each pair of a basket's pieces. The join is salted, as one account may have played something of every block."""
     others = pieces.withColumnsRenamed({name: f"other_{name}" for name in pieces.columns if name != "basket"})
@@ -106,7 +101,7 @@ def _count_tiles(
         shared = strength = counts[slots, other_slots]
         if chance_rate:
             by_chance = totals[""][slots] * totals["other_"][other_slots] * chance_rate
-            strength = np.ceil(_surprise(shared, np.sqrt(by_chance)))
+            strength = np.ceil(surprise(shared, np.sqrt(by_chance)))
         codes = (block * block_items + slots, other_block * block_items + other_slots)
         for code, other_code in [codes] if block == other_block else [codes, codes[::-1]]:
             kept = first_per_row(code, other_code, strength, size) if shards == 1 else slice(None)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import sys
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import Column
+
+Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 # Work proceeds in steps of about this many array entries, which fit the processor's cache.
 STEP_ENTRIES = 1 << 17
@@ -44,6 +48,11 @@ def _count_sparse(counts: np.ndarray, left: pa.ListArray, right: pa.ListArray) -
         np.add.at(counts.reshape(-1), np.repeat(left_values[part] * counts.shape[1], lengths[part]) + partners, one)
 
 
+def surprise(counts: Numbers, deviation: Numbers) -> Numbers:
+    """How far counts exceed their mean by chance, the square of ``deviation``, in thousandths of that deviation."""
+    return 1000 * (counts / deviation - deviation)
+
+
 def first_per_row(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """The indices of each row's ``size`` entries with the highest counts; the lower column wins a tie."""
     order = np.lexsort((columns, -counts, rows))

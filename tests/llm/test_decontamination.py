@@ -64,6 +64,15 @@ def test_the_scan_probes_a_broadcast_and_splits_each_text_once(spark, data_root)
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_a_one_word_item_does_not_pair_a_frequent_word_with_all_windows_that_it_opens(spark):
+    # Pairing them would take six billion comparisons.
+    texts = documents(spark, [f"{'the ' * 300_000}7 cat. Yes"], "key")
+    opened = spark.range(20_000).select(F.array(F.lit("the"), F.col("id").cast("string"), F.lit("cat")).alias("window"))
+    windows = opened.union(spark.createDataFrame([(["yes"],), (["yes", "please"],)], "window array<string>"))
+    hits = decontamination.verified_hits(texts, windows, 10)
+    assert sorted(hits.collect()) == [(0, 299_999, ["the", "7", "cat"]), (0, 300_002, ["yes"])]
+
+
 def test_report_equals_its_sql(spark, data_root):
     folder = str(data_root / "sf0.01")
     report = benchmark_overlap(spark, folder).toArrow()

@@ -28,6 +28,7 @@ _GAP, _WORD = f"[{_BETWEEN_WORDS}]", r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 # Beyond this many bytes of windows, they meet the documents in a shuffle instead of being broadcast.
 MAX_BROADCAST_BYTES = 1 << 28
 _BYTES_PER_STORED_WORD = 16
+_BYTES_PER_HEAD = 64
 
 
 def word_count() -> Column:
@@ -95,14 +96,25 @@ def _findings(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
 def verified_hits(texts: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     """``key``, ``start`` and ``window`` of every occurrence of the distinct windows, of up to ``size`` words.
 
-    The probe is a hash of as many words as the shortest window has, so one lookup serves windows of all lengths.
+    A position first looks up its *head*, as many words as the shortest window has, and learns the lengths of the
+    windows that begin so. It then looks up one hash for each of these lengths. So even if an item of one word makes
+    the head "the", a position costs at most ``size`` further lookups, and not one for each window with that head.
     """
     stored_bytes = F.octet_length(F.array_join("window", "")) + _BYTES_PER_STORED_WORD * F.size("window")
-    shortest, all_bytes = windows.agg(F.min(F.size("window")), total(stored_bytes)).first()
+    shortest, all_bytes = windows.agg(F.min(F.size("window")), total(stored_bytes + _BYTES_PER_HEAD)).first()
     shortest = shortest or size
-    known = windows.withColumn("probe", F.xxhash64(F.slice("window", 1, shortest)))
-    places = _at_every_start(spread(texts.select("key", "text")), "key", shortest).select(
-        "key", "start", _ahead(size).alias("ahead"), F.xxhash64(_ahead(shortest)).alias("probe")
+    by_head = windows.groupBy(F.xxhash64(F.slice("window", 1, shortest)).alias("head"))
+    heads = materialize(by_head.agg(F.collect_set(F.size("window")).alias("lengths")))
+    known = windows.withColumn("digest", F.xxhash64("window"))
+    if all_bytes <= MAX_BROADCAST_BYTES:
+        heads, known = F.broadcast(heads), F.broadcast(known)
+    candidate = F.slice("ahead", 1, F.col("length"))
+    return (
+        _at_every_start(spread(texts.select("key", "text")), "key", shortest)
+        .select("key", "start", _ahead(size).alias("ahead"), F.xxhash64(_ahead(shortest)).alias("head"))
+        .join(heads, "head")
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.size("ahead"))
+        .join(known, (F.xxhash64(candidate) == F.col("digest")) & (candidate == F.col("window")))
+        .select("key", "start", "window")
     )
-    hits = places.join(F.broadcast(known) if all_bytes <= MAX_BROADCAST_BYTES else known, "probe")
-    return hits.where(F.slice("ahead", 1, F.size("window")) == F.col("window")).select("key", "start", "window")

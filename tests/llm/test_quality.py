@@ -12,8 +12,9 @@ from tunelake.llm.quality import good_share, importance_sample, keep_sample, lab
 from tunelake.llm.queries import quality_sample
 
 
-def test_labels_that_were_held_out_are_predicted(spark, data_root):
-    docs, labels = (read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_labels_that_were_held_out_are_predicted(spark, data_root, folder):
+    docs, labels = (read_corpus_table(spark, str(data_root / folder), name) for name in ("documents", "labels"))
     given, held_out = labels.where("doc_id % 4 > 0"), labels.where("doc_id % 4 = 0")
     sample = importance_sample(docs, labelled_good(docs, given), min_share=good_share(given))
     kept = dict(sample.join(held_out, "doc_id").groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())

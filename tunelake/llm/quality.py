@@ -28,6 +28,9 @@ BUCKET_BITS = 13
 # The target model starts from the raw model, with the weight of this many n-grams per bucket.
 PRIOR_COUNT = 16
 
+# A count of the target within this many standard deviations of its expected value differs from it only by chance.
+NOISE_DEVIATIONS = 3
+
 # Runs of letters and digits are tokens, and so are runs of other signs. Case is kept: shouting tells of quality.
 TOKEN_KINDS = bytes(
     0 if value in WHITE_SPACE else 1 if value > 127 or chr(value).isalnum() else 2 for value in range(256)
@@ -100,7 +103,19 @@ def _gumbel_noise(seed: int) -> Column:
 def _log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its probability under the target model over that under the raw model."""
     raw_model, prior = (raw + 1) / (raw + 1).sum(), PRIOR_COUNT * len(raw)
-    return np.log((target / raw_model + prior) / (target.sum() + prior))
+    counts = _without_noise(target, raw_model)
+    return np.log((counts / raw_model + prior) / (counts.sum() + prior))
+
+
+def _without_noise(target: np.ndarray, raw_model: np.ndarray) -> np.ndarray:
+    """Shrink the target's counts towards what the median bucket's ratio predicts (the garrote of Breiman, 1995).
+
+    The noise in a small target would otherwise count against every document outside it, in step with its length.
+    """
+    as_raw = raw_model * target.sum()
+    expected = as_raw * np.median((target + 0.5) / (as_raw + 0.5))
+    excess, noise = target - expected, NOISE_DEVIATIONS**2 * expected
+    return target - np.divide(noise, excess, out=excess.copy(), where=excess**2 > noise)
 
 
 def _bucket_counts(docs: DataFrame) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ def brute_force(vectors, query_ids, k=5):
 def test_many_segments_with_ties_ragged_and_huge_vectors_equal_brute_force(spark, monkeypatch, largest):
     monkeypatch.setattr(search, "SEGMENT_ROWS", 200)
     monkeypatch.setattr(search, "QUERY_GROUP_ROWS", 30)
+    monkeypatch.setattr(search, "FIRST_GROUP_ROWS", 20)
+    monkeypatch.setattr(search, "COMPONENTS_PER_PASS", 64)
     rng = random.Random(largest)
     vectors = {at: [rng.randint(-largest, largest) for _ in range(rng.randrange(7))] for at in range(-300, 600)}
     vectors |= {at: [largest, -largest, largest - at % 2] for at in range(0, 600, 2)}
@@ -48,6 +51,26 @@ def test_unusable_and_repeated_rows_and_empty_tables(spark):
     assert top_matches(rows, rows.limit(0)).count() == top_matches(rows.limit(0), rows).count() == 0
 
 
+def test_wide_vectors_get_short_segments_of_their_own_and_still_meet_the_narrow_ones(spark, tmp_path):
+    rng = random.Random(1)
+    widths = [*[8] * 500, *[4096] * 600, 200_000]
+    vectors = {at: rng.choices(range(-9, 10), k=width) for at, width in enumerate(widths)}
+    pq.write_table(pa.table({"vec_id": list(vectors), "vector": list(vectors.values())}), tmp_path / "vectors.parquet")
+    rows = spark.read.parquet(str(tmp_path))
+    segments, _ = search._grouped(rows, "segment", search.SEGMENT_ROWS)
+    padded = F.size("segment_rows") * F.array_max(F.transform("segment_rows.vector", lambda vector: F.size(vector)))
+    assert segments.agg(F.max(padded)).first()[0] <= search.SEGMENT_ROWS * search.NARROW_WIDTH
+    assert sorted(rows_of(top_matches(rows, rows.where("vec_id % 550 = 0")))) == brute_force(vectors, [0, 550, 1100])
+
+
+@pytest.mark.parametrize("largest", [2896, 2897, 4097])
+def test_scores_are_exact_on_both_sides_of_the_limit_of_single_precision(largest):
+    vectors = dict(enumerate([largest - at % 3, largest - at // 3] for at in range(9)))
+    rows = pa.array([{"vec_id": at, "vector": vector, "floor": NO_SCORE} for at, vector in vectors.items()])
+    expected = [[query, other, score] for query, _, other, score in brute_force(vectors, vectors)]
+    assert BlockIndex(rows).search(rows, 5).T.tolist() == expected
+
+
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     rng = np.random.default_rng(1)
     vectors = rng.integers(-100, 100, (40, 32))[rng.integers(40, size=8000)] + rng.integers(-4, 5, (8000, 32))

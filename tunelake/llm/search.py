@@ -11,6 +11,8 @@ query. The first segment is searched ahead of the others, so that they all start
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,14 +25,26 @@ from tunelake.operators.partitions import shuffle_partitions
 from tunelake.operators.ranking import top_per_group
 from tunelake.storage.scratch import materialize
 
+# A segment is copied to every group of queries and a group to every segment, so equal sizes shuffle the least.
 SEGMENT_ROWS = 8192
-QUERY_GROUP_ROWS = 512
+QUERY_GROUP_ROWS = 8192
+
+# The first segment alone must keep all executors busy, so it meets smaller groups.
+FIRST_GROUP_ROWS = 512
+
+# These sizes are for vectors up to this width. Each doubling of it halves them, which keeps a list near 8 MB at most.
+NARROW_WIDTH = 128
+
 BLOCK_ROWS = 16
 
-# All queries of a task advance together, each by this many of its own best blocks, between two checks of the bound.
+# Queries with this many components in all advance together, so that the blocks of a step fit the processor's cache.
+COMPONENTS_PER_PASS = 1 << 13
+
+# Each query advances by this many of its own best blocks between two checks of the bound.
 BLOCKS_PER_STEP = 4
 
 NO_SCORE, MAX_SCORE = -(1 << 63), (1 << 63) - 1
+_EXACT_IN_FLOAT32 = 1 << 24
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
@@ -50,11 +64,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     """
     segments, segment_count = _grouped(_usable(vectors), "segment", SEGMENT_ROWS)
     queries = _usable(queries)
-    first = materialize(_search(segments, queries.withColumn("floor", F.lit(NO_SCORE)), range(1), k))
+    first = materialize(_search(segments, queries.withColumn("floor", F.lit(NO_SCORE)), FIRST_GROUP_ROWS, range(1), k))
     floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
     raised = queries.join(floors.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
     raised = raised.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
-    found = first.union(_search(segments, raised, range(1, segment_count), k)) if segment_count > 1 else first
+    others = range(1, segment_count)
+    found = first.union(_search(segments, raised, QUERY_GROUP_ROWS, others, k)) if others else first
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
@@ -66,13 +81,22 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """Rows as numbered lists of about ``size``, each in the column ``<name>_rows``, and the number of lists."""
-    count = rows.count() // size + 1
+    """Rows as numbered lists, each in the column ``<name>_rows``, and the number of lists.
+
+    A list has about ``size`` narrow vectors, or fewer of a like width, so one wide vector pads no narrow ones.
+    """
+    doublings = F.ceil(F.log2(F.greatest(F.size("vector") / NARROW_WIDTH, F.lit(1))))
+    number, count = F.lit(0).cast("bigint"), 0
+    # One row per power of two. The commonest width comes first, as the first segment should be a typical one.
+    for halvings, members in sorted(rows.groupBy(doublings).count().collect(), key=itemgetter(1, 0), reverse=True):
+        lists = members // max(size >> halvings, 1) + 1
+        number = F.when(doublings == halvings, count + F.pmod(F.xxhash64("vec_id"), F.lit(lists))).otherwise(number)
+        count += lists
     listed = F.collect_list(F.struct(*rows.columns)).alias(f"{name}_rows")
-    return materialize(rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(name)).agg(listed)), count
+    return materialize(rows.groupBy(number.alias(name)).agg(listed)), max(count, 1)
 
 
-def _search(segments: DataFrame, queries: DataFrame, wanted: range, k: int) -> DataFrame:
+def _search(segments: DataFrame, queries: DataFrame, group_rows: int, wanted: range, k: int) -> DataFrame:
     """The best ``k`` of each wanted segment for each query, leaving out scores below the query's ``floor``."""
 
     def search(batches: Batches) -> Batches:
@@ -83,7 +107,7 @@ def _search(segments: DataFrame, queries: DataFrame, wanted: range, k: int) -> D
     def numbers(span: range) -> Column:
         return F.explode(F.sequence(F.lit(span[0]).cast("bigint"), F.lit(span[-1])))
 
-    groups, group_count = _grouped(queries, "group", QUERY_GROUP_ROWS)
+    groups, group_count = _grouped(queries, "group", group_rows)
     tiles = segments.where(F.col("segment").between(wanted[0], wanted[-1]))
     tiles = tiles.withColumn("group", numbers(range(group_count)))
     return (
@@ -96,9 +120,10 @@ def _search(segments: DataFrame, queries: DataFrame, wanted: range, k: int) -> D
 def _padded(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix, cut or padded with zeros to ``width``."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(width, lengths.max())), dtype=np.int64)
-    matrix[np.repeat(np.arange(len(vectors)), lengths), ramps(lengths)] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    rows, columns = np.repeat(np.arange(len(vectors)), lengths), ramps(lengths)
+    matrix, fits = np.zeros((len(vectors), width), dtype=np.int64), columns < width
+    matrix[rows[fits], columns[fits]] = vectors.flatten().to_numpy()[fits]
+    return matrix
 
 
 def _alike_together(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -121,7 +146,7 @@ class BlockIndex:
         members = order[places.clip(max=len(order) - 1)]
         self._is_filled, self._ids, self._forward = places < len(order), ids[members], matrix[members]
         self._maxima = np.hstack([self._forward.max(axis=1), (-self._forward).max(axis=1)]).astype(np.float64)
-        self._largest = self._maxima.max()
+        self._largest, self._compact = self._maxima.max(), self._forward.astype(np.float32)
         self.scored_blocks = 0
 
     def _bounds(self, queries: np.ndarray) -> np.ndarray:
@@ -130,15 +155,26 @@ class BlockIndex:
         return (weights @ (self._maxima + np.abs(self._maxima) * 1e-9).T).clip(min=NO_SCORE)
 
     def _scores(self, queries: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Each query's scores in its blocks. Integers wrap around, so they are exact whenever the result fits."""
-        scores = np.einsum("qbrt,qt->qbr", self._forward[blocks], queries)
-        if self._largest * np.abs(queries).sum(axis=1, dtype=np.float64).max() >= MAX_SCORE:
+        """Each query's scores in its blocks.
+
+        Small sums are exact in single precision. Integers wrap around, so they are exact whenever the result fits.
+        """
+        largest_sum = self._largest * np.abs(queries).sum(axis=1, dtype=np.float64).max()
+        if largest_sum < _EXACT_IN_FLOAT32:
+            scores = np.einsum("qbrt,qt->qbr", self._compact[blocks], queries.astype(np.float32)).astype(np.int64)
+        else:
+            scores = np.einsum("qbrt,qt->qbr", self._forward[blocks], queries)
+        if largest_sum >= MAX_SCORE:
             rough = np.einsum("qbrt,qt->qbr", self._forward[blocks], queries, dtype=np.float64)
             scores = np.select([rough >= MAX_SCORE, rough <= -MAX_SCORE], [MAX_SCORE, -MAX_SCORE], scores)
         return scores.reshape(len(queries), -1)
 
-    def search(self, queries: pa.StructArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query ids, vector ids and scores of each query's best ``k`` that reach its ``floor``."""
+    def search(self, queries: pa.StructArray, k: int) -> np.ndarray:
+        """Query ids, vector ids and scores, as three rows, of each query's best ``k`` that reach its ``floor``."""
+        size = max(COMPONENTS_PER_PASS // self._forward.shape[2], 1)
+        return np.hstack([self._search_together(queries[at : at + size], k) for at in range(0, len(queries), size)])
+
+    def _search_together(self, queries: pa.StructArray, k: int) -> np.ndarray:
         query_ids, kth = queries.field("vec_id").to_numpy(), queries.field("floor").to_numpy().copy()
         weights = _padded(queries.field("vector"), self._forward.shape[2])
         bounds = self._bounds(weights)
@@ -162,4 +198,4 @@ class BlockIndex:
             best[changed], best_ids[changed] = np.take_along_axis(scores, top, 1), np.take_along_axis(ids, top, 1)
             kth[changed] = np.maximum(kth[changed], best[changed, -1])
         query, place = np.nonzero(best != NO_SCORE)
-        return query_ids[query], best_ids[query, place], best[query, place]
+        return np.stack([query_ids[query], best_ids[query, place], best[query, place]])

@@ -97,7 +97,7 @@ def test_command_line_loads_and_queries_a_lakehouse(spark, awkward_dir, tmp_path
         "--state-codes": table_path(awkward_dir, "state_codes"),
     }
     main(["run", *lake, "--grow-calendar", *(part for option in inputs.items() for part in option)])
-    main(["compact", *lake])
+    main(["compact", *lake, "--logs"])
     april = f"SELECT count(*), count(date_key) FROM {name}_gold.fact_stream WHERE date_part = '2025-04-01'"
     main(["--output", str(tmp_path / "april"), "sql", *lake, april])
 

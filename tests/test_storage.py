@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -14,7 +16,7 @@ from tunelake.storage import upserts
 from tunelake.storage.compaction import compact, file_stats
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.scratch import materialize, scratch_folder
-from tunelake.storage.table import NULL_PARTITION, Batch, TableSpec
+from tunelake.storage.table import NULL_PARTITION, Batch, Snapshot, TableSpec
 from tunelake.storage.upserts import exchange_rows, read_user_days, upsert
 
 DAILY = TableSpec("gold", "daily", partition_by="day")
@@ -120,9 +122,31 @@ def test_compaction_spreads_a_large_partition_of_equal_rows(table, dated):
     assert table.read().count() == 400
 
 
-def test_a_table_without_partitions_is_not_compacted(lake):
-    with pytest.raises(ValueError, match="by partition"):
-        compact(lake.table(TableSpec("raw", "plain")))
+def test_a_table_that_streams_follow_is_not_compacted(lake):
+    with pytest.raises(ValueError, match="append-only"):
+        compact(lake.table(TableSpec("raw", "followed", append_only=True)))
+
+
+def test_a_log_without_partitions_is_compacted_and_still_knows_its_batches(lake, dated):
+    log = lake.table(TableSpec("raw", "log"))
+    for number in range(3):
+        log.append(dated((number, FIRST)), Batch("writer", number))
+    assert compact(log).first().files >= 3
+    log.append(dated((2, FIRST)), Batch("writer", 2))
+    assert rows_of(log.read()) == [(number, FIRST) for number in range(3)]
+    assert rows_of(compact(log).select("partition", "files")) == [(None, 1)]
+    assert log.snapshot().folders == ["load=4"]
+
+
+def test_the_note_of_a_table_stays_short_after_a_year_of_appends():
+    state = Snapshot(105_000, {"n": "bigint"}, [f"load={load}" for load in range(1, 105_001)], marks={"0": 7})
+    assert len(state.as_note()) < 200 and Snapshot.of_note(state.as_note()) == state
+
+
+def test_notes_keep_gaps_and_partitions_and_older_ones_can_be_read():
+    folders = [f"load={load}/day={day}" for load in (2, 9, 10, 12) for day in (FIRST, NULL_PARTITION)][1:]
+    state = Snapshot(12, {"day": "date"}, folders, {"writer": 3})
+    assert Snapshot.of_note(state.as_note()) == Snapshot.of_note(json.dumps(asdict(state))) == state
 
 
 def test_sql_users_see_a_table_as_it_was_last_published(lake, table, dated):

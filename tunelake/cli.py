@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.jobs import all_jobs
 from tunelake.layers.raw import start_live_ingest
-from tunelake.layers.tables import BRONZE, DIM_USERS, FACT
+from tunelake.layers.tables import BRONZE, DIM_USERS, FACT, INGEST_STATUS, PROGRESS, QUARANTINE
 from tunelake.layers.tracks import load_playable_tracks
 from tunelake.layers.user_agents import load_user_agents
+from tunelake.layers.users import SIGHTINGS, TURNING_POINTS
 from tunelake.plans.fact_upkeep import rebuild_dates
 from tunelake.plans.medallion import RunSettings, count_rows, import_history, publish_layers, run_medallion
 from tunelake.plans.recovery import back_up, restore, validate_layers
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+# The tables that gain a small file with every batch and that no stream reads.
+LOGS = (SIGHTINGS, TURNING_POINTS, INGEST_STATUS, *PROGRESS.values(), *QUARANTINE.values())
+
 
 def _session(arguments: Arguments) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.local_cores)
@@ -103,10 +107,13 @@ def backfill(arguments: Arguments) -> None:
 
 
 def merge_files(arguments: Arguments) -> None:
-    """Merge the small files of the fact."""
+    """Merge the small files of the fact and, if asked, of the logs."""
     lake = _lake(arguments)
     compact(lake.table(FACT))
     lake.publish(FACT)
+    for table in map(lake.table, LOGS if arguments.logs else ()):
+        if table.exists():
+            compact(table)
 
 
 def counts(arguments: Arguments) -> DataFrame:
@@ -171,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("backup", backup).add_argument("folder")
     command("restore", recover).add_argument("folder")
     command("validate", verify)
-    command("compact", merge_files)
+    command("compact", merge_files).add_argument("--logs", action="store_true", help="logs too; stop 'follow' first")
     command("counts", counts)
     command("sql", sql).add_argument("query")
     command("jobs", list_jobs, on_lake=False)

@@ -1,4 +1,4 @@
-"""Merge the small files that frequent appends leave in the partitions of a table."""
+"""Merge the small files that frequent appends leave in a table."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_stats(table: Table) -> DataFrame:
-    """Each ``partition`` with its number of data ``files`` and their ``bytes``."""
-    files = table.files().withColumnRenamed(table.partition_by, "partition")
+    """Each ``partition`` with its number of data ``files`` and their ``bytes``; null if the table has none."""
+    files = table.files().withColumn("partition", F.expr(table.partition_by or "CAST(NULL AS int)"))
     return files.groupBy("partition").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
@@ -22,12 +22,16 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
 
     The new files replace the old in one step, so stopping at any point loses and repeats no row.
     """
+    if table.append_only:
+        raise ValueError(f"{table.path} is append-only: the streams that follow it would read merged files again")
     before = materialize(file_stats(table))
     needed = F.ceil(F.col("bytes") / target_file_bytes)
     # One row per date or bucket.
     plan = before.where(F.col("files") > needed).select(F.col("partition").alias("_partition"), needed.alias("_files"))
     file_counts = dict(plan.collect())
-    if file_counts:
+    if file_counts and not table.partition_by:
+        table.overwrite(table.read().repartition(file_counts[None]))
+    elif file_counts:
         rows = table.read(file_counts)
         dealt = (
             rows.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))

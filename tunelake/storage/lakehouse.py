@@ -46,7 +46,8 @@ class Lakehouse:
         return cls(spark, str(scratch_folder(spark)), f"tunelake_{uuid.uuid4().hex[:12]}")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec.partition_by, spec.sort_by)
+        path = f"{self.root}/{spec.layer}/{spec.name}"
+        return Table(self.spark, path, spec.partition_by, spec.sort_by, spec.append_only)
 
     def user_bucket(self) -> Column:
         """The partition of the tables that keep all rows of a user together.

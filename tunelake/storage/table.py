@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +61,26 @@ class Snapshot:
     batches: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int] | None = None
 
+    def as_note(self) -> str:
+        """JSON in which each partition's folders are runs of load numbers, so that appends do not make it longer."""
+        runs: dict[str, list[list[int]]] = defaultdict(list)
+        for folder in self.folders:
+            load, _, partition = folder.removeprefix("load=").partition("/")
+            if runs[partition] and runs[partition][-1][1] == int(load):
+                runs[partition][-1][1] += 1
+            else:
+                runs[partition].append([int(load), int(load) + 1])
+        return json.dumps(vars(self) | {"folders": runs})
+
+    @classmethod
+    def of_note(cls, note: str) -> Snapshot:
+        """Read `as_note`, or an older note that lists its folders one by one."""
+        state = json.loads(note)
+        if isinstance(runs := state["folders"], dict):
+            written = sorted((load, partition) for partition in runs for run in runs[partition] for load in range(*run))
+            state["folders"] = [f"load={load}/{partition}".rstrip("/") for load, partition in written]
+        return cls(**state)
+
 
 def in_partitions(name: str, partitions: Collection[Any]) -> Column:
     """Whether a column has one of the values, among which null counts like any other."""
@@ -81,18 +101,24 @@ class Table:
     """A folder of Parquet files that changes one whole write at a time."""
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        append_only: bool = False,
     ) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.partition_by = partition_by
         self.sort_by = sort_by
+        self.append_only = append_only
 
     def snapshot(self) -> Snapshot:
         loads = [int(name.removeprefix("load=")) for name in self.path.children("load=")]
         if not loads:
             return Snapshot()
-        return Snapshot(**json.loads((self.path / f"load={max(loads)}/{_NOTE}").read_text()))
+        return Snapshot.of_note((self.path / f"load={max(loads)}/{_NOTE}").read_text())
 
     def exists(self) -> bool:
         return bool(self.path.children("load="))
@@ -117,12 +143,10 @@ class Table:
         return Counter(folder.rpartition("=")[2] for folder in self.snapshot().folders)
 
     def files(self) -> DataFrame:
-        """The ``path``, ``length`` and partition of each data file of a partitioned table. None is opened."""
-        if not self.partition_by:
-            raise ValueError(f"files are listed and compacted by partition, and {self.path} has none")
+        """The ``path``, ``length`` and, if the table has them, the partition of each data file. None is opened."""
         now = self._existing_snapshot()
-        columns = {**_FILE_COLUMNS, self.partition_by: now.columns[self.partition_by]}
-        return self._load("binaryFile", columns, now.folders).select("path", "length", self.partition_by)
+        partition = {self.partition_by: now.columns[self.partition_by]} if self.partition_by else {}
+        return self._load("binaryFile", _FILE_COLUMNS | partition, now.folders).select("path", "length", *partition)
 
     def read_stream(self) -> DataFrame:
         """The rows of an unpartitioned table that is only ever appended to, as a stream."""
@@ -208,7 +232,7 @@ class Table:
         self._commit(staging, Snapshot(now.load + 1, columns, kept + added, batches, marks))
 
     def _commit(self, staging: SharedPath, state: Snapshot) -> None:
-        (staging / _NOTE).write_text(json.dumps(asdict(state)))
+        (staging / _NOTE).write_text(state.as_note())
         staging.rename(self.path / f"load={state.load}")
 
 

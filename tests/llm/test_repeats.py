@@ -80,6 +80,21 @@ def test_levels_follow_a_binary_counter_and_the_index_can_be_reopened(spark, tmp
         SuffixIndex(spark, str(tmp_path), length=100)
 
 
+def test_a_new_batch_is_matched_without_sorting_out_the_earlier_ties_again(spark, tmp_path):
+    rng = random.Random(60)
+    settled, tangled = prose(rng, 100), tangled_texts(6)
+    texts = [settled, settled, *rng.sample(tangled, len(tangled))]
+    keyed, index = Corpus(documents(spark, texts)).texts, SuffixIndex(spark, str(tmp_path))
+    index.add(keyed.where("key < 40"))
+    since = index.batches
+    index.add(keyed.where("key >= 40"))
+    found = {row.key: list(map(tuple, row.spans)) for row in repeated_spans(keyed, index, since).collect()}
+    earlier = dict(enumerate(brute_force(texts[:40])))
+    both = (found.get(key, []) + earlier.get(key, []) for key in range(len(texts)))
+    assert [runs_of(at for span in spans for at in range(*span)) for spans in both] == brute_force(texts)
+    assert earlier[0] and 0 not in found and min(found) < 40
+
+
 def test_levels_are_scanned_without_shuffle_or_sort_and_a_failed_batch_can_be_repeated(spark, tmp_path, monkeypatch):
     texts = tangled_texts(5)
     keyed, index = Corpus(documents(spark, texts)).texts, SuffixIndex(spark, str(tmp_path))

@@ -72,9 +72,13 @@ def _index_and_match(texts: DataFrame, length: int, batches: int) -> DataFrame:
     return repeated_spans(texts, index)
 
 
-def repeated_spans(texts: DataFrame, index: SuffixIndex) -> DataFrame:
-    """``key`` and ``spans`` of each document with repeats, given an index and all the `Corpus.texts` added to it."""
-    ties = index.tied_suffixes().select(F.xxhash64("prefix").alias("group"), *STRETCH)
+def repeated_spans(texts: DataFrame, index: SuffixIndex, since: int = 0) -> DataFrame:
+    """``key`` and ``spans`` of each document with repeats, given an index and all the `Corpus.texts` added to it.
+
+    With ``since``, an earlier `SuffixIndex.batches`, only the ties that later batches take part in are sorted out.
+    That gives all spans of the later documents and, of the earlier ones, at least what they have gained since then.
+    """
+    ties = index.tied_suffixes(since).select(F.xxhash64("prefix").alias("group"), *STRETCH)
     ties = ties.withColumns({"origin": F.lit(0), "is_copied": F.lit(False)})
     sources = texts.select("key", F.lit(0).alias("origin"), "text")
     unique = _unique_windows(ties, sources, index.length, index.length - DEPTH + 1)

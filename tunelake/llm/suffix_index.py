@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tunelake.llm.corpus import workspace
 from tunelake.llm.tasks import Batches, batch_of, pieces
 from tunelake.llm.words import eight_bytes, joined, minimizer_runs
+from tunelake.operators.joins import lookup
 from tunelake.operators.partitions import shuffle_partitions, spread
 from tunelake.session import overridden
 from tunelake.storage.paths import OwnFolder, SharedPath
@@ -96,9 +97,24 @@ class SuffixIndex:
                     levels[-2:] = [self._write(_merged(*pair), 2 * levels[-1].batches)]
         self._commit(levels, [*self._ties, ties])
 
-    def tied_suffixes(self) -> DataFrame:
-        """Every entry whose first `DEPTH` bytes another entry shares, at least once."""
-        paths = [str(self._folder / name) for name in self._ties]
+    @property
+    def batches(self) -> int:
+        """The number of batches added so far."""
+        return len(self._ties)
+
+    def tied_suffixes(self, since: int = 0) -> DataFrame:
+        """Every entry whose first `DEPTH` bytes another entry shares, at least once.
+
+        Ties that lie wholly within the first ``since`` batches are left out.
+        """
+        new = self._read_ties(self._ties[since:])
+        if not since:
+            return new
+        touched = new.select("prefix").distinct()
+        return new.unionByName(lookup(self._read_ties(self._ties[:since]), touched, ["prefix"], "left_semi"))
+
+    def _read_ties(self, names: list[str]) -> DataFrame:
+        paths = [str(self._folder / name) for name in names]
         reader = self._spark.read.schema(ENTRY_SCHEMA)
         return reader.parquet(*paths) if paths else self._spark.createDataFrame([], ENTRY_SCHEMA)
 

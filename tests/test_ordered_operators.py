@@ -80,6 +80,20 @@ def test_thousands_of_slices_give_the_same_result(spark):
     assert rows_of(summed.groupBy(F.col("id") - F.col("key") - F.col("steps")).count()) == [(0, 60_000)]
 
 
+def test_finding_cuts_reads_each_row_once_and_makes_no_more_slices_than_tasks(slicing_spark):
+    rows_read = slicing_spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = slicing_spark.range(50_000)
+    cuts = find_cuts(rows.mapInArrow(tally, rows.schema), [], ["id"])
+    assert rows_read.value == 50_000
+    assert cuts.slice_up(rows).select(SLICE).distinct().count() == 8
+
+
 def test_evenly_spread_keys_are_not_cut(spark):
     assert find_cuts(spark.range(600_000).withColumn("key", F.col("id") % 500), ["key"], ["id"]) is None
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -51,18 +51,14 @@ class Cuts:
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Cut the keys that have more rows than a shuffle partition's fair share; None if there is no such key.
 
-    The sample has about `SAMPLES_PER_SLICE` times `MAX_SLICES` rows at most, whatever the size of the input.
+    This takes one scan, and fetches at most `SAMPLES_PER_SLICE` times `MAX_SLICES` rows of any input.
     """
-    row_count = rows.count()
-    fair_share = row_count // min(shuffle_partitions(rows), MAX_SLICES)
-    slice_rows = max(fair_share, int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
-    if row_count <= slice_rows:
-        return None
-
+    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     key = f"xxhash64({', '.join(keys)})" if keys else "0"
     points = rows.select(F.expr(key).alias("_key"), *order)
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = sorted(points.sample(step / slice_rows, seed=0).withColumn("_id", F.xxhash64(*points.columns)).collect())
+    step = min(SAMPLES_PER_SLICE, min_rows)
+    drawn = points.sample(step / min_rows, seed=0).withColumn("_id", F.xxhash64(*points.columns))
+    sample = sorted(_thinned(drawn, min(shuffle_partitions(rows), MAX_SLICES), step).collect())
     cuts, witnesses = [], []
     for _, group in groupby(sample, itemgetter("_key")):
         *others, last = group
@@ -80,3 +76,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         _sorted=F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(points.schema)),
         _count=len(cuts),
     )
+
+
+def _thinned(sample: DataFrame, lots: int, size: int) -> DataFrame:
+    """Deal rows into lots by their hash ``_id`` and keep ``size`` of each, which bounds a sample without a count."""
+    turn = F.row_number().over(Window.partitionBy(F.pmod("_id", F.lit(lots))).orderBy("_id"))
+    return sample.withColumn("_turn", turn).where(F.col("_turn") <= size).drop("_turn")

@@ -20,7 +20,7 @@ from tunelake.discovery.similarity import approx_similar_listeners, approx_simil
 from tunelake.expected import expected_sql
 from tunelake.functions.time import DAY_MS
 from tunelake.operators import neighbors, similar_sets
-from tunelake.operators.cooccurrence import block_pairs, top_partners
+from tunelake.operators.cooccurrence import block_pairs, pairs_of_busy_tiles, top_partners
 from tunelake.operators.fuzzy import candidate_pairs, edit_distance_join
 from tunelake.operators.graphs import connected_components, propagate_labels
 from tunelake.operators.neighbors import nearest_neighbors
@@ -61,6 +61,16 @@ def test_the_block_pairs_of_one_account_are_made_by_many_tasks(spark):
     assert sum(per_task) == 200 * 201 // 2 and max(per_task) < 0.3 * sum(per_task)
 
 
+def test_tiles_that_only_one_account_reaches_are_left_out(spark, monkeypatch):
+    pieces = [*(("shared account", block) for block in range(20)), ("fan", 3), ("fan", 7)]
+    pieces = frame(spark, pieces, basket="string", block="int")
+    assert rows_of(pairs_of_busy_tiles(pieces, 2).select("basket", "block", "other_block")) == [
+        (basket, *tile) for basket in ("fan", "shared account") for tile in ((3, 3), (3, 7), (7, 7))
+    ]
+    monkeypatch.setattr("tunelake.operators.cooccurrence.MAX_BROADCAST_TILES", 2)
+    assert pairs_of_busy_tiles(pieces, 2).count() == 20 * 21 // 2 + 3
+
+
 def test_labels_spread_until_they_settle(spark):
     chain = frame(spark, [(node, node + 1, 100 - node) for node in range(14)], a="int", b="int", weight="int")
     assert propagate_labels(chain).groupBy("label").count().first()["count"] == 15

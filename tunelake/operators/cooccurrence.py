@@ -27,6 +27,9 @@ SHARD_ENTRIES = 2_000_000
 # The pairs of a basket with more blocks than this are made by several tasks.
 BLOCKS_PER_TASK = 4
 
+# A list of up to this many tiles, of 16 bytes each, is broadcast.
+MAX_BROADCAST_TILES = 4_000_000
+
 
 def top_partners(
     members: DataFrame,
@@ -51,7 +54,7 @@ def top_partners(
         .agg(F.collect_list(F.struct(*listed.values())).alias("items"))
         .select("basket", "block", *(F.col("items")[field].alias(name) for name, field in listed.items()))
     )
-    pairs = block_pairs(materialize(lookup(pieces, shards, ["block"])))
+    pairs = pairs_of_busy_tiles(materialize(lookup(pieces, shards, ["block"])), min_shared)
     counts = _count_tiles(pairs, size, min_shared, block_items, chance_rate)
 
     names = items.select((F.col("block") * block_items + F.col("slot")).alias("code"), "item", "baskets")
@@ -75,6 +78,18 @@ def block_pairs(pieces: DataFrame) -> DataFrame:
     return tiled_join(pieces, others, ["basket"], BLOCKS_PER_TASK).where(F.col("block") <= F.col("other_block"))
 
 
+def pairs_of_busy_tiles(pieces: DataFrame, min_baskets: int) -> DataFrame:
+    """`block_pairs`, without the tiles that too few baskets reach for any two of their items to become partners.
+
+    The baskets are counted without their slot lists, so the lists of such tiles are never shuffled. If the other
+    tiles are too many to broadcast, filtering would itself shuffle the lists, and all pairs go on to be counted.
+    """
+    tile = ["block", "other_block"]
+    sizes = block_pairs(pieces.select("basket", "block")).groupBy(tile).count()
+    busy, pairs = materialize(sizes.where(F.col("count") >= min_baskets).select(tile)), block_pairs(pieces)
+    return pairs.join(F.broadcast(busy), tile, "left_semi") if busy.count() <= MAX_BROADCAST_TILES else pairs
+
+
 def _blocked_items(members: DataFrame, min_shared: int, block_items: int) -> DataFrame:
     """Give each item that can have a partner a block by popularity and, within it, a slot in the items' order."""
     frequent = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_shared)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import hashlib
+import random
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.exports import NEW_YEAR, awkward_tables, event_frame, table_frame
 from tunelake.expected import expected_sql
 from tunelake.functions.time import DAY_MS, HOUR_MS
+from tunelake.layers import user_stream
 from tunelake.layers.calendar import Calendar, extend_calendar, load_calendar
 from tunelake.layers.catalog import load_artists, load_songs
 from tunelake.layers.tables import DIM_DATETIME, DIM_USERS
@@ -31,6 +33,7 @@ from tunelake.layers.users import (
     sightings,
     user_dimension,
     user_timeline,
+    user_versions,
 )
 from tunelake.schemas import ANALYSIS_FIELDS, LISTENS
 from tunelake.session import overridden
@@ -78,6 +81,40 @@ def test_a_late_listen_splits_the_version_that_it_falls_into(lake, listens_at):
     assert history(read_users(lake)) == expected
 
 
+def test_changes_in_order_and_new_users_need_no_history(lake, listens_at, monkeypatch):
+    past = listens_at(*((24 * day + 5, "free" if day < 10 else "paid") for day in range(30)))
+    news = listens_at((800, "paid"), (801, "free")).union(listens_at((802, "free"), user="8"))
+    load_users(lake, past)
+    sightings_used = []
+
+    def counted(seen):
+        sightings_used.append(seen.count())
+        return user_versions(seen)
+
+    monkeypatch.setattr(user_stream, "user_versions", counted)
+    assert not user_stream._doubted_users(lake, sightings(news)).rebuilt_buckets
+    merge_sightings(lake, sightings(news), Batch("a", 0))
+    assert sightings_used == [news.count() + 1]
+    assert_same(read_users(lake), user_dimension(past.union(news)))
+
+
+def test_continued_and_rebuilt_users_together_equal_a_full_rebuild(lake):
+    draw, batches = random.Random(0), [[], [], []]
+    for user in range(600):
+        level, name = "free", "Ona"
+        for hour in sorted(draw.choices(range(216), k=draw.randrange(1, 14))):
+            level = draw.choice([level] * 6 + ["free", "paid", "paid", None])
+            name = draw.choice([name] * 8 + ["Ona", "Bel"])
+            registration = draw.choice([None, 5000, 5000, 5400, draw.randrange(9000)])
+            listen = {"user_id": str(user), "level": level, "last_name": name, "registration": registration}
+            arrival = hour // 72 if draw.random() < 0.93 else draw.randrange(3)
+            batches[arrival].append({**listen, "ts": NEW_YEAR + (hour + 9) * HOUR_MS})
+    listens = [event_frame(lake.spark, LISTENS, rows, 10_000 * number) for number, rows in enumerate(batches)]
+    for number, batch in enumerate(listens):
+        merge_sightings(lake, sightings(batch), Batch("a", number))
+    assert_same(read_users(lake), user_dimension(listens[0].union(listens[1]).union(listens[2])))
+
+
 def test_listens_delivered_again_under_a_new_number_change_nothing(lake, listens_at):
     listens = listens_at((0, "free"), (1, None), (2, None), (30, "paid"))
     for number in range(2):

@@ -2,20 +2,24 @@
 
 Most listens only confirm their user's current version; they are logged and cause no other work. But a late listen
 can split a version anywhere, so the log has all sightings, by date. A batch re-reads only its own users' days from
-it and condenses them to turning points. Users with a listen that is no mere confirmation are rebuilt from their
-turning points alone, about one row per active day, and only buckets in which a version then differs are rewritten.
+it and condenses them to turning points. Those of a new user, or of a user whose listens come in order, simply
+continue the current version. Only the remaining users are rebuilt from all their turning points, about one row per
+active day. Only buckets in which a version then differs are rewritten.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import and_
+from statistics import median_low
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.time import date_of, to_second
+from tunelake.functions.time import DAY_MS, date_of, to_second
 from tunelake.jobs import job
 from tunelake.layers.tables import DIM_USERS
 from tunelake.layers.users import (
@@ -29,8 +33,8 @@ from tunelake.layers.users import (
     user_versions,
     with_whole_days,
 )
-from tunelake.operators.joins import lookup
-from tunelake.schemas import EVENT_ORDER
+from tunelake.operators.joins import lookup, union_all
+from tunelake.schemas import EVENT_ORDER, POSITION
 from tunelake.session import run_together
 from tunelake.sources.export import FIRST_LOAD_END, read_listens, split_by_load
 from tunelake.sources.replay import replay
@@ -39,6 +43,20 @@ from tunelake.storage.scratch import materialize
 from tunelake.storage.table import Batch
 from tunelake.streaming.runner import finish, start_stream
 
+# A batch begins a day before the time that all but this share of its listens have reached. Earlier ones are late.
+STRAGGLER_SHARE = 0.1
+
+
+class _Doubted(NamedTuple):
+    """The users whose versions a batch may change, their buckets, and the buckets of those who must be rebuilt.
+
+    A user either ``continues`` from their ``current`` version, which is null for a new one, or must be rebuilt.
+    """
+
+    users: DataFrame
+    buckets: set[int]
+    rebuilt_buckets: set[int]
+
 
 def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
     """Work a batch of `sightings` into the dimension. All changed versions become visible in one step."""
@@ -52,37 +70,99 @@ def merge_sightings(lake: Lakehouse, seen: DataFrame, batch: Batch) -> None:
         new_points, doubted = run_together(
             lake.spark, lambda: daily_points(lake, with_whole_days(lake, seen)), partial(_doubted_users, lake, seen)
         )
-        revise = partial(_revise, lake, new_points, *doubted, batch)
+        revise = partial(_revise, lake, new_points, doubted, batch)
         run_together(lake.spark, partial(points.append, new_points, batch), revise)
 
     # Each table knows whether it has this batch, and a sighting that is read twice counts once, so any order is right.
     run_together(lake.spark, update, partial(log_sightings, lake, seen, batch))
 
 
-def _doubted_users(lake: Lakehouse, seen: DataFrame) -> tuple[DataFrame, set[int]]:
-    """The users with a sighting that does not just confirm their current version on a later day, and their buckets."""
+def _doubted_users(lake: Lakehouse, seen: DataFrame) -> _Doubted:
+    """The users with a sighting that does not just confirm their current version on a later day."""
     users = lake.table(DIM_USERS)
     seen = seen.withColumn("user_bucket", lake.user_bucket())
     if not users.exists():
-        return seen.select("user_id"), set()
-    facets = ["user_id", "user_bucket", *PROFILE, "level"]
-    claims = seen.groupBy(facets).agg(F.min("ts").alias("ts"), F.min("registration").alias("registration"))
-    current = users.read(users.partitions_of(seen)).where(F.col("current_row") == 1)
-    keeps_registration = F.isnull("registration") | (to_second("registration") >= F.col("registration_time"))
-    confirms = (date_of("ts") > F.col("row_activation_date")) & keeps_registration
-    doubted = materialize(claims.join(current, facets, "left").where(~confirms.eqNullSafe(True)).select(facets[:2]))
-    return doubted.select("user_id"), users.partitions_of(doubted)
+        return _Doubted(seen.limit(0), set(), set())
+    reached = dict(seen.groupBy("user_bucket").agg(F.percentile_approx("ts", STRAGGLER_SHARE, 100)).collect())
+    begin = median_low(reached.values()) - DAY_MS
+    # The statistics of older files rule out all their rows, so these are not read.
+    recent = lake.table(TURNING_POINTS).read(reached).where(F.col("ts") >= begin)
+    last_logged = recent.groupBy("user_id").agg(F.max("ts").alias("logged_ts"))
+    claims = seen.groupBy("user_id", "user_bucket", *PROFILE, "level").agg(
+        F.min("ts").alias("ts"), F.min("registration").alias("registration")
+    )
 
+    current = F.col("current")
+    on_later_day = date_of("ts") > current["row_activation_date"]
+    agrees = reduce(and_, (F.col(name) == current[name] for name in (*PROFILE, "level")))
+    keeps_registration = F.isnull("registration") | (to_second("registration") >= current["registration_time"])
+    in_order = F.col("ts") > F.coalesce("logged_ts", F.lit(begin))
+    doubted = materialize(
+        claims.join(_current_versions(users.read(reached)), "user_id", "left")
+        .join(last_logged, "user_id", "left")
+        .groupBy("user_id", "user_bucket", "current")
+        .agg(
+            F.bool_and((on_later_day & agrees & keeps_registration).eqNullSafe(True)).alias("confirms"),
+            F.bool_and(current.isNull() | (on_later_day & in_order & F.col("fills_run"))).alias("continues"),
+        )
+        .where(~F.col("confirms"))
+    )
+    kinds = doubted.select("user_bucket", "continues").distinct().collect()
+    return _Doubted(doubted, {bucket for bucket, _ in kinds}, {bucket for bucket, continues in kinds if not continues})
 
-def _revise(lake: Lakehouse, new_points: DataFrame, doubted: DataFrame, buckets: set[int], batch: Batch) -> None:
-    users, points = lake.table(DIM_USERS), lake.table(TURNING_POINTS)
+
+def _current_versions(users: DataFrame) -> DataFrame:
+    """Each user's ``current`` version, and whether it ``fills_run``: all sightings since it began agree with it.
+
+    That is certain if it has a level and no other version of that level ended on its first day.
+    """
+    is_current = F.col("current_row") == 1
+    version = F.struct(*PROFILE, "level", "registration_time", "row_activation_date", "user_key")
+    by_level = users.groupBy("user_id", "level").agg(
+        F.any_value(F.when(is_current, version), True).alias("current"),
+        F.max(F.when(~is_current, F.col("row_expiration_date"))).alias("last_end"),
+    )
+    is_alone = F.isnull("last_end") | (F.col("last_end") < F.col("current.row_activation_date"))
+    fills_run = (F.isnotnull("level") & is_alone).alias("fills_run")
+    return by_level.where(F.isnotnull("current")).select("user_id", "current", fills_run)
+
+
+def _versions_of(lake: Lakehouse, doubted: _Doubted, new_points: DataFrame) -> DataFrame:
+    """All versions of the users who are rebuilt, and those from the current one on of the users who continue.
+
+    A current version enters as one sighting at the start of its first day, and afterwards gets its own key back.
+    """
+    continued = doubted.users.where(F.col("continues") & F.isnotnull("current")).select("user_id", "current.*")
+    stand_ins = continued.select(
+        "user_id",
+        (F.unix_date("row_activation_date").cast("bigint") * DAY_MS).alias("ts"),
+        *(F.lit(0).alias(name) for name in POSITION),
+        *PROFILE,
+        "level",
+        F.unix_millis("registration_time").alias("registration"),
+    )
+    logged = lake.table(TURNING_POINTS).read(doubted.rebuilt_buckets).withColumn("is_logged", F.lit(True))
+    points = lookup(union_all([logged, new_points]), doubted.users.select("user_id", "continues"), ["user_id"])
+    needed = points.where(F.isnull("is_logged") | ~F.col("continues")).select(stand_ins.columns)
+    versions = user_versions(materialize(needed.union(stand_ins).distinct()))
+    own_keys = continued.select("user_id", "row_activation_date", F.col("user_key").alias("own_key"))
+    return (
+        versions.join(own_keys, ["user_id", "row_activation_date"], "left")
+        .withColumn("user_key", F.coalesce("own_key", "user_key"))
+        .select(*versions.columns, lake.user_bucket().alias("user_bucket"))
+    )
+
+
+def _revise(lake: Lakehouse, new_points: DataFrame, doubted: _Doubted, batch: Batch) -> None:
+    users = lake.table(DIM_USERS)
     if not users.exists():
         users.overwrite(user_versions(new_points.distinct()).withColumn("user_bucket", lake.user_bucket()), batch)
-    if not buckets or users.holds(batch):
+    if not doubted.buckets or users.holds(batch):
         return
-    history = lookup(points.read(buckets).unionByName(new_points), doubted, ["user_id"], "left_semi")
-    versions = user_versions(materialize(history.distinct())).withColumn("user_bucket", lake.user_bucket())
-    outdated = users.read(buckets).join(doubted, "user_id", "left_semi")
+    versions = _versions_of(lake, doubted, new_points)
+    listed = doubted.users.select(F.col("user_id").alias("doubted_id"), "continues")
+    is_outdated = (F.col("user_id") == F.col("doubted_id")) & (~F.col("continues") | (F.col("current_row") == 1))
+    outdated = users.read(doubted.buckets).join(listed, is_outdated, "left_semi")
     tally = materialize(
         versions.withColumn("is_new", F.lit(True))
         .unionByName(outdated.withColumn("is_new", F.lit(False)))
@@ -92,7 +172,7 @@ def _revise(lake: Lakehouse, new_points: DataFrame, doubted: DataFrame, buckets:
     changed = users.partitions_of(tally.where(F.col("now") != F.col("before")))
     if changed:
         rebuilt = F.inline(F.array_repeat(F.struct(*versions.columns), "now"))
-        others = users.read(changed).join(doubted, "user_id", "left_anti")
+        others = users.read(changed).join(listed, is_outdated, "left_anti")
         users.replace(changed, others.union(tally.where(F.col("user_bucket").isin(changed)).select(rebuilt)), batch)
 
 

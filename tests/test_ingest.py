@@ -106,11 +106,18 @@ def test_crashes_and_reruns_neither_lose_nor_repeat_a_message(lake, awkward_dir)
 
 def test_progress_adds_up_to_the_messages(spark, awkward_dir):
     report = stream_progress_report(spark, awkward_dir)
-    on_broker = run_sql(awkward_dir, expected_sql("broker_live_ingest"))
+    on_broker = run_sql(awkward_dir, expected_sql("broker_offsets"))
     assert_same(report.drop("batches"), on_broker.drop(["lost_messages"]))
     assert report.agg(F.max("batches")).first()[0] == 3
 
 
+def test_subscriptions_catch_up_and_stop_when_their_block_ends(lake, awkward_dir):
+    with raw.subscribed(lake, raw.exported_broker(awkward_dir), every="100 milliseconds"):
+        streams = [stream for stream in lake.spark.streams.active if stream.name.startswith(lake.name)]
+    assert [stream.isActive for stream in streams] == [False] * 4
+    assert_same(raw.lost_messages(lake), run_sql(awkward_dir, expected_sql("broker_offsets")))
+
+
 def write_segment(folder: Path, offset: int) -> Path:
     body = json.dumps({"ts": offset, "deviceType": "tv"}).encode()
     position = {"topic": LISTENS, "msg_partition": 0, "msg_offset": offset, "msg_timestamp": instant(NEW_YEAR)}

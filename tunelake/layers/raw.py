@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -194,24 +195,20 @@ def start_live_ingest(lake: Lakehouse, broker: Broker, every: str) -> list[Strea
     return [start_ingest(lake, broker, topic, fields, follow_ups, every) for topic, fields in EVENT_FIELDS.items()]
 
 
-def lost_messages(lake: Lakehouse) -> DataFrame:
-    """What was taken from each partition, and how many offsets in between were gone before they could be read."""
-    offered = F.col("last_offset") - F.col("first_offset") + 1
-    return ingest_progress(lake).withColumn("lost_messages", offered - F.col("input_rows")).drop("batches")
-
-
-@job
-def broker_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep four subscriptions running while messages arrive; report what was taken and how many offsets were lost."""
-    lake, messages = Lakehouse.scratch(spark), read_table(spark, data_dir, "topic_messages")
-    inbox = Inbox(messages)
-    streams = start_live_ingest(lake, FileBroker(inbox.pattern, expires=True), every="100 milliseconds")
+@contextmanager
+def subscribed(lake: Lakehouse, broker: Broker, every: str) -> Iterator[None]:
+    """Ingest in the background while a block runs. Unless the block fails, the streams catch up before they stop."""
+    streams = start_live_ingest(lake, broker, every)
     try:
-        for arriving in instalments(messages, "msg_timestamp"):
-            inbox.deliver(arriving)
-            for stream in streams:
-                stream.processAllAvailable()
+        yield
+        for stream in streams:
+            stream.processAllAvailable()
     finally:
         for stream in streams:
             stream.stop()
-    return lost_messages(lake)
+
+
+def lost_messages(lake: Lakehouse) -> DataFrame:
+    """What was taken from each partition, and how many offsets in between were gone before they could be read."""
+    offered = F.col("last_offset") - F.col("first_offset") + 1
+    return ingest_progress(lake).withColumn("lost_messages", offered - F.col("input_rows")).drop("batches")

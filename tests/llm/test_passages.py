@@ -19,6 +19,10 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def changed(text, places, mark="new"):
+    return " ".join(f"{mark}{place}" if place in places else word for place, word in enumerate(text.split()))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_fenwick_chaining_equals_the_quadratic_recurrence(seed):
     rng = random.Random(seed)
@@ -75,6 +79,16 @@ def test_fifty_equal_words_are_found_although_earlier_texts_quote_all_their_part
     assert kept == [*texts[: len(quotes) + 1], *(f"Start{number}\nend{number}" for number in range(1, 200))]
 
 
+def test_an_edited_paragraph_that_was_moved_between_two_copied_ones_is_removed(spark):
+    rng, texts = random.Random(4), []
+    for _ in range(10):
+        first, second, moved = prose(rng, 300), prose(rng, 300), prose(rng, 100)
+        texts += [f"{first} {second} {moved}", f"{first} {changed(moved, range(12, 100, 25))} {second}"]
+    kept = in_id_order(remove_passages(documents(spark, texts)), "text")
+    assert kept[::2] == texts[::2]
+    assert [len(text.split()) for text in kept[1::2]] == [0] * 10
+
+
 def test_copies_of_very_long_and_of_periodic_texts_are_removed_whole(spark):
     very_long = prose(random.Random(3), 100_000)
     texts = [very_long, "ha " * 2000, None]

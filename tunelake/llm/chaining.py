@@ -102,6 +102,14 @@ def best_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def sure_words(chain: Sequence[Match]) -> Iterator[int]:
+    """The words of a chain's matches, and of the gaps so short that `align_chain` bridges them whatever they hold."""
+    for match, following in zip(chain, [*chain[1:], None]):
+        x, y = match.x + match.length, match.y + match.length
+        is_bridged = following and EDIT_COST * max(following.x - x, following.y - y) <= MAX_DROP
+        yield from range(match.x, following.x if is_bridged else x)
+
+
 def align_chain(chain: Sequence[Match], words: Sequence[int], source: Sequence[int]) -> Iterator[Alignment]:
     """Align the gaps of a chain and extend its ends. A gap that cannot be aligned divides it."""
     done_x = done_y = 0

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_div
-from tunelake.llm.chaining import TRIMMED, Match, align_chain, best_chains, joined_matches
+from tunelake.llm.chaining import TRIMMED, Match, align_chain, best_chains, joined_matches, sure_words
 from tunelake.llm.corpus import Corpus, stored
 from tunelake.llm.spans import Span, cut_spans, merged_spans, or_none
 from tunelake.llm.tasks import Batches, batch_of, long_rows, pieces
@@ -157,7 +157,8 @@ def _chains(texts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
 def _promising(seeds: list[tuple[int, int, int]], min_matched: int) -> Iterator[list[Match]]:
     """The chains that span a good part of a passage beyond the better ones, or have a long match apart from theirs.
 
-    Repetitive text matches its source on many diagonals, and each would align the same words once more.
+    Repetitive text matches its source on many diagonals, and each would align the same words once more. The long
+    gaps of a better chain stay free, as they may hold text that was moved there.
     """
     spanned: set[int] = set()
     certain: set[int] = set()
@@ -165,7 +166,7 @@ def _promising(seeds: list[tuple[int, int, int]], min_matched: int) -> Iterator[
         words = set(range(chain[0].x, chain[-1].x + chain[-1].length)) - spanned
         long_matches = [range(x, x + length) for x, _, length in chain if length + TRIMMED >= min_matched]
         if len(words) >= MIN_CHAIN_SHARE * min_matched or any(map(certain.isdisjoint, long_matches)):
-            spanned |= words
+            spanned.update(sure_words(chain))
             certain.update(*long_matches)
             yield chain
 

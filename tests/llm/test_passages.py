@@ -79,6 +79,22 @@ def test_fifty_equal_words_are_found_although_earlier_texts_quote_all_their_part
     assert kept == [*texts[: len(quotes) + 1], *(f"Start{number}\nend{number}" for number in range(1, 200))]
 
 
+def test_edited_copies_are_found_although_earlier_texts_hold_all_their_phrases(spark, monkeypatch):
+    monkeypatch.setattr("tunelake.llm.window_search.TILE_WINDOWS", 8)
+    rng, earlier = random.Random(5), []
+    originals = [prose(rng, size) for size in [50] * 9 + [400]]
+    for words in map(str.split, originals):
+        quotes = [" ".join(words[at : at + 20]) for at in range(0, len(words) - 15, 5)]
+        earlier += [f"{prose(rng, 30)} {quote} {prose(rng, 30)}" for quote in quotes]
+        earlier += [f"{' '.join(words[:12])} {prose(rng, 26)} {' '.join(words[38:50])}" for _ in range(20)]
+    copies = [changed(text, range(24, len(text.split()) - 5, 30)) for text in originals]
+    found = in_id_order(remove_passages(documents(spark, [*earlier, *originals, *copies])), "text", "passages")
+    assert found[:-10] == [(text, []) for text in [*earlier, *originals]]
+    assert sum(len(text.split()) for text, _ in found[-10:]) == 0
+    for source, (size, edits) in enumerate([(50, 1)] * 9 + [(400, 13)], len(earlier)):
+        assert found[source + 10][1] == [(0, size, source, 0, size, edits)]
+
+
 def test_an_edited_paragraph_that_was_moved_between_two_copied_ones_is_removed(spark):
     rng, texts = random.Random(4), []
     for _ in range(10):

@@ -127,28 +127,83 @@ def align_chain(chain: Sequence[Match], words: Sequence[int], source: Sequence[i
 
 
 def extend(words: Sequence[int], source: Sequence[int], to_end: bool = False) -> tuple[int, int, int]:
-    """The lengths of the two prefixes that align best, and their edit distance; ``to_end`` prefers the whole of both.
+    """The lengths of the two prefixes that align best, and their edit distance; ``to_end`` prefers all of both."""
+    best, best_score = (0, 0, 0), 0.0
+    for x, y, edits in _aligned_prefixes(words, source):
+        if to_end and (x, y) == (len(words), len(source)):
+            return x, y, edits
+        score = (x + y) / 2 - EDIT_COST * edits
+        if score > best_score:
+            best, best_score = (x, y, edits), score
+    return best
+
+
+def covering_passages(
+    words: list[int], source: list[int], wanted: Sequence[int], seed_words: int, min_matched: int
+) -> Iterator[Alignment]:
+    """Passages that cover all they can of the sorted ``wanted`` places. Every run of equal words is tried as a start.
+
+    Each begins and ends with a seed, has ``min_matched`` more words than edits and under one edit in `EDIT_COST`.
+    """
+    runs = _equal_runs(words, source, seed_words)
+    ends = {(x + length, y + length) for x, y, length in runs}
+
+    def is_passage(length: int, edits: int) -> bool:
+        return length - edits >= min_matched and EDIT_COST * edits < length
+
+    for x, y, _ in runs:
+        wanted = wanted[bisect_left(wanted, x) :]
+        if not wanted:
+            return
+        ahead = ((end_x - x, end_y - y) for end_x, end_y in ends if end_x > wanted[0])
+        if any(is_passage(max(on_x, on_y), abs(on_x - on_y)) for on_x, on_y in ahead):
+            found = [
+                Alignment(x, x + on_x, y, y + on_y, edits)
+                for on_x, on_y, edits in _aligned_prefixes(words[x:], source[y:])
+                if x + on_x > wanted[0] and (x + on_x, y + on_y) in ends and is_passage(max(on_x, on_y), edits)
+            ]
+            if found:
+                yield (longest := max(found, key=lambda passage: passage.end))
+                wanted = wanted[bisect_left(wanted, longest.end) :]
+
+
+def _equal_runs(words: list[int], source: list[int], min_length: int) -> list[Match]:
+    """All maximal runs of at least so many equal words, sorted by position."""
+    places: dict[tuple[int, ...], list[int]] = {}
+    for y, seed in enumerate(zip(*(source[skipped:] for skipped in range(min_length)))):
+        places.setdefault(seed, []).append(y)
+    runs = []
+    for x, seed in enumerate(zip(*(words[skipped:] for skipped in range(min_length)))):
+        for y in places.get(seed, ()):
+            if not x or not y or words[x - 1] != source[y - 1]:
+                length, room = min_length, min(len(words) - x, len(source) - y)
+                while length < room and words[x + length] == source[y + length]:
+                    length += 1
+                runs.append(Match(x, y, length))
+    return runs
+
+
+def _aligned_prefixes(words: Sequence[int], source: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """The lengths of two prefixes and their edit distance, wherever a run of equal words or both texts end.
 
     For 0, 1, 2... edits this keeps the furthest point on each diagonal (Ukkonen, 1985), and drops the diagonals
     that fall `MAX_DROP` behind the best score (Zhang et al., 2000).
     """
     length, source_length = len(words), len(source)
-    best, best_score = (0, 0, 0), 0.0
-    starts, edits = {0: 0}, 0
+    starts, edits, best_score = {0: 0}, 0, 0.0
     while starts:
         onward: dict[int, int] = {}
-        for diagonal, x in starts.items():
-            y = x - diagonal
+        for diagonal, start in starts.items():
+            x, y = start, start - diagonal
             while x < length and y < source_length and words[x] == source[y]:
                 x, y = x + 1, y + 1
-            if to_end and (x, y) == (length, source_length):
-                return x, y, edits
+            if x > start or (x == length and y == source_length):
+                yield x, y, edits
             score = (x + y) / 2 - EDIT_COST * edits
             if score > best_score:
-                best, best_score = (x, y, edits), score
+                best_score = score
             if score >= best_score - MAX_DROP:
                 for next_x, next_y in ((x + 1, y + 1), (x + 1, y), (x, y + 1)):
                     if next_x <= length and next_y <= source_length and next_x > onward.get(next_x - next_y, -1):
                         onward[next_x - next_y] = next_x
         starts, edits = onward, edits + 1
-    return best

@@ -7,6 +7,9 @@ This is the seed, chain and align scheme of sequence aligners (Li, 2018), on wor
    n documents makes n matches. The long k-mers see to it that short quotations elsewhere cannot hide a passage.
 2. *Chain.* The matches between two documents are chained in order, with gap costs, through a Fenwick tree.
 3. *Align.* The words around each chain are fetched in blocks and aligned, which gives its exact ends and edits.
+4. *Complete.* So far this is cheap and covers most copied words, but it misses a passage whose few seeds are edited
+   or first occur elsewhere. For the words that are left, `seed_pairs` and `window_search` take every position as a
+   seed and every earlier holder as a possible source.
 
 Words lie between ASCII white space and have A-Z lower-cased.
 """
@@ -20,14 +23,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import floor_div
 from tunelake.llm.chaining import TRIMMED, Match, align_chain, best_chains, joined_matches, sure_words
 from tunelake.llm.corpus import Corpus, stored
+from tunelake.llm.seed_pairs import shared_windows
 from tunelake.llm.spans import Span, cut_spans, merged_spans, or_none
 from tunelake.llm.tasks import Batches, batch_of, long_rows, pieces
+from tunelake.llm.window_search import PASSAGES_SCHEMA, passages_in
 from tunelake.llm.words import minimizer_runs, ngram_hashes, offsets_of, ramps, split_words
 from tunelake.operators.joins import lookup
 from tunelake.operators.partitions import shuffle_partitions, spread
@@ -48,8 +53,10 @@ _CHAIN = ("key", "source", "number")
 class Sensitivity:
     """A passage has at least ``min_matched`` more words than edits.
 
-    Every run of ``seed_words + seed_choices - 1`` equal words holds a seed, and every run of ``min_matched +
-    seed_choices - 1``, by default 50, is certain to be found.
+    Its words are certain to be found, whatever other documents hold, if it begins and ends with ``seed_words`` equal
+    words, has under one edit in five words and no gap that alignment gives up on, and is at most `MARGIN_WORDS`
+    longer than ``min_matched``. A longer one is found as far as such parts cover it or its chains reach. The first,
+    sparse search takes one seed from every ``seed_choices`` positions.
     """
 
     min_matched: int = 40
@@ -85,7 +92,8 @@ def _in_bytes(text: bytes, spans: list[Span]) -> list[Span]:
 @stored
 def _passages(texts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     chains = _chains(texts, sensitivity)
-    aligned = materialize(_aligned(chains, _word_blocks(texts), sensitivity.min_matched))
+    sparse = materialize(_aligned(chains, _word_blocks(texts), sensitivity.min_matched))
+    aligned = sparse.union(_missed(texts, sparse, sensitivity))
     named = aligned.join(texts.select("key", "doc_id").toDF("source", "source_id"), "source")
     passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
     listed = named.groupBy("key").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
@@ -93,6 +101,49 @@ def _passages(texts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     return listed.join(merged_spans(aligned), "key").join(copiers, "key", "full")
 
 
+@stored
+def _missed(texts: DataFrame, found: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The passages with words that those found leave uncovered. Overlapping parts of one are aligned again as one."""
+    seed_words, min_matched = sensitivity.seed_words, sensitivity.min_matched
+    spans = materialize(merged_spans(found))
+    windows = shared_windows(texts, spans, seed_words, min_matched, reach=min_matched + MARGIN_WORDS - seed_words)
+    parts = materialize(_outermost(passages_in(windows, texts, spans, seed_words, min_matched)))
+    chains = materialize(_overlapping(parts, seed_words))
+    keys = chains.select(F.explode(F.array("key", "source")).alias("key")).distinct()
+    blocks = _word_blocks(texts.join(keys.hint("shuffle_hash"), "key", "left_semi"))
+    return _outermost(parts.union(_aligned(chains, blocks, min_matched)))
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Without the passages that lie within another. Among equally long ones, the earliest source stays."""
+    ties = ("source", "edits", "source_start", "source_end")
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), *ties)
+    marked = passages.withColumn("reached", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    return marked.where(F.isnull("reached") | (F.col("end") > F.col("reached"))).drop("reached")
+
+
+def _overlapping(parts: DataFrame, seed_words: int) -> DataFrame:
+    """A chain of the first and the last seed of each series of parts that overlap in both documents."""
+    in_order = Window.partitionBy("key", "source").orderBy("start")
+    end, source_start, source_end = (F.lag(name).over(in_order) for name in ("end", "source_start", "source_end"))
+    continues = (F.col("start") <= end) & F.col("source_start").between(source_start, source_end)
+    starts, ends = [F.min("start"), F.min("source_start")], [F.max("end"), F.max_by("source_end", "end")]
+    seed = F.lit(seed_words).cast("bigint")
+    first, last = F.col("matches")[0], F.col("matches")[1]
+    return (
+        parts.withColumn("opens", ~continues)
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy(*_CHAIN)
+        .agg(
+            F.array(F.array(*starts, seed), F.array(*(end - seed for end in ends), seed)).alias("matches"),
+            F.array(*map(F.array, starts, ends)).alias("ranges"),
+            F.count("*").alias("count"),
+        )
+        .where((F.col("count") > 1) & (first[0] + seed <= last[0]) & (first[1] + seed <= last[1]))
+        .drop("count")
+    )
+
+
 @stored
 def _shared_seeds(texts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """The chosen positions whose ``short`` k-mer was chosen in another document too."""
@@ -209,8 +260,7 @@ def _aligned(chains: DataFrame, blocks: DataFrame, min_matched: int) -> DataFram
         for batch in batches:
             yield long_rows([passage for chain in batch.to_pylist() for passage in _passages_of(chain, min_matched)], 7)
 
-    schema = "key bigint, source bigint, start bigint, end bigint, source_start bigint, source_end bigint, edits bigint"
-    return fetched.join(chains, list(_CHAIN)).mapInArrow(align, schema)
+    return fetched.join(chains, list(_CHAIN)).mapInArrow(align, PASSAGES_SCHEMA)
 
 
 def _passages_of(chain: dict, min_matched: int) -> Iterator[tuple[int, ...]]:

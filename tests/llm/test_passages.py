@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
@@ -95,6 +96,38 @@ def test_edited_copies_are_found_although_earlier_texts_hold_all_their_phrases(s
         assert found[source + 10][1] == [(0, size, source, 0, size, edits)]
 
 
+def words_in_passages(words, source):
+    """By brute force, the places between seeds that bound 40 more words than edits, at under one edit in five."""
+    starts = product(range(len(words) - 4), range(len(source) - 4))
+    seeds, covered = [(x, y) for x, y in starts if words[x : x + 5] == source[y : y + 5]], set()
+    for (x, y), (last_x, last_y) in product(seeds, seeds[::-1]):
+        length = max(last_x - x, last_y - y) + 5
+        if length >= 40 and not covered.issuperset(range(x, last_x + 5)):
+            edits = edit_distance(words[x : last_x + 5], source[y : last_y + 5])
+            if length - edits >= 40 and 5 * edits < length:
+                covered.update(range(x, last_x + 5))
+    return covered
+
+
+def test_short_and_much_edited_passages_are_found_as_by_brute_force(spark):
+    rng, texts = random.Random(6), []
+    for number in range(300):
+        size, step = rng.randrange(50, 81), rng.randrange(6, 11)
+        passage = prose(rng, size)
+        copy = edited(rng, passage, size // step) if number % 2 else changed(passage, range(step - 1, size, step))
+        texts += [f"{prose(rng, 15)} {text} {prose(rng, 15)}" for text in (passage, copy)]
+    expected = [words_in_passages(copy.split(), source.split()) for source, copy in zip(texts[::2], texts[1::2])]
+    found = in_id_order(find_passages(documents(spark, texts)), "passages")
+    covered = [{at for start, end, *_ in row for at in range(start, end)} for row in found[1::2]]
+    whole, wanted = sum(must <= has for must, has in zip(expected, covered) if must), sum(map(bool, expected))
+    assert whole == wanted > 250
+    assert not any(found[::2])
+    for text, passages in zip(texts, found):
+        for start, end, source, source_start, source_end, edits in passages:
+            pair = text.split()[start:end], texts[source].split()[source_start:source_end]
+            assert edits == edit_distance(*pair) <= max(map(len, pair)) - 40
+
+
 def test_an_edited_paragraph_that_was_moved_between_two_copied_ones_is_removed(spark):
     rng, texts = random.Random(4), []
     for _ in range(10):

@@ -125,6 +125,16 @@ def test_scenes_are_found_despite_a_star_and_a_listener_of_everything(spark):
     assert without_star == [["Rare"], *map(sorted, planted)]
 
 
+def test_all_links_of_an_artist_vote_for_its_scene(spark):
+    sizes = {"small": 22, "large": 60}
+    heard = [(f"{scene} {fan}", f"{scene} {n}") for scene in sizes for fan in range(10) for n in range(sizes[scene])]
+    heard += [(f"{scene} {fan}", "Between") for scene, fans in [("small", 5), ("large", 4)] for fan in range(fans)]
+    heard += [(f"other {number}", f"other {number}") for number in range(2000)]
+    found = scenes(event_frame(spark, LISTENS, [{"user_id": user, "artist": name} for user, name in heard])).collect()
+    community = {row.artist: (row.community, row.community_size) for row in found}
+    assert (community["Between"], community["small 0"]) == (("large 0", 61), ("small 0", 22))
+
+
 @pytest.mark.parametrize("part_elements", [similar_sets.PART_ELEMENTS, 6])
 def test_similar_listeners_are_exact_and_nearly_complete(spark, tmp_path, monkeypatch, part_elements):
     monkeypatch.setattr(similar_sets, "PART_ELEMENTS", part_elements)

@@ -40,18 +40,18 @@ def artist_colistening(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_artists(read_listens(spark, data_dir))
 
 
-def scenes(listens: DataFrame, partners: int = 20) -> DataFrame:
+def scenes(listens: DataFrame) -> DataFrame:
     """Each artist with its ``community``, which is named after its best-known artist, and the community's size.
 
     Everyone shares listeners with the stars. So two artists are linked only by how far their common audience
-    exceeds what chance gives audiences of their sizes. Labels spread along each artist's most significant
-    ``partners`` until they settle.
+    exceeds what chance gives audiences of their sizes. Labels spread along every such link, weighted by that
+    excess, until they settle.
     """
     audiences = _audiences(listens)
     breadth = F.col("count").cast("double")
     overlap_rate = audiences.groupBy("basket").count().select(F.sum(breadth * (breadth - 1)) / F.sum(breadth) ** 2)
-    links = top_partners(audiences, partners, MIN_SHARED_LISTENERS, chance_rate=overlap_rate.first()[0] or 1.0)
-    significant = links.where(F.col("strength") > 0).select("item", "other", "strength")
+    links = top_partners(audiences, None, MIN_SHARED_LISTENERS, chance_rate=overlap_rate.first()[0] or 1.0)
+    significant = links.where(F.col("item") < F.col("other")).select("item", "other", "strength")
     labels = propagate_labels(materialize(significant.toDF("a", "b", "weight")))
 
     artists = (

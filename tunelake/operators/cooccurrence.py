@@ -33,7 +33,7 @@ MAX_BROADCAST_TILES = 4_000_000
 
 def top_partners(
     members: DataFrame,
-    size: int,
+    size: int | None,
     min_shared: int,
     block_items: int = BLOCK_ITEMS,
     shard_entries: int = SHARD_ENTRIES,
@@ -44,6 +44,8 @@ def top_partners(
     Returns ``item``, ``position``, ``other``, ``shared``, both items' totals as ``baskets``, ``other_baskets``, and
     the ``strength``. That is the shared count or, if chance makes two items share ``chance_rate`` times the product
     of their totals, how far the count exceeds that, in thousandths of a standard deviation.
+
+    With a ``size`` of None, all partners of positive strength are returned, without ``position``.
     """
     items = _blocked_items(members, min_shared, block_items)
     shards = items.groupBy("block").agg(F.ceil(F.sum("baskets") / shard_entries).alias("shards"))
@@ -68,8 +70,11 @@ def top_partners(
     if chance_rate:
         strength = F.ceil(surprise(strength, F.sqrt(F.col("baskets") * 1.0 * F.col("other_baskets") * chance_rate)))
     weighed = lookup(pairs, names, ["code"]).withColumn("strength", strength)
+    columns = ("other", "shared", "baskets", "other_baskets", "strength")
+    if size is None:
+        return weighed.where(F.col("strength") > 0).select("item", *columns)
     best = top_per_group(weighed, ["code"], [F.desc("strength"), "other"], size)
-    return best.select("item", "position", "other", "shared", "baskets", "other_baskets", "strength")
+    return best.select("item", "position", *columns)
 
 
 def block_pairs(pieces: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def _blocked_items(members: DataFrame, min_shared: int, block_items: int) -> Dat
 
 
 def _count_tiles(
-    pairs: DataFrame, size: int, min_shared: int, block_items: int, chance_rate: float | None
+    pairs: DataFrame, size: int | None, min_shared: int, block_items: int, chance_rate: float | None
 ) -> DataFrame:
     def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, other_block, shards, _ = (part.as_py() for part in key)
@@ -119,7 +124,9 @@ def _count_tiles(
             strength = np.ceil(surprise(shared, np.sqrt(by_chance)))
         codes = (block * block_items + slots, other_block * block_items + other_slots)
         for code, other_code in [codes] if block == other_block else [codes, codes[::-1]]:
-            kept = first_per_row(code, other_code, strength, size) if shards == 1 else slice(None)
+            kept = slice(None)
+            if shards == 1:
+                kept = strength > 0 if size is None else first_per_row(code, other_code, strength, size)
             yield pa.record_batch({"code": code[kept], "other_code": other_code[kept], "shared": shared[kept]})
 
     return (

@@ -3,12 +3,15 @@ from __future__ import annotations
 import random
 from itertools import product
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, in_id_order, prose, sample_texts
-from tunelake.llm.chaining import GAP_COST, Match, align_chain, best_chains, chain_scores, extend
+from tunelake.llm.chaining import GAP_COST, Match, align_chain, best_chains, chain_scores, covering_passages, extend
 from tunelake.llm.passages import find_passages, remove_passages
 from tunelake.llm.queries import copied_passages
+from tunelake.llm.window_search import Bounds, tiled
 
 
 def edit_distance(one, other):
@@ -96,6 +99,47 @@ def test_edited_copies_are_found_although_earlier_texts_hold_all_their_phrases(s
         assert found[source + 10][1] == [(0, size, source, 0, size, edits)]
 
 
+@pytest.mark.parametrize(("asking", "answering"), [(20, 30_000), (30_000, 20)])
+def test_the_many_holders_of_a_frequent_phrase_are_shuffled_once(spark, asking, answering):
+    key, words = F.col("id"), F.col("id").cast("string").cast("binary")
+    fixed = {"pair": 1, "start": 0, "n_asking": asking, "n_answering": answering}
+    windows = spark.range(asking + answering).withColumns(
+        {"key": key, "asks": key >= answering, "answers": key < answering, "words": words, "is_open": words}
+        | {name: F.lit(value) for name, value in fixed.items()}
+    )
+    sides = F.count_if("answers"), F.count_if(~F.col("answers"))
+    tiles = [tile[2:] for tile in tiled(windows).groupBy("row", "column").agg(*sides).collect()]
+    assert sum(one * other for one, other in tiles) == asking * answering
+    assert sum(map(sum, tiles)) < 1.01 * (asking + answering)
+    assert max(map(sum, tiles)) < 0.3 * (asking + answering)
+
+
+def coverable(words, source):
+    bounds = Bounds([np.array(side, dtype=np.uint32).tobytes() for side in (source, words)], 5, 40)
+    found = bounds.hopeful(np.array([1]), np.array([[0]]), np.array([0]), bounds.is_word)
+    return {at for *_, within in found for at in np.flatnonzero(within).tolist()}
+
+
+def test_the_bound_spares_all_that_aligns_but_rules_out_a_gap_that_alignment_gives_up_on():
+    rng, aligned = random.Random(7), 0
+
+    def fresh(count):
+        return [rng.getrandbits(32) for _ in range(count)]
+
+    for _ in range(500):
+        source = fresh(rng.randrange(85, 300))
+        words = source.copy()
+        for at in rng.sample(range(len(source) - 40), 4):
+            words[at : at + rng.randrange(12)] = fresh(rng.randrange(12))
+        passages = list(covering_passages(words, source, range(len(words)), 5, 40))
+        assert {at for start, end, *_ in passages for at in range(start, end)} <= coverable(words, source)
+        aligned += bool(passages)
+    assert aligned > 300
+
+    first, last = fresh(100), fresh(10)
+    assert coverable(first + fresh(20) + last, first + fresh(20) + last) == set(range(100))
+
+
 def words_in_passages(words, source):
     """By brute force, the places between seeds that bound 40 more words than edits, at under one edit in five."""
     starts = product(range(len(words) - 4), range(len(source) - 4))

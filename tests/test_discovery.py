@@ -19,7 +19,7 @@ from tunelake.discovery.artists import artist_flow_rank, scenes
 from tunelake.discovery.similarity import approx_similar_listeners, approx_similar_tracks
 from tunelake.expected import expected_sql
 from tunelake.functions.time import DAY_MS
-from tunelake.operators import neighbors, similar_sets
+from tunelake.operators import graphs, neighbors, similar_sets
 from tunelake.operators.cooccurrence import block_pairs, pairs_of_busy_tiles, top_partners
 from tunelake.operators.fuzzy import candidate_pairs, edit_distance_join
 from tunelake.operators.graphs import connected_components, propagate_labels
@@ -76,6 +76,31 @@ def test_labels_spread_until_they_settle(spark):
     assert propagate_labels(chain).groupBy("label").count().first()["count"] == 15
 
 
+@pytest.mark.parametrize("page_nodes", [graphs.PAGE_NODES, 4])
+def test_labels_equal_a_plain_count_of_all_votes_for_any_paging(spark, monkeypatch, page_nodes):
+    monkeypatch.setattr(graphs, "PAGE_NODES", page_nodes)
+    draw, nodes = random.Random(1), [f"node {number}" for number in range(36)]
+    couples = [(a, b) for a, b in combinations(range(36), 2) if draw.random() < (0.7 if a % 3 == b % 3 else 0.1)]
+    edges = [(nodes[a], nodes[b], draw.randint(1, 2)) for a, b in couples]
+    turns = F.array(*(F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(4)) for iteration in range(30)))
+    moves = dict(frame(spark, list(zip(nodes)), node="string").select("node", turns).collect())
+    labels = dict(zip(nodes, nodes))
+    for iteration in range(30):
+        votes = {node: Counter({labels[node]: 0.5}) for node in nodes}
+        for a, b, weight in edges:
+            votes[a][labels[b]] += weight
+            votes[b][labels[a]] += weight
+        labels |= {node: max(sorted(votes[node]), key=votes[node].get) for node in nodes if moves[node][iteration]}
+    assert dict(propagate_labels(frame(spark, edges, a="string", b="string", weight="int")).collect()) == labels
+
+
+def test_at_most_two_votes_for_a_node_leave_its_tile_however_many_links_it_has(spark):
+    nodes = spark.range(1, 301)
+    edges = nodes.toDF("a").crossJoin(nodes.toDF("b")).where("a < b").withColumn("weight", F.lit(1))
+    labels = nodes.select(F.col("id").alias("number"), (F.col("id") % 100).alias("label"))
+    assert 300 <= graphs._votes(graphs._link_tiles(edges, 4, 1), labels, 4, 1).count() <= 600
+
+
 def test_components_follow_a_long_chain(spark):
     chain = random.Random(0).sample(range(200), 200)
     edges = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (300, 300), (400, 401), (401, 400)]

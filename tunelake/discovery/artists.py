@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.events import SESSION, known, timed
 from tunelake.jobs import job
 from tunelake.operators.cooccurrence import top_partners
-from tunelake.operators.graphs import page_rank, propagate_labels
+from tunelake.operators.graphs import node_numbers, page_rank, propagate_labels
 from tunelake.operators.joins import lookup
 from tunelake.operators.timeline import Timeline
 from tunelake.schemas import EVENT_ORDER
@@ -50,9 +50,11 @@ def scenes(listens: DataFrame) -> DataFrame:
     audiences = _audiences(listens)
     breadth = F.col("count").cast("double")
     overlap_rate = audiences.groupBy("basket").count().select(F.sum(breadth * (breadth - 1)) / F.sum(breadth) ** 2)
-    links = top_partners(audiences, None, MIN_SHARED_LISTENERS, chance_rate=overlap_rate.first()[0] or 1.0)
+    numbers = node_numbers(audiences.select("item"))
+    members = materialize(audiences.toDF("basket", "node").join(numbers.toDF("node", "item"), "node").drop("node"))
+    links = top_partners(members, None, MIN_SHARED_LISTENERS, chance_rate=overlap_rate.first()[0] or 1.0)
     significant = links.where(F.col("item") < F.col("other")).select("item", "other", "strength")
-    labels = propagate_labels(materialize(significant.toDF("a", "b", "weight")))
+    labels = propagate_labels(significant.toDF("a", "b", "weight"), numbers)
 
     artists = (
         audiences.groupBy(F.col("item").alias("artist"))

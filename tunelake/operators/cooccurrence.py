@@ -30,6 +30,9 @@ BLOCKS_PER_TASK = 4
 # A list of up to this many tiles, of 16 bytes each, is broadcast.
 MAX_BROADCAST_TILES = 4_000_000
 
+# Up to this many items are broadcast to their pairs, which can be a thousand times as many.
+MAX_BROADCAST_ITEMS = 1_000_000
+
 
 def top_partners(
     members: DataFrame,
@@ -57,19 +60,20 @@ def top_partners(
         .select("basket", "block", *(F.col("items")[field].alias(name) for name, field in listed.items()))
     )
     pairs = pairs_of_busy_tiles(materialize(lookup(pieces, shards, ["block"])), min_shared)
-    counts = _count_tiles(pairs, size, min_shared, block_items, chance_rate)
+    counts = materialize(_count_tiles(pairs, size, min_shared, block_items, chance_rate))
+    added_up = counts.where(~F.col("is_total")).groupBy("code", "other_code").agg(F.sum("shared").alias("shared"))
+    pairs = added_up.where(F.col("shared") >= min_shared).union(counts.where("is_total").drop("is_total"))
+    if size is None:
+        pairs = pairs.union(pairs.select("other_code", "code", "shared"))
 
     names = items.select((F.col("block") * block_items + F.col("slot")).alias("code"), "item", "baskets")
-    pairs = (
-        counts.groupBy("code", "other_code")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .join(names.toDF("other_code", "other", "other_baskets"), "other_code")
-    )
+    if items.count() <= MAX_BROADCAST_ITEMS:
+        names = F.broadcast(names)
+    named = pairs.join(names.toDF("other_code", "other", "other_baskets"), "other_code")
     strength = F.col("shared")
     if chance_rate:
         strength = F.ceil(surprise(strength, F.sqrt(F.col("baskets") * 1.0 * F.col("other_baskets") * chance_rate)))
-    weighed = lookup(pairs, names, ["code"]).withColumn("strength", strength)
+    weighed = lookup(named, names, ["code"]).withColumn("strength", strength)
     columns = ("other", "shared", "baskets", "other_baskets", "strength")
     if size is None:
         return weighed.where(F.col("strength") > 0).select("item", *columns)
@@ -107,6 +111,8 @@ def _blocked_items(members: DataFrame, min_shared: int, block_items: int) -> Dat
 def _count_tiles(
     pairs: DataFrame, size: int | None, min_shared: int, block_items: int, chance_rate: float | None
 ) -> DataFrame:
+    """The counts of pairs of codes: totals, unless their tile is split. Without ``size``, in one direction only."""
+
     def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, other_block, shards, _ = (part.as_py() for part in key)
         counts = np.zeros((block_items, block_items), dtype=np.int32)
@@ -116,23 +122,25 @@ def _count_tiles(
             for side, of_slots in totals.items():
                 of_slots[batch[f"{side}slots"].flatten()] = batch[f"{side}totals"].flatten()
         if block == other_block:
+            counts = np.triu(counts) if size is None else counts
             np.fill_diagonal(counts, 0)
-        slots, other_slots = np.nonzero(counts >= (min_shared if shards == 1 else 1))
+        slots, other_slots = np.divmod(np.flatnonzero(counts >= (min_shared if shards == 1 else 1)), block_items)
         shared = strength = counts[slots, other_slots]
         if chance_rate:
             by_chance = totals[""][slots] * totals["other_"][other_slots] * chance_rate
             strength = np.ceil(surprise(shared, np.sqrt(by_chance)))
         codes = (block * block_items + slots, other_block * block_items + other_slots)
-        for code, other_code in [codes] if block == other_block else [codes, codes[::-1]]:
+        for code, other_code in [codes] if block == other_block or size is None else [codes, codes[::-1]]:
             kept = slice(None)
             if shards == 1:
                 kept = strength > 0 if size is None else first_per_row(code, other_code, strength, size)
-            yield pa.record_batch({"code": code[kept], "other_code": other_code[kept], "shared": shared[kept]})
+            found = {"code": code[kept], "other_code": other_code[kept], "shared": shared[kept]}
+            yield pa.record_batch(found | {"is_total": np.full(len(found["code"]), shards == 1)})
 
     return (
         pairs.withColumn("shards", F.least("shards", "other_shards"))
         .withColumn("shard", F.pmod(F.xxhash64("basket"), "shards"))
         .drop("basket", "other_shards")
         .groupBy("block", "other_block", "shards", "shard")
-        .applyInArrow(count_tile, "code bigint, other_code bigint, shared int")
+        .applyInArrow(count_tile, "code bigint, other_code bigint, shared int, is_total boolean")
     )

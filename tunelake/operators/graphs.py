@@ -1,20 +1,30 @@
 """Graph algorithms as repeated joins and aggregations.
 
-A hub's edges are never gathered in one task, and each iteration is written to the shared scratch folder, so the
-loss of an executor costs at most the current iteration.
+No task gathers more than a fixed number of a hub's edges, and each iteration is written to the shared scratch folder,
+so the loss of an executor costs at most the current iteration.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count, cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.numbers import total
+from tunelake.functions.numbers import floor_div, total
 from tunelake.operators.joins import lookup
+from tunelake.operators.kernels import as_blob, gathered, is_greatest, of_blob, split_by
+from tunelake.operators.ranking import numbered
 from tunelake.storage.scratch import materialize
 
+# A tile has about this many links, all to nodes of one page. The labels of a page travel as one value.
+TILE_LINKS = 1 << 20
+PAGE_NODES = 1 << 21
+MAX_BROADCAST_PAGES = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From ``(a, b)`` edges, a ``(node, root)`` row for every node but the least of each component, its root.
@@ -81,30 +91,96 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
 
 
-def propagate_labels(edges: DataFrame) -> DataFrame:
+def propagate_labels(edges: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
     """Communities as ``(node, label)`` from undirected ``(a, b, weight)`` edges; a label is one of the nodes.
 
     A node changes to the label with the most weight among its neighbours if that has more than its own, until no
     node would. A quarter of them, chosen anew by hash, sit out each iteration, which ends any swapping of labels.
+
+    With ``numbers``, the result of `node_numbers`, the edges name their ends by number. They are shuffled once, into
+    stored tiles; each iteration only sends the labels to these.
     """
-    both_ways = edges.select("a", "b", "weight").union(edges.select("b", "a", "weight"))
-    to_itself = both_ways.select("a", "a", F.lit(0)).distinct()
-    links = materialize(both_ways.union(to_itself).toDF("node", "neighbour", "weight"))
-    is_own = F.col("node") == F.col("neighbour")
-    labels = links.where(is_own).select("node", F.col("node").alias("label"))
+    if numbers is None:
+        numbers = node_numbers(edges.select(F.explode(F.array("a", "b"))))
+        for end in ("a", "b"):
+            edges = edges.withColumnRenamed(end, "node").join(numbers.toDF("node", end), "node").drop("node")
+    edges = materialize(edges.select("a", "b", "weight"))
+    pages = numbers.count() // PAGE_NODES + 1
+    parts = max(2 * edges.count() // (pages * TILE_LINKS) + 1, edges.sparkSession.sparkContext.defaultParallelism)
+    tiles = materialize(_link_tiles(edges, parts, pages))
+    labels = numbers.select("number", F.col("number").alias("label"))
     for iteration in count():
         rests = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(4)) == 0
-        elected = materialize(
-            links.join(labels.toDF("neighbour", "label"), "neighbour")
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("votes"), F.bool_or(is_own).alias("is_own"))
-            .groupBy("node")
+        labels = materialize(
+            _votes(tiles, labels, parts, pages)
+            .withColumn("is_own", F.lit(False))
+            .union(labels.select("number", "label", F.lit(0), F.lit(True)))
+            .groupBy("number", "label")
+            .agg(F.sum("votes").alias("votes"), F.bool_or("is_own").alias("is_own"))
+            .groupBy("number")
             .agg(
                 F.max_by("label", "is_own").alias("own"),
                 F.min_by("label", F.struct(-F.col("votes"), ~F.col("is_own"), "label")).alias("best"),
             )
+            .join(numbers, "number")
+            .withColumn("label", F.when(rests, F.col("own")).otherwise(F.col("best")))
         )
-        labels = elected.select("node", F.when(rests, F.col("own")).otherwise(F.col("best")).alias("label"))
-        if elected.where(F.col("own") != F.col("best")).isEmpty():
+        if labels.where(F.col("own") != F.col("best")).isEmpty():
             break
-    return labels
+    members = labels.select("node", F.col("label").alias("number"))
+    return lookup(members, numbers.toDF("label", "number"), ["number"]).select("node", "label")
+
+
+def node_numbers(nodes: DataFrame) -> DataFrame:
+    """Each distinct integer or string of one column as ``node``, with its ``number`` from 1 in their order."""
+    return numbered(nodes.toDF("node").dropna().distinct(), ["node"], "number").select("node", "number")
+
+
+def _link_tiles(edges: DataFrame, parts: int, pages: int) -> DataFrame:
+    """All edges in both directions, as one row of ``links`` for each part of the nodes and ``page`` of neighbours."""
+    page_nodes, tile_links = PAGE_NODES, TILE_LINKS
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in gathered(batches, tile_links):
+            a, b, weight = (column.to_numpy() for column in some.columns)
+            number, (page, slot) = np.append(a, b), np.divmod(np.append(b, a), page_nodes)
+            links = pa.table({"number": number, "slot": slot.astype(np.int32), "weight": np.tile(weight, 2)})
+            tiles, shares = zip(*split_by(links, number % parts * pages + page))
+            yield pa.record_batch({"tile": tiles, "links": list(map(as_blob, shares))})
+
+    def join_up(shares: pa.Table) -> pa.Table:
+        links = pa.concat_tables(map(of_blob, shares["links"])).combine_chunks()
+        in_order = links.take(np.argsort(links["number"].to_numpy(), kind="stable"))
+        return pa.table({"page": [shares["tile"][0].as_py() % pages], "links": [as_blob(in_order)]})
+
+    dealt = edges.mapInArrow(deal, "tile bigint, links binary")
+    return dealt.groupBy("tile").applyInArrow(join_up, "page bigint, links binary")
+
+
+def _votes(tiles: DataFrame, labels: DataFrame, parts: int, pages: int) -> DataFrame:
+    """Each tile's weight by node and label. With one page these are totals, and only the best and the own matter."""
+    page_nodes = PAGE_NODES
+
+    def as_page(rows: pa.Table) -> pa.Table:
+        slots = rows["number"].to_numpy() % page_nodes
+        of_slots = np.zeros(slots.max() + 1, dtype=np.int64)
+        of_slots[slots] = rows["label"].to_numpy()
+        return pa.table({"page": rows["page"][:1], "labels": [as_blob(pa.table({"label": of_slots}))]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for links, page in zip(map(of_blob, batch["links"]), map(of_blob, batch["labels"])):
+                of_slots = page["label"].to_numpy()
+                labelled = links.append_column("label", page["label"].take(links["slot"]))
+                sums = labelled.group_by(["number", "label"], use_threads=False).aggregate([("weight", "sum")])
+                number, label, votes = (sums[name].to_numpy() for name in ("number", "label", "weight_sum"))
+                kept = slice(None)
+                if pages == 1:
+                    kept = is_greatest(number // parts, label, votes) | (label == of_slots[number])
+                columns = [number[kept], label[kept], votes[kept].astype(float)]
+                yield pa.record_batch(columns, names=["number", "label", "votes"])
+
+    paged = labels.select("number", "label", floor_div(F.col("number"), page_nodes).alias("page"))
+    sent = paged.groupBy("page").applyInArrow(as_page, "page bigint, labels binary")
+    met = tiles.join(F.broadcast(sent) if pages <= MAX_BROADCAST_PAGES else sent, "page")
+    return met.mapInArrow(add_up, "number bigint, label bigint, votes double")

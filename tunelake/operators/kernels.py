@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -60,6 +62,48 @@ def first_per_row(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, siz
     return order[place < size]
 
 
+def as_blob(rows: pa.Table) -> bytes:
+    """Rows as one compressed value, which Spark moves and stores without handling each of them."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def of_blob(blob: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(blob.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of at least ``size`` rows, but for the last."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= size:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def split_by(rows: pa.Table, groups: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
+    """Each of the non-negative group numbers with its rows, in their order."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max())), kind="stable")
+    rows, groups = rows.take(order), groups[order]
+    for low, high in pairwise(np.flatnonzero(np.diff(groups, prepend=-1, append=-1))):
+        yield int(groups[low]), rows[low:high]
+
+
+def is_greatest(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each entry has the highest value of its row; the lower column wins a tie."""
+    highest, winner = np.full(rows.max() + 1, values.min()), np.full(rows.max() + 1, columns.max())
+    np.maximum.at(highest, rows, values)
+    tied = np.flatnonzero(values == highest[rows])
+    np.minimum.at(winner, rows[tied], columns[tied])
+    return columns == winner[rows]
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a two-dimensional array."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.numbers import total
@@ -13,6 +14,10 @@ from tunelake.operators.partitions import shuffle_partitions
 from tunelake.operators.timeline import Timeline
 from tunelake.storage.scratch import materialize
 
+# Spark's broadcast threshold applies to compressed files. Their rows may take this many times as much in memory.
+BROADCAST_EXPANSION = 12
+MAX_BROADCAST_BYTES = 128 << 20
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name; a column that a table lacks is null."""
@@ -36,6 +41,26 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def fit_for_broadcast(*tables: DataFrame) -> list[bool]:
+    """Whether each stored table is small enough to broadcast, by the measured size of its rows in a hash table.
+
+    Spark judges by file size. That overrates a table of hashed keys, which do not compress, and so it would shuffle
+    a far larger table to meet it. Nothing fits in a session that has broadcasts turned off.
+    """
+    threshold = tables[0].sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", threshold.lower()).groups()
+    limit = min(BROADCAST_EXPANSION * int(number) * 1024 ** "bkmgtp".index(unit or "b"), MAX_BROADCAST_BYTES)
+    if limit <= 0:
+        return [False] * len(tables)
+    sizes = (table.select(F.lit(place).alias("place"), _bytes_held(table)) for place, table in enumerate(tables))
+    return [size <= limit for _, size in sorted(union_all(sizes).collect())]
+
+
+def _bytes_held(table: DataFrame) -> Column:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    return F.zeroifnull(F.sum(sum(texts, F.lit(48 + 16 * len(table.columns))))).alias("bytes")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
     """An inner join for keys that can repeat on both sides, with about ``tile_rows`` left rows per join key.
 

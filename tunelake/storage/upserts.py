@@ -9,8 +9,9 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import without_keys
+from tunelake.operators.joins import fit_for_broadcast, without_keys
 from tunelake.schemas import POSITION
+from tunelake.storage.scratch import materialize, temporary_copies
 from tunelake.storage.table import Batch, Table, in_partitions
 
 MAX_BROADCAST_HASHES = 2_000_000
@@ -63,10 +64,20 @@ def append_unseen(table: Table, events: DataFrame, batch: Batch | None, keys: Se
         for partition, first, last in spans
         if first <= marks.get(str(partition), first - 1)
     ]
-    if overlaps:
-        events = events.join(table.read().where(" OR ".join(overlaps)).select(*keys), list(keys), "left_anti")
     reached = {str(partition): max(last, marks.get(str(partition), last)) for partition, _, last in spans}
-    table.append(events, batch, marks | reached)
+    with temporary_copies():
+        if overlaps:
+            events = _unseen(events, table.read().where(" OR ".join(overlaps)).select(*keys))
+        table.append(events, batch, marks | reached)
+
+
+def _unseen(events: DataFrame, held: DataFrame) -> DataFrame:
+    """The events whose keys are not held. A long replay is compared by keys alone, as few of its events are new."""
+    keys = held.columns
+    if all(fit_for_broadcast(held)):
+        return events.join(F.broadcast(held), keys, "left_anti")
+    new = materialize(events.select(keys).join(held, keys, "left_anti").select(F.struct(*keys).alias("_new")))
+    return events.join(new, F.struct(*keys) == F.col("_new"), "left_semi").select(*keys, *events.drop(*keys).columns)
 
 
 def _offset_spans(events: DataFrame) -> list[Row]:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.exports import NEW_YEAR
+from tunelake.layers.calendar import Calendar
+from tunelake.layers.fact import Dimensions, create_wide_view, match_dimensions, plays
+from tunelake.layers.tables import DIMENSIONS, FACT
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import TableSpec
 from tunelake.storage.upserts import append_unseen
@@ -46,3 +51,33 @@ def test_replayed_events_are_skipped_without_shuffling_their_content(tight_lake,
     append_unseen(table, events.where(F.col("kafka_offset") < held), None)
     assert shuffled_bytes(tight_lake.spark, lambda: append_unseen(table, events, None)) < 40 * 20_000
     assert sorted(table.read().collect()) == events.collect()
+
+
+def star_of(lake, count):
+    """Stored dimensions whose hashed keys put their files above the broadcast threshold, and plays that match them."""
+
+    def named(rows, *texts, **others):
+        number = F.col("id") % 2000
+        return rows.withColumns(dict.fromkeys(texts, number.cast("string")) | others).drop("id")
+
+    names, key, zero = lake.spark.range(2000), F.md5(F.col("id").cast("string")), F.lit(0.0)
+    validity = {"row_activation_date": F.lit(date(2025, 1, 1)), "row_expiration_date": F.lit(date(9999, 12, 31))}
+    profile = ("user_id", "first_name", "last_name", "gender", "level")
+    dimensions = (
+        named(names.where("id < 1800"), *profile, user_key=key, user_bucket=F.lit(0), **validity),
+        named(names, "city", "state_code", location_key=key, latitude=zero, longitude=zero),
+        named(names, "title", "artist_name", song_key=key, duration=zero),
+        named(names, "name", artist_key=key),
+        Calendar().rows(lake.spark).where(F.unix_millis("datetime") == NEW_YEAR),
+    )
+    texts = ("user_id", "artist", "song", "city", "state")
+    listens = named(lake.spark.range(count), *texts, lat=zero, lon=zero, ts=F.lit(NEW_YEAR))
+    return plays(listens), Dimensions(*map(lake.store, DIMENSIONS, dimensions))
+
+
+def test_the_wide_view_shuffles_no_fact_while_its_dimensions_fit_in_memory(tight_lake):
+    tight_lake.store(FACT, match_dimensions(*star_of(tight_lake, 20_000)))
+    tight_lake.publish(FACT, *DIMENSIONS)
+    view = create_wide_view(tight_lake)
+    assert shuffled_bytes(tight_lake.spark, view.collect) == 0
+    assert view.where("song_name = user_id AND artist_name = city").count() == 18_000

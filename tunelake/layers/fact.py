@@ -13,26 +13,30 @@ from tunelake.functions.numbers import floor_to
 from tunelake.functions.text import clean_artist
 from tunelake.functions.time import HOUR_MS, date_of, if_valid, to_second
 from tunelake.layers.tables import DIMENSIONS, FACT, WIDE_FACT
-from tunelake.operators.joins import period_join
+from tunelake.operators.joins import fit_for_broadcast, period_join
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import Batch
 from tunelake.streaming.runner import start_stream
 
 KEYS = ("user_key", "artist_key", "song_key", "date_key", "location_key")
 
+# The key of each dimension, followed by the columns that the wide view takes from it.
+_SHOWN = {
+    "artists": ("artist_key", "name"),
+    "songs": ("song_key", "duration", "title"),
+    "locations": ("location_key", "city", "state_code", "latitude", "longitude"),
+    "users": ("user_key", "first_name", "last_name", "gender", "level", "user_id"),
+    "calendar": ("date_key", "datetime", "day_of_month", "day_of_week"),
+}
+
 _WIDE_VIEW = """
-    SELECT user_key, artist_key, song_key, date_key, location_key, fact.timestamp,
+    SELECT {hint} user_key, artist_key, song_key, date_key, location_key, fact.timestamp,
            users.first_name, users.last_name, users.gender, users.level, users.user_id,
            songs.duration AS song_duration, songs.title AS song_name,
            locations.city, locations.state_code AS state, locations.latitude, locations.longitude,
            calendar.datetime AS date_hour, calendar.day_of_month, calendar.day_of_week,
            artists.name AS artist_name
-    FROM {fact} AS fact
-    JOIN {artists} AS artists USING (artist_key)
-    JOIN {songs} AS songs USING (song_key)
-    JOIN {locations} AS locations USING (location_key)
-    JOIN {users} AS users USING (user_key)
-    JOIN {calendar} AS calendar USING (date_key)
+    FROM {{fact}} AS fact {joins}
 """
 
 
@@ -100,14 +104,23 @@ def start_fact_stream(lake: Lakehouse, listens: DataFrame) -> StreamingQuery:
     return start_stream(lake, FACT, plays(listens), append)
 
 
+def _wide_query(dimensions: Dimensions) -> str:
+    """The view's SQL with a placeholder per table. Dimensions that need a shuffle come first, while rows are narrow."""
+    shown = (getattr(dimensions, name).select(*columns) for name, columns in _SHOWN.items())
+    fits = dict(zip(_SHOWN, fit_for_broadcast(*shown)))
+    small = ", ".join(filter(fits.get, fits))
+    joins = (f"JOIN {{{name}}} AS {name} USING ({_SHOWN[name][0]})" for name in sorted(fits, key=fits.get))
+    return _WIDE_VIEW.format(hint=f"/*+ BROADCAST({small}) */" if small else "", joins=" ".join(joins))
+
+
 def wide_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each fact with the attributes of its dimensions. A null key drops the fact; a repeated key multiplies it."""
-    return fact.sparkSession.sql(_WIDE_VIEW, fact=fact, **dimensions._asdict())
+    return fact.sparkSession.sql(_wide_query(dimensions), fact=fact, **dimensions._asdict())
 
 
 def create_wide_view(lake: Lakehouse) -> DataFrame:
     """Create or replace `wide_fact` as a catalog view over the published fact and dimensions."""
     names = dict(zip(Dimensions._fields, map(lake.sql_name, DIMENSIONS)))
-    view = lake.sql_name(WIDE_FACT)
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_WIDE_VIEW.format(fact=lake.sql_name(FACT), **names)}")
+    view, query = lake.sql_name(WIDE_FACT), _wide_query(Dimensions(*map(lake.spark.table, names.values())))
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format(fact=lake.sql_name(FACT), **names)}")
     return lake.spark.table(view)

@@ -81,3 +81,9 @@ def test_the_wide_view_shuffles_no_fact_while_its_dimensions_fit_in_memory(tight
     view = create_wide_view(tight_lake)
     assert shuffled_bytes(tight_lake.spark, view.collect) == 0
     assert view.where("song_name = user_id AND artist_name = city").count() == 18_000
+
+
+def test_plays_are_matched_where_they_lie_while_the_dimensions_fit_in_memory(tight_lake):
+    facts = match_dimensions(*star_of(tight_lake, 20_000))
+    assert shuffled_bytes(tight_lake.spark, facts.collect) == 0
+    assert (facts.count(), facts.dropna().count()) == (20_000, 18_000)

@@ -13,7 +13,7 @@ from tunelake.functions.numbers import floor_to
 from tunelake.functions.text import clean_artist
 from tunelake.functions.time import HOUR_MS, date_of, if_valid, to_second
 from tunelake.layers.tables import DIMENSIONS, FACT, WIDE_FACT
-from tunelake.operators.joins import fit_for_broadcast, period_join
+from tunelake.operators.joins import broadcast_if_fit, fit_for_broadcast, period_join
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import Batch
 from tunelake.streaming.runner import start_stream
@@ -80,17 +80,23 @@ def with_user_version(rows: DataFrame, users: DataFrame, day: str, *columns: str
 def match_dimensions(played: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Turn `plays` into facts. No match leaves a null key; several matching songs or places multiply the row.
 
-    Every dimension but the calendar grows, so none is forced into a broadcast: Spark broadcasts those whose files
-    are small and otherwise splits the partitions of a hit song or a big city.
+    Every dimension but the calendar grows, so each is measured: it is broadcast if it fits, and otherwise joined in a
+    shuffle that splits the partitions of a hit song or a big city.
     """
     song = ["title", "artist_name"]
     place = ["city", "state_code", "latitude", "longitude"]
+    calendar, locations, songs, artists = broadcast_if_fit(
+        dimensions.calendar.select("datetime", "date_key"),
+        dimensions.locations.select(*place, "location_key"),
+        dimensions.songs.select(*song, "song_key"),
+        dimensions.artists.select(F.col("name").alias("artist_name"), "artist_key"),
+    )
     return (
         with_user_version(played, dimensions.users, "date_part", "user_key")
-        .join(dimensions.calendar.select("datetime", "date_key"), "datetime", "left")
-        .join(dimensions.locations.select(*place, "location_key"), place, "left")
-        .join(dimensions.songs.select(*song, "song_key"), song, "left")
-        .join(dimensions.artists.select(F.col("name").alias("artist_name"), "artist_key"), "artist_name", "left")
+        .join(calendar, "datetime", "left")
+        .join(locations, place, "left")
+        .join(songs, song, "left")
+        .join(artists, "artist_name", "left")
         .select(*KEYS, "timestamp", "date_part")
     )
 

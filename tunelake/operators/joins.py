@@ -61,6 +61,11 @@ def _bytes_held(table: DataFrame) -> Column:
     return F.zeroifnull(F.sum(sum(texts, F.lit(48 + 16 * len(table.columns))))).alias("bytes")
 
 
+def broadcast_if_fit(*tables: DataFrame) -> list[DataFrame]:
+    """The same tables, with a broadcast hint on those that are `fit_for_broadcast`."""
+    return [F.broadcast(table) if fits else table for table, fits in zip(tables, fit_for_broadcast(*tables))]
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
     """An inner join for keys that can repeat on both sides, with about ``tile_rows`` left rows per join key.
 
@@ -118,4 +123,4 @@ def period_join(rows: DataFrame, periods: DataFrame, key: str, day: str, start:
         .join(periods.where(F.col(start) < F.col(end)), key)
         .where((F.col(start) <= F.col(day)) & (F.col(day) < F.col(end)))
     )
-    return rows.join(materialize(in_force.drop(start, end)), [key, day], "left")
+    return rows.join(*broadcast_if_fit(materialize(in_force.drop(start, end))), [key, day], "left")

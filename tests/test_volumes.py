@@ -87,3 +87,9 @@ def test_plays_are_matched_where_they_lie_while_the_dimensions_fit_in_memory(tig
     facts = match_dimensions(*star_of(tight_lake, 20_000))
     assert shuffled_bytes(tight_lake.spark, facts.collect) == 0
     assert (facts.count(), facts.dropna().count()) == (20_000, 18_000)
+
+
+def test_a_stored_digest_takes_little_more_than_its_sixteen_bytes(lake):
+    table = lake.table(TableSpec("bronze", "ids"))
+    table.append(lake.spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("bronze_id")))
+    assert table.files().agg(F.sum("length")).first()[0] < 22 * 50_000

@@ -26,6 +26,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A stream takes a backlog of files in batches of about this size.
 BATCH_BYTES = 64 << 30
 
+# Ids and keys are hexadecimal digests, which Snappy cannot shrink at all.
+COMPRESSION = "zstd"
+
 _NOTE = "_snapshot.json"
 _FILE_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
@@ -223,10 +226,10 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, *self.sort_by]))
         if self.partition_by:
-            rows.write.partitionBy(self.partition_by).parquet(str(staging))
+            rows.write.partitionBy(self.partition_by).parquet(str(staging), compression=COMPRESSION)
             added = [f"{load}/{name}" for name in staging.children(f"{self.partition_by}=")]
         else:
-            rows.write.parquet(str(staging))
+            rows.write.parquet(str(staging), compression=COMPRESSION)
             added = [load]
         batches = {**now.batches, batch.writer: batch.number} if batch else now.batches
         self._commit(staging, Snapshot(now.load + 1, columns, kept + added, batches, marks))

@@ -12,6 +12,7 @@ from tests.support.exports import NEW_YEAR
 from tunelake.layers.calendar import Calendar
 from tunelake.layers.fact import Dimensions, create_wide_view, match_dimensions, plays
 from tunelake.layers.tables import DIMENSIONS, FACT
+from tunelake.operators.joins import fit_for_broadcast
 from tunelake.storage.lakehouse import Lakehouse
 from tunelake.storage.table import TableSpec
 from tunelake.storage.upserts import append_unseen
@@ -53,6 +54,13 @@ def test_replayed_events_are_skipped_without_shuffling_their_content(tight_lake,
     assert sorted(table.read().collect()) == events.collect()
 
 
+def test_a_table_is_only_broadcast_if_it_takes_a_small_share_of_the_heap(spark, monkeypatch):
+    tables = spark.range(0), spark.range(10), spark.range(10_000)
+    assert fit_for_broadcast(*tables) == [True, True, True]
+    monkeypatch.setattr("tunelake.operators.joins.BROADCASTS_PER_HEAP", 1 << 20)
+    assert fit_for_broadcast(*tables) == [True, True, False]
+
+
 def star_of(lake, count):
     """Stored dimensions whose hashed keys put their files above the broadcast threshold, and plays that match them."""
 

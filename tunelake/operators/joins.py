@@ -18,6 +18,9 @@ from tunelake.storage.scratch import materialize
 BROADCAST_EXPANSION = 12
 MAX_BROADCAST_BYTES = 128 << 20
 
+# All broadcasts of a query are built at once, in the heap of the process that submits it.
+BROADCASTS_PER_HEAP = 16
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name; a column that a table lacks is null."""
@@ -47,15 +50,21 @@ def fit_for_broadcast(*tables: DataFrame) -> list[bool]:
     Spark judges by file size. That overrates a table of hashed keys, which do not compress, and so it would shuffle
     a far larger table to meet it. Nothing fits in a session that has broadcasts turned off.
     """
-    threshold = tables[0].sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", threshold.lower()).groups()
-    limit = min(BROADCAST_EXPANSION * int(number) * 1024 ** "bkmgtp".index(unit or "b"), MAX_BROADCAST_BYTES)
+    setting = tables[0].sparkSession.conf.get
+    threshold, heap = setting("spark.sql.autoBroadcastJoinThreshold"), setting("spark.driver.memory", "1g")
+    room = min(_in_bytes(heap, "m") // BROADCASTS_PER_HEAP, MAX_BROADCAST_BYTES)
+    limit = min(BROADCAST_EXPANSION * _in_bytes(threshold, "b"), room)
     if limit <= 0:
         return [False] * len(tables)
     sizes = (table.select(F.lit(place).alias("place"), _bytes_held(table)) for place, table in enumerate(tables))
     return [size <= limit for _, size in sorted(union_all(sizes).collect())]
 
 
+def _in_bytes(size: str, default_unit: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtpb]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)
+
+
 def _bytes_held(table: DataFrame) -> Column:
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
     return F.zeroifnull(F.sum(sum(texts, F.lit(48 + 16 * len(table.columns))))).alias("bytes")

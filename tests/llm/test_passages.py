@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, in_id_order, prose, sample_texts
@@ -12,6 +14,7 @@ from tunelake.llm.chaining import GAP_COST, Match, align_chain, best_chains, cha
 from tunelake.llm.passages import find_passages, remove_passages
 from tunelake.llm.queries import copied_passages
 from tunelake.llm.window_search import Bounds, tiled
+from tunelake.session import overridden
 
 
 def edit_distance(one, other):
@@ -114,6 +117,29 @@ def test_the_many_holders_of_a_frequent_phrase_are_shuffled_once(spark, asking,
     assert max(map(sum, tiles)) < 0.3 * (asking + answering)
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_the_files_written_follow_the_size_of_the_corpus_and_not_the_partitions(spark, monkeypatch, tmp_path, files):
+    rng = random.Random(8)
+    originals = [prose(rng, 60) for _ in range(60)]
+    texts = [*originals, *(changed(text, range(6, 55, 7)) for text in originals)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    if files > 1:
+        monkeypatch.setattr("tunelake.llm.corpus.FILE_TEXT_BYTES", sum(map(len, texts)) // files + 1)
+    write, written = DataFrameWriter.parquet, []
+
+    def counted(writer, path):
+        write(writer, path)
+        written.append(len(list(Path(path.removeprefix("file:")).glob("part-*"))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    many_tasks = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, many_tasks):
+        copied_passages(spark, str(tmp_path)).write.parquet(str(tmp_path / "report"))
+    assert max(written) == files
+    report = in_id_order(spark.read.parquet(str(tmp_path / "report")), "n_removed_words", "source_doc_ids")
+    assert report == [(0, [])] * 60 + [(60, [source]) for source in range(60)]
+
+
 def coverable(words, source):
     bounds = Bounds([np.array(side, dtype=np.uint32).tobytes() for side in (source, words)], 5, 40)
     found = bounds.hopeful(np.array([1]), np.array([[0]]), np.array([0]), bounds.is_word)

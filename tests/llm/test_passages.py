@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import product
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tests.llm.texts import ODD_TEXTS, documents, edited, in_id_order, prose, sa
 from tunelake.llm.chaining import GAP_COST, Match, align_chain, best_chains, chain_scores, covering_passages, extend
 from tunelake.llm.passages import find_passages, remove_passages
 from tunelake.llm.queries import copied_passages
+from tunelake.llm.seed_pairs import shared_windows
 from tunelake.llm.window_search import Bounds, tiled
 from tunelake.session import overridden
 
@@ -117,6 +119,53 @@ def test_the_many_holders_of_a_frequent_phrase_are_shuffled_once(spark, asking,
     assert max(map(sum, tiles)) < 0.3 * (asking + answering)
 
 
+def windows_of(spark, texts, covered=()):
+    keyed = documents(spark, texts).select(F.col("doc_id").alias("key"), "text")
+    spans = spark.createDataFrame(list(covered), "key bigint, spans array<struct<start: int, end: int>>")
+    return shared_windows(keyed, spans, seed_words=5, min_words=40, reach=131)
+
+
+def each_seed(phrase):
+    """A text for each seed of a repeated phrase, so that they all first occur in different documents."""
+    words = phrase.split()
+    return [" ".join((words * 5)[at : at + 5]) for at in range(len(words))]
+
+
+@pytest.mark.parametrize("phrase", ["tick tock ", "one two three "])
+def test_a_repeated_phrase_gives_few_windows_wherever_its_seeds_first_occur(spark, phrase):
+    texts, size = [*each_seed(phrase), phrase * 200, phrase * 200], 200 * len(phrase.split())
+    windows = windows_of(spark, texts).where("asks").select("pair", "start", "length").toPandas()
+    assert len(windows) < 2 * size
+    assert windows["pair"].nunique() == len(phrase.split()) ** 2
+    assert {at for _, start, length in windows.to_numpy() for at in range(start, start + length)} == set(range(size))
+
+
+def test_a_passage_whose_only_seeds_lie_in_repeated_phrases_is_found_whole(spark):
+    rng, earlier, originals, copies = random.Random(9), [], [], []
+    for before in range(1, 33):
+        opening, closing = f"{prose(rng, 2)} ", f"{prose(rng, 3)} "
+        passage = f"{opening * 10}{prose(rng, 19)} {closing * 7}"
+        earlier += [*each_seed(opening), *each_seed(closing)]
+        originals.append(passage)
+        copies.append(f"{prose(rng, before)} {changed(passage, (20, 25, 30, 35, 38))}")
+    found = in_id_order(find_passages(documents(spark, [*earlier, *originals, *copies])), "passages")
+    assert not any(found[:-32])
+    assert found[-32:] == [[(before, before + 60, len(earlier) + before - 1, 0, 60, 5)] for before in range(1, 33)]
+
+
+def test_windows_ask_and_answer_alike_however_few_are_unpacked_at_once(spark, monkeypatch):
+    texts = [prose(random.Random(10), 100)] * 30
+    covered = [(key, [(0, 100)]) for key in range(1, 30) if key not in (7, 20)]
+    at_once = sorted(windows_of(spark, texts, covered).collect())
+    monkeypatch.setattr("tunelake.llm.seed_pairs.WINDOWS_PER_STEP", 4)
+    windows = sorted(windows_of(spark, texts, covered).collect())
+    assert windows == at_once
+    assert {window.key for window in windows if window.asks} == {7, 20}
+    assert {window.key for window in windows if window.answers} == set(range(20))
+    asking, answering = (Counter(window.pair for window in windows if window[side]) for side in ("asks", "answers"))
+    assert all(window[1:3] == (asking[window.pair], answering[window.pair]) for window in windows)
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_the_files_written_follow_the_size_of_the_corpus_and_not_the_partitions(spark, monkeypatch, tmp_path, files):
     rng = random.Random(8)
